@@ -28,6 +28,12 @@ def split_fields(line: Column | str, limit: int = -1) -> Column:
     )
 
 
+def count_fields(line: Column | str) -> Column:
+    """Count a line's fields. Without quotes that is a count of commas, and nothing is split."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(F.contains(line, F.lit('"')), F.size(split_fields(line))).otherwise(commas + 1)
+
+
 def has_required_columns(header: Column | str) -> Column:
     """Tell whether a header's fields include all required columns; a null header has none."""
     return F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), header)).eqNullSafe(0)

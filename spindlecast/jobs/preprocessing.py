@@ -8,8 +8,8 @@ from spindlecast.operators import file_histories
 from spindlecast.operators.labels import SNAPSHOT_INTERVAL, SURVIVOR_BONUS
 from spindlecast.schema import ATTRIBUTES, SERIAL
 from spindlecast.sources.commit_table import CommitTable
-from spindlecast.sources.daily_files import DailyFiles, FileDay, fingerprint_of
-from spindlecast.sources.tables import load_state, save_state, write_parquet
+from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles, FileDay, fingerprint_of
+from spindlecast.sources.tables import load_state, save_state
 
 _log = logging.getLogger(__name__)
 
@@ -25,24 +25,25 @@ def build_training_table(
     """Label every drive in a tree of daily files, and overwrite ``output`` with the table as CSV.
 
     The drive histories are saved after the first day, every ``interval``-th day after it, and the
-    last. A later run goes on from the furthest save whose files are unchanged, so it reads only
-    new days, or those since a file that came late. The saves, and the skipped files and lines,
-    go to ``states`` and ``rejects`` in ``work_folder``, by default ``<output>.work``.
+    last. A later run goes on from the furthest save whose files are unchanged, so it parses only
+    new days, or those since a file that came late. The saves and the :func:`rejects_log` are kept
+    in ``work_folder``, by default ``<output>.work``.
 
     The returned table has only the SMART columns that some file carries.
     """
     work_folder = work_folder or f"{output.rstrip('/')}.work"
     files = DailyFiles(spark, folder)
     days = files.days
-    write_parquet(files.rejects(), f"{work_folder}/rejects")
-
     states = CommitTable(spark, f"{work_folder}/states")
     done, drives = _furthest_valid_save(states, days)
+    rejects_log(spark, work_folder).append(files.rejects(days[done:]))
+
     columns = [SERIAL, "failure", *ATTRIBUTES, *files.readings]
     for end in [*range(1, len(days), interval), len(days)]:
         if end <= done:
             continue
-        recent = file_histories.histories_of_rows(files.rows(columns, days[done:end], True))
+        rows = files.rows(columns, days[done:end], with_presence=True)
+        recent = file_histories.histories_of_rows(rows)
         merged = recent if drives is None else file_histories.merge_histories(drives, recent)
         states.replace(merged, note={"days": end, "fingerprint": fingerprint_of(days[:end])})
         done, drives = end, states.read()
@@ -56,6 +57,11 @@ def build_training_table(
     return table
 
 
+def rejects_log(spark: SparkSession, work_folder: str) -> CommitTable:
+    """Open the table to which every run appends the files and lines it skipped, with the reason."""
+    return CommitTable(spark, f"{work_folder}/rejects", REJECT_SCHEMA)
+
+
 def _furthest_valid_save(states: CommitTable, days: list[FileDay]) -> tuple[int, DataFrame | None]:
     """Find how many days are already done, and their histories."""
     notes = {commit.number: states.note(commit) for commit in states.commits()}

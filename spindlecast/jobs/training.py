@@ -12,15 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlecast.concurrency import concurrently
 from spindlecast.jobs.drive_state import resume_training_table
 from spindlecast.ml import boosting, selection
 from spindlecast.ml.model import LifetimeModel
-from spindlecast.ml.regressors import concurrently
 from spindlecast.operators import preparation
 from spindlecast.operators.accuracy import mean_absolute
 from spindlecast.operators.preparation import feature_columns, is_test, is_train, with_split
 from spindlecast.operators.profiling import NULL_THRESHOLD, drop_unreported
-from spindlecast.schema import LABEL, SERIAL, require_columns
+from spindlecast.schema import LABEL, SERIAL, conform, require_columns
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.filesystem import Location
 from spindlecast.sources.tables import is_parquet, literal_table, read_table, write_parquet
@@ -59,7 +59,9 @@ def write_pruned(table: DataFrame, output: str, null_threshold: float = NULL_THR
 
 def write_split(table: DataFrame, output: str) -> DataFrame:
     """Write whole rows to ``split=train`` and ``split=test`` below ``output``, in one pass."""
-    return write_parquet(with_split(table), output, ["split"])
+    # The writer needs rows ordered by side, which is cheaper before the empty columns are back.
+    ordered = with_split(drop_unreported(table)).sortWithinPartitions("split")
+    return write_parquet(conform(ordered, [*table.columns, "split"]), output, ["split"])
 
 
 def fit(

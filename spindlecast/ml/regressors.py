@@ -6,12 +6,10 @@ series of short jobs that leaves most of a cluster idle between them.
 
 import math
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
@@ -21,9 +19,10 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spindlecast.concurrency import concurrently
 from spindlecast.functions.draws import SEED
 from spindlecast.ml.encoding import LINEAR_INPUT, TARGET, TREE_INPUT
 from spindlecast.operators.accuracy import mean_absolute, root_mean_square
@@ -31,7 +30,6 @@ from spindlecast.operators.profiling import SKETCH_ACCURACY
 from spindlecast.schema import quoted
 
 OUTPUT = "regressor_output"
-CONCURRENT_FITS = 8
 
 _TREE = {"featuresCol": TREE_INPUT, "seed": SEED, "maxDepth": 7, "minInstancesPerNode": 5}
 _FOREST = {**_TREE, "numTrees": 16, "featureSubsetStrategy": "0.5"}
@@ -87,14 +85,6 @@ class Errors(NamedTuple):
     rmse: float
 
 
-def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Submit the Spark jobs of several items at once, in the caller's job group."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        # Wrapping per item gives each its own copy of the job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-
-
 def fit_candidates(
     rows: DataFrame, candidates: Sequence[Candidate], deadline: float = math.inf, at_least: int = 2
 ) -> dict[str, PipelineModel]:

@@ -7,13 +7,18 @@ archive table or from ``daily_files.read_lines``. A file's header is its lowest-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.functions.csv_text import day_in_file_name, has_required_columns, split_fields
+from spindlecast.functions.csv_text import (
+    count_fields,
+    day_in_file_name,
+    has_required_columns,
+    split_fields,
+)
 from spindlecast.schema import BASE_COLUMNS, SMART_PATTERN
 
 
 def audit(lines: DataFrame) -> DataFrame:
     """Give each file's day, size and malformed lines, and the first ``status`` that applies."""
-    by_width = lines.groupBy("file_path", F.size(split_fields("line_text")).alias("width")).agg(
+    by_width = lines.groupBy("file_path", count_fields("line_text").alias("width")).agg(
         F.count("*").alias("lines"),
         F.min("line_no").alias("line_no"),
         F.min_by("line_text", "line_no").alias("line_text"),

@@ -7,34 +7,33 @@ An empty cell says that a reading is gone, while an absent column says nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlecast.operators.drive_days import DRIVE_DAY, greatest_row, identified
 from spindlecast.operators.labels import SURVIVOR_BONUS, first_day_struct, label_histories
 from spindlecast.schema import ATTRIBUTES, LABEL_COLUMNS, SERIAL, readings_in
 
 
 def histories_of_rows(rows: DataFrame) -> DataFrame:
-    """Reduce typed file rows, read with their ``present`` flags, to one history per drive.
+    """Reduce typed file rows, read with their ``has_<column>`` flags, to one history per drive.
 
     Of several rows for a drive and ``file_day`` the greatest counts: by flag, attributes and then
     readings, an absent column ranking below an empty cell.
     """
     readings = readings_in(rows)
-    typed_columns = rows.columns[rows.columns.index("present") + 1 :]
-    cells = [f"present[{typed_columns.index(name)}] AS has_{name}, {name}" for name in readings]
-    best = F.expr(f"max(struct({', '.join(['failure', *ATTRIBUTES, *cells])}))")
-    days = (
-        rows.where(F.col(SERIAL).isNotNull())
-        .groupBy(SERIAL, F.col("file_day").alias("date"))
-        .agg(best.alias("best"))
-        .select(SERIAL, "date", "best.*")
-    )
-    return days.groupBy(SERIAL).agg(
-        F.count_if(F.col("failure") == 0).alias("healthy_days"),
-        F.max(first_day_struct()).alias("first"),
-        F.max(F.struct("date", "failure")).alias("latest"),
-        *(
-            F.expr(f"max(if(has_{name}, struct(date, {name} AS value), NULL)) AS {name}")
-            for name in readings
-        ),
+    cells = [column for name in readings for column in (f"has_{name}", name)]
+    dated = identified(rows.withColumn("date", F.col("file_day")))
+    days = greatest_row(dated, DRIVE_DAY, ["failure", *ATTRIBUTES, *cells])
+    carried_on = "if(has_{0}, date, NULL)"
+    latest_value = f"struct(max({carried_on}) AS date, max_by({{0}}, {carried_on}) AS value) AS {{0}}"
+    # A drive's days lie in different partitions now, so combining first would only widen them.
+    return (
+        days.repartition(SERIAL)
+        .groupBy(SERIAL)
+        .agg(
+            F.count_if(F.col("failure") == 0).alias("healthy_days"),
+            F.max(first_day_struct()).alias("first"),
+            F.max(F.struct("date", "failure")).alias("latest"),
+            *(F.expr(latest_value.format(name)) for name in readings),
+        )
     )
 
 

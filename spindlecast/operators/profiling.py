@@ -16,6 +16,9 @@ NULL_THRESHOLD = 0.5
 SKETCH_ACCURACY = 1000
 REPORTED_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# A KLL sketch of this size is off by about 0.2% of the ranks.
+_KLL_SIZE = 1600
+
 
 def drop_unreported(table: DataFrame) -> DataFrame:
     """Drop the unusual SMART columns that hold no value at all.
@@ -98,22 +101,29 @@ def coverage_by_model(telemetry: DataFrame, threshold: float = NULL_THRESHOLD) -
 
 
 def counter_quantiles(telemetry: DataFrame) -> DataFrame:
-    """Sketch the distribution of every raw counter per model, in one pass."""
-    levels = ", ".join(f"{level}D" for level in REPORTED_QUANTILES.values())
+    """Sketch the distribution of every raw counter per model, in one pass.
+
+    KLL sketches keep 64-bit counters exactly, and fill several times faster than the summaries
+    behind ``percentile_approx``.
+    """
     counters = (
         f"""struct('{name}' AS column_name, count({name}) AS readings,
             min({name}) AS min_value, max({name}) AS max_value,
-            percentile_approx({name}, array({levels}), {SKETCH_ACCURACY}) AS quantiles)"""
+            kll_sketch_agg_bigint({name}, {_KLL_SIZE}) AS sketch)"""
         for name in readings_in(telemetry)
         if name.endswith("_raw")
     )
+    quantiles = {
+        name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(level))
+        for name, level in REPORTED_QUANTILES.items()
+    }
     return (
         telemetry.groupBy("model")
         .agg(F.expr(f"array({', '.join(counters)})").alias("counters"))
         .select("model", F.inline("counters"))
         .where(F.col("readings") > 0)
-        .withColumns({name: F.get("quantiles", i) for i, name in enumerate(REPORTED_QUANTILES)})
-        .drop("quantiles")
+        .withColumns(quantiles)
+        .drop("sketch")
     )
 
 

@@ -9,6 +9,13 @@ A *status log* is telemetry cut down to ``serial_number``, ``date``, ``model`` a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlecast.functions.day_sets import (
+    day_block,
+    days_except,
+    days_from,
+    days_seen,
+    earliest_day,
+)
 from spindlecast.operators.drive_days import DRIVE_DAY, identified, reports_failure
 from spindlecast.operators.skew import look_up
 from spindlecast.schema import SERIAL, SPELL_COLUMNS
@@ -38,14 +45,7 @@ def stretches(status: DataFrame) -> DataFrame:
     ``start_date`` is a stretch's first healthy day, null if it has none. ``failure_date`` is its
     failed day, null while it is open, and ``model`` the greatest that reported the failure.
     """
-    days = (
-        identified(status)
-        .groupBy(*DRIVE_DAY)
-        .agg(
-            F.max("failed").alias("failed"),
-            F.max(F.when(F.col("failed"), F.col("model"))).alias("model"),
-        )
-    )
+    days = _turning_days(identified(status))
     return _cut_at_failures(days, F.max("model").alias("model")).select(*SPELL_COLUMNS)
 
 
@@ -130,8 +130,42 @@ def apply_corrections(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(corrected.select(*SPELL_COLUMNS))
 
 
+def _turning_days(status: DataFrame) -> DataFrame:
+    """Keep only the drive-days on which a spell can close or open.
+
+    Those are the failed days, and within each block of days the first healthy one and the first
+    after each failure. All other days stay packed in bits, so that only one shuffle is large.
+    """
+    on_failure = (
+        F.when(F.col("failed"), F.col(name)).alias(f"failure_{name}") for name in ("date", "model")
+    )
+    # Text is a key in the first step, since aggregating it would make Spark sort all rows.
+    packed = (
+        status.groupBy(SERIAL, day_block().alias("block"), *on_failure)
+        .agg(days_seen().alias("days"))
+        .groupBy(SERIAL, "block", "failure_date")
+        .agg(F.bit_or("days").alias("days"), F.max("failure_model").alias("model"))
+    )
+    failed = F.col("failure_date").isNotNull()
+    block = Window.partitionBy(SERIAL).orderBy("block").rangeBetween(0, 0)
+    blocks = packed.withColumns(
+        {
+            "seen_days": F.bit_or("days").over(block),
+            "failed_days": F.bit_or(F.when(failed, F.col("days")).otherwise(0)).over(block),
+        }
+    ).withColumn("healthy", days_except("seen_days", "failed_days"))
+    ahead = F.when(failed, days_from("healthy", "failure_date")).otherwise(F.col("healthy"))
+
+    def day(date: Column, has_failed: bool, model: Column) -> Column:
+        return F.struct(date.alias("date"), F.lit(has_failed).alias("failed"), model.alias("model"))
+
+    closing = day(F.col("failure_date"), True, F.col("model"))
+    opening = day(earliest_day("block", ahead), False, F.lit(None))
+    return blocks.select(SERIAL, F.inline(F.array(closing, opening))).dropna(subset=["date"])
+
+
 def _cut_at_failures(days: DataFrame, *measures: Column) -> DataFrame:
-    """Group one row per drive-day by the number of failed days before it."""
+    """Group each drive's days by the number of failed days before them."""
     before = Window.partitionBy(SERIAL).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.withColumn("earlier_failures", F.count_if("failed").over(before))

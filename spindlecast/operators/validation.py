@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlecast.operators.drive_days import DRIVE_DAY, precedence, row_struct
-from spindlecast.operators.skew import is_hot, salt_for
+from spindlecast.functions.missing import value_sql
+from spindlecast.operators.drive_days import DRIVE_DAY, precedence
+from spindlecast.operators.skew import is_hot, salt_for, spread_of
 from spindlecast.schema import SERIAL, require_columns
 
 VALID = "valid"
@@ -23,14 +24,19 @@ def with_verdicts(telemetry: DataFrame) -> DataFrame:
         .when(F.col("date").isNull(), "no_date")
         .when(F.col("failure").isNull() | ~F.col("failure").isin(0, 1), "bad_flag")
     )
-    order = row_struct(telemetry, precedence(telemetry)).desc()
+    types = dict(telemetry.dtypes)
+    order = [F.expr(value_sql(name, types[name])).desc() for name in precedence(telemetry)]
     hot = is_hot(telemetry, SERIAL)
     rows = telemetry.withColumn("verdict", fault.otherwise(VALID))
+    ordinary = _reject_all_but_best(rows.where(~hot).repartition(*DRIVE_DAY), order)
 
-    heats = _reject_all_but_best(rows.where(hot).withColumn("heat", salt_for(rows)), order, "heat")
-    losers_stay_apart = F.when(F.col("verdict") != VALID, F.col("heat"))
-    final = _reject_all_but_best(heats, order, losers_stay_apart).drop("heat")
-    return _reject_all_but_best(rows.where(~hot), order).unionByName(final)
+    # Copies compress so well that adaptive execution would merge their partitions again.
+    heat_keys = (spread_of(rows), *DRIVE_DAY, "heat")
+    entrants = rows.where(hot).withColumn("heat", salt_for(rows))
+    heats = _reject_all_but_best(entrants.repartition(*heat_keys), order, "heat")
+    finalists = heats.withColumn("heat", F.when(F.col("verdict") != VALID, F.col("heat")))
+    final = _reject_all_but_best(finalists.repartition(*heat_keys), order, "heat")
+    return ordinary.unionByName(final.drop("heat"))
 
 
 def delivery_report(judged: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def delivery_report(judged: DataFrame) -> DataFrame:
     )
 
 
-def _reject_all_but_best(rows: DataFrame, order: Column, *heat: Column | str) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*DRIVE_DAY, "verdict", *heat).orderBy(order))
+def _reject_all_but_best(rows: DataFrame, order: list[Column], *heat: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*DRIVE_DAY, "verdict", *heat).orderBy(*order))
     beaten = (F.col("verdict") == VALID) & (rank > 1)
     return rows.withColumn("verdict", F.when(beaten, "repeated").otherwise(F.col("verdict")))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlecast.jobs.training import fit_default
 from spindlecast.operators.spells import spell_days
 from spindlecast.plans.sql_parts import IDENTIFIED, greatest_first, interval_of, telemetry_spells
+from spindlecast.schema import BASE_COLUMNS
 from spindlecast.sources.tables import load, table_path
 from spindlecast.sources.workspace import run_folder
 from spindlecast.streaming.backfill import backfill
@@ -12,6 +13,10 @@ from spindlecast.streaming.predictions import ForecastStream, ScoringStream
 from spindlecast.streaming.telemetry import DailyCountStream, DriveStateStream, SpellStream
 
 
+def _without_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return load(spark, sf_dir, "drive_days").select(*BASE_COLUMNS, "file_date")
+
+
 def stream_drive_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep labels and latest readings current. The result is the batch training table."""
     job = DriveStateStream(spark, run_folder(spark, "drive-state-stream"))
@@ -22,7 +27,7 @@ def stream_drive_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_failure_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emit each spell when its failure arrives, remembering open spells across restarts."""
     job = SpellStream(spark, run_folder(spark, "spell-stream"))
-    backfill(load(spark, sf_dir, "drive_days"), "file_date", job.start)
+    backfill(_without_readings(spark, sf_dir), "file_date", job.start)
     return job.spells().withColumn("days", spell_days())
 
 
@@ -34,7 +39,7 @@ SELECT *, (failure_date - start_date)::INT AS days FROM {telemetry_spells("date
 def stream_daily_failure_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count reporting and failed drives per day and model, accepting rows up to a week late."""
     job = DailyCountStream(spark, run_folder(spark, "daily-count-stream"))
-    backfill(load(spark, sf_dir, "drive_days"), "file_date", job.start)
+    backfill(_without_readings(spark, sf_dir), "file_date", job.start)
     return job.counts()
 
 

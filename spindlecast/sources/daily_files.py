@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.functions.csv_text import (
     DAY_PATTERN,
     cell_sql,
+    count_fields,
     day_in_file_name,
     has_required_columns,
     split_fields,
@@ -33,9 +34,10 @@ from spindlecast.sources.filesystem import Location, literal_path
 from spindlecast.sources.workspace import checkpointed
 
 REJECT_SCHEMA = "file_path string, reason string, line_text string"
+MAX_BROADCAST_BYTES = 256 * 2**20
 
+_DAY_OR_PART_GLOB = "{[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv,part-*}"
 _PART_OF_DAY = rf"(?<={DAY_PATTERN}\.csv)/part-[^/]*\z"
-_MAX_BROADCAST_BYTES = 256 * 2**20
 
 
 class FileDay(NamedTuple):
@@ -63,19 +65,19 @@ class DailyFiles:
 
     def __init__(self, spark: SparkSession, folder: str, paths: Sequence[str] | None = None):
         self._spark = spark
-        self._folder = folder
+        self._root = Location(spark, folder)
         self._paths = [literal_path(path) for path in ([folder] if paths is None else paths)]
         self._text = (
-            _tree_reader(spark)
+            _daily_reader(spark)
             .text(self._paths)
             .select(
                 F.col("_metadata.file_path").alias("uri"),
                 "_metadata.file_size",
                 "_metadata.file_modification_time",
                 "_metadata.file_block_start",
+                _day_of_source().alias("file_day"),
                 F.col("value").alias("line_text"),
             )
-            .where(_file_day("uri").isNotNull())
         )
 
     @property
@@ -99,46 +101,46 @@ class DailyFiles:
 
         By default the columns are the base ones and all of :attr:`readings`; one that a file lacks
         is null. ``days``, a stretch of :attr:`days`, limits which files are opened.
-        ``with_presence`` adds ``present``, telling for each column whether the file has it.
+        ``with_presence`` adds a ``has_<column>`` flag for each, true if the row's file has it.
         """
         columns = [*BASE_COLUMNS, *self.readings] if columns is None else list(columns)
+        # Cells are parsed in one array per type, which keeps generated code small at any width.
         by_type = defaultdict(list)
+        slots = {}
         for name in columns:
-            by_type[COLUMN_TYPES[name]].append(name)
+            sql_type = COLUMN_TYPES[name]
+            slots[name] = (sql_type, len(by_type[sql_type]))
+            by_type[sql_type].append(f"'{name}'")
 
-        layout = [
-            f"transform({_array_of(names)}, name -> int(array_position(header, name)) - 1)"
+        positions = [
+            f"transform(array({', '.join(names)}), name -> int(array_position(header, name)) - 1)"
             f" AS {sql_type}_positions"
             for sql_type, names in by_type.items()
         ]
-        kept = ["file_path", "file_day"]
+        cells = [
+            f"transform(transform({sql_type}_positions, position -> get(fields, position)),"
+            f" cell -> {cell_sql('cell', sql_type)}) AS {sql_type}_cells"
+            for sql_type in by_type
+        ]
+        output = [f"{kind}_cells[{slot}] AS {name}" for name, (kind, slot) in slots.items()]
         if with_presence:
-            layout.append(
-                f"transform({_array_of(columns)}, name -> array_contains(header, name)) AS present"
-            )
-            kept.append("present")
-
-        lines = self._lines(layout, len(columns), days).where(F.size("fields") == F.col("width"))
-        cells = lines.selectExpr(
-            *kept,
-            *(
-                f"transform(transform({sql_type}_positions, position -> get(fields, position)),"
-                f" cell -> {cell_sql('cell', sql_type)}) AS {sql_type}_cells"
-                for sql_type in by_type
-            ),
+            output += [
+                f"{kind}_positions[{slot}] >= 0 AS has_{name}" for name, (kind, slot) in slots.items()
+            ]
+        # Exploding a single element stops later filters from each splitting the line again.
+        return (
+            self._lines(positions, len(columns), days)
+            .withColumn("fields", F.explode(F.array(split_fields("line_text"))))
+            .where(F.size("fields") == F.col("width"))
+            .selectExpr("*", *cells)
+            .selectExpr("file_path", "file_day", *output)
         )
-        place = {
-            name: f"{sql_type}_cells[{index}]"
-            for sql_type, names in by_type.items()
-            for index, name in enumerate(names)
-        }
-        return cells.selectExpr(*kept, *(f"{place[name]} AS {name}" for name in columns))
 
     def skipped_files(self) -> DataFrame:
         """List unread files with the reason: 'not_csv', 'bad_name' or 'missing_columns'."""
         listing = _tree_reader(self._spark).load(self._paths, "binaryFile")
         misnamed = (
-            listing.select(self._relative_path("_metadata.file_path").alias("file_path"))
+            listing.select(self._logical_path("_metadata.file_path").alias("file_path"))
             .where(day_in_file_name("file_path").isNull())
             .withColumn("reason", F.expr("if(endswith(file_path, '.csv'), 'bad_name', 'not_csv')"))
         )
@@ -147,11 +149,11 @@ class DailyFiles:
         )
         return misnamed.unionByName(unusable).withColumn("line_text", F.lit(None).cast("string"))
 
-    def rejects(self) -> DataFrame:
-        """List all that :meth:`rows` leaves out: skipped files, and lines of the wrong length."""
+    def rejects(self, days: Sequence[FileDay] | None = None) -> DataFrame:
+        """List what :meth:`rows` leaves out: skipped files, and the days' lines of wrong length."""
         malformed = (
-            self._lines()
-            .where(F.size("fields") != F.col("width"))
+            self._lines(days=days)
+            .where(count_fields("line_text") != F.col("width"))
             .select("file_path", F.lit("wrong_field_count").alias("reason"), "line_text")
         )
         return self.skipped_files().unionByName(malformed).hint("rebalance")
@@ -161,76 +163,66 @@ class DailyFiles:
         """Find the header of every daily file, and how often the file repeats it."""
         # Only a line that names the serial column can be a usable header. Grouping on such lines
         # keeps the aggregate a small hash table, and nothing is sorted.
+        file = ("uri", "file_size", "file_modification_time")
         candidates = (
-            self._text.withColumns(
-                {
-                    "header_text": F.when(F.col("line_text").contains(SERIAL), F.col("line_text")),
-                    "place": F.when(
-                        F.col("file_block_start") == 0, F.monotonically_increasing_id()
-                    ),
-                }
+            self._text.selectExpr(
+                *file,
+                f"if(contains(line_text, '{SERIAL}'), line_text, NULL) AS header_text",
+                "if(file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
             )
-            .groupBy("uri", "file_size", "file_modification_time", "header_text")
+            .groupBy(*file, "header_text")
             .agg(F.min("place").alias("place"), (F.count("*") - 1).alias("repeats"))
         )
-        first_lines = candidates.groupBy("uri", "file_size", "file_modification_time").agg(
+        first_lines = candidates.groupBy(*file).agg(
             F.min_by("header_text", "place").alias("header_text"),
             F.min_by("repeats", "place").alias("repeats"),
         )
-        path = self._relative_path("uri")
+        path = self._logical_path("uri")
         header = split_fields("header_text")
-        return checkpointed(
-            first_lines.select(
-                "uri",
-                "header_text",
-                "repeats",
-                path.alias("file_path"),
-                _file_day("uri").alias("file_day"),
-                header.alias("header"),
-                has_required_columns(header).alias("usable"),
-                F.xxhash64(path, "file_size", "file_modification_time").alias("fingerprint"),
-            )
+        headers = first_lines.select(
+            "uri",
+            "header_text",
+            "repeats",
+            path.alias("file_path"),
+            day_in_file_name(path).alias("file_day"),
+            header.alias("header"),
+            has_required_columns(header).alias("usable"),
+            F.xxhash64(path, "file_size", "file_modification_time").alias("fingerprint"),
         )
+        return checkpointed(headers).where(F.col("file_day").isNotNull())
 
     @cached_property
-    def _daily_totals(self) -> list:
+    def _daily_totals(self) -> list[Row]:
         """Summarise the usable files in one row per calendar day."""
-        usable = self._headers.where("usable")
-        # Every usable header has a first field, so position 0 stands for the file itself.
-        whole_file = F.col("pos") == 0
-        is_reading = F.col("col").rlike(SMART_PATTERN)
-        text_bytes = F.octet_length(F.concat("uri", "file_path", "header_text"))
-        totals = (
-            usable.select("*", F.posexplode("header"))
-            .groupBy("file_day")
-            .agg(
-                F.count_if(whole_file).alias("files"),
-                F.bit_xor(F.when(whole_file, F.col("fingerprint"))).alias("fingerprint"),
-                F.sum(F.when(whole_file, text_bytes)).alias("text_bytes"),
-                F.collect_set(F.when(is_reading, F.col("col"))).alias("readings"),
-            )
+        # Every header has exactly one first field, which stands for the file itself.
+        fields = self._headers.where("usable").select("*", F.posexplode("header"))
+        totals = fields.groupBy("file_day").agg(
+            F.expr("count_if(pos = 0) AS files"),
+            F.expr("bit_xor(if(pos = 0, fingerprint, 0)) AS fingerprint"),
+            F.expr("sum(if(pos = 0, octet_length(uri || file_path || header_text), 0)) AS bytes"),
+            F.collect_set(F.when(F.col("col").rlike(SMART_PATTERN), F.col("col"))).alias("readings"),
         )
         return sorted(totals.collect())
 
     def _lines(
         self,
-        layout: Sequence[str] = (),
-        layout_columns: int = 0,
+        positions: Sequence[str] = (),
+        position_count: int = 0,
         days: Sequence[FileDay] | None = None,
     ) -> DataFrame:
-        """Split the lines below each usable header, beside ``layout`` expressions over it."""
+        """Give the lines below each usable header, beside its width and column positions."""
         text, headers = self._text, self._headers.where("usable")
         if days is not None:
-            wanted = _file_day("uri").between(days[0].day, days[-1].day) if days else F.lit(False)
+            wanted = F.col("file_day").between(days[0].day, days[-1].day) if days else F.lit(False)
             text, headers = text.where(wanted), headers.where(wanted)
         files = headers.selectExpr(
-            "uri", "header_text", "repeats", "file_path", "file_day", "size(header) AS width", *layout
-        )
-        size = sum(
-            row.text_bytes + row.files * (128 + 8 * layout_columns) for row in self._daily_totals
+            *("uri", "header_text", "repeats", "file_path", "file_day"),
+            "size(header) AS width",
+            *positions,
         )
+        size = sum(row.bytes + row.files * (256 + 4 * position_count) for row in self._daily_totals)
         # Beyond the limit this is a shuffle join, in which adaptive execution splits large files.
-        lookup = F.broadcast(files) if size <= _MAX_BROADCAST_BYTES else files
+        lookup = F.broadcast(files) if size <= MAX_BROADCAST_BYTES else files.hint("shuffle_hash")
         below_header = (
             text.select("uri", "line_text")
             .join(lookup, "uri")
@@ -241,12 +233,11 @@ class DailyFiles:
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "repeats")))
             .select(*files.columns, F.col("header_text").alias("line_text"))
         )
-        # Exploding a single element stops later filters from each splitting the line again.
-        fields = F.explode(F.array(split_fields("line_text")))
-        return below_header.unionByName(repeated_headers).withColumn("fields", fields)
+        return below_header.unionByName(repeated_headers)
 
-    def _relative_path(self, uri: str) -> Column:
-        return _relative_path(self._spark, self._folder, F.regexp_replace(uri, _PART_OF_DAY, ""))
+    def _logical_path(self, uri: str) -> Column:
+        """Give a file's path below the root, or for a part that of the day it belongs to."""
+        return _relative_path(self._root, F.regexp_replace(uri, _PART_OF_DAY, ""))
 
 
 def read_status_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,14 +247,14 @@ def read_status_log(spark: SparkSession, folder: str) -> DataFrame:
     field is exactly ``1``, and lines with fewer than five fields are skipped.
     """
     # No line holds a carriage return, so the reader only drops the header and splits nothing.
-    lines = _tree_reader(spark).csv(
+    lines = _daily_reader(spark).csv(
         literal_path(folder), "line_text string", header=True, sep="\r", quote="", escape=""
     )
-    day = _file_day("_metadata.file_path")
-    split = lines.where(day.isNotNull()).select(
-        day.alias("date"), F.explode(F.array(split_fields("line_text", 6))).alias("fields")
+    split = lines.select(
+        _day_of_source().alias("date"),
+        F.explode(F.array(split_fields("line_text", limit=6))).alias("fields"),
     )
-    return split.where(F.size("fields") >= 5).selectExpr(
+    return split.where("date IS NOT NULL AND size(fields) >= 5").selectExpr(
         "date",
         f"nullif(get(fields, 1), '') AS {SERIAL}",
         "nullif(get(fields, 2), '') AS model",
@@ -282,7 +273,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         _tree_reader(spark)
         .text(literal_path(folder))
         .select(
-            _relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
+            _relative_path(Location(spark, folder), F.col("_metadata.file_path")).alias("file_path"),
             (block_start * 2**33 + within_task).alias("line_no"),
             F.col("value").alias("line_text"),
         )
@@ -293,17 +284,24 @@ def _tree_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
-def _file_day(uri: str) -> Column:
-    return day_in_file_name(F.regexp_replace(F.substring_index(uri, "/", -2), _PART_OF_DAY, ""))
+def _daily_reader(spark: SparkSession) -> DataFrameReader:
+    return _tree_reader(spark).option("pathGlobFilter", _DAY_OR_PART_GLOB)
 
 
-def _relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """Turn a file's URI into its path below ``folder``."""
-    root = Location(spark, folder).absolute_path().rstrip("/")
-    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root) + 2))
+def _day_of_source() -> Column:
+    """Give the day of the file that a line of :func:`_daily_reader` comes from.
 
+    This runs for every line, so it leaves checking plain names to the reader's pattern.
+    """
+    name = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.when(name.startswith("part-"), day_in_file_name(folder)).otherwise(
+        name.substr(1, 10).try_cast("date")
+    )
 
-def _array_of(names: Sequence[str]) -> str:
-    return "array(" + ", ".join(f"'{name}'" for name in names) + ")"
+
+def _relative_path(root: Location, uri: Column) -> Column:
+    """Turn a file's URI into its path below a folder."""
+    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(decoded, F.lit(len(root.absolute_path().rstrip("/")) + 2))

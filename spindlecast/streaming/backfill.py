@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spindlecast.concurrency import concurrently
 from spindlecast.sources.filesystem import Location
 from spindlecast.sources.workspace import scratch_folder
 from spindlecast.streaming.batches import parquet_stream
@@ -19,18 +20,23 @@ def backfill(
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 3,
 ) -> None:
-    """Deliver a table to a job in a few stretches of whole months, oldest first.
+    """Deliver a table to a job in a few stretches of whole days, oldest first.
 
-    ``start`` takes the stream and starts the job. It is called anew for each delivery, as a
-    scheduler would, so the job continues from what it stored.
+    ``delivered_on`` names a date column that is never null. ``start`` takes the stream and starts
+    the job. It is called anew for each delivery, as a scheduler would, so the job continues from
+    what it stored.
     """
     spark = table.sparkSession
+    days = sorted(day for (day,) in table.select(delivered_on).distinct().collect())
+    stretches = list(itertools.batched(days, math.ceil(len(days) / deliveries) or 1))
     with scratch_folder(spark, "backfill") as scratch:
         waiting, landed = Location(spark, f"{scratch}/waiting"), Location(spark, f"{scratch}/landed")
-        by_month = table.withColumn("month", F.trunc(delivered_on, "month"))
-        by_month.write.partitionBy("month").parquet(waiting.path)
-        months = [name for name in waiting.names() if name.startswith("month=")]
-        for delivery in itertools.batched(months, math.ceil(len(months) / deliveries) or 1):
-            for month in delivery:
-                (waiting / month).move_to(landed / month)
+
+        def prepare(number: int) -> None:
+            due = F.col(delivered_on).between(stretches[number][0], stretches[number][-1])
+            table.where(due).write.parquet((waiting / str(number)).path)
+
+        concurrently(spark, prepare, range(len(stretches)))
+        for number in range(len(stretches)):
+            (waiting / str(number)).move_to(landed / str(number))
             start(parquet_stream(spark, landed.path, table.columns)).awaitTermination()

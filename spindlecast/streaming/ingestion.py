@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spindlecast.schema import ALL_READINGS, BASE_COLUMNS, SERIAL, conform, schema_of
+from spindlecast.schema import ALL_READINGS, BASE_COLUMNS, SERIAL, schema_of
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles
 from spindlecast.streaming.batches import FILES_PER_BATCH, KEPT_VERSIONS, for_each_file_batch
@@ -29,7 +29,7 @@ class FileIngestion:
         )
 
     def rows(self) -> DataFrame:
-        """Read the stored lines, with all 510 SMART columns."""
+        """Read the stored lines under the declared schema, which has all 510 SMART columns."""
         return self._rows.read()
 
     def rejects(self) -> DataFrame:
@@ -37,7 +37,8 @@ class FileIngestion:
         return self._rejects.read()
 
     def _store(self, files: DailyFiles, number: int) -> None:
-        self._rows.append(conform(files.rows(), INGESTED_COLUMNS), number)
+        # Writing hundreds of empty columns is several times slower, and they read as null anyway.
+        self._rows.append(files.rows(), number)
         self._rejects.append(files.rejects(), number)
 
 
