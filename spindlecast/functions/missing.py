@@ -16,6 +16,12 @@ def value_sql(name: str, sql_type: str) -> str:
     return quoted(name)
 
 
+def finite_sql(name: str) -> str:
+    """Give SQL for a number as a double, with NaN and the infinities read as null."""
+    value = f"double({quoted(name)})"
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
+
+
 def nan_as_null(table: DataFrame) -> DataFrame:
     """Replace NaN with null everywhere. Spark would otherwise sort NaN above every number."""
     return table.selectExpr(

@@ -28,6 +28,9 @@ from spindlecast.sources.workspace import checkpointed, run_folder
 
 KEPT_COLUMNS_FILE = "_columns.json"
 
+# Time limits are in seconds.
+LONG_TIME_LIMIT = 3 * 60 * 60
+
 _log = logging.getLogger(__name__)
 
 
@@ -95,7 +98,7 @@ def search(
     spark: SparkSession,
     training_path: str,
     model_path: str,
-    time_limit: float = 3 * 60 * 60,
+    time_limit: float = LONG_TIME_LIMIT,
     families: Sequence[str] = tuple(selection.SEARCH_GRID),
 ) -> DataFrame:
     """Try the grid of settings for each family, save the best blend, and report on every fit."""
@@ -137,9 +140,9 @@ def boost(spark: SparkSession, training_path: str, model_path: str | None = None
 def retrain(telemetry: DataFrame, state_path: str, output: str) -> DataFrame:
     """Bring a training table up to date, train again, and compare with a model of the old table.
 
-    Neither model sees the test drives. The updated ``training_table``, the new ``model`` and a
-    ``log`` with one row per update are kept below ``output``. The result has both predictions for
-    every labelled drive.
+    Neither model sees the test drives. The updated ``training_table``, the new ``model`` and the
+    :func:`update_log` are kept below ``output``. The result has both predictions for every
+    labelled drive.
     """
     spark = telemetry.sparkSession
     saved = read_training_table(spark, state_path)
@@ -166,5 +169,10 @@ def retrain(telemetry: DataFrame, state_path: str, output: str) -> DataFrame:
             for age in ("old", "new")
         ),
     )
-    CommitTable(spark, f"{output}/log").append(entry)
+    update_log(spark, output).append(entry)
     return compared
+
+
+def update_log(spark: SparkSession, output: str) -> CommitTable:
+    """Open the table to which :func:`retrain` appends each update with both test errors."""
+    return CommitTable(spark, f"{output}/log")

@@ -15,8 +15,8 @@ from spindlecast.ml.regressors import OUTPUT
 from spindlecast.operators.preparation import is_test, is_train
 
 # A split must leave this share of the rows on both sides and remove this much variance.
-_MIN_LEAF_SHARE = 0.01
-_MIN_GAIN = 0.005
+_MIN_LEAF_SHARE = 0.005
+_MIN_GAIN = 0.01
 
 
 class Boosted(NamedTuple):
@@ -41,11 +41,11 @@ def boost(
     MLlib can neither wait for an improvement nor continue a fit. So the first fit runs twice the
     patience, and is repeated with twice the rounds only while the patience has not run out.
     """
-    with examples_of(table, features, ["split"], learn_from=is_train()) as (rows, encoding):
+    examples = examples_of(table, features, ["split"], learn_from=is_train(), inputs=[TREE_INPUT])
+    with examples as (rows, encoding):
         # Under absolute loss a tree moves a prediction by at most the learning rate, which is
-        # nothing against labels in the thousands. Steps are sized by measuring labels in a unit
-        # of half their standard deviation.
-        unit = (rows.where(is_train()).agg(F.stddev_pop(TARGET)).first()[0] or 1.0) / 2
+        # nothing against labels in the thousands. So they are measured in standard deviations.
+        unit = rows.where(is_train()).agg(F.stddev_pop(TARGET)).first()[0] or 1.0
         scaled = rows.withColumn(TARGET, F.col(TARGET) / unit)
         booster = GBTRegressor(
             featuresCol=TREE_INPUT,

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlecast.functions.missing import finite_sql
 from spindlecast.operators.preparation import MISSING_CATEGORY, as_category
 from spindlecast.operators.profiling import SKETCH_ACCURACY
 from spindlecast.schema import ATTRIBUTES, LABEL, quoted
@@ -18,6 +19,7 @@ from spindlecast.sources.workspace import cached
 TARGET = "target"
 TREE_INPUT = "tree_input"
 LINEAR_INPUT = "linear_input"
+INPUTS = (TREE_INPUT, LINEAR_INPUT)
 
 # Trees try one split per category and bin. Rarer categories share code 0 with unseen ones.
 MAX_CATEGORIES = 31
@@ -49,7 +51,7 @@ class FeatureEncoding:
         categorical = [name for name in features if name in ATTRIBUTES or types[name] == "string"]
         numeric = [name for name in features if name not in categorical]
         sketches = (
-            f"percentile_approx({_finite_sql(name)}, array(0.005D, 0.5D, 0.995D), {SKETCH_ACCURACY})"
+            f"percentile_approx({finite_sql(name)}, array(0.005D, 0.5D, 0.995D), {SKETCH_ACCURACY})"
             for name in numeric
         )
         row_count, *spreads = rows.selectExpr("count(*)", *sketches).first()
@@ -81,7 +83,7 @@ class FeatureEncoding:
             for name, common in self.categories.items()
         ]
         filled = [
-            f"coalesce({_finite_sql(name) if name in present else 'NULL'}, {spread.median!r}D)"
+            f"coalesce({finite_sql(name) if name in present else 'NULL'}, {spread.median!r}D)"
             for name, spread in self.numbers.items()
         ]
         flat = F.concat(F.array(*codes), F.expr(f"array({', '.join(filled)})"))
@@ -127,11 +129,12 @@ def examples_of(
     keep: Sequence[str] = (),
     label: str = LABEL,
     learn_from: Column | None = None,
+    inputs: Sequence[str] = INPUTS,
 ) -> Iterator[Examples]:
     """Encode a table's labelled rows and hold them on the executors during the block.
 
     The encoding is learned only from rows that meet ``learn_from``, so that held-out rows leak
-    nothing into it. The columns in ``keep`` ride along.
+    nothing into it. The columns in ``keep`` ride along with the target and the ``inputs``.
     """
     rows = table.where(F.col(label).isNotNull()).selectExpr(
         *map(quoted, dict.fromkeys([*keep, *features])), f"double({quoted(label)}) AS {TARGET}"
@@ -144,7 +147,7 @@ def examples_of(
     most, fewest = (math.ceil(encoding.row_count / size) for size in _ROWS_PER_TASK)
     tasks = max(fewest, min(most, table.sparkSession.sparkContext.defaultParallelism))
     encoded = encoding.transform(rows.repartition(tasks))
-    with cached(encoded.select(*keep, TARGET, TREE_INPUT, LINEAR_INPUT)) as held:
+    with cached(encoded.select(*keep, TARGET, *inputs)) as held:
         yield Examples(held, encoding)
 
 
@@ -168,10 +171,5 @@ def _common_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, lis
     return {name: sorted(row.category for row in common if row.feature == name) for name in columns}
 
 
-def _finite_sql(name: str) -> str:
-    value = f"double({quoted(name)})"
-    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
-
-
 def _vector(values: Column, name: str, layout: dict) -> Column:
     return array_to_vector(values).alias(name, metadata={"ml_attr": layout})

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlecast.ml.encoding import LINEAR_INPUT, TREE_INPUT, FeatureEncoding, examples_of
+from spindlecast.ml.encoding import INPUTS, FeatureEncoding, examples_of
 from spindlecast.ml.regressors import Candidate, with_predictions
 from spindlecast.schema import LABEL, PREDICTION
 from spindlecast.sources.filesystem import Location
@@ -40,7 +40,7 @@ class LifetimeModel:
         label: str = LABEL,
     ) -> "LifetimeModel":
         """Fit one regressor on all labelled rows of a table."""
-        with examples_of(table, features, label=label) as examples:
+        with examples_of(table, features, label=label, inputs=[candidate.input]) as examples:
             return cls(examples.encoding, candidate.fit(examples.rows), {"name": candidate.name})
 
     @staticmethod
@@ -69,4 +69,4 @@ class LifetimeModel:
     def predict(self, table: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Add an unclamped prediction to every row of a table or stream, without a shuffle."""
         scored = with_predictions(self.encoding.transform(table), {output: self.regressor})
-        return scored.drop(TREE_INPUT, LINEAR_INPUT)
+        return scored.drop(*INPUTS)

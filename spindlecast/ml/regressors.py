@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -34,16 +34,22 @@ OUTPUT = "regressor_output"
 _TREE = {"featuresCol": TREE_INPUT, "seed": SEED, "maxDepth": 7, "minInstancesPerNode": 5}
 _FOREST = {**_TREE, "numTrees": 16, "featureSubsetStrategy": "0.5"}
 
-# Each family's estimator and default settings.
+
+class Family(NamedTuple):
+    """An MLlib estimator with the settings it gets unless a candidate says otherwise."""
+
+    estimator: type[Estimator]
+    defaults: dict[str, object]
+
+
 FAMILIES = {
-    "linear": (LinearRegression, {"featuresCol": LINEAR_INPUT, "regParam": 1.0}),
-    "tree": (DecisionTreeRegressor, _TREE),
-    "median_tree": (DecisionTreeRegressor, {**_TREE, "minInstancesPerNode": 10}),
-    "boosted_trees": (GBTRegressor, {**_TREE, "maxDepth": 4, "maxIter": 8, "stepSize": 0.3}),
-    "random_forest": (RandomForestRegressor, _FOREST),
-    "extra_trees": (
-        RandomForestRegressor,
-        {**_FOREST, "bootstrap": False, "featureSubsetStrategy": "onethird"},
+    "linear": Family(LinearRegression, {"featuresCol": LINEAR_INPUT, "regParam": 1.0}),
+    "tree": Family(DecisionTreeRegressor, _TREE),
+    "median_tree": Family(DecisionTreeRegressor, _TREE | {"minInstancesPerNode": 10}),
+    "boosted_trees": Family(GBTRegressor, _TREE | {"maxDepth": 4, "maxIter": 8, "stepSize": 0.3}),
+    "random_forest": Family(RandomForestRegressor, _FOREST),
+    "extra_trees": Family(
+        RandomForestRegressor, _FOREST | {"bootstrap": False, "featureSubsetStrategy": "onethird"}
     ),
 }
 ENSEMBLE_FAMILIES = ("linear", "boosted_trees", "random_forest", "extra_trees")
@@ -68,11 +74,16 @@ class Candidate:
     def name(self) -> str:
         return " ".join([self.family, *(f"{key}={value}" for key, value in self.settings.items())])
 
+    @property
+    def input(self) -> str:
+        """Name the encoded vector that this regressor learns from."""
+        return FAMILIES[self.family].defaults["featuresCol"]
+
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Fit on encoded rows."""
         estimator, defaults = FAMILIES[self.family]
-        fitted = estimator(labelCol=TARGET, predictionCol=OUTPUT, **defaults | dict(self.settings))
-        fitted = fitted.fit(rows)
+        settings = {**defaults, **self.settings}
+        fitted = estimator(labelCol=TARGET, predictionCol=OUTPUT, **settings).fit(rows)
         if self.family == "median_tree":
             return _with_leaf_medians(fitted, rows)
         return PipelineModel([fitted])

@@ -12,8 +12,8 @@ from spindlecast.operators.preparation import is_train, with_split
 from spindlecast.schema import ATTRIBUTES, readings_in
 from spindlecast.sources.workspace import checkpointed
 
-# A drive contributes many similar days. Large leaves keep the tree from learning single drives.
-_CANDIDATE = Candidate("median_tree", {"maxDepth": 4, "minWeightFractionPerNode": 0.05})
+# A drive contributes many similar days. Large leaves keep the trees from learning single drives.
+_CANDIDATE = Candidate("extra_trees", {"maxDepth": 5, "minWeightFractionPerNode": 0.01})
 
 
 class RemainingLife(NamedTuple):

@@ -22,7 +22,13 @@ from spindlecast.ml.regressors import (
     measure,
     with_predictions,
 )
-from spindlecast.operators.preparation import feature_columns, is_test, is_train, with_split
+from spindlecast.operators.preparation import (
+    feature_columns,
+    is_test,
+    is_train,
+    reported_columns,
+    with_split,
+)
 from spindlecast.operators.profiling import NULL_THRESHOLD
 from spindlecast.schema import LABEL, SERIAL, quoted
 from spindlecast.sources.tables import literal_table
@@ -140,7 +146,7 @@ def compare_families(table: DataFrame, families: Sequence[str] = ENSEMBLE_FAMILI
     """Give every labelled row each family's prediction, and the ``best_family`` by test RMSE."""
     candidates = [Candidate(family) for family in families]
     with examples_of(
-        with_split(table), feature_columns(table), _SPLIT_COLUMNS, learn_from=is_train()
+        with_split(table), reported_columns(table), _SPLIT_COLUMNS, learn_from=is_train()
     ) as (rows, _):
         scored = _score(rows, fit_candidates(rows.where(is_train()), candidates))
     errors = measure(scored.where(is_test()), families)

@@ -21,6 +21,11 @@ def feature_columns(table: DataFrame, null_threshold: float = NULL_THRESHOLD) ->
     return dense_columns(table.drop(SERIAL, LABEL), null_threshold)
 
 
+def reported_columns(table: DataFrame) -> list[str]:
+    """List all columns but serial and label that hold any value, however rarely."""
+    return feature_columns(table, null_threshold=1)
+
+
 def prune(table: DataFrame, null_threshold: float = NULL_THRESHOLD) -> DataFrame:
     """Narrow the labelled rows to their features and the label, in table order."""
     kept = {LABEL, *feature_columns(table, null_threshold)}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlecast.schema import quoted
 from spindlecast.sources.workspace import checkpointed
 
 _MAX_SPREAD = 1000
@@ -55,12 +56,13 @@ def numbered(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     A window without partitions would sort everything in one task. Here each range of the order is
     sorted and numbered by its own task, then shifted by the rows in the ranges before it.
     """
+    columns = [quoted(name) for name in table.columns]
     # The input partition splits runs of equal rows; the checkpoint fixes the sampled bounds.
     ranges = checkpointed(
         table.withColumn("_origin", F.spark_partition_id())
         .orderBy(*order, "_origin")
         .select(
-            *table.columns,
+            *columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_id"),
         )
@@ -75,5 +77,5 @@ def numbered(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         F.sum("rows").over(everything).alias("total_rows"),
     )
     return ranges.join(F.broadcast(shifts), "_range").select(
-        (F.col("_id") + F.col("_shift")).alias("row_num"), *table.columns, "total_rows"
+        (F.col("_id") + F.col("_shift")).alias("row_num"), *columns, "total_rows"
     )

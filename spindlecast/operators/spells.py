@@ -29,6 +29,15 @@ def status_log(telemetry: DataFrame) -> DataFrame:
     return identified(telemetry).select(*DRIVE_DAY, "model", reports_failure().alias("failed"))
 
 
+def daily_status(status: DataFrame) -> DataFrame:
+    """Reduce a status log to one row per drive-day, with the greatest model reported that day."""
+    return (
+        identified(status)
+        .groupBy(*DRIVE_DAY)
+        .agg(F.max("failed").alias("failed"), F.max("model").alias("model"))
+    )
+
+
 def delivered_on_time() -> Column:
     """Tell whether a row names its drive and came with the file of its own day."""
     return F.col(SERIAL).isNotNull() & (F.col("date") == F.col("file_date")).eqNullSafe(True)
@@ -73,13 +82,8 @@ def observed_spells(status: DataFrame) -> DataFrame:
 
     An open spell lasts until the drive was last seen.
     """
-    days = (
-        identified(status)
-        .groupBy(*DRIVE_DAY)
-        .agg(F.max("failed").alias("failed"), F.max("model").alias("model"))
-    )
     spells = _cut_at_failures(
-        days, F.min_by("model", "date").alias("model"), F.max("date").alias("end_date")
+        daily_status(status), F.min_by("model", "date").alias("model"), F.max("date").alias("end_date")
     )
     return spells.dropna(subset=["start_date"]).select(
         "model",

@@ -129,7 +129,7 @@ def reconcile(state: DataFrame, day: DataFrame) -> DataFrame:
 
 def _last_report(day: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pack each serial's row with the greatest flag, then ``row_id``, into ``latest``."""
-    order = ["failure", "row_id", *columns]
+    order = [name for name in ("failure", "row_id", *columns) if name in day.columns]
     rows = greatest_row(day.where(F.col(SERIAL).isNotNull()), [SERIAL], order)
     return rows.selectExpr(SERIAL, f"struct({', '.join(order)}) AS latest")
 

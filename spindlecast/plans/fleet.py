@@ -97,6 +97,25 @@ FROM calendar LEFT JOIN days USING (serial_number, date) GROUP BY 1, 2
 """
 
 
+def spare_stock_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size each model's spares for the next 90 days, at a 95% chance of not running out."""
+    return fleet.spare_stock(load(spark, sf_dir, "drive_days"), load(spark, sf_dir, "scoring_day"))
+
+
+SPARE_STOCK_PLAN_SQL = f"""
+WITH {_DAYS}
+SELECT *, drives * 90 * annual_rate / 365 AS expected_failures,
+    ceil(expected_failures + 1.6448536269514722 * sqrt(expected_failures))::BIGINT AS spares
+FROM (
+    SELECT model, drives, coalesce(observed, 0) AS drive_day_count,
+        365 * coalesce(rate, (SELECT avg(failed::INT) FROM days)) AS annual_rate
+    FROM (SELECT model, count(*) AS drives FROM scoring_day WHERE model IS NOT NULL GROUP BY 1)
+    LEFT JOIN (SELECT model, count(*) AS observed, avg(failed::INT) AS rate FROM days GROUP BY 1)
+        USING (model)
+)
+"""
+
+
 def approx_fleet_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the distinct drives per model and month, with totals for each and overall."""
     return fleet.approx_sizes(load(spark, sf_dir, "drive_days"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.jobs import forecasting, training
-from spindlecast.ml import ensembles, selection
+from spindlecast.ml import diagnostics, ensembles, selection
 from spindlecast.ml.model import LifetimeModel
 from spindlecast.ml.remaining_life import learn_remaining_life
 from spindlecast.operators import forecast
@@ -56,6 +56,11 @@ def stacked_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ensembles.compare_levels(load(spark, sf_dir, "drive_state"))
 
 
+def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank the columns by what they tell about lifetime, and show which of them pruning drops."""
+    return diagnostics.feature_importances(load(spark, sf_dir, "drive_state"))
+
+
 def score_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save and reload a model, and score all telemetry with both the copy and the original."""
     path = run_folder(spark, "model")

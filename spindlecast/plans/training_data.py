@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.jobs import training
+from spindlecast.ml import diagnostics
 from spindlecast.ml.codebook import Codebook
 from spindlecast.operators import features, preparation, profiling
 from spindlecast.plans.sql_parts import KEPT_DAYS, each, without_nan
@@ -101,6 +102,28 @@ def encode_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Codebook.load(spark, path).encode(load(spark, sf_dir, "scoring_day"), "row_id")
 
 
+def reading_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show which of the model's readings the scoring day lacks, or reports at other levels."""
+    return diagnostics.reading_drift(
+        load(spark, sf_dir, "drive_state"), load(spark, sf_dir, "scoring_day")
+    )
+
+
+READING_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT row_id IS NULL AS saved, unnest({list(ALL_READINGS)}) AS column_name,
+        unnest([{each("nullif({0}::DOUBLE, 'NaN'::DOUBLE)", ALL_READINGS)}]) AS cell
+    FROM (FROM drive_state UNION ALL BY NAME FROM scoring_day)
+)
+SELECT column_name, avg((value IS NOT NULL)::INT) FILTER (saved) AS training_coverage,
+    avg((value IS NOT NULL)::INT) FILTER (NOT saved) AS day_coverage,
+    avg(value) FILTER (saved) AS training_mean, avg(value) FILTER (NOT saved) AS day_mean,
+    (day_mean - training_mean) / nullif(stddev_pop(value) FILTER (saved), 0) AS shift
+FROM (SELECT *, if(isfinite(cell), cell, NULL) AS value FROM cells)
+GROUP BY column_name HAVING avg((cell IS NULL)::INT) FILTER (saved) < 0.5
+"""
+
+
 def sample_long_lived_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draw a random half of the drives that ran over two years without failing."""
     return features.long_lived_negatives(load(spark, sf_dir, "drive_days"))

@@ -56,7 +56,7 @@ class CommitTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """Read the table as it stood after commit ``through``, by default the latest."""
-        paths = [(self._root / commit.folder).path for commit in self._live(through)]
+        paths = [f"{self._root.path}/{commit.folder}" for commit in self._live(through)]
         if paths:
             return self._spark.read.load(paths, "parquet", self._schema)
         if self._schema is None:

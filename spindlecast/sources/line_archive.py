@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spindlecast.sources.filesystem import Location
@@ -14,6 +14,7 @@ from spindlecast.sources.workspace import checkpointed, scratch_folder
 LINES_PER_PART = 250_000
 
 _MAX_BROADCAST_FILES = 500_000
+_MAX_TASKS = 100_000
 _MOVE_THREADS = 16
 
 
@@ -28,34 +29,28 @@ def unpacked(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Iterator
     spark = lines.sparkSession
     files = checkpointed(
         lines.groupBy("file_path").agg(
+            F.count("*").alias("lines"),
             F.ceil(F.count("*") / lines_per_part).alias("parts"),
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
         )
     )
-    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-    piece = F.md5(F.concat_ws("#", "file_path", "part")).alias("piece")
+    total_lines, large_files = files.agg(F.sum("lines"), F.count_if(F.col("parts") > 1)).first()
+    tasks = max(spark.sparkContext.defaultParallelism, (total_lines or 0) // lines_per_part)
+    parted = _with_parts(lines, files.where(F.col("parts") > 1), large_files)
 
-    large = files.where(F.col("parts") > 1)
-    if large.count() <= _MAX_BROADCAST_FILES:
-        large = F.broadcast(large)
-    offset = F.col("line_no") - F.col("first_line")
-    own_part = F.floor(offset / (F.col("last_line") - F.col("first_line") + 1) * F.col("parts"))
-    parts = F.when(offset == 0, every_part).otherwise(F.array(F.coalesce(own_part, F.lit(0))))
-    pieces = (
-        lines.join(large, "file_path", "left")
-        .withColumn("part", F.explode(parts))
-        .select(piece, "line_no", "line_text")
+    piece = F.md5(F.concat_ws("#", "file_path", "part")).alias("piece")
+    ordered = (
+        parted.select(piece, "line_no", "line_text")
+        .repartition(min(tasks, _MAX_TASKS), "piece")
+        .sortWithinPartitions("piece", "line_no")
     )
-    targets = files.withColumn("part", F.explode(every_part)).select(
+    targets = files.withColumn("part", F.explode(_every_part())).select(
         piece, "file_path", "part", "parts"
     )
-
     with scratch_folder(spark, "unpacked") as scratch:
         written, tree = Location(spark, f"{scratch}/written"), Location(spark, f"{scratch}/tree")
         tree.make_folder()
-        tasks = spark.conf.get("spark.sql.shuffle.partitions")
-        ordered = pieces.repartition(int(tasks), "piece").sortWithinPartitions("piece", "line_no")
         ordered.drop("line_no").write.partitionBy("piece").text(written.path)
 
         def restore(target: Row) -> None:
@@ -69,6 +64,22 @@ def unpacked(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Iterator
         yield tree.path
 
 
+def _with_parts(lines: DataFrame, large: DataFrame, large_files: int) -> DataFrame:
+    """Give each line its ``part``, copying the first line of a large file into all of its parts."""
+    if not large_files:
+        return lines.withColumn("part", F.lit(0))
+    if large_files <= _MAX_BROADCAST_FILES:
+        large = F.broadcast(large)
+    offset = F.col("line_no") - F.col("first_line")
+    own_part = F.floor(offset / (F.col("last_line") - F.col("first_line") + 1) * F.col("parts"))
+    parts = F.when(offset == 0, _every_part()).otherwise(F.array(F.coalesce(own_part, F.lit(0))))
+    return lines.join(large, "file_path", "left").withColumn("part", F.explode(parts))
+
+
+def _every_part() -> Column:
+    return F.sequence(F.lit(0), F.col("parts") - 1)
+
+
 def _relative_target(target: Row) -> str:
     if ".." in target.file_path.split("/"):
         raise ValueError(f"archived path leaves the folder tree: {target.file_path}")

@@ -114,7 +114,10 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
     Overwriting empties a folder first, and a mistyped path must not cost anyone their files.
     """
-    foreign = [name for name in Location(spark, path).names() if not _OUTPUT_ENTRY.fullmatch(name)]
+    target = Location(spark, path)
+    if target.exists() and not target.is_folder():
+        raise FileExistsError(f"{path} is not an earlier output: it is a plain file")
+    foreign = [name for name in target.names() if not _OUTPUT_ENTRY.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
 
