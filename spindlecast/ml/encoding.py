@@ -101,7 +101,9 @@ class FeatureEncoding:
             {"idx": index, "name": name, "num_vals": len(common) + 1}
             for index, (name, common) in enumerate(self.categories.items())
         ]
-        tree_layout = {"attrs": {"nominal": nominal}, "num_attrs": len(self.features)}
+        tree_layout = {"num_attrs": len(self.features)}
+        if nominal:
+            tree_layout["attrs"] = {"nominal": nominal}
         return (
             table.withColumn("flat_input", flat)
             .select(

@@ -16,7 +16,7 @@ def each(template: str, names: Iterable[str] = USUAL_READINGS, separator: str =
 def without_nan(table: str, readings: Iterable[str] = USUAL_READINGS) -> str:
     """Select a table with NaN readings as null."""
     doubles = [name for name in readings if SMART_TYPES[name] == "double"]
-    replaced = each("nullif({0}, 'NaN'::DOUBLE) AS {0}", doubles)
+    replaced = each("if(isnan({0}), NULL, {0}) AS {0}", doubles)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 

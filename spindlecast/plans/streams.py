@@ -68,7 +68,7 @@ def stream_demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 STANDING_FORECAST_SQL = f"""
 WITH standing AS (
-    SELECT *, nullif(predicted_days_to_failure, 'NaN'::DOUBLE) AS days
+    SELECT *, if(isnan(predicted_days_to_failure), NULL, predicted_days_to_failure) AS days
     FROM prediction_log WHERE serial_number IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY predictor, serial_number

@@ -112,7 +112,7 @@ def reading_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 READING_DRIFT_SQL = f"""
 WITH cells AS (
     SELECT row_id IS NULL AS saved, unnest({list(ALL_READINGS)}) AS column_name,
-        unnest([{each("nullif({0}::DOUBLE, 'NaN'::DOUBLE)", ALL_READINGS)}]) AS cell
+        unnest([{each("if(isnan({0}), NULL, {0}::DOUBLE)", ALL_READINGS)}]) AS cell
     FROM (FROM drive_state UNION ALL BY NAME FROM scoring_day)
 )
 SELECT column_name, avg((value IS NOT NULL)::INT) FILTER (saved) AS training_coverage,
