@@ -95,7 +95,9 @@ def _fit_predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, score one day and forecast in one run."""
     labels = _LABELS[args.labels]
     return _ordered(
-        forecasting.fit_predict(spark, args.training, args.day, args.output, args.time_limit, labels)
+        forecasting.fit_predict(
+            spark, args.training, args.day, args.output, args.time_limit, labels
+        )
     )
 
 
@@ -127,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         for option, default in defaults.items():
             flag = "--" + option.replace("_", "-")
-            command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+            command.add_argument(flag, type=type(default), default=default, help=f"[{default}]")
         return command
 
     add("audit", _audit, "folder")

@@ -43,9 +43,10 @@ def build_training_table(
         if end <= done:
             continue
         rows = files.rows(columns, days[done:end], with_presence=True)
-        recent = file_histories.histories_of_rows(rows)
-        merged = recent if drives is None else file_histories.merge_histories(drives, recent)
-        states.replace(merged, note={"days": end, "fingerprint": fingerprint_of(days[:end])})
+        states.replace(
+            file_histories.extend_histories(drives, rows, files.reading_groups),
+            note={"days": end, "fingerprint": fingerprint_of(days[:end])},
+        )
         done, drives = end, states.read()
         _log.info("saved the drive state through %s", days[end - 1].day)
 

@@ -53,10 +53,13 @@ def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     return drop_unreported(table)
 
 
-def write_pruned(table: DataFrame, output: str, null_threshold: float = NULL_THRESHOLD) -> DataFrame:
+def write_pruned(
+    table: DataFrame, output: str, null_threshold: float = NULL_THRESHOLD
+) -> DataFrame:
     """Write the labelled rows without serial and sparse columns, and list the columns kept."""
     stored = write_parquet(preparation.prune(table, null_threshold), output)
-    (Location(table.sparkSession, output) / KEPT_COLUMNS_FILE).write_text(json.dumps(stored.columns))
+    column_list = Location(table.sparkSession, output) / KEPT_COLUMNS_FILE
+    column_list.write_text(json.dumps(stored.columns))
     return stored
 
 
@@ -110,7 +113,7 @@ def search(
 
 
 def evaluate(spark: SparkSession, training_path: str, model_path: str) -> Evaluation:
-    """Choose and save a model from four fifths of the drives, and test all candidates on the rest."""
+    """Choose and save a model from 80% of the drives, and test all candidates on the rest."""
     table = read_training_table(spark, training_path)
     model, errors, predictions = selection.evaluate_on_holdout(table)
     model.save(spark, model_path)
@@ -158,7 +161,9 @@ def retrain(telemetry: DataFrame, state_path: str, output: str) -> DataFrame:
 
     rows = with_split(preparation.labelled(updated))
     scored = new_model.predict(old_model.predict(rows, "old_prediction"), "new_prediction")
-    compared = checkpointed(scored.select(SERIAL, LABEL, "split", "old_prediction", "new_prediction"))
+    compared = checkpointed(
+        scored.select(SERIAL, LABEL, "split", "old_prediction", "new_prediction")
+    )
     entry = compared.agg(
         F.current_timestamp().alias("updated_at"),
         F.count("*").alias("labelled_drives"),

@@ -33,7 +33,8 @@ def with_outcomes(log: DataFrame, spells: DataFrame) -> DataFrame:
         scored.unionByName(failed, allowMissingColumns=True)
         .groupBy(SERIAL, "scored_on")
         .agg(F.max("is_scored").alias("is_scored"), F.max("failure_date").alias("failure_date"))
-        .withColumn("actual_days", F.datediff(F.min("failure_date").over(from_then_on), "scored_on"))
+        .withColumn("next_failure", F.min("failure_date").over(from_then_on))
+        .withColumn("actual_days", F.datediff("next_failure", "scored_on"))
         .where(F.col("is_scored") & F.col("actual_days").isNotNull())
         .select(SERIAL, "scored_on", "actual_days")
     )

@@ -102,7 +102,9 @@ def beside_next_day(telemetry: DataFrame, columns: Sequence[str]) -> DataFrame:
     days = (
         one_row_per_drive_day(telemetry, columns)
         .select(*DRIVE_DAY, F.struct("date", *columns).alias("own"))
-        .withColumns({"seen_before": F.lag("date").over(history), "next": F.lead("own").over(history)})
+        .withColumns(
+            {"seen_before": F.lag("date").over(history), "next": F.lead("own").over(history)}
+        )
         .join(F.broadcast(calendar), "date")
     )
     as_earlier = F.struct(

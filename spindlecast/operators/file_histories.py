@@ -1,10 +1,12 @@
 """Drive histories from daily files whose headers drift.
 
 An empty cell says that a reading is gone, while an absent column says nothing. So unlike in
-:mod:`spindlecast.operators.labels`, each reading keeps the date of the last file that carried it.
+:mod:`spindlecast.operators.labels`, each reading comes from the last file that carried it.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.operators.drive_days import DRIVE_DAY, greatest_row, identified
@@ -12,46 +14,61 @@ from spindlecast.operators.labels import SURVIVOR_BONUS, first_day_struct, label
 from spindlecast.schema import ATTRIBUTES, LABEL_COLUMNS, SERIAL, readings_in
 
 
-def histories_of_rows(rows: DataFrame) -> DataFrame:
-    """Reduce typed file rows, read with their ``has_<column>`` flags, to one history per drive.
+def extend_histories(
+    earlier: DataFrame | None, rows: DataFrame, groups: Sequence[Sequence[str]]
+) -> DataFrame:
+    """Continue each drive's history, or start it, with the file rows of later days.
 
-    Of several rows for a drive and ``file_day`` the greatest counts: by flag, attributes and then
-    readings, an absent column ranking below an empty cell.
+    ``rows`` have their ``has_<column>`` flags. ``groups`` are the readings that files carry
+    together, so that one flag and one aggregate serve a whole group.
     """
-    readings = readings_in(rows)
-    cells = [column for name in readings for column in (f"has_{name}", name)]
-    dated = identified(rows.withColumn("date", F.col("file_day")))
-    days = greatest_row(dated, DRIVE_DAY, ["failure", *ATTRIBUTES, *cells])
-    carried_on = "if(has_{0}, date, NULL)"
-    latest_value = f"struct(max({carried_on}) AS date, max_by({{0}}, {carried_on}) AS value) AS {{0}}"
-    # A drive's days lie in different partitions now, so combining first would only widen them.
+    recent = _summarise(rows, groups)
+    group_of = {name: f"group_{index}" for index, group in enumerate(groups) for name in group}
+    if earlier is None:
+        readings = (f"{group}.{name}" for name, group in group_of.items())
+        return recent.selectExpr(SERIAL, "healthy_days", "first", "latest", *readings)
+
+    values = {name: name for name in readings_in(earlier)}
+    for name, group in group_of.items():
+        values[name] = f"if({group} IS NULL, {values.get(name, 'NULL')}, {group}.{name})"
     return (
-        days.repartition(SERIAL)
-        .groupBy(SERIAL)
-        .agg(
-            F.count_if(F.col("failure") == 0).alias("healthy_days"),
-            F.max(first_day_struct()).alias("first"),
-            F.max(F.struct("date", "failure")).alias("latest"),
-            *(F.expr(latest_value.format(name)) for name in readings),
+        earlier.alias("earlier")
+        .join(recent.alias("recent"), SERIAL, "full")
+        .selectExpr(
+            SERIAL,
+            "coalesce(earlier.healthy_days, 0) + coalesce(recent.healthy_days, 0) AS healthy_days",
+            "coalesce(earlier.first, recent.first) AS first",
+            "coalesce(recent.latest, earlier.latest) AS latest",
+            *(f"{value} AS {name}" for name, value in values.items()),
         )
     )
 
 
-def merge_histories(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Merge the histories of two stretches that share no day."""
-    both = earlier.unionByName(later, allowMissingColumns=True)
-    return both.groupBy(SERIAL).agg(
-        F.sum("healthy_days").alias("healthy_days"),
-        *(F.expr(f"max({name}) AS {name}") for name in ("first", "latest", *readings_in(both))),
-    )
-
-
 def training_table(drives: DataFrame, bonus: int = SURVIVOR_BONUS) -> DataFrame:
     """Give the label and the latest readings of each history."""
-    return label_histories(drives, _last_day(drives), bonus).selectExpr(
-        *LABEL_COLUMNS, *(f"{name}.value AS {name}" for name in readings_in(drives))
-    )
+    last_day = drives.select(F.max("latest.date")).scalar()
+    return label_histories(drives, last_day, bonus).selectExpr(*LABEL_COLUMNS, *readings_in(drives))
 
 
-def _last_day(drives: DataFrame) -> Column:
-    return drives.select(F.max("latest.date")).scalar()
+def _summarise(rows: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """Reduce rows to one per drive, with each group's last carried readings as ``group_<n>``.
+
+    Of several rows for a drive and ``file_day`` the greatest counts: by flag, attributes and then
+    readings, an absent column ranking below an empty cell.
+    """
+    leaders = {group[0] for group in groups}
+    order = ["failure", *ATTRIBUTES]
+    for name in readings_in(rows):
+        order += [f"has_{name}", name] if name in leaders else [name]
+    days = greatest_row(identified(rows.withColumn("date", F.col("file_day"))), DRIVE_DAY, order)
+
+    last_carried = (
+        F.expr(f"max(if(has_{group[0]}, struct(date, {', '.join(group)}), NULL)) AS group_{index}")
+        for index, group in enumerate(groups)
+    )
+    return days.groupBy(SERIAL).agg(
+        F.count_if(F.col("failure") == 0).alias("healthy_days"),
+        F.max(first_day_struct()).alias("first"),
+        F.max(F.struct("date", "failure")).alias("latest"),
+        *last_carried,
+    )

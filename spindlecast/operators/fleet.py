@@ -91,7 +91,7 @@ def approx_sizes(telemetry: DataFrame) -> DataFrame:
 
 
 def outcomes(telemetry: DataFrame) -> DataFrame:
-    """Tell for each drive whether it 'failed', is 'running' or 'vanished', and what is irregular."""
+    """Tell whether each drive 'failed', is 'running' or 'vanished', and what is odd about it."""
     rows = identified(telemetry)
     failure_date = F.when(reports_failure(), F.col("date"))
     blocks = rows.groupBy(SERIAL, day_block().alias("block")).agg(
@@ -168,7 +168,7 @@ def movement(telemetry: DataFrame) -> DataFrame:
     )
 
     # Each row also stands for the quiet days up to the next, and the first for those before it.
-    period = rows.select(F.struct(F.min("date").alias("start"), F.max("date").alias("end"))).scalar()
+    period = rows.selectExpr("struct(min(date) AS start, max(date) AS end)").scalar()
     by_event = Window.partitionBy("model").orderBy("event_date")
     covered = F.sequence(
         F.when(F.row_number().over(by_event) == 1, period.start).otherwise(F.col("event_date")),

@@ -83,7 +83,9 @@ def observed_spells(status: DataFrame) -> DataFrame:
     An open spell lasts until the drive was last seen.
     """
     spells = _cut_at_failures(
-        daily_status(status), F.min_by("model", "date").alias("model"), F.max("date").alias("end_date")
+        daily_status(status),
+        F.min_by("model", "date").alias("model"),
+        F.max("date").alias("end_date"),
     )
     return spells.dropna(subset=["start_date"]).select(
         "model",

@@ -59,7 +59,8 @@ def _typed_cell_sql(name: str) -> str:
 # The tables ``headers``, with a row per file, and ``lines``, with the split lines below them.
 _LINES = r"""split AS (
     SELECT file_path, line_no = min(line_no) OVER (PARTITION BY file_path) AS is_header,
-        try_cast(regexp_extract(file_path, '(?:^|/)(\d{4}-\d\d-\d\d)\.csv$', 1) AS DATE) AS file_day,
+        try_cast(regexp_extract(file_path, '(?:^|/)(\d{4}-\d\d-\d\d)\.csv$', 1) AS DATE)
+            AS file_day,
         list_transform(
             regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
             lambda f: if(f[1] = '"', replace(f[2:-2], '""', '"'), f)) AS fields

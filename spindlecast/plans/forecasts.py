@@ -1,4 +1,4 @@
-"""Queries that turn ``prediction_log`` into purchasing plans, and check it against what happened."""
+"""Queries that turn ``prediction_log`` into purchasing plans, and check it against outcomes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,7 +72,8 @@ REPLACEMENT_WORKLIST_SQL = f"""
 WITH {_LOG}
 SELECT predictor, scored_on, model,
     (row_number() OVER (
-        PARTITION BY predictor, scored_on, model ORDER BY min(days), serial_number))::INT AS position,
+        PARTITION BY predictor, scored_on, model
+        ORDER BY min(days), serial_number))::INT AS position,
     serial_number, min(days) AS predicted_days_to_failure
 FROM log WHERE serial_number IS NOT NULL AND model IS NOT NULL AND isfinite(days) AND days <= 90
 GROUP BY predictor, scored_on, model, serial_number

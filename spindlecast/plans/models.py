@@ -74,7 +74,8 @@ def predict_and_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score the day with a saved model, giving each drive its quarter and that quarter's demand."""
     output = run_folder(spark, "prediction")
     training.fit_default(spark, table_path(sf_dir, "drive_state"), f"{output}/model")
-    result = forecasting.predict(spark, table_path(sf_dir, "scoring_day"), f"{output}/model", output)
+    day_path = table_path(sf_dir, "scoring_day")
+    result = forecasting.predict(spark, day_path, f"{output}/model", output)
     return forecast.with_demand(result.predictions, result.demand)
 
 

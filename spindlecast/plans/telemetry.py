@@ -78,7 +78,8 @@ WITH {KEPT_DAYS}, pairs AS (
     SELECT * FROM pairs JOIN kept ON date = next_day
 )
 SELECT day AS date, next_day AS date_dup, serial_number,
-    CASE WHEN a.date IS NULL THEN 'later' WHEN b.date IS NULL THEN 'earlier' ELSE 'both' END AS side,
+    CASE WHEN a.date IS NULL THEN 'later' WHEN b.date IS NULL THEN 'earlier' ELSE 'both' END
+        AS side,
     {each("a.{0}, b.{0} AS {0}_dup", _COMPARED)}
 FROM a FULL JOIN b USING (day, next_day, serial_number)
 """

@@ -83,14 +83,24 @@ class DailyFiles:
     @property
     def days(self) -> list[FileDay]:
         """List the days that have usable files, oldest first."""
-        return [FileDay(row.file_day, row.files, row.fingerprint) for row in self._daily_totals]
+        days = (row for row in self._totals if row.reading is None)
+        return sorted(FileDay(row.file_day, row.files, row.fingerprint) for row in days)
 
     @property
     def readings(self) -> list[str]:
         """List the SMART columns of any usable header: the usual ones first, then the rest."""
-        found = {name for row in self._daily_totals for name in row.readings}
+        found = {row.reading for row in self._totals}
         return [name for name in dict.fromkeys(USUAL_READINGS + ALL_READINGS) if name in found]
 
+    @property
+    def reading_groups(self) -> list[list[str]]:
+        """Divide :attr:`readings` into groups that every file has either all or none of."""
+        carriers = {row.reading: (row.files, row.fingerprint) for row in self._totals}
+        groups = defaultdict(list)
+        for name in self.readings:
+            groups[carriers[name]].append(name)
+        return list(groups.values())
+
     def rows(
         self,
         columns: Sequence[str] | None = None,
@@ -125,7 +135,8 @@ class DailyFiles:
         output = [f"{kind}_cells[{slot}] AS {name}" for name, (kind, slot) in slots.items()]
         if with_presence:
             output += [
-                f"{kind}_positions[{slot}] >= 0 AS has_{name}" for name, (kind, slot) in slots.items()
+                f"{kind}_positions[{slot}] >= 0 AS has_{name}"
+                for name, (kind, slot) in slots.items()
             ]
         # Exploding a single element stops later filters from each splitting the line again.
         return (
@@ -187,22 +198,25 @@ class DailyFiles:
             day_in_file_name(path).alias("file_day"),
             header.alias("header"),
             has_required_columns(header).alias("usable"),
-            F.xxhash64(path, "file_size", "file_modification_time").alias("fingerprint"),
+            F.xxhash64(_relative_path(self._root, F.col("uri")), *file[1:]).alias("fingerprint"),
         )
         return checkpointed(headers).where(F.col("file_day").isNotNull())
 
     @cached_property
-    def _daily_totals(self) -> list[Row]:
-        """Summarise the usable files in one row per calendar day."""
-        # Every header has exactly one first field, which stands for the file itself.
-        fields = self._headers.where("usable").select("*", F.posexplode("header"))
-        totals = fields.groupBy("file_day").agg(
-            F.expr("count_if(pos = 0) AS files"),
-            F.expr("bit_xor(if(pos = 0, fingerprint, 0)) AS fingerprint"),
-            F.expr("sum(if(pos = 0, octet_length(uri || file_path || header_text), 0)) AS bytes"),
-            F.collect_set(F.when(F.col("col").rlike(SMART_PATTERN), F.col("col"))).alias("readings"),
+    def _totals(self) -> list[Row]:
+        """Summarise the usable files in one row per calendar day and one per SMART column."""
+        readings = F.array_distinct(F.filter("header", lambda name: name.rlike(SMART_PATTERN)))
+        return (
+            self._headers.where("usable")
+            .withColumn("reading", F.explode(F.array_append(readings, None)))
+            .groupBy("reading", F.expr("if(reading IS NULL, file_day, NULL) AS file_day"))
+            .agg(
+                F.expr("count(*) AS files"),
+                F.expr("bit_xor(fingerprint) AS fingerprint"),
+                F.expr("sum(octet_length(uri || file_path || header_text)) AS bytes"),
+            )
+            .collect()
         )
-        return sorted(totals.collect())
 
     def _lines(
         self,
@@ -220,7 +234,8 @@ class DailyFiles:
             "size(header) AS width",
             *positions,
         )
-        size = sum(row.bytes + row.files * (256 + 4 * position_count) for row in self._daily_totals)
+        overhead = 256 + 4 * position_count
+        size = sum(row.bytes + row.files * overhead for row in self._totals if row.reading is None)
         # Beyond the limit this is a shuffle join, in which adaptive execution splits large files.
         lookup = F.broadcast(files) if size <= MAX_BROADCAST_BYTES else files.hint("shuffle_hash")
         below_header = (
@@ -267,13 +282,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     ``line_no`` orders the lines of a file but has gaps, since blocks are read independently.
     """
+    root = Location(spark, folder)
     within_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     block_start = F.col("_metadata.file_block_start").cast("decimal(20, 0)")
     return (
         _tree_reader(spark)
         .text(literal_path(folder))
         .select(
-            _relative_path(Location(spark, folder), F.col("_metadata.file_path")).alias("file_path"),
+            _relative_path(root, F.col("_metadata.file_path")).alias("file_path"),
             (block_start * 2**33 + within_task).alias("line_no"),
             F.col("value").alias("line_text"),
         )

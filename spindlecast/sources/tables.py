@@ -39,6 +39,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# CSV parts are read whole, so they must stay small.
+_ROWS_PER_PART = 200_000
+
 # What Spark leaves at the top of a written table or saved model.
 _OUTPUT_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\.spark-staging-.*|\..*\.crc|metadata|stages")
 
@@ -96,7 +99,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(table: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV parts with a header each. A sorted table keeps its order."""
     require_replaceable(table.sparkSession, path)
-    table.write.options(**_DIALECT).csv(path, mode="overwrite")
+    table.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART).csv(path, mode="overwrite")
 
 
 def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,9 @@ from spindlecast.sources.filesystem import Location
 from spindlecast.sources.workspace import scratch_folder
 from spindlecast.streaming.batches import parquet_stream
 
+# Small row groups let every core read a delivery, however few tasks wrote it.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def backfill(
     table: DataFrame,
@@ -30,11 +33,12 @@ def backfill(
     days = sorted(day for (day,) in table.select(delivered_on).distinct().collect())
     stretches = list(itertools.batched(days, math.ceil(len(days) / deliveries) or 1))
     with scratch_folder(spark, "backfill") as scratch:
-        waiting, landed = Location(spark, f"{scratch}/waiting"), Location(spark, f"{scratch}/landed")
+        waiting, landed = (Location(spark, scratch) / name for name in ("waiting", "landed"))
 
         def prepare(number: int) -> None:
             due = F.col(delivered_on).between(stretches[number][0], stretches[number][-1])
-            table.where(due).write.parquet((waiting / str(number)).path)
+            writer = table.where(due).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet((waiting / str(number)).path)
 
         concurrently(spark, prepare, range(len(stretches)))
         for number in range(len(stretches)):

@@ -13,7 +13,7 @@ from spindlecast.streaming.batches import KEPT_VERSIONS, for_each_batch
 
 
 class DriveStateStream:
-    """Keeps every drive's label and latest readings. No row is too late, and repeats are harmless."""
+    """Keeps every drive's label and latest readings, however late or repeated its rows are."""
 
     def __init__(self, spark: SparkSession, output: str, readings=USUAL_READINGS):
         self._output = output

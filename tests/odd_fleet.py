@@ -1,4 +1,4 @@
-"""A small fleet of awkward rows. Every value, the corrupted lines included, is made up for tests."""
+"""A small fleet of awkward rows. All of it, the corrupted lines too, is made up for the tests."""
 
 import csv
 import datetime
@@ -60,7 +60,8 @@ def write_odd_fleet(folder, seed=7, empty=False):
     }
     for name, (schema, rows) in tables.items():
         maker.random.shuffle(rows)
-        pq.write_table(pa.Table.from_pylist([] if empty else rows, schema), folder / f"{name}.parquet")
+        contents = pa.Table.from_pylist([] if empty else rows, schema)
+        pq.write_table(contents, folder / f"{name}.parquet")
 
 
 def _schema(columns):

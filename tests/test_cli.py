@@ -8,7 +8,7 @@ from tests.support import HEADER, read_csv_parts, write_files
 
 @pytest.fixture(scope="module")
 def work(spark, tmp_path_factory):
-    """A folder with three days of 200 drives, and their training table. Odd drives fail on day 3."""
+    """Three days of 200 drives, of which every other fails at the end, and their training table."""
     folder = tmp_path_factory.mktemp("cli")
     files = {}
     for day in (1, 2, 3):
@@ -38,7 +38,8 @@ def test_fit_then_predict(work, capsys):
 
 
 def test_a_template_without_row_ids_is_filled_in_file_order(work):
-    paths = [f"{work}/{name}" for name in ("training", "days/2023-01-02.csv", "template.csv", "filled")]
+    names = ("training", "days/2023-01-02.csv", "template.csv", "filled")
+    paths = [f"{work}/{name}" for name in names]
     main(["ensemble", *paths, "--time-limit", "0"])
     filled = read_csv_parts(work / "filled")
     assert list(filled[0]) == ["ticket", "hard_live_cost"]

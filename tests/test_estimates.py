@@ -74,7 +74,8 @@ def test_reading_quantiles_are_within_a_hundredth_of_the_ranks(spark, folder):
     assert len(rows) == len(readings)
     for row in rows:
         values = readings[row.model, row.column_name]
-        assert (row.readings, row.min_value, row.max_value) == (len(values), min(values), max(values))
+        assert row.readings == len(values)
+        assert (row.min_value, row.max_value) == (min(values), max(values))
         assert_near_quantiles(values, row)
 
 
@@ -116,7 +117,7 @@ def test_greedy_weights_equal_a_search_of_every_option(spark, folder):
         JOIN failure_info USING (serial_number) WHERE failure_date >= scored_on GROUP BY ALL""",
     ).fetchall():
         errors[serial, scored_on][predictor] = error
-    names = sorted(sql(folder, "SELECT list(DISTINCT predictor) FROM prediction_log").fetchall()[0][0])
+    names = sorted(sql(folder, "SELECT DISTINCT predictor FROM prediction_log").df().predictor)
     shared = [case for case in errors.values() if len(case) == len(names)]
     columns = {name: np.array([case[name] for case in shared]) for name in names}
 

@@ -64,7 +64,8 @@ def test_training_table_follows_drifting_headers(spark, tmp_path):
                 "2023-01-01,X,HD1,4,0,1,10,7",
                 "2023-01-01,Y,HD1,4,0,2,20,8",
             ],
-            "q/2023-01-02.csv": [f"{HEADER},smart_9_raw,smart_5_raw", "2023-01-02,X,HD9,4,0,11,", "?"],
+            # The last line is a made-up damaged one.
+            "q/2023-01-02.csv": [f"{HEADER},smart_9_raw,smart_5_raw", ",X,HD9,4,0,11,", "?"],
         },
     )
     preprocessing.build_training_table(spark, folder, str(tmp_path / "out"))
@@ -120,7 +121,8 @@ def test_statistics_do_not_store_a_spell_twice(spark, tmp_path):
 
 
 def test_repair_leaves_exactly_the_spells_of_all_rows(spark, odd_fleet, tmp_path):
-    telemetry, stored = load(spark, odd_fleet, "drive_days"), statistics.spell_table(spark, str(tmp_path))
+    telemetry = load(spark, odd_fleet, "drive_days")
+    stored = statistics.spell_table(spark, str(tmp_path))
     stored.append(spells.closed_spells(spells.status_log(telemetry.where("date = file_date"))))
     changes = statistics.repair_spells(telemetry, str(tmp_path))
     assert {row.change for row in changes.collect()} == {"insert", "update", "delete"}

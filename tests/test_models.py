@@ -48,7 +48,7 @@ def per_labelled_row(result, folder):
 
 
 def assert_pending_sectors_shorten_life(folder, rows, prediction):
-    day = sql(folder, "SELECT row_id, coalesce(smart_197_raw > 0, false) AS ailing FROM scoring_day")
+    day = sql(folder, "SELECT row_id, coalesce(smart_197_raw, 0) > 0 AS ailing FROM scoring_day")
     scored = day.df().merge(rows, on="row_id", validate="one_to_one")
     assert np.isfinite(scored[prediction]).all()
     assert scored[scored.ailing][prediction].mean() < scored[~scored.ailing][prediction].mean()
@@ -98,7 +98,8 @@ def test_holdout(spark, fleet):
 def test_test_labels_influence_no_prediction(planted):
     def predictions(rows):
         candidates = selection.DEFAULT_CANDIDATES[:2]
-        return rows_of(selection.evaluate_on_holdout(rows, candidates)[2].select(SERIAL, "prediction"))
+        _, _, scored = selection.evaluate_on_holdout(rows, candidates)
+        return rows_of(scored.select(SERIAL, "prediction"))
 
     tampered = with_split(planted).withColumn(LABEL, F.when(is_test(), 0).otherwise(F.col(LABEL)))
     assert_same_rows(predictions(tampered.drop("split")), predictions(planted))
@@ -248,7 +249,8 @@ def test_the_global_level_counts_the_local_one(spark, fleet):
     assert len(local) == load(spark, fleet, "scoring_day").count()
     due = local[local[PREDICTION] <= 360]
     expected = due.groupby([*PRODUCT, intervals(due[PREDICTION])]).size().to_dict()
-    assert expected and counted.set_index([*PRODUCT, "time_interval"]).disk_count.to_dict() == expected
+    assert expected
+    assert counted.set_index([*PRODUCT, "time_interval"]).disk_count.to_dict() == expected
 
 
 def test_scoring_needs_a_model_a_second_file_and_its_key_columns(spark, fleet, tmp_path):
@@ -281,7 +283,8 @@ def test_the_whole_chain_goes_on_from_finished_steps(spark, large_fleet, tmp_pat
         forecasting.plan_from_telemetry(telemetry, unreadable, str(tmp_path))
     plan = forecasting.plan_from_telemetry(telemetry.limit(0), day, str(tmp_path)).toPandas()
 
-    totals = sql(large_fleet, f"SELECT count(*), sum({LABEL}) FROM ({drive_state.LIFETIME_LABEL_SQL})")
+    labels = drive_state.LIFETIME_LABEL_SQL
+    totals = sql(large_fleet, f"SELECT count(*), sum({LABEL}) FROM ({labels})")
     assert set(zip(plan.training_drives, plan.label_sum)) == set(totals.fetchall())
     assert plan.disk_count.sum() == day.dropna(subset=PRODUCT).count()
     assert (plan.filter(regex="due_|later").sum(axis=1) == plan.disk_count).all()
@@ -298,13 +301,14 @@ def test_remaining_life(spark, large_fleet):
     )
     assert_same_rows(rows_of(result.select(expected.columns)), expected.fetchall())
     train, test = sides(result.toPandas())
-    assert mae(test, test.prediction, "days_left") < mae(test, train.days_left.median(), "days_left")
+    baseline = mae(test, train.days_left.median(), "days_left")
+    assert mae(test, test.prediction, "days_left") < baseline
 
 
 def test_drives_that_end_in_failure_are_scored_lower(spark, fleet):
     ends = sql(
         fleet,
-        """SELECT serial_number, coalesce(max(date) FILTER (failure = 1) = max(date), false) AS failed
+        """SELECT serial_number, (max(date) FILTER (failure = 1) = max(date)) IS TRUE AS failed
         FROM drive_days WHERE serial_number IS NOT NULL AND date IS NOT NULL GROUP BY 1""",
     )
     scores = ends.df().merge(streams.stream_score_drives(spark, fleet).toPandas(), how="outer")

@@ -30,7 +30,9 @@ def skewed(spark):
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     with spark_settings(spark, settings | {"spark.sql.shuffle.partitions": 16}):
         yield spark.range(ROWS, numPartitions=16).selectExpr(
-            f"if(id % 2 = 0, 'hot', string(id)) AS {SERIAL}", "DATE'2023-01-01' AS date", "0 AS failure"
+            f"if(id % 2 = 0, 'hot', string(id)) AS {SERIAL}",
+            "DATE'2023-01-01' AS date",
+            "0 AS failure",
         )
 
 

@@ -70,7 +70,8 @@ def test_results_do_not_depend_on_how_files_are_divided(spark, odd_fleet, monkey
 def test_a_folder_and_its_archive_audit_alike(spark, odd_fleet):
     archive = tables.load(spark, odd_fleet, "csv_lines")
     expected = rows_of(audit(archive))
-    with unpacked(archive) as folder, spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
+    tiny_blocks = {"spark.sql.files.maxPartitionBytes": 700}
+    with unpacked(archive) as folder, spark_settings(spark, tiny_blocks):
         assert_same_rows(rows_of(audit(daily_files.read_lines(spark, folder))), expected)
     assert not Location(spark, folder).exists()
 
