@@ -16,6 +16,7 @@ from spindlecast.operators.profiling import NULL_THRESHOLD
 from spindlecast.schema import FORECAST_COLUMNS
 from spindlecast.sources.daily_files import read_lines
 from spindlecast.sources.tables import read_table
+from spindlecast.sources.workspace import shared_folder
 from spindlecast.streaming.batches import FILES_PER_BATCH
 from spindlecast.streaming.ingestion import FileIngestion
 
@@ -163,6 +164,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spindlecast").setLevel(logging.INFO)
-    report = args.run(SparkSession.builder.appName("spindlecast").getOrCreate(), args)
+    spark = SparkSession.builder.appName("spindlecast").getOrCreate()
+    shared_folder(spark)
+    report = args.run(spark, args)
     if report is not None:
         report.show(_SHOWN_ROWS, truncate=80)

@@ -17,8 +17,8 @@ def value_sql(name: str, sql_type: str) -> str:
 
 
 def finite_sql(name: str) -> str:
-    """Give SQL for a number as a double, with NaN and the infinities read as null."""
-    value = f"double({quoted(name)})"
+    """Give SQL for a column as a double, with anything but a finite number read as null."""
+    value = f"try_cast({quoted(name)} AS double)"
     return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
 

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from spindlecast.operators import labels, state
 from spindlecast.operators.drive_days import observed_dates
-from spindlecast.schema import BASE_COLUMNS, STATE_COLUMNS, USUAL_READINGS, conform, schema_of
-from spindlecast.sources.commit_table import CommitTable
+from spindlecast.schema import (
+    BASE_COLUMNS,
+    STATE_COLUMNS,
+    USUAL_READINGS,
+    conform,
+    readings_in,
+    schema_of,
+)
+from spindlecast.sources.commit_table import KEPT_VERSIONS, CommitTable
 from spindlecast.sources.tables import empty_table, load_state, write_parquet
+from spindlecast.sources.workspace import session_settings
 
 
 class DriveSummaries:
@@ -23,7 +31,7 @@ class DriveSummaries:
         self._columns = [*BASE_COLUMNS, *readings]
         self._readings = readings
         nothing = self._summarise(empty_table(spark, schema_of(self._columns)))
-        self._table = CommitTable(spark, path, nothing.schema, keep_versions=3)
+        self._table = CommitTable(spark, path, nothing.schema, KEPT_VERSIONS)
 
     def add(self, delivery: DataFrame, number: int | None = None) -> None:
         """Merge telemetry rows into the state. A stop midway leaves the state as it was."""
@@ -37,6 +45,20 @@ class DriveSummaries:
         return labels.summarise(conform(telemetry, self._columns), self._readings)
 
 
+def catch_up_by_month(telemetry: DataFrame, path: str) -> DriveSummaries:
+    """Feed stored telemetry to the summaries at ``path``, in one run per month of ``file_date``."""
+    spark = telemetry.sparkSession
+    summaries = DriveSummaries(spark, path, readings_in(telemetry))
+    months = telemetry.select(F.trunc("file_date", "month")).distinct().collect()
+    # A month lies in one stretch of the files. Finer splits let every core share in each run.
+    splits = spark.sparkContext.defaultParallelism * max(1, len(months))
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": splits}):
+        for (month,) in sorted(months):
+            delivered = F.col("file_date").between(month, F.last_day(F.lit(month)))
+            summaries.add(telemetry.where(delivered))
+    return summaries
+
+
 def resume_training_table(
     telemetry: DataFrame, store: str, initial_state: str | None = None
 ) -> DataFrame:

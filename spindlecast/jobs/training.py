@@ -23,7 +23,13 @@ from spindlecast.operators.profiling import NULL_THRESHOLD, drop_unreported
 from spindlecast.schema import LABEL, SERIAL, conform, require_columns
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.filesystem import Location
-from spindlecast.sources.tables import is_parquet, literal_table, read_table, write_parquet
+from spindlecast.sources.tables import (
+    infer_numbers,
+    is_parquet,
+    literal_table,
+    read_table,
+    write_parquet,
+)
 from spindlecast.sources.workspace import checkpointed, run_folder
 
 KEPT_COLUMNS_FILE = "_columns.json"
@@ -49,7 +55,7 @@ def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     table = read_table(spark, path)
     require_columns(table, (SERIAL, LABEL), f"the training table at {path}")
     if not is_parquet(path):
-        table = write_parquet(table, run_folder(spark, "training-table"))
+        table = infer_numbers(write_parquet(table, run_folder(spark, "training-table")))
     return drop_unreported(table)
 
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from spindlecast.functions.missing import finite_sql
 from spindlecast.operators.preparation import MISSING_CATEGORY, as_category
@@ -47,9 +48,9 @@ class FeatureEncoding:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "FeatureEncoding":
         """Learn the common categories and the spread of every number."""
-        types = dict(rows.dtypes)
-        categorical = [name for name in features if name in ATTRIBUTES or types[name] == "string"]
-        numeric = [name for name in features if name not in categorical]
+        measured = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+        numeric = [name for name in features if name in measured and name not in ATTRIBUTES]
+        categorical = [name for name in features if name not in numeric]
         sketches = (
             f"percentile_approx({finite_sql(name)}, array(0.005D, 0.5D, 0.995D), {SKETCH_ACCURACY})"
             for name in numeric

@@ -24,7 +24,12 @@ _MAX_SHAPE_STEPS = 200
 
 def length_histogram(spells: DataFrame) -> DataFrame:
     """Count the ``spells`` of each ``model`` and length in ``days``."""
-    return spells.groupBy("model", spell_days().alias("days")).agg(F.count("*").alias("spells"))
+    return (
+        spells.select("model", spell_days().alias("days"))
+        .where(F.col("days").isNotNull())
+        .groupBy("model", "days")
+        .agg(F.count("*").alias("spells"))
+    )
 
 
 def trimmed_means(spells: DataFrame, fraction: float = KEPT_FRACTION) -> DataFrame:

@@ -17,12 +17,11 @@ def spread_of(table: DataFrame) -> int:
 
 
 def salt_for(table: DataFrame) -> Column:
-    """Give a salt that splits even identical rows.
+    """Give a salt from the row's values and, so that copies split too, its input partition.
 
-    It derives from the row's input partition, so unlike a random salt it is the same when a lost
-    task runs again.
+    Unlike a random salt, it is the same when a lost task runs again.
     """
-    return F.spark_partition_id() % spread_of(table)
+    return F.pmod(F.expr("hash(spark_partition_id(), *)"), F.lit(spread_of(table)))
 
 
 def is_hot(table: DataFrame, key: str) -> Column:
@@ -47,7 +46,8 @@ def look_up(
     salted = rows.withColumn("_salt", F.when(hot, salt_for(rows)).otherwise(0))
     last_salt = F.when(hot, spread_of(rows) - 1).otherwise(0)
     copied = answers.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*keys, "_salt"], "left").drop("_salt")
+    columns = map(quoted, dict.fromkeys([*rows.columns, *answers.columns]))
+    return salted.join(copied, [*keys, "_salt"], "left").selectExpr(*columns)
 
 
 def numbered(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:

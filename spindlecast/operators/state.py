@@ -107,8 +107,7 @@ def upsert_readings(state: DataFrame, day: DataFrame) -> DataFrame:
 def mark_known_drives(day: DataFrame, state: DataFrame) -> DataFrame:
     """Give each of a day's rows the ``status`` 'known' or 'new'. A null serial is always new."""
     known = state.select(SERIAL).distinct().withColumn("status", F.lit("known"))
-    status = F.coalesce("status", F.lit("new"))
-    return look_up(day, known, SERIAL).select(*day.columns, status.alias("status"))
+    return look_up(day, known, SERIAL).fillna({"status": "new"})
 
 
 def reconcile(state: DataFrame, day: DataFrame) -> DataFrame:

@@ -87,12 +87,8 @@ GROUP BY 1, 2, 3, 4
 
 def incremental_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the training table in monthly runs, each merging only that month's deliveries."""
-    telemetry = load(spark, sf_dir, "drive_days")
-    summaries = drive_state.DriveSummaries(spark, run_folder(spark, "drive-summaries"))
-    months = telemetry.select(F.trunc("file_date", "month")).distinct().collect()
-    for (month,) in sorted(months):
-        summaries.add(telemetry.where(F.col("file_date").between(month, F.last_day(F.lit(month)))))
-    return summaries.training_table()
+    telemetry, path = load(spark, sf_dir, "drive_days"), run_folder(spark, "drive-summaries")
+    return drive_state.catch_up_by_month(telemetry, path).training_table()
 
 
 TRAINING_TABLE_SQL = f"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlecast.jobs import statistics
 from spindlecast.operators import lifetimes, spells
 from spindlecast.plans.sql_parts import IDENTIFIED, telemetry_spells, trimmed_means
-from spindlecast.schema import ATTRIBUTES, PREDICTION, SERIAL
+from spindlecast.schema import ATTRIBUTES, POWER_ON_HOURS, SERIAL
 from spindlecast.sources.tables import load
 from spindlecast.sources.workspace import checkpointed, run_folder
 
@@ -134,12 +134,9 @@ def weibull_lifetime_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def statistic_based_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict each drive's days left from its model's trimmed mean, with no trained regressor."""
-    predicted = lifetimes.days_left_by_statistic(
-        load(spark, sf_dir, "scoring_day"), load(spark, sf_dir, "failure_info")
-    )
-    return predicted.select(
-        "row_id", SERIAL, *ATTRIBUTES, "expected_life_days", "age_days", PREDICTION
-    )
+    day = load(spark, sf_dir, "scoring_day").select("row_id", SERIAL, *ATTRIBUTES, POWER_ON_HOURS)
+    predicted = lifetimes.days_left_by_statistic(day, load(spark, sf_dir, "failure_info"))
+    return predicted.drop(POWER_ON_HOURS)
 
 
 STATISTIC_BASED_FORECAST_SQL = f"""

@@ -94,14 +94,16 @@ def fit_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ensemble_submission(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit a bagged and stacked ensemble on the cleaned training table, and fill the template."""
+    output = run_folder(spark, "submission")
     submission = forecasting.submit_ensemble(
         spark,
         table_path(sf_dir, "drive_state"),
         table_path(sf_dir, "scoring_day"),
         table_path(sf_dir, "submission_template"),
-        run_folder(spark, "submission"),
+        f"{output}/filled",
         time_limit=_ENSEMBLE_TIME_LIMIT,
     )
+    write_csv(submission.leaderboard, f"{output}/leaderboard")
     return submission.filled
 
 

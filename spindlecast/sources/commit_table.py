@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from spindlecast.sources.filesystem import Location
 from spindlecast.sources.tables import empty_table
 
+# For tables that change with every batch. A slow reader may still be on an older version.
+KEPT_VERSIONS = 3
+
 
 class Commit(NamedTuple):
     """One finished write. An 'append' adds rows; a 'replace' supersedes all earlier commits."""

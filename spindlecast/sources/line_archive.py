@@ -36,7 +36,8 @@ def unpacked(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Iterator
         )
     )
     total_lines, large_files = files.agg(F.sum("lines"), F.count_if(F.col("parts") > 1)).first()
-    tasks = max(spark.sparkContext.defaultParallelism, (total_lines or 0) // lines_per_part)
+    # With spare tasks, few large parts are hashed to the same one.
+    tasks = max(spark.sparkContext.defaultParallelism, 8 * (total_lines or 0) // lines_per_part)
     parted = _with_parts(lines, files.where(F.col("parts") > 1), large_files)
 
     piece = F.md5(F.concat_ws("#", "file_path", "part")).alias("piece")

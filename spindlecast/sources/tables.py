@@ -85,8 +85,9 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     cell is null and ``""`` is empty text. A single file is split among tasks by line; the parts of
     a folder are each read whole and may hold line breaks inside quotes.
     """
+    in_parts = Location(spark, path).is_folder()
     text = spark.read.options(**_DIALECT).csv(
-        path, multiLine=Location(spark, path).is_folder(), enforceSchema=False, nullValue="\0"
+        path, multiLine=in_parts, enforceSchema=not in_parts, nullValue="\0"
     )
 
     def typed(name: str) -> str:
@@ -96,6 +97,17 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return text.selectExpr(*map(typed, text.columns))
 
 
+def infer_numbers(table: DataFrame) -> DataFrame:
+    """Turn the text columns that the library does not know into doubles, where all values are."""
+    unknown = [quoted(c) for c, kind in table.dtypes if kind == "string" and c not in COLUMN_TYPES]
+    if not unknown:
+        return table
+    checks = (f"count({name}) = count(try_cast({name} AS double))" for name in unknown)
+    numeric = {name for name, passed in zip(unknown, table.selectExpr(*checks).first()) if passed}
+    columns = map(quoted, table.columns)
+    return table.selectExpr(*(f"double({c}) AS {c}" if c in numeric else c for c in columns))
+
+
 def write_csv(table: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV parts with a header each. A sorted table keeps its order."""
     require_replaceable(table.sparkSession, path)

@@ -15,9 +15,6 @@ from spindlecast.sources.daily_files import DailyFiles
 
 FILES_PER_BATCH = 100
 
-# A reader may still be on the version before the current one.
-KEPT_VERSIONS = 3
-
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spindlecast.schema import ALL_READINGS, BASE_COLUMNS, SERIAL, schema_of
-from spindlecast.sources.commit_table import CommitTable
+from spindlecast.sources.commit_table import KEPT_VERSIONS, CommitTable
 from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles
-from spindlecast.streaming.batches import FILES_PER_BATCH, KEPT_VERSIONS, for_each_file_batch
+from spindlecast.streaming.batches import FILES_PER_BATCH, for_each_file_batch
 
 INGESTED_COLUMNS = ("file_path", "file_day", *BASE_COLUMNS, *ALL_READINGS)
 

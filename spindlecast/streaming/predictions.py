@@ -17,8 +17,8 @@ from spindlecast.schema import (
     SERIAL,
     schema_of,
 )
-from spindlecast.sources.commit_table import CommitTable
-from spindlecast.streaming.batches import KEPT_VERSIONS, for_each_batch
+from spindlecast.sources.commit_table import KEPT_VERSIONS, CommitTable
+from spindlecast.streaming.batches import for_each_batch
 
 _SCORES_SCHEMA = (
     f"{SERIAL} string, rows_scored bigint, last_date date, {PREDICTION} double, "

@@ -1,5 +1,7 @@
 """Keep drive state, spells and daily counts current from a stream of telemetry rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,14 +10,14 @@ from spindlecast.jobs.drive_state import DriveSummaries
 from spindlecast.operators import spells
 from spindlecast.operators.drive_days import DRIVE_DAY
 from spindlecast.schema import SERIAL, SPELL_COLUMNS, USUAL_READINGS, schema_of
-from spindlecast.sources.commit_table import CommitTable
-from spindlecast.streaming.batches import KEPT_VERSIONS, for_each_batch
+from spindlecast.sources.commit_table import KEPT_VERSIONS, CommitTable
+from spindlecast.streaming.batches import for_each_batch
 
 
 class DriveStateStream:
     """Keeps every drive's label and latest readings, however late or repeated its rows are."""
 
-    def __init__(self, spark: SparkSession, output: str, readings=USUAL_READINGS):
+    def __init__(self, spark: SparkSession, output: str, readings: Sequence[str] = USUAL_READINGS):
         self._output = output
         self._summaries = DriveSummaries(spark, f"{output}/summaries", readings)
 
@@ -30,8 +32,8 @@ class DriveStateStream:
 class SpellStream:
     """Emits each spell as soon as its failure arrives.
 
-    Days must arrive whole and in order. Rows that come later than their own day would rewrite
-    spells already issued, so they are set aside for ``jobs.statistics.repair_spells``.
+    Days are expected whole and in order. Late rows, and days that come after a later one, could
+    rewrite spells already issued. They are set aside for ``jobs.statistics.repair_spells``.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -54,10 +56,11 @@ class SpellStream:
         return self._set_aside.read()
 
     def _advance(self, batch: DataFrame, number: int) -> None:
-        on_time = spells.delivered_on_time()
+        watermark = _watermark_before(self._stretches, number)
+        on_time = spells.delivered_on_time() & (F.col("date") >= watermark)
         past = spells.resume_points(self._stretches.read(through=number - 1))
         status = past.unionByName(spells.status_log(batch.where(on_time)))
-        self._stretches.replace(spells.stretches(status), number)
+        self._stretches.replace(spells.stretches(status), number, _watermark_note(batch, watermark))
         self._spells.append(spells.closed(self._stretches.read(through=number)), number)
         self._set_aside.append(batch.where(~on_time), number)
 
@@ -95,7 +98,7 @@ class DailyCountStream:
         return self._set_aside.read()
 
     def _count(self, batch: DataFrame, number: int) -> None:
-        watermark = self._watermark_before(number)
+        watermark = _watermark_before(self._open_days, number)
         still_open = F.datediff(watermark, "date") <= self._max_delay_days
         in_time = F.datediff("file_date", "date").between(0, self._max_delay_days)
         counted = (F.col(SERIAL).isNotNull() & in_time & still_open).eqNullSafe(True)
@@ -107,8 +110,7 @@ class DailyCountStream:
             .groupBy(*DRIVE_DAY, "model")
             .agg(F.max("failed").alias("failed"))
         )
-        newest = batch.agg(F.greatest(F.max("file_date"), watermark).cast("string")).first()[0]
-        self._open_days.replace(drives, number, {"watermark": newest})
+        self._open_days.replace(drives, number, _watermark_note(batch, watermark))
 
         recounted = (
             self._open_days.read(through=number)
@@ -118,10 +120,16 @@ class DailyCountStream:
         self._counts.fold(recounted, _newest_counts, number)
         self._set_aside.append(batch.where(~counted), number)
 
-    def _watermark_before(self, number: int) -> Column:
-        earlier = [commit for commit in self._open_days.commits() if commit.number < number]
-        day = self._open_days.note(earlier[-1])["watermark"] if earlier else "0001-01-01"
-        return F.lit(day).cast("date")
+
+def _watermark_before(state: CommitTable, number: int) -> Column:
+    """Give the latest ``file_date`` of the batches before this one, as noted with their state."""
+    earlier = [commit for commit in state.commits() if commit.number < number]
+    return F.lit(state.note(earlier[-1])["watermark"] if earlier else "0001-01-01").cast("date")
+
+
+def _watermark_note(batch: DataFrame, watermark: Column) -> dict:
+    newest = F.greatest(F.max("file_date"), watermark)
+    return {"watermark": batch.agg(newest.cast("string")).first()[0]}
 
 
 def _newest_counts(counts: DataFrame) -> DataFrame:

@@ -35,6 +35,14 @@ def large_fleet():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def empty_fleet(tmp_path_factory):
+    """A table folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty-fleet")
+    write_odd_fleet(folder, empty=True)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def odd_fleet(tmp_path_factory):
     """A small table folder in which nulls, ties, repeats and malformed text are the rule."""

@@ -3,7 +3,6 @@
 import csv
 import datetime
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -54,18 +53,6 @@ def five_daily_files():
     return files
 
 
-@contextmanager
-def spark_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 

@@ -9,7 +9,8 @@ from spindlecast.operators import accuracy, skew, validation
 from spindlecast.plans import drive_state, forecasts, lifetimes, training_data
 from spindlecast.plans import fleet as fleet_plans
 from spindlecast.schema import SERIAL
-from tests.support import mapping, spark_settings
+from spindlecast.sources.workspace import session_settings
+from tests.support import mapping
 
 ROWS = 24_000
 
@@ -28,7 +29,7 @@ def largest_share(frame):
 def skewed(spark):
     """Rows of which half are copies of one, in a session that neither broadcasts nor coalesces."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-    with spark_settings(spark, settings | {"spark.sql.shuffle.partitions": 16}):
+    with session_settings(spark, settings | {"spark.sql.shuffle.partitions": 16}):
         yield spark.range(ROWS, numPartitions=16).selectExpr(
             f"if(id % 2 = 0, 'hot', string(id)) AS {SERIAL}",
             "DATE'2023-01-01' AS date",
@@ -41,6 +42,12 @@ def test_a_hot_key_is_looked_up_by_many_tasks(skewed):
     assert largest_share(joined.where("count > 0")) < 0.3
 
 
+def test_a_hot_key_is_spread_even_from_a_single_file(skewed):
+    rows = skewed.coalesce(1).withColumn("row_id", F.monotonically_increasing_id())
+    joined = skew.look_up(rows, skewed.groupBy(SERIAL).count(), SERIAL)
+    assert largest_share(joined.where("count > 0")) < 0.3
+
+
 def test_outcomes_of_a_hot_serial_are_found_by_many_tasks(skewed):
     log = skewed.withColumnRenamed("date", "scored_on")
     failures = skewed.withColumn("failure_date", F.date_add("date", 3))

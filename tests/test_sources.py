@@ -14,7 +14,8 @@ from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.daily_files import DailyFiles
 from spindlecast.sources.filesystem import Location
 from spindlecast.sources.line_archive import unpacked
-from tests.support import assert_same_rows, rows_of, spark_settings, table, write_files
+from spindlecast.sources.workspace import session_settings
+from tests.support import assert_same_rows, rows_of, table, write_files
 
 ARCHIVE = "file_path string, line_no bigint, line_text string"
 
@@ -61,7 +62,7 @@ def test_results_do_not_depend_on_how_files_are_divided(spark, odd_fleet, monkey
         typed, status = read_all(folder)
     monkeypatch.setattr(daily_files, "MAX_BROADCAST_BYTES", 0)
     tiny_blocks = {"spark.sql.files.maxPartitionBytes": 400}
-    with spark_settings(spark, tiny_blocks), unpacked(archive, lines_per_part=12) as folder:
+    with session_settings(spark, tiny_blocks), unpacked(archive, lines_per_part=12) as folder:
         divided_typed, divided_status = read_all(folder)
     assert_same_rows(divided_typed, typed)
     assert_same_rows(divided_status, status)
@@ -71,7 +72,7 @@ def test_a_folder_and_its_archive_audit_alike(spark, odd_fleet):
     archive = tables.load(spark, odd_fleet, "csv_lines")
     expected = rows_of(audit(archive))
     tiny_blocks = {"spark.sql.files.maxPartitionBytes": 700}
-    with unpacked(archive) as folder, spark_settings(spark, tiny_blocks):
+    with unpacked(archive) as folder, session_settings(spark, tiny_blocks):
         assert_same_rows(rows_of(audit(daily_files.read_lines(spark, folder))), expected)
     assert not Location(spark, folder).exists()
 
@@ -97,10 +98,11 @@ def test_state_csv_keeps_awkward_values_and_replaces_the_old_state(spark, tmp_pa
 
 
 def test_csv_input_is_typed_by_column_name(spark, tmp_path):
-    lines = ["rack.slot,smart_5_raw,serial_number,model", '01,3.0,007,""', "02,n/a,,HD1"]
+    lines = [",rack.slot,smart_5_raw,serial_number,model", '0,01,3.0,007,""', "1,A2,n/a,,HD1"]
     folder = write_files(tmp_path, {"day.csv": lines})
     read = tables.read_table(spark, f"{folder}/day.csv")
-    assert rows_of(read) == [("01", 3, "007", ""), ("02", None, None, "HD1")]
+    assert rows_of(read) == [("0", "01", 3, "007", ""), ("1", "A2", None, None, "HD1")]
+    assert rows_of(tables.infer_numbers(read))[0] == (0.0, "01", 3, "007", "")
 
 
 def test_other_peoples_files_are_never_overwritten(spark, tmp_path):

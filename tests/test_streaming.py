@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spindlecast.ml.model import LifetimeModel
+from spindlecast.operators.spells import closed_spells, status_log
 from spindlecast.plans import drive_state, streams
 from spindlecast.schema import PREDICTION, SERIAL
 from spindlecast.sources.commit_table import CommitTable
@@ -69,6 +70,14 @@ def test_spells(spark, odd_fleet, tmp_path, restarting):
     assert job.set_aside().count() == telemetry.count() - counted
 
 
+def test_days_delivered_again_issue_no_second_spell(spark, tmp_path):
+    once = five_days(spark).withColumns({"file_date": F.col("date"), "file_day": F.lit(day(5))})
+    twice = once.union(once.withColumn("file_day", F.lit(day(6))))
+    job = SpellStream(spark, str(tmp_path))
+    backfill(twice, "file_day", job.start)
+    assert_same_rows(rows_of(job.spells()), rows_of(closed_spells(status_log(once))))
+
+
 def test_daily_counts(spark, odd_fleet, tmp_path, restarting):
     job, telemetry = DailyCountStream(spark, str(tmp_path)), load(spark, odd_fleet, "drive_days")
     backfill(telemetry, "file_date", restarting(job.start), 6)
