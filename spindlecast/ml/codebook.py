@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spindlecast.ml.encoding import FeatureEncoding, category_counts
 from spindlecast.operators.preparation import as_category
 from spindlecast.operators.profiling import NULL_THRESHOLD, dense_columns
-from spindlecast.operators.skew import is_hot, look_up, numbered
+from spindlecast.operators.skew import look_up, numbered
 from spindlecast.schema import readings_in
 from spindlecast.sources.commit_table import CommitTable
 
@@ -59,19 +59,18 @@ class Codebook:
         }
         filled = ", ".join(f"coalesce({values[c]}, {v!r}D)" for c, v in self.fillers.items())
         gaps = ", ".join(f"{value} IS NULL" for value in values.values())
-        rows = table.select(
+        coded = table.select(
             key,
             *(as_category(name).alias(name) for name in _PREFIXES),
             F.expr(f"CAST(array({filled}) AS array<double>)").alias("readings"),
             F.lit(len(self.fillers)).alias("reading_count"),
             F.expr(f"size(array_remove(array(false, {gaps or 'false'}), false)) AS filled_count"),
         )
-        coded = rows
         for name, prefix in _PREFIXES.items():
             codes = self.codes.where(F.col("feature") == name).select(
                 F.col("category").alias(name), F.col("code").alias(f"{prefix}_code")
             )
-            coded = look_up(coded, codes, name, hot=is_hot(rows, name))
+            coded = look_up(coded, codes, name)
         return coded.select(
             key,
             *_PREFIXES,

@@ -11,7 +11,7 @@ from spindlecast.ml.encoding import INPUTS, FeatureEncoding, examples_of
 from spindlecast.ml.regressors import Candidate, with_predictions
 from spindlecast.schema import LABEL, PREDICTION
 from spindlecast.sources.filesystem import Location
-from spindlecast.sources.tables import require_replaceable
+from spindlecast.sources.tables import claim_output
 
 DEFAULT_CANDIDATE = Candidate("median_tree")
 
@@ -57,7 +57,7 @@ class LifetimeModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save over whatever model the folder held, leaving nothing of it."""
-        require_replaceable(spark, path)
+        claim_output(spark, path)
         self.regressor.write().overwrite().save(path)
         description = {
             "features": self.encoding.features,

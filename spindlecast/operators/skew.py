@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from spindlecast.schema import quoted
 from spindlecast.sources.workspace import checkpointed
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _MAX_SPREAD = 1000
+_MIN_HOT_ROWS = 5000
+_SAMPLE_SHARE = 0.01
 
 
 def spread_of(table: DataFrame) -> int:
@@ -25,29 +29,40 @@ def salt_for(table: DataFrame) -> Column:
 
 
 def is_hot(table: DataFrame, key: str) -> Column:
-    """Build a test for null and frequent keys, from one pass over the key column.
+    """Build a test for null keys and for up to :func:`spread_of` keys with the most rows.
 
-    At most :func:`spread_of` keys pass, among them all that hold more than that share of rows.
+    The rows are estimated from a sample of the key column. The test only decides how work is
+    divided, so a wrong estimate can cost time but never changes a result.
     """
-    frequent = table.select(key).dropna().freqItems([key], 1 / spread_of(table)).first()[0]
-    return F.col(key).isNull() | F.col(key).isin(frequent)
+    frequent = (
+        table.select(key)
+        .sample(_SAMPLE_SHARE, seed=0)
+        .groupBy(key)
+        .count()
+        .where(F.col(key).isNotNull() & (F.col("count") >= _MIN_HOT_ROWS * _SAMPLE_SHARE))
+        .orderBy(F.desc("count"))
+        .head(spread_of(table))
+    )
+    return F.col(key).isNull() | F.col(key).isin([row[key] for row in frequent])
 
 
-def look_up(
-    rows: DataFrame, answers: DataFrame, *keys: str, hot: Column | None = None
-) -> DataFrame:
-    """Left join ``rows`` to ``answers``, which has one row per combination of ``keys``.
+def look_up(rows: DataFrame, answers: DataFrame, *keys: str) -> DataFrame:
+    """Left join ``rows`` to ``answers``, a flat table with one row per combination of ``keys``.
 
-    Rows whose first key is hot are salted, and only their answers are copied. Spark still
-    broadcasts ``answers`` if it measures them to be small. Where ``rows`` are costly to compute,
-    pass ``hot`` from :func:`is_hot` on a cheaper table with the same keys.
+    The answers are measured, since Spark's estimate for a few columns of a wide table can be a
+    hundred times too low. If they are small they are broadcast. Otherwise rows whose first key is
+    hot are salted, and only their answers are copied.
     """
-    hot = is_hot(rows, keys[0]) if hot is None else hot
-    salted = rows.withColumn("_salt", F.when(hot, salt_for(rows)).otherwise(0))
-    last_salt = F.when(hot, spread_of(rows) - 1).otherwise(0)
-    copied = answers.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    columns = map(quoted, dict.fromkeys([*rows.columns, *answers.columns]))
-    return salted.join(copied, [*keys, "_salt"], "left").selectExpr(*columns)
+    answers = checkpointed(answers)
+    if _bytes_of(answers) <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(answers), list(keys), "left")
+    else:
+        hot = is_hot(rows, keys[0])
+        salted = rows.withColumn("_salt", F.when(hot, salt_for(rows)).otherwise(0))
+        last_salt = F.when(hot, spread_of(rows) - 1).otherwise(0)
+        copied = answers.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        joined = salted.join(copied.hint("merge"), [*keys, "_salt"], "left")
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *answers.columns])))
 
 
 def numbered(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -79,3 +94,10 @@ def numbered(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranges.join(F.broadcast(shifts), "_range").select(
         (F.col("_id") + F.col("_shift")).alias("row_num"), *columns, "total_rows"
     )
+
+
+def _bytes_of(table: DataFrame) -> int:
+    """Measure a flat table as a hash table would hold it."""
+    texts = (quoted(name) for name, sql_type in table.dtypes if sql_type == "string")
+    text_bytes = "".join(f" + coalesce(octet_length({name}), 0)" for name in texts)
+    return table.selectExpr(f"sum({64 + 8 * len(table.columns)}{text_bytes})").first()[0] or 0

@@ -20,6 +20,15 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._files.makeQualified(self._path).getName()
+
+    def sibling(self, name: str) -> "Location":
+        """Locate another entry of the same parent folder."""
+        parent = self._files.makeQualified(self._path).getParent()
+        return Location(self._spark, parent.toString()) / name
+
     def absolute_path(self) -> str:
         """Give the path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()

@@ -110,13 +110,13 @@ def infer_numbers(table: DataFrame) -> DataFrame:
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV parts with a header each. A sorted table keeps its order."""
-    require_replaceable(table.sparkSession, path)
+    claim_output(table.sparkSession, path)
     table.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART).csv(path, mode="overwrite")
 
 
 def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table, and return it as read back from storage."""
-    require_replaceable(table.sparkSession, path)
+    claim_output(table.sparkSession, path)
     table.write.option("partitionOverwriteMode", "static").parquet(
         path, mode="overwrite", partitionBy=list(partition_by)
     )
@@ -124,17 +124,20 @@ def write_parquet(table: DataFrame, path: str, partition_by: Sequence[str] = ())
     return stored if stored.columns == table.columns else conform(stored, table.columns)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output folder that holds anything but an earlier output.
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Take a path for an output, refusing one that holds anything but this library's own.
 
-    Overwriting empties a folder first, and a mistyped path must not cost anyone their files.
+    Overwriting empties a folder first, and a mistyped path must not cost anyone their files. The
+    claim is a hidden file beside the folder, so that it outlasts a write that stops midway.
     """
     target = Location(spark, path)
-    if target.exists() and not target.is_folder():
-        raise FileExistsError(f"{path} is not an earlier output: it is a plain file")
-    foreign = [name for name in target.names() if not _OUTPUT_ENTRY.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
+    claim = target.sibling(f".{target.name}.spindlecast")
+    names = target.names()
+    is_own = claim.exists() and all(map(_OUTPUT_ENTRY.fullmatch, names))
+    if (names and not is_own) or (target.exists() and not target.is_folder()):
+        raise FileExistsError(f"{path} exists and is not an earlier output of this library")
+    if not claim.exists():
+        claim.write_text("")
 
 
 def save_state(state: DataFrame, path: str) -> None:

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindlecast.operators import accuracy, skew, validation
-from spindlecast.plans import drive_state, forecasts, lifetimes, training_data
+from spindlecast.plans import drive_state, forecasts, lifetimes, telemetry, training_data
 from spindlecast.plans import fleet as fleet_plans
 from spindlecast.schema import SERIAL
 from spindlecast.sources.workspace import session_settings
-from tests.support import mapping
+from tests.support import assert_same_rows, mapping, rows_of, sql
 
 ROWS = 24_000
 
@@ -26,8 +26,9 @@ def largest_share(frame):
 
 
 @pytest.fixture
-def skewed(spark):
+def skewed(spark, monkeypatch):
     """Rows of which half are copies of one, in a session that neither broadcasts nor coalesces."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
     with session_settings(spark, settings | {"spark.sql.shuffle.partitions": 16}):
         yield spark.range(ROWS, numPartitions=16).selectExpr(
@@ -42,6 +43,14 @@ def test_a_hot_key_is_looked_up_by_many_tasks(skewed):
     assert largest_share(joined.where("count > 0")) < 0.3
 
 
+def test_answers_are_broadcast_only_if_they_measure_small(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    rows = spark.range(50)
+    short, long = (rows.withColumn("text", F.repeat(F.lit("x"), size)) for size in (1, 1000))
+    assert "Broadcast" in physical_plan(skew.look_up(rows, short, "id"))
+    assert "Broadcast" not in physical_plan(skew.look_up(rows, long, "id"))
+
+
 def test_a_hot_key_is_spread_even_from_a_single_file(skewed):
     rows = skewed.coalesce(1).withColumn("row_id", F.monotonically_increasing_id())
     joined = skew.look_up(rows, skewed.groupBy(SERIAL).count(), SERIAL)
@@ -68,6 +77,22 @@ def test_copies_are_judged_by_many_tasks(skewed):
     assert verdicts == {"valid": ROWS // 2 + 1, "repeated": ROWS // 2 - 1}
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (telemetry.validate_telemetry, telemetry.VALIDATE_TELEMETRY_SQL),
+        (forecasts.forecast_backtest, forecasts.FORECAST_BACKTEST_SQL),
+        (forecasts.attach_predictions, forecasts.ATTACH_PREDICTIONS_SQL),
+    ],
+    ids=["validation", "outcomes", "lookup"],
+)
+def test_treating_keys_as_hot_changes_no_result(spark, odd_fleet, monkeypatch, query, statement):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "_MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "_SAMPLE_SHARE", 1.0)
+    assert_same_rows(rows_of(query(spark, odd_fleet)), sql(odd_fleet, statement).fetchall())
+
+
 @pytest.mark.parametrize(
     "query",
     [

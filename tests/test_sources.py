@@ -106,11 +106,13 @@ def test_csv_input_is_typed_by_column_name(spark, tmp_path):
 
 
 def test_other_peoples_files_are_never_overwritten(spark, tmp_path):
-    folder = write_files(tmp_path, {"precious.txt": ["keep me"]})
-    for path in (folder, f"{folder}/precious.txt"):
+    tables.write_csv(spark.range(1), f"{tmp_path}/once_ours")
+    precious = ["notes.txt", "table/part-00000.csv", "tree/site=1/a.csv", "once_ours/notes.txt"]
+    write_files(tmp_path, dict.fromkeys(precious, ["keep me"]))
+    for name in precious:
         with pytest.raises(FileExistsError):
-            tables.write_csv(spark.range(1), path)
-    assert (tmp_path / "precious.txt").read_text() == "keep me\n"
+            tables.write_csv(spark.range(1), f"{tmp_path}/{name.split('/')[0]}")
+        assert (tmp_path / name).read_text() == "keep me\n"
 
 
 def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
