@@ -9,7 +9,7 @@ from spindlecast.operators.labels import SNAPSHOT_INTERVAL, SURVIVOR_BONUS
 from spindlecast.schema import ATTRIBUTES, SERIAL
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles, FileDay, fingerprint_of
-from spindlecast.sources.tables import load_state, save_state
+from spindlecast.sources.tables import claim_output, load_state, save_state
 
 _log = logging.getLogger(__name__)
 
@@ -31,6 +31,7 @@ def build_training_table(
 
     The returned table has only the SMART columns that some file carries.
     """
+    claim_output(spark, output)
     work_folder = work_folder or f"{output.rstrip('/')}.work"
     files = DailyFiles(spark, folder)
     days = files.days

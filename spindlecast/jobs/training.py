@@ -24,6 +24,7 @@ from spindlecast.schema import LABEL, SERIAL, conform, require_columns
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.filesystem import Location
 from spindlecast.sources.tables import (
+    claim_output,
     infer_numbers,
     is_parquet,
     literal_table,
@@ -84,6 +85,7 @@ def fit(
     null_threshold: float = NULL_THRESHOLD,
 ) -> DataFrame:
     """Save the regressor with the least mean absolute error, and return the leaderboard."""
+    claim_output(spark, model_path)
     contest = selection.choose_regressor(
         read_training_table(spark, training_path),
         time_limit=time_limit,
@@ -111,6 +113,7 @@ def search(
     families: Sequence[str] = tuple(selection.SEARCH_GRID),
 ) -> DataFrame:
     """Try the grid of settings for each family, save the best blend, and report on every fit."""
+    claim_output(spark, model_path)
     model, report = selection.search_and_blend(
         read_training_table(spark, training_path), selection.grid_candidates(families), time_limit
     )

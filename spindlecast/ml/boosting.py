@@ -13,8 +13,10 @@ from spindlecast.ml.encoding import TARGET, TREE_INPUT, examples_of
 from spindlecast.ml.model import LifetimeModel
 from spindlecast.ml.regressors import OUTPUT
 from spindlecast.operators.preparation import is_test, is_train
+from spindlecast.sources.workspace import shared_folder
 
-# A split must leave this share of the rows on both sides and remove this much variance.
+# A split must leave this many rows, and this share of all, on both sides, and gain this much.
+_MIN_LEAF_ROWS = 10
 _MIN_LEAF_SHARE = 0.005
 _MIN_GAIN = 0.01
 
@@ -41,6 +43,8 @@ def boost(
     MLlib can neither wait for an improvement nor continue a fit. So the first fit runs twice the
     patience, and is repeated with twice the rounds only while the patience has not run out.
     """
+    # MLlib cuts the lineage of a long fit only if the context has a checkpoint folder.
+    shared_folder(table.sparkSession)
     examples = examples_of(table, features, ["split"], learn_from=is_train(), inputs=[TREE_INPUT])
     with examples as (rows, encoding):
         # Under absolute loss a tree moves a prediction by at most the learning rate, which is
@@ -53,6 +57,7 @@ def boost(
             lossType="absolute",
             stepSize=learning_rate,
             maxDepth=max_depth,
+            minInstancesPerNode=_MIN_LEAF_ROWS,
             minWeightFractionPerNode=_MIN_LEAF_SHARE,
             minInfoGain=_MIN_GAIN,
             seed=seed,

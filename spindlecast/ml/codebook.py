@@ -31,6 +31,7 @@ class Codebook:
 
     @classmethod
     def fit(cls, table: DataFrame, null_threshold: float = NULL_THRESHOLD) -> "Codebook":
+        """Number a training table's categories from 1, and take its medians as fillers."""
         readings = dense_columns(table.selectExpr(*readings_in(table)), null_threshold)
         spreads = FeatureEncoding.fit(table, readings).numbers
         codes = numbered(category_counts(table, list(_PREFIXES)), ["feature", "category"])
@@ -48,6 +49,7 @@ class Codebook:
         return cls(stored.read(), stored.note(commits[-1]))
 
     def save(self, path: str) -> None:
+        """Store the codes and the fillers together, as one new version."""
         CommitTable(self.codes.sparkSession, path).replace(self.codes, note=self.fillers)
 
     def encode(self, table: DataFrame, key: str) -> DataFrame:

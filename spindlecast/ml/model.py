@@ -49,6 +49,7 @@ class LifetimeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LifetimeModel":
+        """Load a completely saved model, or raise ``FileNotFoundError``."""
         if not cls.is_saved(spark, path):
             raise FileNotFoundError(f"no model is saved at {path}")
         saved = json.loads((Location(spark, path) / _DESCRIPTION_FILE).read_text())

@@ -84,6 +84,7 @@ class Contest:
         return LifetimeModel(self.encoding, self.regressors[name], notes)
 
     def leaderboard(self, spark: SparkSession) -> DataFrame:
+        """List the candidates by mean absolute error, with what they all learned from."""
         rows = [
             {
                 "candidate": name,

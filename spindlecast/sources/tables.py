@@ -128,7 +128,8 @@ def claim_output(spark: SparkSession, path: str) -> None:
     """Take a path for an output, refusing one that holds anything but this library's own.
 
     Overwriting empties a folder first, and a mistyped path must not cost anyone their files. The
-    claim is a hidden file beside the folder, so that it outlasts a write that stops midway.
+    claim is a hidden file beside the folder, so that it outlasts a write that stops midway. Long
+    jobs claim their output first, to fail before the work rather than after it.
     """
     target = Location(spark, path)
     claim = target.sibling(f".{target.name}.spindlecast")

@@ -15,7 +15,7 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Find the folder that all executors share.
+    """Find the folder that all executors share, and direct the context's checkpoints there.
 
     Only a session on a single machine may go without one, and then gets a temporary folder.
     """

@@ -24,6 +24,7 @@ class FileIngestion:
     def start(
         self, folder: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
     ) -> StreamingQuery:
+        """Take the folder's unseen files. Without an interval ``every``, stop once caught up."""
         return for_each_file_batch(
             self._spark, folder, self._output, self._store, files_per_batch, every
         )
@@ -56,6 +57,7 @@ class ObservationCounts:
     def start(
         self, folder: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
     ) -> StreamingQuery:
+        """Take the folder's unseen files. Without an interval ``every``, stop once caught up."""
         return for_each_file_batch(
             self._spark, folder, self._output, self._count, files_per_batch, every
         )

@@ -42,6 +42,7 @@ class ScoringStream:
         self._scores = CommitTable(spark, f"{output}/scores", _SCORES_SCHEMA, KEPT_VERSIONS)
 
     def start(self, telemetry: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from the stored progress. Without an interval ``every``, stop once caught up."""
         scores = self._model.predict(identified(telemetry)).select(
             SERIAL,
             F.lit(1).alias("rows_scored"),
@@ -74,6 +75,7 @@ class ForecastStream:
         )
 
     def start(self, predictions: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from the stored progress. Without an interval ``every``, stop once caught up."""
         return for_each_batch(predictions, self._output, self._update, every)
 
     def forecast(self) -> DataFrame:

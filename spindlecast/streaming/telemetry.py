@@ -22,6 +22,7 @@ class DriveStateStream:
         self._summaries = DriveSummaries(spark, f"{output}/summaries", readings)
 
     def start(self, telemetry: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from the stored progress. Without an interval ``every``, stop once caught up."""
         return for_each_batch(telemetry, self._output, self._summaries.add, every)
 
     def training_table(self) -> DataFrame:
@@ -45,6 +46,7 @@ class SpellStream:
         self._set_aside = CommitTable(spark, f"{output}/set_aside")
 
     def start(self, telemetry: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from the stored progress. Without an interval ``every``, stop once caught up."""
         return for_each_batch(telemetry, self._output, self._advance, every)
 
     def spells(self) -> DataFrame:
@@ -87,6 +89,7 @@ class DailyCountStream:
         self._set_aside = CommitTable(spark, f"{output}/set_aside")
 
     def start(self, telemetry: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Go on from the stored progress. Without an interval ``every``, stop once caught up."""
         return for_each_batch(telemetry, self._output, self._count, every)
 
     def counts(self) -> DataFrame:

@@ -24,7 +24,7 @@ from spindlecast.schema import (
 HOT_SERIAL = "0000000000"
 SERIALS = [None, "", "  ", " a", "a", "A", "007", "7", *(f"S{number}" for number in range(40))]
 # The last two sort differently by code point than by UTF-16 unit.
-MODELS = [None, "", "HD1", "hd1", "HD1 ", 'HD, 3.5" tray', "ЖД-8", "missing", "Ａ", "\U0001d400"]
+MODELS = [None, "", "HD1", "hd1", "HD1 ", 'HD, 3.5"', "ЖД-8", "missing", "\uff21", "\U0001d400"]
 CAPACITIES = [None, -1, 0, 999_999_999_999, 10**12, 4 * 10**12]
 FLAGS = [0] * 14 + [1, 1, 1, None, -1, 2]
 PREDICTIONS = [None, math.nan, math.inf, -math.inf, -5.0, 0.0, 90.0, 90.01, 180.0, 270.0, 360.0]

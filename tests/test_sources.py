@@ -45,7 +45,7 @@ def test_every_line_is_either_read_or_set_aside(spark, tmp_path):
 
 
 def test_byte_order_marks_and_windows_line_endings(spark, tmp_path):
-    (tmp_path / "2023-01-01.csv").write_bytes("﻿serial_number,failure\r\na,1\r\n".encode())
+    (tmp_path / "2023-01-01.csv").write_bytes("\ufeffserial_number,failure\r\na,1\r\n".encode())
     rows = DailyFiles(spark, str(tmp_path)).rows([SERIAL, "failure"])
     assert rows_of(rows.select(SERIAL, "failure")) == [("a", 1)]
 
