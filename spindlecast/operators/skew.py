@@ -46,23 +46,36 @@ def is_hot(table: DataFrame, key: str) -> Column:
     return F.col(key).isNull() | F.col(key).isin([row[key] for row in frequent])
 
 
-def look_up(rows: DataFrame, answers: DataFrame, *keys: str) -> DataFrame:
-    """Left join ``rows`` to ``answers``, a flat table with one row per combination of ``keys``.
+class Lookup:
+    """A flat table with one row per combination of ``keys``, ready to be joined many times.
 
     The answers are measured, since Spark's estimate for a few columns of a wide table can be a
     hundred times too low. If they are small they are broadcast. Otherwise rows whose first key is
     hot are salted, and only their answers are copied.
     """
-    answers = checkpointed(answers)
-    if _bytes_of(answers) <= MAX_BROADCAST_BYTES:
-        joined = rows.join(F.broadcast(answers), list(keys), "left")
-    else:
-        hot = is_hot(rows, keys[0])
-        salted = rows.withColumn("_salt", F.when(hot, salt_for(rows)).otherwise(0))
-        last_salt = F.when(hot, spread_of(rows) - 1).otherwise(0)
-        copied = answers.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        joined = salted.join(copied.hint("merge"), [*keys, "_salt"], "left")
-    return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *answers.columns])))
+
+    def __init__(self, answers: DataFrame, *keys: str):
+        self.answers = checkpointed(answers)
+        self._keys = list(keys)
+        self._is_small = _bytes_of(self.answers) <= MAX_BROADCAST_BYTES
+
+    def onto(self, rows: DataFrame) -> DataFrame:
+        """Left join ``rows`` to the answers."""
+        answers, keys = self.answers, self._keys
+        if self._is_small:
+            joined = rows.join(F.broadcast(answers), keys, "left")
+        else:
+            hot = is_hot(rows, keys[0])
+            salted = rows.withColumn("_salt", F.when(hot, salt_for(rows)).otherwise(0))
+            last_salt = F.when(hot, spread_of(rows) - 1).otherwise(0)
+            copied = answers.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+            joined = salted.join(copied.hint("merge"), [*keys, "_salt"], "left")
+        return joined.selectExpr(*map(quoted, dict.fromkeys([*rows.columns, *answers.columns])))
+
+
+def look_up(rows: DataFrame, answers: DataFrame, *keys: str) -> DataFrame:
+    """Left join ``rows`` to ``answers`` once, as a :class:`Lookup` does."""
+    return Lookup(answers, *keys).onto(rows)
 
 
 def numbered(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -33,6 +33,10 @@ class Location:
         """Give the path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """Give the full address, with scheme and host."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -64,10 +68,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create this file in UTF-8, failing if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, failing if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

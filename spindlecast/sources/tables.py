@@ -22,7 +22,7 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,9 +56,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def constant(value: Sequence | dict, sql_type: str) -> Column:
+    """Pass a nested value to Spark in one piece, where ``lit`` would send element after element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), sql_type)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """Turn a short report into a table. Unlike ``createDataFrame``, it starts no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(rows, default=str)), f"array<struct<{schema}>>")
+    parsed = constant(rows, f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
