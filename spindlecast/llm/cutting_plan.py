@@ -25,8 +25,9 @@ _UPDATES_PER_PASS = 60
 _USE_RATE, _PRICE_RATE = 100, 0.0003
 _FORESIGHT = 30
 _NEGLIGIBLE_SHARE = 1e-4
-_ROUNDING_PASSES = 3
-_ROUND_UP_FROM = 0.3
+
+# From which fraction a use is rounded up, each time the pieces left are solved again.
+_ROUND_UP_FROM = (0.8, 0.6, 0.5, 0.4, 0.3, 0.2)
 
 # A charge per piece, in turn, keeps patterns of many tiny pieces from crowding out all others.
 _PIECE_CHARGES = (0.0, 0.002, 0.01)
@@ -39,11 +40,11 @@ def plan(demand: np.ndarray) -> dict[Pattern, int]:
     where the pieces suffice. What that leaves is solved again, and the last few go in by best fit.
     """
     left, sequences = np.array(demand, np.int64), Counter()
-    for _ in range(_ROUNDING_PASSES):
+    for least in _ROUND_UP_FROM:
         if left.any():
             patterns, uses = solve_relaxation(left)
             for wanted in (np.floor(uses), uses % 1):
-                for index in np.argsort(-wanted, kind="stable")[: np.sum(wanted >= _ROUND_UP_FROM)]:
+                for index in np.argsort(-wanted, kind="stable")[: np.sum(wanted >= least)]:
                     _take(patterns[index], int(np.ceil(wanted[index])), left, sequences)
     return dict(sorted(best_fit(left, sequences).items()))
 
@@ -88,24 +89,27 @@ def best_fit(demand: np.ndarray, sequences: Counter) -> Counter:
 def _balance(
     patterns: list[Pattern], uses: np.ndarray, prices: np.ndarray, demand: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Update uses and prices in turn. Also give the share of its lengths' demand each covers."""
+    """Update uses and prices in turn. Also give each pattern's share of its lengths' places."""
     owner, _ = spans.expand(np.array([len(pattern) for pattern in patterns]))
     length, times = np.array([entry for pattern in patterns for entry in pattern]).T.copy()
     share = times / demand[length]
     use_rates = _USE_RATE / np.bincount(owner, times)
+    # No pattern may cover any of its lengths more than twice over.
+    ceilings = np.full(len(uses), np.inf)
+    np.minimum.at(ceilings, owner, np.log(2 / share))
 
     def log_shortage() -> np.ndarray:
         covered = np.bincount(length, uses[owner] * share, len(demand))
-        return -np.log(covered.clip(0.3)) * (demand > 0)
+        return -np.log(np.where(covered > 0, covered, 1))
 
     shortage = log_shortage()
     for _ in range(_UPDATES_PER_PASS):
         gain = use_rates * (np.bincount(owner, times * prices[length]) - 1)
-        uses = np.maximum(uses * np.exp(np.minimum(gain, 0.5)), 1e-6)
+        uses = np.exp((np.log(uses) + gain).clip(-2 * _USE_RATE, ceilings))
         before, shortage = shortage, log_shortage()
         # Reacting to where the shortage is heading, too, keeps the two from circling each other.
         prices = prices + _PRICE_RATE * (shortage + _FORESIGHT * (shortage - before))
-    return uses, prices, np.bincount(owner, uses[owner] * share)
+    return uses, prices, np.bincount(owner, uses[owner] * share * np.exp(shortage[length]))
 
 
 def _dearest_patterns(prices: np.ndarray, charge: float) -> list[Pattern]:
