@@ -3,7 +3,8 @@
 Tokens are summed per *cell*, a combination of source, language, topic or whatever columns have
 targets. Iterative proportional fitting then scales the cells' weights to one marginal after the
 other until they settle. A cell's weight, at most 1, is the probability of keeping its documents.
-Documents are never repeated. Everything per document is a Spark SQL expression.
+Documents are never repeated, so where a class runs out, all goals stretch until the budget is met.
+Everything per document is a Spark SQL expression.
 """
 
 from collections import defaultdict
@@ -116,8 +117,7 @@ def _rake_in_memory(cells: DataFrame, axes: range, budget: float, start: float)
     """Fit the weights of cells that were counted to be few, sparing a Spark job for each step."""
     rows = sorted((row.asDict() for row in cells.collect()), key=lambda row: row["cell"])
     margins = [[(row[f"class_{axis}"], row[f"goal_{axis}"]) for row in rows] for axis in axes]
-    margins.append([("all", budget)] * len(rows))
-    weights = [start] * len(rows)
+    weights, stretch = [start] * len(rows), 1.0
     for _ in range(_MAX_SWEEPS):
         before = weights
         for margin in margins:
@@ -125,11 +125,13 @@ def _rake_in_memory(cells: DataFrame, axes: range, budget: float, start: float)
             for (name, _), row, weight in zip(margin, rows, weights):
                 reached[name] += row["tokens"] * min(weight, 1)
             weights = [
-                min(weight * goal / reached[name], _MAX_WEIGHT) if reached[name] else weight
+                min(weight * stretch * goal / reached[name], _MAX_WEIGHT) if reached[name] else weight
                 for (name, goal), weight in zip(margin, weights)
             ]
         if all(abs(min(old, 1) - min(new, 1)) < _TOLERANCE for old, new in zip(before, weights)):
             break
+        total = sum(row["tokens"] * min(weight, 1) for row, weight in zip(rows, weights))
+        stretch *= budget / total if total else 1
     chances = [
         {"cell": row["cell"], "keep_probability": min(weight, 1)}
         for row, weight in zip(rows, weights)
@@ -142,16 +144,19 @@ def _rake_as_table(
 ) -> DataFrame:
     """Take the same steps by grouping and joining, for any number of cells."""
     chance = F.least("weight", F.lit(1.0))
-    margins = [*((f"class_{axis}", F.col(f"goal_{axis}")) for axis in axes), ("all", F.lit(budget))]
-    cells = cells.withColumns({"weight": F.lit(float(start)), "all": F.lit(0)})
+    cells, stretch = cells.withColumn("weight", F.lit(float(start))), 1.0
     for _ in range(_MAX_SWEEPS):
         cells = cells.withColumn("before", chance)
-        for name, goal in margins:
+        for axis in axes:
+            name, goal = f"class_{axis}", stretch * F.col(f"goal_{axis}")
             reached = cells.groupBy(name).agg(F.sum(F.col("tokens") * chance).alias("reached"))
             scaled = F.col("weight") * F.coalesce(F.try_divide(goal, "reached"), F.lit(1.0))
             cells = look_up(cells, reached, name)
             cells = cells.withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT))).drop("reached")
         cells = stored(cells, folder)
-        if cells.where(F.abs(chance - F.col("before")) >= _TOLERANCE).isEmpty():
+        moved = F.max(F.abs(chance - F.col("before")))
+        change, total = cells.agg(moved, F.sum(F.col("tokens") * chance)).first()
+        if change < _TOLERANCE:
             break
+        stretch *= budget / total if total else 1
     return cells.select("cell", chance.alias("keep_probability"))
