@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url), each as ``<name>.parquet``.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,22 @@ URL_RULES = (
     Rule("block", "com", "/de/"),
 )
 
+# What the rules alone say of every page, in DuckDB's SQL.
+URL_RULE_VERDICTS_SQL = f"""
+WITH rules(verdict, host, path) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)}),
+rests AS (
+    SELECT page_id, if(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS rest FROM pages),
+located AS (
+    SELECT page_id, split_part(split_part(rest, '?', 1), '#', 1) AS address,
+        translate(split_part(address, '/', 1), '{ascii_uppercase}', '{ascii_lowercase}') AS host,
+        address[length(host) + 1:] AS path
+    FROM rests)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule, r.verdict
+FROM located p LEFT JOIN rules r
+    ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 # Every source gets the same share, while rare languages and topics are lifted gently.
 MIX_TARGETS = {
     "source": mixing.Tempered(0.0),

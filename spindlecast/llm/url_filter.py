@@ -7,12 +7,14 @@ Each host's paths form a tree, which is generalised from the root down:
 - So do labelled branches whose share of bad pages does not differ significantly from that of
   their siblings. Branches that merge pool their subtrees.
 
-A node's *purity* is its share of bad labels, smoothed towards its parent's purity, and a template
-is rejected when that is high enough. All of this is Spark SQL over counts of distinct paths.
+A template's *purity* is its share of bad labels, smoothed towards that of its host, which in turn
+is smoothed towards that of all pages. A template is rejected when its purity is high enough.
+All of this is Spark SQL over counts of distinct path shapes.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
@@ -43,7 +45,7 @@ class TreeSettings:
     """How templates are formed and judged.
 
     A branch needs ``min_support`` pages to keep its name, and a z-score of ``distinct_z`` to stay
-    apart from its siblings. A parent's purity counts like ``smoothing`` labels. The tree has
+    apart from its siblings. The prior purity counts like ``smoothing`` labels. The tree has
     ``levels`` levels, of which the last takes the whole rest of a deeper path as one segment.
     """
 
@@ -138,18 +140,14 @@ def _grow_templates(leaves: DataFrame, settings: TreeSettings, folder: str) -> D
     prior = (F.sum("bad") + 1) / (F.sum("labelled") + 2)
     depth, prior = leaves.agg(F.max(F.size("segments")), prior).first()
     # Unlabelled hosts must not be condemned because labels were mostly given to bad pages.
-    leaves = leaves.withColumns(
-        {"template": F.col("segments")[0], "purity": F.lit(min(prior or 0.5, 0.5))}
-    )
-    growing, finished = _smoothed(leaves, settings), []
+    roots = {"template": F.col("segments")[0], "purity": F.lit(min(prior or 0.5, 0.5))}
+    growing, finished = _smoothed(leaves.withColumns(roots), settings), []
     for level in range(1, depth or 0):
         growing = stored(growing, folder)
         finished.append(growing.where(F.size("segments") == level))
-        deeper = growing.where(F.size("segments") > level)
-        growing = _smoothed(_descend(deeper, level, settings), settings)
-    for part in finished:
-        growing = growing.unionByName(part)
-    return growing.select("shape", "template", "purity")
+        growing = _descend(growing.where(F.size("segments") > level), level, settings)
+    complete = reduce(DataFrame.unionByName, finished, growing)
+    return _smoothed(complete, settings).select("shape", "template", "purity")
 
 
 def _descend(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
@@ -176,7 +174,7 @@ def _descend(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame
 
 
 def _smoothed(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Replace the purity inherited from the parent by that of the current template."""
+    """Replace the purity inherited as a prior by that of the current template."""
     inherited = settings.smoothing * F.max("purity")
     purity = (F.sum("bad") + inherited) / (F.sum("labelled") + settings.smoothing)
     nodes = leaves.groupBy("template").agg(purity.alias("purity"))
