@@ -26,7 +26,7 @@ from spindlecast.llm.workers import SLICE_BYTES, Batches, map_batches
 _HASH_BITS = 16
 _NORMALISATION_BITS = 2
 _LENGTH_MASK = 2**16 - 1
-_GEARS = spans.scramble(np.arange(1, 257, dtype=np.uint64) * spans.GOLDEN).astype(np.uint16)
+GEARS = spans.scramble(np.arange(1, 257, dtype=np.uint64) * spans.GOLDEN).astype(np.uint16)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ def as_text(fingerprint: Column | str) -> Column:
 
 def cut_points(data: np.ndarray, offsets: np.ndarray, sizes: ChunkSizes) -> list[int]:
     """Cut joined texts into chunks, and give all bounds. Every text's end is one."""
-    rolling = _GEARS[data]
+    rolling = GEARS[data]
     # Doubling the span four times equals shifting left and adding a gear for each of 16 bytes.
     for span in (1, 2, 4, 8):
         rolling[span:] += rolling[:-span] << span
