@@ -1,22 +1,24 @@
 """Keep the drive state up to date between full rebuilds."""
 
 import datetime
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.operators import labels, state
-from spindlecast.operators.drive_days import observed_dates
+from spindlecast.operators.drive_days import identified
 from spindlecast.schema import (
     BASE_COLUMNS,
+    SERIAL,
     STATE_COLUMNS,
     USUAL_READINGS,
     conform,
     readings_in,
     schema_of,
 )
-from spindlecast.sources.commit_table import KEPT_VERSIONS, CommitTable
+from spindlecast.sources.commit_table import KEPT_VERSIONS, Batch, CommitTable
 from spindlecast.sources.tables import empty_table, load_state, write_parquet
 from spindlecast.sources.workspace import session_settings
 
@@ -33,9 +35,9 @@ class DriveSummaries:
         nothing = self._summarise(empty_table(spark, schema_of(self._columns)))
         self._table = CommitTable(spark, path, nothing.schema, KEPT_VERSIONS)
 
-    def add(self, delivery: DataFrame, number: int | None = None) -> None:
+    def add(self, delivery: DataFrame, batch: Batch | None = None) -> None:
         """Merge telemetry rows into the state. A stop midway leaves the state as it was."""
-        self._table.fold(self._summarise(delivery), labels.merge_summaries, number)
+        self._table.fold(self._summarise(delivery), labels.merge_summaries, batch)
 
     def training_table(self, bonus: int = labels.SURVIVOR_BONUS) -> DataFrame:
         """Read the training table of all deliveries so far."""
@@ -65,27 +67,36 @@ def resume_training_table(
     """Add new days to the training table kept in ``store``, as a new version with all 514 columns.
 
     The first run starts from the table at ``initial_state``, or from an empty one. The store
-    remembers which days it holds and skips them, so a rerun changes nothing. A finished label
-    cannot take a day from its past; for deliveries like that, use :class:`DriveSummaries`.
+    remembers what was delivered for each day, so a rerun changes nothing. A finished label cannot
+    take anything from its past: other rows for a day that it holds go to :func:`late_rows`, and an
+    earlier day that it lacks is refused. :class:`DriveSummaries` merges deliveries of both kinds.
     """
     spark = telemetry.sparkSession
     versions = CommitTable(spark, store, schema_of(STATE_COLUMNS))
-    commits = versions.commits()
-    held = versions.note(commits[-1])["days"] if commits else []
-    new = sorted({day.isoformat() for day in observed_dates(telemetry)} - set(held))
-    if commits and not new:
-        return versions.read()
-    if held:
-        if new[0] < held[-1]:
-            raise ValueError(f"{store} already runs to {held[-1]} and cannot take {new[0]}")
-        telemetry = telemetry.where(F.col("date") > datetime.date.fromisoformat(held[-1]))
-
-    saved = versions.read() if commits else load_state(spark, initial_state)
-    updated = conform(state.resume(saved, telemetry), STATE_COLUMNS)
-    versions.replace(updated, note={"days": held + new})
+    held, delivered = versions.latest().note.get("days", {}), _daily_checksums(telemetry)
+    new = sorted(delivered.keys() - held.keys())
+    if new and held and new[0] < max(held):
+        raise ValueError(f"{store} already runs to {max(held)} and cannot take {new[0]}")
+
+    changed = {day: delivered[day] for day in held if delivered.get(day, held[day]) != held[day]}
+    if changed:
+        late = identified(telemetry).where(F.col("date").cast("string").isin(*changed))
+        delivery = Batch(hashlib.sha256(repr(sorted(changed.items())).encode()).hexdigest(), 0)
+        late_rows(spark, store).append(late.withColumn("reason", F.lit("day_already_held")), delivery)
+    if new or not versions.exists():
+        if held:
+            telemetry = telemetry.where(F.col("date") > datetime.date.fromisoformat(max(held)))
+        saved = versions.read() if versions.exists() else load_state(spark, initial_state)
+        updated = conform(state.resume(saved, telemetry), STATE_COLUMNS)
+        versions.replace(updated, note={"days": delivered | held})
     return versions.read()
 
 
+def late_rows(spark: SparkSession, store: str) -> CommitTable:
+    """Open the table of deliveries that came for days a store already held, each kept once."""
+    return CommitTable(spark, f"{store}/late_rows")
+
+
 def publish(table: DataFrame, store: str) -> DataFrame:
     """Store a table as a new version, leaving earlier ones intact, and read it back."""
     versions = CommitTable(table.sparkSession, store, table.schema)
@@ -98,3 +109,10 @@ def write_snapshots(
 ) -> DataFrame:
     """Write point-in-time training tables, each in its own ``as_of=<date>`` folder."""
     return write_parquet(labels.snapshots(telemetry, interval), output, ["as_of"])
+
+
+def _daily_checksums(telemetry: DataFrame) -> dict[str, str]:
+    """Sum up which drives reported what flag on each day. The calendar bounds the result."""
+    checksum = F.concat_ws(":", F.count("*"), F.sum(F.hash(SERIAL, "failure")))
+    days = identified(telemetry).groupBy("date").agg(checksum)
+    return {day.isoformat(): value for day, value in days.collect()}

@@ -1,13 +1,15 @@
 """Turn delivered telemetry into clean, typed tables."""
 
 import itertools
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.operators.validation import VALID, with_verdicts
 from spindlecast.schema import BASE_COLUMNS, schema_of
-from spindlecast.sources.daily_files import DailyFiles, fingerprint_of
+from spindlecast.sources.daily_files import DailyFiles, FileDay
 from spindlecast.sources.filesystem import Location
 from spindlecast.sources.tables import write_parquet
 
@@ -17,28 +19,32 @@ def compact_daily_files(
 ) -> DataFrame:
     """Rewrite a tree of daily CSV files as one Parquet dataset, partitioned by ``file_day``.
 
-    The first batch of days replaces old output and each later batch adds its own days. After a
-    stop, the job goes on from the last finished batch unless the input has changed. Nothing is
-    shuffled, so a very large day is written by as many tasks as read it.
+    The first batch of days replaces old output and each later batch adds its own days. A later run
+    opens only the days whose files are new or changed, and starts afresh if a stored day has lost
+    all its rows. Nothing is shuffled, so a very large day is written by as many tasks as read it.
     """
-    files = DailyFiles(spark, folder)
-    columns = [*BASE_COLUMNS, *files.readings]
-    progress = Location(spark, output) / "_progress"
-    run = f"{fingerprint_of(files.days)}-{days_per_batch}"
-    batches = list(itertools.batched(files.days, days_per_batch)) or [()]
-    for number, days in enumerate(batches):
-        finished = progress / f"{run}-{number}"
-        if finished.exists():
-            continue
-        rows = files.rows(columns, days).drop("file_path")
-        if number == 0:
-            write_parquet(rows, output, ["file_day"])
-        else:
+    files, progress = DailyFiles(spark, folder), Location(spark, output) / "_progress"
+    held, readings = {}, []
+    for name in progress.names()[-1:]:
+        held, readings = json.loads((progress / name).read_text())
+    pending = [day for day in files.days if held.get(str(day.day)) != day.fingerprint]
+    if _has_lost_a_day(files, held, pending):
+        held, readings, pending = {}, [], files.days
+    unread = files.of_days(pending)
+    readings = list(dict.fromkeys([*readings, *unread.readings]))
+    columns = [*BASE_COLUMNS, *readings]
+
+    for days in list(itertools.batched(pending, days_per_batch)) or ([] if held else [()]):
+        rows = unread.of_days(days).rows(columns).drop("file_path")
+        if held:
             # Replacing only this batch's days makes it safe to repeat.
             rows.write.option("partitionOverwriteMode", "dynamic").parquet(
                 output, mode="overwrite", partitionBy="file_day"
             )
-        finished.write_text("")
+        else:
+            write_parquet(rows, output, ["file_day"])
+        held |= {str(day.day): day.fingerprint for day in days}
+        _note_progress(progress, json.dumps([held, readings]))
     return spark.read.schema(schema_of([*columns, "file_day"])).parquet(output)
 
 
@@ -49,3 +55,20 @@ def quarantine_telemetry(telemetry: DataFrame, output: str) -> DataFrame:
     """
     table = F.when(F.col("verdict") == VALID, "clean").otherwise("quarantine")
     return write_parquet(with_verdicts(telemetry).withColumn("table", table), output, ["table"])
+
+
+def _has_lost_a_day(files: DailyFiles, held: dict[str, int], pending: list[FileDay]) -> bool:
+    """Tell whether a stored day has no files or no rows now, so that writing it replaces nothing."""
+    if not held.keys() <= {str(day.day) for day in files.days}:
+        return True
+    changed = [day for day in pending if str(day.day) in held]
+    if not changed:
+        return False
+    return files.of_days(changed).rows([]).select("file_day").distinct().count() < len(changed)
+
+
+def _note_progress(progress: Location, text: str) -> None:
+    """Add a note that sorts after the others, and appears whole or not at all."""
+    draft = progress.sibling(f"_draft-{uuid.uuid4().hex}")
+    draft.write_text(text)
+    draft.move_to(progress / f"{len(progress.names()):010d}")

@@ -1,15 +1,23 @@
-"""Build the training table from a tree of daily files."""
+"""Build the training table from a tree of daily files, or bring a saved one up to date."""
 
+import datetime
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlecast.operators import file_histories
+from spindlecast.operators import file_histories, state
 from spindlecast.operators.labels import SNAPSHOT_INTERVAL, SURVIVOR_BONUS
 from spindlecast.schema import ATTRIBUTES, SERIAL
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles, FileDay, fingerprint_of
-from spindlecast.sources.tables import claim_output, load_state, save_state
+from spindlecast.sources.filesystem import Location
+from spindlecast.sources.tables import claim_output, load_reported_state, load_state, save_state
+from spindlecast.sources.workspace import checkpointed
+
+HELD_DAYS_FILE = "_days.json"
+
+_KEY_COLUMNS = (SERIAL, "failure", *ATTRIBUTES)
 
 _log = logging.getLogger(__name__)
 
@@ -25,29 +33,30 @@ def build_training_table(
     """Label every drive in a tree of daily files, and overwrite ``output`` with the table as CSV.
 
     The drive histories are saved after the first day, every ``interval``-th day after it, and the
-    last. A later run goes on from the furthest save whose files are unchanged, so it parses only
+    last. A later run goes on from the furthest save whose files are unchanged, so it opens only
     new days, or those since a file that came late. The saves and the :func:`rejects_log` are kept
     in ``work_folder``, by default ``<output>.work``.
 
     The returned table has only the SMART columns that some file carries.
     """
     claim_output(spark, output)
-    work_folder = work_folder or f"{output.rstrip('/')}.work"
+    work_folder = work_folder or _work_folder_of(output)
     files = DailyFiles(spark, folder)
     days = files.days
-    states = CommitTable(spark, f"{work_folder}/states")
+    states, rejects = CommitTable(spark, f"{work_folder}/states"), rejects_log(spark, work_folder)
     done, drives = _furthest_valid_save(states, days)
-    rejects_log(spark, work_folder).append(files.rejects(days[done:]))
+    rejects.append(files.misnamed_files())
 
-    columns = [SERIAL, "failure", *ATTRIBUTES, *files.readings]
     for end in [*range(1, len(days), interval), len(days)]:
         if end <= done:
             continue
-        rows = files.rows(columns, days[done:end], with_presence=True)
-        states.replace(
-            file_histories.extend_histories(drives, rows, files.reading_groups),
-            note={"days": end, "fingerprint": fingerprint_of(days[:end])},
-        )
+        stretch = files.of_days(days[done:end])
+        with stretch.read([*_KEY_COLUMNS, *stretch.readings], with_presence=True) as lines:
+            rejects.append(lines.rejects)
+            states.replace(
+                file_histories.extend_histories(drives, lines.rows, stretch.reading_groups),
+                note={"days": end, "fingerprint": fingerprint_of(days[:end])},
+            )
         done, drives = end, states.read()
         _log.info("saved the drive state through %s", days[end - 1].day)
 
@@ -55,24 +64,83 @@ def build_training_table(
         table = load_state(spark, None)
     else:
         table = file_histories.training_table(drives, bonus)
-    save_state(table, output)
+    _save_with_days(table, output, {}, days)
+    return table
+
+
+def resume_from_files(
+    spark: SparkSession,
+    folder: str,
+    saved_path: str | None,
+    output: str,
+    through: datetime.date = datetime.date.max,
+    bonus: int = SURVIVOR_BONUS,
+) -> DataFrame:
+    """Add new daily files, up to the day ``through``, to a saved training table.
+
+    No older telemetry is needed, and a missing table counts as empty. The result is a new CSV at
+    ``output``; the saved table is never touched, so a stop costs nothing. A table written here or
+    by :func:`build_training_table` lists its days, and their files are not opened again. A finished
+    label cannot take anything from its past, so other files up to its last day are set aside as
+    'day_already_closed', in the :func:`rejects_log` of ``<output>.work``.
+    """
+    if saved_path and Location(spark, saved_path).uri() == Location(spark, output).uri():
+        raise ValueError("write the new table to another path, so that the saved one stays usable")
+    claim_output(spark, output)
+    held = _held_days(spark, saved_path)
+    closed_through = datetime.date.fromisoformat(max(held, default="0001-01-01"))
+    files, rejects = DailyFiles(spark, folder), rejects_log(spark, _work_folder_of(output))
+    unseen = [d for d in files.days if d.day <= through and held.get(str(d.day)) != d.fingerprint]
+    new = [day for day in unseen if day.day > closed_through]
+    late = files.of_days([day for day in unseen if day.day <= closed_through])
+    rejects.append(files.misnamed_files().union(late.refused("day_already_closed")))
+
+    stretch, saved = files.of_days(new), load_reported_state(spark, saved_path)
+    with stretch.read([*_KEY_COLUMNS, *stretch.readings], with_presence=True) as lines:
+        rejects.append(lines.rejects)
+        table = checkpointed(state.resume_from_rows(saved, lines.rows, stretch.reading_groups, bonus))
+    _save_with_days(table, output, held, new)
     return table
 
 
+def resume_by_quarter(spark: SparkSession, folder: str, saved_path: str, output: str) -> DataFrame:
+    """Resume once per calendar quarter of the files, writing ``through-<last day>`` below output."""
+    quarter_ends = {
+        (day.year, (day.month - 1) // 3): day for day, *_ in DailyFiles(spark, folder).days
+    }
+    table = None
+    for last_day in quarter_ends.values():
+        updated_path = f"{output}/through-{last_day}"
+        table = resume_from_files(spark, folder, saved_path, updated_path, last_day)
+        saved_path = updated_path
+    return load_state(spark, saved_path) if table is None else table
+
+
 def rejects_log(spark: SparkSession, work_folder: str) -> CommitTable:
     """Open the table to which every run appends the files and lines it skipped, with the reason."""
     return CommitTable(spark, f"{work_folder}/rejects", REJECT_SCHEMA)
 
 
+def _work_folder_of(output: str) -> str:
+    return f"{output.rstrip('/')}.work"
+
+
+def _held_days(spark: SparkSession, table_path: str | None) -> dict[str, int]:
+    """Read which days a training table holds, each with the fingerprint of its files."""
+    if table_path and HELD_DAYS_FILE in Location(spark, table_path).names():
+        return json.loads((Location(spark, table_path) / HELD_DAYS_FILE).read_text())
+    return {}
+
+
+def _save_with_days(table: DataFrame, output: str, held: dict[str, int], new: list[FileDay]) -> None:
+    save_state(table, output)
+    days = held | {str(day.day): day.fingerprint for day in new}
+    (Location(table.sparkSession, output) / HELD_DAYS_FILE).write_text(json.dumps(days))
+
+
 def _furthest_valid_save(states: CommitTable, days: list[FileDay]) -> tuple[int, DataFrame | None]:
     """Find how many days are already done, and their histories."""
-    notes = {commit.number: states.note(commit) for commit in states.commits()}
-    valid = [
-        (note["days"], number)
-        for number, note in notes.items()
-        if note["fingerprint"] == fingerprint_of(days[: note["days"]])
-    ]
-    if not valid:
-        return 0, None
-    done, number = max(valid)
-    return done, states.read(through=number)
+    for save in states.history():
+        if save.note["fingerprint"] == fingerprint_of(days[: save.note["days"]]):
+            return save.note["days"], states.read(save)
+    return 0, None

@@ -1,7 +1,6 @@
 """Numeric input for learners outside this library: every category coded, every gap filled.
 
-The built-in regressors pool rare categories. A codebook keeps them all apart, so its codes are a
-table that grows with the data and is joined, never collected.
+The codes are a table that grows with the data, so it is joined and never collected.
 """
 
 from dataclasses import dataclass
@@ -43,10 +42,9 @@ class Codebook:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Codebook":
         stored = CommitTable(spark, path, _CODES_SCHEMA)
-        commits = stored.commits()
-        if not commits:
+        if not stored.exists():
             raise FileNotFoundError(f"no codebook is saved at {path}")
-        return cls(stored.read(), stored.note(commits[-1]))
+        return cls(stored.read(), stored.latest().note)
 
     def save(self, path: str) -> None:
         """Store the codes and the fillers together, as one new version."""

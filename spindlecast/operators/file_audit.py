@@ -13,18 +13,23 @@ from spindlecast.functions.csv_text import (
     has_required_columns,
     split_fields,
 )
-from spindlecast.schema import BASE_COLUMNS, SMART_PATTERN
+from spindlecast.schema import BASE_COLUMNS, SERIAL, SMART_PATTERN
+from spindlecast.sources.workspace import checkpointed
 
 
 def audit(lines: DataFrame) -> DataFrame:
     """Give each file's day, size and malformed lines, and the first ``status`` that applies."""
+    could_be_header = F.col("line_text").contains(SERIAL)
+    names_required = F.when(could_be_header, has_required_columns(split_fields("line_text")))
+    # No text enters the aggregates, so they are hash tables and nothing is sorted.
     by_width = lines.groupBy("file_path", count_fields("line_text").alias("width")).agg(
         F.count("*").alias("lines"),
         F.min("line_no").alias("line_no"),
-        F.min_by("line_text", "line_no").alias("line_text"),
+        F.min_by(names_required.eqNullSafe(True), "line_no").alias("usable"),
     )
     files = by_width.groupBy("file_path").agg(
-        split_fields(F.min_by("line_text", "line_no")).alias("header"),
+        F.min_by("width", "line_no").alias("column_count"),
+        F.min_by("usable", "line_no").alias("usable"),
         (F.sum("lines") - 1).alias("data_lines"),
         (F.sum("lines") - F.min_by("lines", "line_no")).alias("malformed_lines"),
     )
@@ -32,14 +37,14 @@ def audit(lines: DataFrame) -> DataFrame:
     status = (
         F.when(~F.col("file_path").endswith(".csv"), "not_csv")
         .when(file_day.isNull(), "bad_name")
-        .when(~has_required_columns("header"), "missing_columns")
+        .when(~F.col("usable"), "missing_columns")
         .when(F.col("data_lines") == 0, "empty")
         .otherwise("ok")
     )
     return files.select(
         "file_path",
         file_day.alias("file_day"),
-        F.size("header").alias("column_count"),
+        "column_count",
         "data_lines",
         "malformed_lines",
         status.alias("status"),
@@ -48,12 +53,14 @@ def audit(lines: DataFrame) -> DataFrame:
 
 def header_drift(lines: DataFrame) -> DataFrame:
     """Tell for each column name which daily files carry it, on which days and in which place."""
+    firsts = lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+    # Files usually start at the same number, and then this filter alone leaves only headers.
+    early = lines.where(F.col("line_no") <= firsts.select(F.max("line_no")).scalar())
     fields = (
-        lines.groupBy("file_path")
-        .agg(F.min_by("line_text", "line_no").alias("header_text"))
+        checkpointed(early.join(firsts, ["file_path", "line_no"], "left_semi").distinct())
         .withColumn("file_day", day_in_file_name("file_path"))
         .where(F.col("file_day").isNotNull())
-        .withColumn("header", split_fields("header_text"))
+        .withColumn("header", split_fields("line_text"))
         .select("file_day", "header", F.posexplode("header").alias("index", "column_name"))
     )
     name, position = F.col("column_name"), F.col("index") + 1

@@ -22,15 +22,10 @@ def extend_histories(
     ``rows`` have their ``has_<column>`` flags. ``groups`` are the readings that files carry
     together, so that one flag and one aggregate serve a whole group.
     """
-    recent = _summarise(rows, groups)
-    group_of = {name: f"group_{index}" for index, group in enumerate(groups) for name in group}
+    recent = summarise(rows, groups)
     if earlier is None:
-        readings = (f"{group}.{name}" for name, group in group_of.items())
+        readings = newest_readings([], groups)
         return recent.selectExpr(SERIAL, "healthy_days", "first", "latest", *readings)
-
-    values = {name: name for name in readings_in(earlier)}
-    for name, group in group_of.items():
-        values[name] = f"if({group} IS NULL, {values.get(name, 'NULL')}, {group}.{name})"
     return (
         earlier.alias("earlier")
         .join(recent.alias("recent"), SERIAL, "full")
@@ -39,18 +34,28 @@ def extend_histories(
             "coalesce(earlier.healthy_days, 0) + coalesce(recent.healthy_days, 0) AS healthy_days",
             "coalesce(earlier.first, recent.first) AS first",
             "coalesce(recent.latest, earlier.latest) AS latest",
-            *(f"{value} AS {name}" for name, value in values.items()),
+            *newest_readings(readings_in(earlier), groups),
         )
     )
 
 
+def newest_readings(earlier: Sequence[str], groups: Sequence[Sequence[str]]) -> list[str]:
+    """Give SQL for every reading: from a summary whose files carried it, otherwise as it was."""
+    values = {name: name for name in earlier}
+    for index, group in enumerate(groups):
+        for name in group:
+            kept = values.get(name, "NULL")
+            values[name] = f"if(group_{index} IS NULL, {kept}, group_{index}.{name})"
+    return [f"{value} AS {name}" for name, value in values.items()]
+
+
 def training_table(drives: DataFrame, bonus: int = SURVIVOR_BONUS) -> DataFrame:
     """Give the label and the latest readings of each history."""
     last_day = drives.select(F.max("latest.date")).scalar()
     return label_histories(drives, last_day, bonus).selectExpr(*LABEL_COLUMNS, *readings_in(drives))
 
 
-def _summarise(rows: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+def summarise(rows: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
     """Reduce rows to one per drive, with each group's last carried readings as ``group_<n>``.
 
     Of several rows for a drive and ``file_day`` the greatest counts: by flag, attributes and then

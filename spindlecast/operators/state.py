@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlecast.operators import labels
+from spindlecast.operators import file_histories, labels
 from spindlecast.operators.drive_days import greatest_row, latest_date
 from spindlecast.operators.labels import SURVIVOR_BONUS
 from spindlecast.operators.profiling import drop_unreported
@@ -32,24 +32,27 @@ def resume(state: DataFrame, telemetry: DataFrame, bonus: int = SURVIVOR_BONUS)
     saved = one_row_per_drive(drop_unreported(state))
     readings = readings_in(telemetry)
     recent = labels.histories(labels.summarise(telemetry, readings))
-    last_day = latest_date(telemetry)
-
-    known = F.col("is_saved").isNotNull()
-    earlier_days = F.col(LABEL) - F.when(F.col(LABEL) > bonus, bonus - 1).otherwise(0)
-    continued = earlier_days + F.coalesce(labels.days_earned(last_day, bonus), F.lit(0))
-    drives = (
-        _outer_join(saved, recent)
-        .where(known | (labels.first_date() < last_day))
-        .withColumns(
-            {
-                **_saved_attributes_or("first"),
-                LABEL: F.when(known, continued).otherwise(labels.lifetime(last_day, bonus)),
-            }
-        )
-    )
+    drives = _continued(saved, recent, latest_date(telemetry), bonus)
     return drives.selectExpr(*LABEL_COLUMNS, *_overwritten(readings_in(saved), readings))
 
 
+def resume_from_rows(
+    state: DataFrame, rows: DataFrame, groups: Sequence[Sequence[str]], bonus: int = SURVIVOR_BONUS
+) -> DataFrame:
+    """Add the rows of later daily files to a saved state, as :func:`resume` adds telemetry.
+
+    An empty cell clears a saved reading, and an absent column leaves it. ``rows`` and ``groups``
+    are as ``file_histories.summarise`` takes them. Without any usable row, no label changes.
+    """
+    saved = one_row_per_drive(drop_unreported(state))
+    last_day = rows.where(F.col(SERIAL).isNotNull()).agg(F.max("file_day")).first()[0]
+    if last_day is None:
+        return saved.selectExpr(*LABEL_COLUMNS, *readings_in(saved))
+    drives = _continued(saved, file_histories.summarise(rows, groups), F.lit(last_day), bonus)
+    readings = file_histories.newest_readings(readings_in(saved), groups)
+    return drives.selectExpr(*LABEL_COLUMNS, *readings)
+
+
 def add_healthy_days(state: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Add later telemetry to plain day counts, which have no bonus and no rule for the last day."""
     saved = one_row_per_drive(state.select(*LABEL_COLUMNS))
@@ -126,6 +129,23 @@ def reconcile(state: DataFrame, day: DataFrame) -> DataFrame:
     )
 
 
+def _continued(saved: DataFrame, recent: DataFrame, last_day: Column, bonus: int) -> DataFrame:
+    """Join saved drives to recent histories, and settle their attributes and labels."""
+    known = F.col("is_saved").isNotNull()
+    earlier_days = F.col(LABEL) - F.when(F.col(LABEL) > bonus, bonus - 1).otherwise(0)
+    continued = earlier_days + F.coalesce(labels.days_earned(last_day, bonus), F.lit(0))
+    return (
+        _outer_join(saved, recent)
+        .where(known | (labels.first_date() < last_day))
+        .withColumns(
+            {
+                **_saved_attributes_or("first"),
+                LABEL: F.when(known, continued).otherwise(labels.lifetime(last_day, bonus)),
+            }
+        )
+    )
+
+
 def _last_report(day: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pack each serial's row with the greatest flag, then ``row_id``, into ``latest``."""
     order = [name for name in ("failure", "row_id", *columns) if name in day.columns]

@@ -9,6 +9,7 @@ from spindlecast.jobs import ingestion, preprocessing, statistics
 from spindlecast.operators import file_audit
 from spindlecast.operators.drive_days import reports_failure
 from spindlecast.operators.profiling import drop_unreported
+from spindlecast.operators.state import one_row_per_drive
 from spindlecast.plans import sql_parts
 from spindlecast.plans.sql_parts import each
 from spindlecast.schema import (
@@ -24,7 +25,7 @@ from spindlecast.schema import (
 )
 from spindlecast.sources.daily_files import DailyFiles, read_status_log
 from spindlecast.sources.line_archive import unpacked
-from spindlecast.sources.tables import load, write_parquet
+from spindlecast.sources.tables import load, save_state, without_blanks, write_parquet
 from spindlecast.sources.workspace import run_folder
 from spindlecast.streaming.ingestion import FileIngestion, ObservationCounts
 
@@ -205,14 +206,17 @@ def build_training_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return conform(table, USUAL_STATE_COLUMNS)
 
 
-BUILD_TRAINING_TABLE_SQL = f"""
-WITH {_TYPED}, kept AS (
+# The table ``kept``: the greatest row of each drive and file day.
+_KEPT = f"""{_TYPED}, kept AS (
     SELECT * REPLACE (file_day AS date) FROM typed WHERE serial_number IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY serial_number, file_day
         ORDER BY {sql_parts.greatest_first("failure", "model", "capacity_bytes")},
             {each("list_contains(header, '{0}') DESC, {0} DESC NULLS LAST")}) = 1
-), {sql_parts.LABELS}, readings AS (
+)"""
+
+BUILD_TRAINING_TABLE_SQL = f"""
+WITH {_KEPT}, {sql_parts.LABELS}, readings AS (
     SELECT serial_number,
         {each("arg_max_null({0}, date) FILTER (list_contains(header, '{0}')) AS {0}")}
     FROM kept GROUP BY serial_number
@@ -221,6 +225,39 @@ SELECT * EXCLUDE (first_date) FROM labels JOIN readings USING (serial_number)
 """
 
 
+def resume_from_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the saved training table up to date from new daily files, a quarter at a time."""
+    output = run_folder(spark, "resumed")
+    saved = without_blanks(drop_unreported(load(spark, sf_dir, "drive_state")))
+    save_state(one_row_per_drive(saved), f"{output}/saved")
+    with _daily_folder(spark, sf_dir) as folder:
+        table = preprocessing.resume_by_quarter(spark, folder, f"{output}/saved", output)
+    return conform(table, USUAL_STATE_COLUMNS)
+
+
+# The table ``saved`` after one run over the files of the quarter that starts on ``$quarter``.
+RESUMED_QUARTER_SQL = f"""
+WITH {_KEPT}, days AS (
+    SELECT *, max(date) OVER () AS last_day, min(date) OVER (PARTITION BY serial_number) AS first_day
+    FROM kept WHERE date_trunc('quarter', date) = $quarter
+), drives AS (
+    SELECT serial_number, bool_or(first_day < last_day) AS in_time,
+        arg_min_null(model, date) AS model, arg_min_null(capacity_bytes, date) AS capacity_bytes,
+        sum(if(failure = 0, if(date = last_day, 2000, 1), 0)) AS earned,
+        count(*) FILTER (date = first_day AND failure IS DISTINCT FROM 0) AS granted,
+        {each("arg_max([{0}], date) FILTER (list_contains(header, '{0}')) AS {0}")}
+    FROM days GROUP BY serial_number
+)
+SELECT serial_number, if(s.known, s.model, d.model) AS model,
+    if(s.known, s.capacity_bytes, d.capacity_bytes) AS capacity_bytes,
+    if(s.known, hard_live_cost - if(hard_live_cost > 2000, 1999, 0) + coalesce(earned, 0),
+        earned + granted)::BIGINT AS hard_live_cost,
+    {each("if(d.{0} IS NULL, s.{0}, d.{0}[1]) AS {0}")}
+FROM (SELECT *, true AS known FROM saved) s FULL JOIN drives d USING (serial_number)
+WHERE s.known OR in_time
+"""
+
+
 def failure_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the spells found in the daily files, and give each model's trimmed mean lifetime."""
     with _daily_folder(spark, sf_dir) as folder:

@@ -1,8 +1,9 @@
 """Parquet tables that a job can update safely although it may stop or repeat at any point."""
 
+import itertools
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,24 +15,41 @@ from spindlecast.sources.tables import empty_table
 # For tables that change with every batch. A slow reader may still be on an older version.
 KEPT_VERSIONS = 3
 
+MAX_SMALL_PARTS = 8
+SMALL_PART_BYTES = 128 * 2**20
+
+
+class Batch(NamedTuple):
+    """A micro-batch, known by the lasting id of its stream and its number there."""
+
+    stream: str
+    number: int
+
 
 class Commit(NamedTuple):
-    """One finished write. An 'append' adds rows; a 'replace' supersedes all earlier commits."""
+    """One version of a table: its folders with their bytes, and each stream's last batch in it."""
 
     number: int
-    kind: str
-    folder: str
+    parts: dict[str, int]
+    batches: dict[str, int]
+    note: dict
+
+    def holds(self, batch: Batch) -> bool:
+        return self.batches.get(batch.stream, -1) >= batch.number
+
+
+_NOTHING = Commit(-1, {}, {}, {})
 
 
 class CommitTable:
-    """A table made of numbered folders, each of which counts only once it has a marker file.
+    """A table made of folders, which count only once a numbered marker file lists them.
 
-    Rows go to a new folder and the marker follows, so a stop midway leaves the table as it was.
-    Writing under a number that is already taken does nothing, which makes a repeated stream batch
-    harmless. A table takes one writer at a time.
+    Rows go to a new folder and the next marker follows, so a stop midway leaves the table as it
+    was. A write for a stream batch that the table already holds does nothing, whatever else was
+    written in between. A table takes one writer at a time.
 
-    With ``keep_versions`` set, superseded commits beyond that many versions are removed, but only
-    those that this object wrote itself.
+    With ``keep_versions`` set, folders that none of the last so many versions needs are removed,
+    but only those that this object wrote itself. :meth:`unused_folders` lists the others.
     """
 
     def __init__(
@@ -43,44 +61,61 @@ class CommitTable:
     ):
         self._spark = spark
         self._root = Location(spark, path)
-        self._markers = self._root / "_commits"
         self._schema = schema
         self._keep_versions = keep_versions
-        self._written: list[Commit] = []
-
-    def commits(self) -> list[Commit]:
-        """List the finished commits, oldest first."""
-        folders = [name for name in self._markers.names() if name[0].isdigit()]
-        return [Commit(int(name.split("-")[0]), name.split("-")[1], name) for name in folders]
-
-    def note(self, commit: Commit) -> dict:
-        """Read the note that was saved with a commit."""
-        return json.loads((self._markers / commit.folder).read_text())
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """Read the table as it stood after commit ``through``, by default the latest."""
-        paths = [f"{self._root.path}/{commit.folder}" for commit in self._live(through)]
-        if paths:
-            return self._spark.read.load(paths, "parquet", self._schema)
+        self._known = _NOTHING
+        self._written: set[str] = set()
+
+    def latest(self) -> Commit:
+        """Find the newest version by doubling and halving, without listing all markers."""
+        number, step = self._known.number, 1
+        while self._marker(number + step).exists():
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._marker(number + step).exists()
+        self._known = self._version(number)
+        return self._known
+
+    def exists(self) -> bool:
+        """Tell whether anything was ever committed."""
+        return self.latest() is not _NOTHING
+
+    def history(self) -> Iterator[Commit]:
+        """Go through the versions, newest first, reading only as many markers as are asked for."""
+        return map(self._version, range(self.latest().number, -1, -1))
+
+    def before(self, batch: Batch) -> Commit:
+        """Find the version that a batch starts from, also when it is being repeated."""
+        return next((commit for commit in self.history() if not commit.holds(batch)), _NOTHING)
+
+    def read(self, version: Commit | None = None) -> DataFrame:
+        """Read a version of the table, by default the latest."""
+        parts = (version or self.latest()).parts
+        if parts:
+            return self._spark.read.load(self._paths(parts), "parquet", self._schema)
         if self._schema is None:
             raise FileNotFoundError(f"nothing is stored at {self._root.path}")
         return empty_table(self._spark, self._schema)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows to the table."""
-        self._commit("append", rows, number, {})
-
-    def replace(self, rows: DataFrame, number: int | None = None, note: dict | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows. Small parts are merged now and then, so that only size adds to their number."""
+        parts = self.latest().parts
+        small = [folder for folder, size in parts.items() if size < SMALL_PART_BYTES]
+        if len(small) >= MAX_SMALL_PARTS:
+            merged = self._spark.read.parquet(*self._paths(small), mergeSchema=True)
+            rows = merged.hint("rebalance").unionByName(rows, allowMissingColumns=True)
+            parts = {folder: size for folder, size in parts.items() if folder not in small}
+        self._commit(parts, rows, batch, {})
+
+    def replace(self, rows: DataFrame, batch: Batch | None = None, note: dict | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit("replace", rows, number, note or {})
-        if self._keep_versions:
-            self._remove_own_superseded()
+        self._commit({}, rows, batch, note or {})
 
     def fold(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        number: int | None = None,
+        batch: Batch | None = None,
         max_parts: int = 4,
     ) -> None:
         """Merge partial aggregates into a table whose readers apply ``combine`` too.
@@ -88,33 +123,46 @@ class CommitTable:
         Most calls only append, at the cost of the new rows. When the table has ``max_parts``
         parts they are combined into one, which bounds the cost of reading.
         """
-        if len(self._live()) < max_parts:
-            self.append(rows, number)
+        if len(self.latest().parts) < max_parts:
+            self.append(rows, batch)
         else:
-            self.replace(combine(self.read().unionByName(rows)), number)
+            self.replace(combine(self.read().unionByName(rows)), batch)
 
-    def _live(self, through: int | None = None) -> list[Commit]:
-        commits = [c for c in self.commits() if through is None or c.number <= through]
-        base = max((c.number for c in commits if c.kind == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= base]
+    def unused_folders(self, versions: int = KEPT_VERSIONS) -> list[str]:
+        """List the paths that no recent version needs, for a retention policy to act on."""
+        folders = {name for name in self._root.names() if name[0].isdigit()}
+        return self._paths(sorted(folders - self._needed_by(versions)))
 
-    def _commit(self, kind: str, rows: DataFrame, number: int | None, note: dict) -> None:
-        latest = max((commit.number for commit in self.commits()), default=-1)
-        number = latest + 1 if number is None else number
-        if number <= latest:
-            return
-        commit = Commit(number, kind, f"{number:010d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet((self._root / commit.folder).path)
-        draft = self._markers / f"draft-{commit.folder}"
-        draft.write_text(json.dumps(note))
-        draft.move_to(self._markers / commit.folder)
-        self._written.append(commit)
-
-    def _remove_own_superseded(self) -> None:
-        versions = [commit.number for commit in self._written if commit.kind == "replace"]
-        if len(versions) < self._keep_versions:
+    def _commit(self, kept: dict[str, int], rows: DataFrame, batch: Batch | None, note: dict) -> None:
+        latest = self.latest()
+        if batch and latest.holds(batch):
             return
-        while self._written[0].number < versions[-self._keep_versions]:
-            commit = self._written.pop(0)
-            (self._markers / commit.folder).remove()
-            (self._root / commit.folder).remove()
+        number = latest.number + 1
+        name = f"{number:010d}-{uuid.uuid4().hex}"
+        folder = self._root / name
+        rows.write.parquet(folder.path)
+        batches = latest.batches | ({batch.stream: batch.number} if batch else {})
+        commit = Commit(number, kept | {name: folder.size()}, batches, note)
+        draft = self._root / f"_commits/draft-{name}"
+        draft.write_text(json.dumps(commit._asdict()))
+        draft.move_to(self._marker(number))
+        self._written.add(name)
+        if self._keep_versions and len(self._written) > self._keep_versions:
+            for own in self._written - self._needed_by(self._keep_versions):
+                (self._root / own).remove()
+                self._written.remove(own)
+
+    def _needed_by(self, versions: int) -> set[str]:
+        recent = itertools.islice(self.history(), versions)
+        return {folder for commit in recent for folder in commit.parts}
+
+    def _version(self, number: int) -> Commit:
+        if number == self._known.number:
+            return self._known
+        return Commit(**json.loads(self._marker(number).read_text()))
+
+    def _marker(self, number: int) -> Location:
+        return self._root / f"_commits/{number:010d}"
+
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self._root.path}/{folder}" for folder in folders]

@@ -1,13 +1,15 @@
 """Folder trees of daily telemetry files, each named ``YYYY-MM-DD.csv`` and with its own header.
 
 A very large day may also be a folder of that name, holding ``part-*`` files with a header each,
-as Spark writes them. Like every Spark reader, these ignore names that start with ``_`` or ``.``.
+as Spark writes them. Folders are read at any depth, even those named ``_*`` or ``.*``.
 """
 
+import copy
 import datetime
 import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
@@ -17,7 +19,6 @@ from pyspark.sql import functions as F
 from spindlecast.functions.csv_text import (
     DAY_PATTERN,
     cell_sql,
-    count_fields,
     day_in_file_name,
     has_required_columns,
     split_fields,
@@ -30,24 +31,32 @@ from spindlecast.schema import (
     SMART_PATTERN,
     USUAL_READINGS,
 )
-from spindlecast.sources.filesystem import Location, literal_path
-from spindlecast.sources.workspace import checkpointed
+from spindlecast.sources.filesystem import Location, literal_path, whole_tree
+from spindlecast.sources.workspace import cached, checkpointed
 
 REJECT_SCHEMA = "file_path string, reason string, line_text string"
 MAX_BROADCAST_BYTES = 256 * 2**20
 
 _DAY_OR_PART_GLOB = "{[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].csv,part-*}"
+_NOT_BLANK = r"[^\x00-\x20]"
 _PART_OF_DAY = rf"(?<={DAY_PATTERN}\.csv)/part-[^/]*\z"
 
 
 class FileDay(NamedTuple):
-    """The usable files of one day. The fingerprint changes when one is added or rewritten."""
+    """The files of one day. The fingerprint is made of their paths, sizes and times."""
 
     day: datetime.date
     files: int
     fingerprint: int
 
 
+class Lines(NamedTuple):
+    """The typed rows of some daily files, and the files and lines left out, with the reason."""
+
+    rows: DataFrame
+    rejects: DataFrame
+
+
 def fingerprint_of(days: Sequence[FileDay]) -> str:
     """Identify the files of some days, so that a job can tell whether saved work still applies."""
     return hashlib.sha256(repr([tuple(day) for day in days]).encode()).hexdigest()[:32]
@@ -56,9 +65,9 @@ def fingerprint_of(days: Sequence[FileDay]) -> str:
 class DailyFiles:
     """Daily files read by header name, however their columns drift.
 
-    A first, light pass finds each file's header. The lines are then read in one splittable text
-    scan and joined to their file's column positions, so the plan is the same size for one layout
-    as for thousands.
+    A first pass finds each file's header. The lines are then read in one splittable text scan and
+    joined to their file's column positions, so the plan is the same size for one layout as for
+    thousands. :attr:`days` opens no file, and a reader from :meth:`of_days` opens only its own.
 
     ``paths`` narrows the reader to some files below ``folder``.
     """
@@ -66,25 +75,25 @@ class DailyFiles:
     def __init__(self, spark: SparkSession, folder: str, paths: Sequence[str] | None = None):
         self._spark = spark
         self._root = Location(spark, folder)
-        self._paths = [literal_path(path) for path in ([folder] if paths is None else paths)]
-        self._text = (
-            _daily_reader(spark)
-            .text(self._paths)
-            .select(
-                F.col("_metadata.file_path").alias("uri"),
-                "_metadata.file_size",
-                "_metadata.file_modification_time",
-                "_metadata.file_block_start",
-                _day_of_source().alias("file_day"),
-                F.col("value").alias("line_text"),
-            )
-        )
+        self._patterns = [whole_tree(spark, folder)] if paths is None else [*map(literal_path, paths)]
+        self._only_days: list[datetime.date] | None = None
+
+    def of_days(self, days: Sequence[FileDay]) -> "DailyFiles":
+        """Narrow this reader to some of its :attr:`days`. Headers found so far are passed on."""
+        narrow = copy.copy(self)
+        narrow._only_days = [day.day for day in days]
+        known = vars(narrow)
+        for summary in ("days", "_totals"):
+            known.pop(summary, None)
+        for table in known.keys() & {"_listing", "_text", "_headers"}:
+            known[table] = narrow._narrowed(known[table])
+        return narrow
 
-    @property
+    @cached_property
     def days(self) -> list[FileDay]:
-        """List the days that have usable files, oldest first."""
-        days = (row for row in self._totals if row.reading is None)
-        return sorted(FileDay(row.file_day, row.files, row.fingerprint) for row in days)
+        """List the days that have files, oldest first, from the folder listing alone."""
+        files = self._listing.where(F.col("file_day").isNotNull()).groupBy("file_day")
+        return sorted(FileDay(*row) for row in files.agg(F.count("*"), F.bit_xor("stamp")).collect())
 
     @property
     def readings(self) -> list[str]:
@@ -101,18 +110,64 @@ class DailyFiles:
             groups[carriers[name]].append(name)
         return list(groups.values())
 
-    def rows(
-        self,
-        columns: Sequence[str] | None = None,
-        days: Sequence[FileDay] | None = None,
-        with_presence: bool = False,
-    ) -> DataFrame:
+    def rows(self, columns: Sequence[str] | None = None, with_presence: bool = False) -> DataFrame:
         """Read ``file_path``, ``file_day`` and typed columns from every well-formed line.
 
         By default the columns are the base ones and all of :attr:`readings`; one that a file lacks
-        is null. ``days``, a stretch of :attr:`days`, limits which files are opened.
-        ``with_presence`` adds a ``has_<column>`` flag for each, true if the row's file has it.
+        is null. ``with_presence`` adds a ``has_<column>`` flag for each, true if the file has it.
         """
+        return self._parsed(columns, with_presence).where("malformed IS NULL").drop("malformed")
+
+    @contextmanager
+    def read(
+        self, columns: Sequence[str] | None = None, with_presence: bool = False
+    ) -> Iterator[Lines]:
+        """Give :meth:`rows` and all that they leave out. During the block they share one scan."""
+        with cached(self._parsed(columns, with_presence)) as parsed:
+            malformed = parsed.where("malformed IS NOT NULL").selectExpr(
+                "file_path", "'wrong_field_count' AS reason", "malformed AS line_text"
+            )
+            rejects = self.skipped_files().unionByName(malformed).hint("rebalance")
+            yield Lines(parsed.where("malformed IS NULL").drop("malformed"), rejects)
+
+    def misnamed_files(self) -> DataFrame:
+        """List the files that are not named for a day, as 'not_csv' or 'bad_name'."""
+        reason = F.expr("if(endswith(file_path, '.csv'), 'bad_name', 'not_csv')")
+        return _as_rejects(self._listing.where(F.col("file_day").isNull()), reason)
+
+    def skipped_files(self) -> DataFrame:
+        """List this reader's unread files: misnamed ones, and those with 'missing_columns'."""
+        unusable = _as_rejects(self._headers.where(~F.col("usable")), F.lit("missing_columns"))
+        return unusable.union(self.misnamed_files()) if self._only_days is None else unusable
+
+    def refused(self, reason: str) -> DataFrame:
+        """List all files of this reader as set aside for one reason, without opening them."""
+        return _as_rejects(self._listing, F.lit(reason))
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        path = self._logical_path("_metadata.file_path")
+        exact_path = _relative_path(self._root, F.col("_metadata.file_path"))
+        files = _tree_reader(self._spark).load(self._patterns, "binaryFile")
+        return self._narrowed(
+            files.select(
+                path.alias("file_path"),
+                day_in_file_name(path).alias("file_day"),
+                F.xxhash64(exact_path, "length", "modificationTime").alias("stamp"),
+            )
+        )
+
+    @cached_property
+    def _text(self) -> DataFrame:
+        return self._narrowed(_daily_text(self._spark, self._patterns))
+
+    def _narrowed(self, files: DataFrame) -> DataFrame:
+        """Keep the wanted days. The filter needs only paths, so Spark applies it to the listing."""
+        days = self._only_days
+        return files if days is None else files.where(F.col("file_day").isin(days))
+
+    def _parsed(self, columns: Sequence[str] | None, with_presence: bool) -> DataFrame:
+        """Type every line. One with a wrong number of fields has its text in ``malformed``."""
         columns = [*BASE_COLUMNS, *self.readings] if columns is None else list(columns)
         # Cells are parsed in one array per type, which keeps generated code small at any width.
         by_type = defaultdict(list)
@@ -140,51 +195,27 @@ class DailyFiles:
             ]
         # Exploding a single element stops later filters from each splitting the line again.
         return (
-            self._lines(positions, len(columns), days)
+            self._lines(positions, len(columns))
             .withColumn("fields", F.explode(F.array(split_fields("line_text"))))
-            .where(F.size("fields") == F.col("width"))
-            .selectExpr("*", *cells)
-            .selectExpr("file_path", "file_day", *output)
-        )
-
-    def skipped_files(self) -> DataFrame:
-        """List unread files with the reason: 'not_csv', 'bad_name' or 'missing_columns'."""
-        listing = _tree_reader(self._spark).load(self._paths, "binaryFile")
-        misnamed = (
-            listing.select(self._logical_path("_metadata.file_path").alias("file_path"))
-            .where(day_in_file_name("file_path").isNull())
-            .withColumn("reason", F.expr("if(endswith(file_path, '.csv'), 'bad_name', 'not_csv')"))
-        )
-        unusable = self._headers.where(~F.col("usable")).select(
-            "file_path", F.lit("missing_columns").alias("reason")
+            .selectExpr("*", *cells, "if(size(fields) = width, NULL, line_text) AS malformed")
+            .selectExpr("file_path", "file_day", *output, "malformed")
         )
-        return misnamed.unionByName(unusable).withColumn("line_text", F.lit(None).cast("string"))
-
-    def rejects(self, days: Sequence[FileDay] | None = None) -> DataFrame:
-        """List what :meth:`rows` leaves out: skipped files, and the days' lines of wrong length."""
-        malformed = (
-            self._lines(days=days)
-            .where(count_fields("line_text") != F.col("width"))
-            .select("file_path", F.lit("wrong_field_count").alias("reason"), "line_text")
-        )
-        return self.skipped_files().unionByName(malformed).hint("rebalance")
 
     @cached_property
     def _headers(self) -> DataFrame:
         """Find the header of every daily file, and how often the file repeats it."""
         # Only a line that names the serial column can be a usable header. Grouping on such lines
         # keeps the aggregate a small hash table, and nothing is sorted.
-        file = ("uri", "file_size", "file_modification_time")
         candidates = (
             self._text.selectExpr(
-                *file,
+                "uri",
                 f"if(contains(line_text, '{SERIAL}'), line_text, NULL) AS header_text",
                 "if(file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
             )
-            .groupBy(*file, "header_text")
+            .groupBy("uri", "header_text")
             .agg(F.min("place").alias("place"), (F.count("*") - 1).alias("repeats"))
         )
-        first_lines = candidates.groupBy(*file).agg(
+        first_lines = candidates.groupBy("uri").agg(
             F.min_by("header_text", "place").alias("header_text"),
             F.min_by("repeats", "place").alias("repeats"),
         )
@@ -198,18 +229,18 @@ class DailyFiles:
             day_in_file_name(path).alias("file_day"),
             header.alias("header"),
             has_required_columns(header).alias("usable"),
-            F.xxhash64(_relative_path(self._root, F.col("uri")), *file[1:]).alias("fingerprint"),
+            F.xxhash64("uri").alias("fingerprint"),
         )
         return checkpointed(headers).where(F.col("file_day").isNotNull())
 
     @cached_property
     def _totals(self) -> list[Row]:
-        """Summarise the usable files in one row per calendar day and one per SMART column."""
+        """Summarise the usable files in one row for all, and one per SMART column."""
         readings = F.array_distinct(F.filter("header", lambda name: name.rlike(SMART_PATTERN)))
         return (
             self._headers.where("usable")
             .withColumn("reading", F.explode(F.array_append(readings, None)))
-            .groupBy("reading", F.expr("if(reading IS NULL, file_day, NULL) AS file_day"))
+            .groupBy("reading")
             .agg(
                 F.expr("count(*) AS files"),
                 F.expr("bit_xor(fingerprint) AS fingerprint"),
@@ -218,18 +249,9 @@ class DailyFiles:
             .collect()
         )
 
-    def _lines(
-        self,
-        positions: Sequence[str] = (),
-        position_count: int = 0,
-        days: Sequence[FileDay] | None = None,
-    ) -> DataFrame:
+    def _lines(self, positions: Sequence[str], position_count: int) -> DataFrame:
         """Give the lines below each usable header, beside its width and column positions."""
-        text, headers = self._text, self._headers.where("usable")
-        if days is not None:
-            wanted = F.col("file_day").between(days[0].day, days[-1].day) if days else F.lit(False)
-            text, headers = text.where(wanted), headers.where(wanted)
-        files = headers.selectExpr(
+        files = self._headers.where("usable").selectExpr(
             *("uri", "header_text", "repeats", "file_path", "file_day"),
             "size(header) AS width",
             *positions,
@@ -239,7 +261,7 @@ class DailyFiles:
         # Beyond the limit this is a shuffle join, in which adaptive execution splits large files.
         lookup = F.broadcast(files) if size <= MAX_BROADCAST_BYTES else files.hint("shuffle_hash")
         below_header = (
-            text.select("uri", "line_text")
+            self._text.select("uri", "line_text")
             .join(lookup, "uri")
             .where(F.col("line_text") != F.col("header_text"))
         )
@@ -256,19 +278,20 @@ class DailyFiles:
 
 
 def read_status_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``date``, ``serial_number``, ``model`` and ``failed`` by field position, in one pass.
+    """Read ``date``, ``serial_number``, ``model`` and ``failed`` by field position.
 
-    Header names play no part. The date is the file's day, a drive has failed only if the fifth
-    field is exactly ``1``, and lines with fewer than five fields are skipped.
+    A file's first line is its header, whatever it holds. The date is the file's day, a drive has
+    failed only if the fifth field is exactly ``1``, and lines with fewer fields are skipped.
     """
+    pattern = whole_tree(spark, folder)
     # No line holds a carriage return, so the reader only drops the header and splits nothing.
     lines = _daily_reader(spark).csv(
-        literal_path(folder), "line_text string", header=True, sep="\r", quote="", escape=""
-    )
-    split = lines.select(
-        _day_of_source().alias("date"),
-        F.explode(F.array(split_fields("line_text", limit=6))).alias("fields"),
+        pattern, "line_text string", header=True, sep="\r", quote="", escape=""
     )
+    lines = lines.select(_day_of_source().alias("date"), "line_text")
+    for lost in _taken_for_headers(_daily_text(spark, [pattern])):
+        lines = lines.union(lost)
+    split = lines.withColumn("fields", F.explode(F.array(split_fields("line_text", limit=6))))
     return split.where("date IS NOT NULL AND size(fields) >= 5").selectExpr(
         "date",
         f"nullif(get(fields, 1), '') AS {SERIAL}",
@@ -287,7 +310,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     block_start = F.col("_metadata.file_block_start").cast("decimal(20, 0)")
     return (
         _tree_reader(spark)
-        .text(literal_path(folder))
+        .text(whole_tree(spark, folder))
         .select(
             _relative_path(root, F.col("_metadata.file_path")).alias("file_path"),
             (block_start * 2**33 + within_task).alias("line_no"),
@@ -296,6 +319,36 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _taken_for_headers(text: DataFrame) -> Iterator[DataFrame]:
+    """Give the lines, if any, that the CSV reader drops in place of a blank first line."""
+    openings = text.where("file_block_start = 0").withColumns(
+        {"place": F.monotonically_increasing_id(), "filled": F.col("line_text").rlike(_NOT_BLANK)}
+    )
+    starts = openings.groupBy("uri").agg(F.min_by("filled", "place").alias("starts_filled"))
+    starting_blank = checkpointed(starts.where("NOT starts_filled"))
+    if not starting_blank.isEmpty():
+        lines = openings.where("filled").join(starting_blank, "uri").groupBy("uri", "file_day")
+        yield lines.agg(F.min_by("line_text", "place")).drop("uri")
+
+
+def _as_rejects(files: DataFrame, reason: Column) -> DataFrame:
+    no_line = F.lit(None).cast("string")
+    return files.select("file_path", reason.alias("reason"), no_line.alias("line_text"))
+
+
+def _daily_text(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    return (
+        _daily_reader(spark)
+        .text(patterns)
+        .select(
+            F.col("_metadata.file_path").alias("uri"),
+            "_metadata.file_block_start",
+            _day_of_source().alias("file_day"),
+            F.col("value").alias("line_text"),
+        )
+    )
+
+
 def _tree_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 

@@ -49,6 +49,14 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """Count the bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def matches_anything(self) -> bool:
+        """Read this path as a pattern with wildcards, and tell whether any entry fits it."""
+        return len(self._files.globStatus(self._path) or ()) > 0
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -87,3 +95,15 @@ class Location:
 def literal_path(path: str) -> str:
     """Escape wildcard characters, so that a reader takes the path as one file's name."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def whole_tree(spark: SparkSession, folder: str) -> str:
+    """Give a pattern under which a recursive reader sees the files of every folder below this one.
+
+    Spark's listing passes over folders named ``_*`` or ``.*``, but reads them if they are asked for.
+    """
+    root, levels, hidden = literal_path(folder.rstrip("/")), "", [""]
+    while Location(spark, f"{root}{levels}/*").matches_anything():
+        hidden.append(f"{levels}/[_.]*")
+        levels += "/*"
+    return f"{root}{{{','.join(hidden)}}}" if levels else root

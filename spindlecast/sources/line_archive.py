@@ -24,7 +24,7 @@ def unpacked(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Iterator
 
     Executors write the files through Spark's own commit protocol; each is then renamed to its
     archived path. So that no task writes an unbounded file, one of more than ``lines_per_part``
-    lines becomes a folder of parts, each starting with the file's first line.
+    lines is dealt evenly into a folder of parts, each starting with the file's first line.
     """
     spark = lines.sparkSession
     files = checkpointed(
@@ -32,7 +32,6 @@ def unpacked(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Iterator
             F.count("*").alias("lines"),
             F.ceil(F.count("*") / lines_per_part).alias("parts"),
             F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
         )
     )
     total_lines, large_files = files.agg(F.sum("lines"), F.count_if(F.col("parts") > 1)).first()
@@ -71,9 +70,9 @@ def _with_parts(lines: DataFrame, large: DataFrame, large_files: int) -> DataFra
         return lines.withColumn("part", F.lit(0))
     if large_files <= _MAX_BROADCAST_FILES:
         large = F.broadcast(large)
-    offset = F.col("line_no") - F.col("first_line")
-    own_part = F.floor(offset / (F.col("last_line") - F.col("first_line") + 1) * F.col("parts"))
-    parts = F.when(offset == 0, _every_part()).otherwise(F.array(F.coalesce(own_part, F.lit(0))))
+    own_part = F.zeroifnull(F.pmod(F.xxhash64("line_no"), "parts"))
+    is_first = F.col("line_no") == F.col("first_line")
+    parts = F.when(is_first, _every_part()).otherwise(F.array(own_part))
     return lines.join(large, "file_path", "left").withColumn("part", F.explode(parts))
 
 

@@ -28,7 +28,15 @@ from pyspark.sql.types import StructType
 
 from spindlecast.functions.csv_text import cell_sql
 from spindlecast.functions.missing import value_sql
-from spindlecast.schema import COLUMN_TYPES, STATE_COLUMNS, conform, quoted, schema_of
+from spindlecast.schema import (
+    COLUMN_TYPES,
+    LABEL_COLUMNS,
+    STATE_COLUMNS,
+    conform,
+    quoted,
+    readings_in,
+    schema_of,
+)
 from spindlecast.sources.filesystem import Location
 
 # Quotes inside a field are doubled, and spaces around it are data.
@@ -87,19 +95,10 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Nothing is inferred, so serials keep their leading zeros and unknown columns stay text. Whole
     numbers may be written ``1.0`` or ``4e12``, as some tools do in columns with gaps. An empty
-    cell is null and ``""`` is empty text. A single file is split among tasks by line; the parts of
-    a folder are each read whole and may hold line breaks inside quotes.
+    cell is null and ``""`` is empty text. Files are split among tasks by line. Only the small parts
+    that :func:`write_csv` makes are read whole, and may hold line breaks inside quotes.
     """
-    in_parts = Location(spark, path).is_folder()
-    text = spark.read.options(**_DIALECT).csv(
-        path, multiLine=in_parts, enforceSchema=not in_parts, nullValue="\0"
-    )
-
-    def typed(name: str) -> str:
-        sql_type = COLUMN_TYPES.get(name, "string")
-        return quoted(name) if sql_type == "string" else f"{cell_sql(name, sql_type)} AS {name}"
-
-    return text.selectExpr(*map(typed, text.columns))
+    return _typed(_csv_text(spark, path))
 
 
 def infer_numbers(table: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def claim_output(spark: SparkSession, path: str) -> None:
     jobs claim their output first, to fail before the work rather than after it.
     """
     target = Location(spark, path)
-    claim = target.sibling(f".{target.name}.spindlecast")
+    claim = _claim_of(target)
     names = target.names()
     is_own = claim.exists() and all(map(_OUTPUT_ENTRY.fullmatch, names))
     if (names and not is_own) or (target.exists() and not target.is_folder()):
@@ -146,13 +145,18 @@ def claim_output(spark: SparkSession, path: str) -> None:
         claim.write_text("")
 
 
-def save_state(state: DataFrame, path: str) -> None:
-    """Overwrite a drive state CSV with all 514 columns. Empty text and NaN are saved as null."""
+def without_blanks(state: DataFrame) -> DataFrame:
+    """Read empty text and NaN as null."""
     values = (
         f"nullif({quoted(name)}, '')" if sql_type == "string" else value_sql(name, sql_type)
         for name, sql_type in state.dtypes
     )
-    write_csv(conform(state.selectExpr(*values).toDF(*state.columns), STATE_COLUMNS), path)
+    return state.selectExpr(*values).toDF(*state.columns)
+
+
+def save_state(state: DataFrame, path: str) -> None:
+    """Overwrite a drive state CSV with all 514 columns. Empty text and NaN are saved as null."""
+    write_csv(conform(without_blanks(state), STATE_COLUMNS), path)
 
 
 def load_state(
@@ -162,3 +166,39 @@ def load_state(
     if path is None or not Location(spark, path).exists():
         return empty_table(spark, schema_of(columns))
     return conform(read_table(spark, path), columns)
+
+
+def load_reported_state(spark: SparkSession, path: str | None) -> DataFrame:
+    """Load a saved drive state like :func:`load_state`, but from CSV only the readings it holds.
+
+    One light pass over the text finds them, which costs less than typing hundreds of empty cells.
+    """
+    if path is None or is_parquet(path) or not Location(spark, path).exists():
+        return load_state(spark, path)
+    text = _csv_text(spark, path)
+    readings = readings_in(text)
+    cells = f"array({', '.join(readings)})"
+    places = F.expr(f"array_compact(transform({cells}, (cell, place) -> if(cell != '', place, NULL)))")
+    filled = sorted(row[0] for row in text.select(F.explode(places)).distinct().collect())
+    kept = [*LABEL_COLUMNS, *(readings[place] for place in filled)]
+    return conform(_typed(text.selectExpr(*(name for name in kept if name in text.columns))), kept)
+
+
+def _csv_text(spark: SparkSession, path: str) -> DataFrame:
+    in_parts = Location(spark, path).is_folder()
+    read_whole = in_parts and _claim_of(Location(spark, path)).exists()
+    return spark.read.options(**_DIALECT).csv(
+        path, multiLine=read_whole, enforceSchema=not in_parts, nullValue="\0"
+    )
+
+
+def _typed(text: DataFrame) -> DataFrame:
+    def typed(name: str) -> str:
+        sql_type = COLUMN_TYPES.get(name, "string")
+        return quoted(name) if sql_type == "string" else f"{cell_sql(name, sql_type)} AS {name}"
+
+    return text.selectExpr(*map(typed, text.columns))
+
+
+def _claim_of(output: Location) -> Location:
+    return output.sibling(f".{output.name}.spindlecast")

@@ -1,17 +1,20 @@
 """Sources for the streaming jobs, and the one way they all run.
 
 Each job aggregates a micro-batch with the same operators as its batch form, and commits the result
-under the batch's number. A batch that Spark repeats after a stop finds its number taken, and so
+in the batch's name. A batch that Spark repeats after a stop is already held by the table, and so
 changes nothing.
 """
 
+import json
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from spindlecast.schema import schema_of
+from spindlecast.sources.commit_table import Batch
 from spindlecast.sources.daily_files import DailyFiles
+from spindlecast.sources.filesystem import Location, whole_tree
 
 FILES_PER_BATCH = 100
 
@@ -28,17 +31,22 @@ def parquet_stream(
 def for_each_batch(
     stream: DataFrame,
     output: str,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, Batch], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a stream that keeps its progress in ``output``, beside the tables it numbers.
+    """Start a stream that keeps its progress in ``output``, beside the tables it writes.
 
     It polls at the interval ``every``, such as '10 minutes', or else ends once it has caught up.
     """
+    progress = Location(stream.sparkSession, f"{output}/progress")
+
+    def handle_named(rows: DataFrame, number: int) -> None:
+        handle(rows, Batch(json.loads((progress / "metadata").read_text())["id"], number))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{output}/progress")
+        stream.writeStream.foreachBatch(handle_named)
+        .option("checkpointLocation", progress.path)
         .trigger(**trigger)
         .start()
     )
@@ -48,7 +56,7 @@ def for_each_file_batch(
     spark: SparkSession,
     folder: str,
     output: str,
-    handle: Callable[[DailyFiles, int], None],
+    handle: Callable[[DailyFiles, Batch], None],
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -57,12 +65,13 @@ def for_each_file_batch(
     Only names are streamed, at most ``files_per_batch`` at a time. The contents are read by the
     batch reader, which knows about headers and splits large files among tasks.
     """
-    listing = _arrivals(spark, files_per_batch).load(folder, "binaryFile", _LISTING_SCHEMA)
+    pattern = whole_tree(spark, folder)
+    listing = _arrivals(spark, files_per_batch).load(pattern, "binaryFile", _LISTING_SCHEMA)
 
-    def read_files(batch: DataFrame, number: int) -> None:
-        paths = [row.path for row in batch.collect()]
+    def read_files(names: DataFrame, batch: Batch) -> None:
+        paths = [row.path for row in names.collect()]
         if paths:
-            handle(DailyFiles(spark, folder, paths), number)
+            handle(DailyFiles(spark, folder, paths), batch)
 
     return for_each_batch(listing.select("path"), output, read_files, every)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spindlecast.schema import ALL_READINGS, BASE_COLUMNS, SERIAL, schema_of
-from spindlecast.sources.commit_table import KEPT_VERSIONS, CommitTable
+from spindlecast.sources.commit_table import KEPT_VERSIONS, Batch, CommitTable
 from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles
 from spindlecast.streaming.batches import FILES_PER_BATCH, for_each_file_batch
 
@@ -37,10 +37,11 @@ class FileIngestion:
         """Read the skipped files and lines, each with its reason."""
         return self._rejects.read()
 
-    def _store(self, files: DailyFiles, number: int) -> None:
+    def _store(self, files: DailyFiles, batch: Batch) -> None:
         # Writing hundreds of empty columns is several times slower, and they read as null anyway.
-        self._rows.append(files.rows(), number)
-        self._rejects.append(files.rejects(), number)
+        with files.read() as lines:
+            self._rows.append(lines.rows, batch)
+            self._rejects.append(lines.rejects, batch)
 
 
 class ObservationCounts:
@@ -70,10 +71,10 @@ class ObservationCounts:
         """Read which files were not counted, and why."""
         return self._skipped.read().drop("line_text")
 
-    def _count(self, files: DailyFiles, number: int) -> None:
+    def _count(self, files: DailyFiles, batch: Batch) -> None:
         lines = files.rows([SERIAL]).dropna().withColumn("observations", F.lit(1))
-        self._counts.fold(_total(lines), _total, number)
-        self._skipped.append(files.skipped_files().hint("rebalance"), number)
+        self._counts.fold(_total(lines), _total, batch)
+        self._skipped.append(files.skipped_files().hint("rebalance"), batch)
 
 
 def _total(counts: DataFrame) -> DataFrame:

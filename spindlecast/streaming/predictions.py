@@ -17,7 +17,7 @@ from spindlecast.schema import (
     SERIAL,
     schema_of,
 )
-from spindlecast.sources.commit_table import KEPT_VERSIONS, CommitTable
+from spindlecast.sources.commit_table import KEPT_VERSIONS, Batch, CommitTable
 from spindlecast.streaming.batches import for_each_batch
 
 _SCORES_SCHEMA = (
@@ -43,6 +43,13 @@ class ScoringStream:
 
     def start(self, telemetry: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the stored progress. Without an interval ``every``, stop once caught up."""
+        return for_each_batch(telemetry, self._output, self._upsert, every)
+
+    def scores(self) -> DataFrame:
+        """Read one row per drive. Its current prediction is the least of its latest date."""
+        return _per_drive(self._scores.read())
+
+    def _upsert(self, telemetry: DataFrame, batch: Batch) -> None:
         scores = self._model.predict(identified(telemetry)).select(
             SERIAL,
             F.lit(1).alias("rows_scored"),
@@ -51,14 +58,7 @@ class ScoringStream:
             F.col(PREDICTION).alias("min_prediction"),
             F.when(F.col(PREDICTION) <= self._alert_days, F.col("date")).alias("first_alert_date"),
         )
-        return for_each_batch(scores, self._output, self._upsert, every)
-
-    def scores(self) -> DataFrame:
-        """Read one row per drive. Its current prediction is the least of its latest date."""
-        return _per_drive(self._scores.read())
-
-    def _upsert(self, batch: DataFrame, number: int) -> None:
-        self._scores.fold(_per_drive(batch), _per_drive, number)
+        self._scores.fold(_per_drive(scores), _per_drive, batch)
 
 
 class ForecastStream:
@@ -82,11 +82,11 @@ class ForecastStream:
         """Read the forecast as of the last finished batch."""
         return self._forecast.read()
 
-    def _update(self, batch: DataFrame, number: int) -> None:
+    def _update(self, predictions: DataFrame, batch: Batch) -> None:
         newest = forecast.standing_predictions
-        self._standing.fold(newest(batch), newest, number)
+        self._standing.fold(newest(predictions), newest, batch)
         demand = forecast.demand(newest(self._standing.read()), ["predictor"], self._labels)
-        self._forecast.replace(demand.select("predictor", *FORECAST_COLUMNS), number)
+        self._forecast.replace(demand.select("predictor", *FORECAST_COLUMNS), batch)
 
 
 def _per_drive(scores: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from spindlecast.jobs.drive_state import DriveSummaries
 from spindlecast.operators import spells
 from spindlecast.operators.drive_days import DRIVE_DAY
 from spindlecast.schema import SERIAL, SPELL_COLUMNS, USUAL_READINGS, schema_of
-from spindlecast.sources.commit_table import KEPT_VERSIONS, CommitTable
+from spindlecast.sources.commit_table import KEPT_VERSIONS, Batch, Commit, CommitTable
 from spindlecast.streaming.batches import for_each_batch
 
 
@@ -34,7 +34,8 @@ class SpellStream:
     """Emits each spell as soon as its failure arrives.
 
     Days are expected whole and in order. Late rows, and days that come after a later one, could
-    rewrite spells already issued. They are set aside for ``jobs.statistics.repair_spells``.
+    rewrite spells already issued. They are set aside for ``jobs.statistics.repair_spells``, which
+    may be run on ``<output>/spells`` between batches.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -57,14 +58,18 @@ class SpellStream:
         """Read the rows that did not count."""
         return self._set_aside.read()
 
-    def _advance(self, batch: DataFrame, number: int) -> None:
-        watermark = _watermark_before(self._stretches, number)
+    def _advance(self, rows: DataFrame, batch: Batch) -> None:
+        before = self._stretches.before(batch)
+        watermark = _watermark_of(before)
         on_time = spells.delivered_on_time() & (F.col("date") >= watermark)
-        past = spells.resume_points(self._stretches.read(through=number - 1))
-        status = past.unionByName(spells.status_log(batch.where(on_time)))
-        self._stretches.replace(spells.stretches(status), number, _watermark_note(batch, watermark))
-        self._spells.append(spells.closed(self._stretches.read(through=number)), number)
-        self._set_aside.append(batch.where(~on_time), number)
+        past = spells.resume_points(self._stretches.read(before))
+        status = past.unionByName(spells.status_log(rows.where(on_time)))
+        self._stretches.replace(spells.stretches(status), batch, _watermark_note(rows, watermark))
+        # A repair that saw these days first has stored their spells already.
+        issued = self._spells.read().where(F.col("failure_date") >= watermark)
+        closed = spells.closed(self._stretches.read())
+        self._spells.append(closed.join(issued, list(spells.SPELL_KEY), "left_anti"), batch)
+        self._set_aside.append(rows.where(~on_time), batch)
 
 
 class DailyCountStream:
@@ -100,39 +105,39 @@ class DailyCountStream:
         """Read the rows that were early, too late, or without a serial or date."""
         return self._set_aside.read()
 
-    def _count(self, batch: DataFrame, number: int) -> None:
-        watermark = _watermark_before(self._open_days, number)
+    def _count(self, rows: DataFrame, batch: Batch) -> None:
+        before = self._open_days.before(batch)
+        watermark = _watermark_of(before)
         still_open = F.datediff(watermark, "date") <= self._max_delay_days
         in_time = F.datediff("file_date", "date").between(0, self._max_delay_days)
         counted = (F.col(SERIAL).isNotNull() & in_time & still_open).eqNullSafe(True)
 
         drives = (
-            self._open_days.read(through=number - 1)
+            self._open_days.read(before)
             .where(still_open)
-            .unionByName(spells.status_log(batch.where(counted)))
+            .unionByName(spells.status_log(rows.where(counted)))
             .groupBy(*DRIVE_DAY, "model")
             .agg(F.max("failed").alias("failed"))
         )
-        self._open_days.replace(drives, number, _watermark_note(batch, watermark))
+        self._open_days.replace(drives, batch, _watermark_note(rows, watermark))
 
         recounted = (
-            self._open_days.read(through=number)
+            self._open_days.read()
             .groupBy("date", "model")
             .agg(F.count("*").alias("drives"), F.count_if("failed").alias("failed_drives"))
         )
-        self._counts.fold(recounted, _newest_counts, number)
-        self._set_aside.append(batch.where(~counted), number)
+        self._counts.fold(recounted, _newest_counts, batch)
+        self._set_aside.append(rows.where(~counted), batch)
 
 
-def _watermark_before(state: CommitTable, number: int) -> Column:
-    """Give the latest ``file_date`` of the batches before this one, as noted with their state."""
-    earlier = [commit for commit in state.commits() if commit.number < number]
-    return F.lit(state.note(earlier[-1])["watermark"] if earlier else "0001-01-01").cast("date")
+def _watermark_of(state: Commit) -> Column:
+    """Give the latest ``file_date`` of the batches in a state, as noted with it."""
+    return F.lit(state.note.get("watermark", "0001-01-01")).cast("date")
 
 
-def _watermark_note(batch: DataFrame, watermark: Column) -> dict:
+def _watermark_note(rows: DataFrame, watermark: Column) -> dict:
     newest = F.greatest(F.max("file_date"), watermark)
-    return {"watermark": batch.agg(newest.cast("string")).first()[0]}
+    return {"watermark": rows.agg(newest.cast("string")).first()[0]}
 
 
 def _newest_counts(counts: DataFrame) -> DataFrame:

@@ -24,15 +24,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def fleet():
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def fleet(tables_root):
     """A table folder with about two thousand drives."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(tables_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_fleet():
+def large_fleet(tables_root):
     """A table folder large enough for sketches to compress and for telemetry to teach a model."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(tables_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")

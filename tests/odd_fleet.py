@@ -171,6 +171,9 @@ class _Maker:
             "c/2024-03-02.csv": self.daily_file(base=BASE_COLUMNS[:-1]),
             "c/2024-03-03.csv": self.daily_file()[1:],
             "c/2024-03-04.csv": self.daily_file(base=BASE_COLUMNS[::-1]),
+            "_resent/2024-03-05.csv": self.daily_file(),
+            "a/.old/_older/2024-03-06.csv": self.daily_file(),
+            "c/2024-03-07.csv": ["", " ", *self.daily_file()[1:]],
             "2024-03-20.csv": self.daily_file()[:1],
         }
         for site in ("a", "b [old]/q=1 +%20", "площадка"):

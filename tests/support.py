@@ -65,10 +65,15 @@ def mapping(frame, key, value):
 
 def sql(folder, statement):
     """Run DuckDB SQL over the tables of a folder."""
+    return database(folder).sql(statement)
+
+
+def database(folder):
+    """Open DuckDB in this process, with a view for each table of a folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
         connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}'")
-    return connection.sql(statement)
+    return connection
 
 
 def assert_same_rows(actual, expected):

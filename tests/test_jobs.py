@@ -43,18 +43,23 @@ from tests.support import (
 @pytest.fixture
 def parsed_days(monkeypatch):
     """Record which days each read parses, and stop the first read that reaches day 4."""
-    original, reads, pending_stop = DailyFiles.rows, [], [InterruptedError()]
+    original, reads, pending_stop = DailyFiles._parsed, [], [InterruptedError()]
 
-    def recording(self, columns, days, **options):
-        reads.append([file_day.day.day for file_day in days])
+    def recording(self, *arguments):
+        reads.append([file_day.day.day for file_day in self.days])
         if 4 in reads[-1] and pending_stop:
             raise pending_stop.pop()
-        return original(self, columns, days, **options)
+        return original(self, *arguments)
 
-    monkeypatch.setattr(DailyFiles, "rows", recording)
+    monkeypatch.setattr(DailyFiles, "_parsed", recording)
     return reads
 
 
+def make_unreadable(path):
+    """Put a made-up, wrong checksum file beside a file, so that Hadoop refuses to read it."""
+    path.with_name(f".{path.name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(64))
+
+
 def test_training_table_follows_drifting_headers(spark, tmp_path):
     folder = write_files(
         tmp_path / "in",
@@ -112,6 +117,78 @@ def test_compaction_stores_each_line_once_and_replaces_old_output(spark, tmp_pat
     assert parsed_days == [[9], [1, 2], [3, 4], [3, 4], [5]]
 
 
+def test_a_run_with_one_new_day_opens_no_old_file(spark, tmp_path):
+    *old, new = five_daily_files().items()
+    folder = write_files(tmp_path / "in", dict(old))
+    table_path, compacted = str(tmp_path / "table"), str(tmp_path / "compacted")
+    preprocessing.build_training_table(spark, folder, table_path)
+    ingestion.compact_daily_files(spark, folder, compacted)
+    for name, _ in old:
+        make_unreadable(tmp_path / "in" / name)
+    with pytest.raises(Exception, match="Checksum"):
+        DailyFiles(spark, folder).rows()
+    write_files(tmp_path / "in", dict([new]))
+
+    resumed = preprocessing.resume_from_files(spark, folder, table_path, str(tmp_path / "resumed"))
+    for built in (resumed, preprocessing.build_training_table(spark, folder, table_path)):
+        assert_same_rows(rows_of(built), rows_of(labels.training_table(five_days(spark))))
+    stored = ingestion.compact_daily_files(spark, folder, compacted)
+    assert_same_rows(rows_of(stored.drop("file_day")), rows_of(five_days(spark)))
+
+
+def test_compaction_follows_late_and_emptied_files(spark, tmp_path):
+    def compact(files):
+        folder = write_files(tmp_path / "in", files)
+        stored = ingestion.compact_daily_files(spark, folder, str(tmp_path / "out"))
+        return sorted(row.serial_number for row in stored.collect())
+
+    header = "serial_number,failure"
+    assert compact({"2023-01-01.csv": [header, "a,0"], "2023-01-02.csv": [header, "b,0"]})
+    assert compact({"late/2023-01-01.csv": [header, "c,0"]}) == ["a", "b", "c"]
+    assert compact({"2023-01-02.csv": [header]}) == ["a", "c"]
+
+
+def test_a_saved_table_is_resumed_from_files_by_quarter(spark, tmp_path):
+    saved = ["serial_number,model,capacity_bytes,hard_live_cost,smart_5_raw,smart_7_raw"]
+    saved += ["running,HD1,4,2010,1,2", "gone,HD1,4,2005,3,4", "unlabelled,,,,5,6"]
+    write_files(tmp_path, {"saved.csv": saved})
+    files = {
+        "q1/2023-03-30.csv": ["serial_number,failure,model", "running,0,HD9", "new,1,HD2"],
+        "q1/2023-03-31.csv": ["serial_number,failure,smart_5_raw", "running,0,", "last,0,7"],
+        "q2/2023-04-01.csv": ["serial_number,failure,smart_9_raw", "last,0,8", "unlabelled,0,9"],
+        "q2/2023-04-02.csv": ["failure,serial_number", "0,running", "0,new"],
+    }
+    folder = write_files(tmp_path / "in", files)
+    preprocessing.resume_by_quarter(spark, folder, f"{tmp_path}/saved.csv", str(tmp_path))
+    write_files(tmp_path / "in", {"late/2023-03-29.csv": [HEADER, ",late,HD1,4,0"]})
+    last = f"{tmp_path}/through-2023-04-02"
+    preprocessing.resume_from_files(spark, folder, last, f"{tmp_path}/again")
+
+    shown = [*LABEL_COLUMNS, "smart_5_raw", "smart_7_raw", "smart_9_raw"]
+    for written in (read_csv_parts(last), read_csv_parts(tmp_path / "again")):
+        assert list(written[0]) == list(STATE_COLUMNS)
+        assert sorted(",".join(row[name] for name in shown) for row in written) == [
+            "gone,HD1,4,6,3,4,",
+            "last,,,1,,,8",
+            "new,HD2,,2001,,,",
+            "running,HD1,4,2013,,2,",
+            "unlabelled,,,,5,6,9",
+        ]
+    rejects = preprocessing.rejects_log(spark, f"{tmp_path}/again.work").read()
+    assert rows_of(rejects) == [("late/2023-03-29.csv", "day_already_closed", None)]
+    with pytest.raises(ValueError, match="another path"):
+        preprocessing.resume_from_files(spark, folder, last, f"{last}/")
+
+
+def test_late_rows_for_a_held_day_are_set_aside_once(spark, tmp_path):
+    telemetry, store = five_days(spark), str(tmp_path)
+    drive_state.resume_training_table(telemetry.where("serial_number != 'C'"), store)
+    for _ in range(2):
+        drive_state.resume_training_table(telemetry.where("serial_number = 'C'"), store)
+    late = drive_state.late_rows(spark, store).read()
+    assert rows_of(late.select(SERIAL, "date", "reason")) == [("C", day(1), "day_already_held")]
+
+
 def test_statistics_do_not_store_a_spell_twice(spark, tmp_path):
     folder, path = write_files(tmp_path / "in", five_daily_files()), str(tmp_path / "spells")
     for _ in range(2):

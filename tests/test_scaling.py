@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindlecast.operators import accuracy, skew, validation
-from spindlecast.plans import drive_state, forecasts, lifetimes, telemetry, training_data
+from spindlecast.plans import drive_state, files, forecasts, lifetimes, telemetry, training_data
 from spindlecast.plans import fleet as fleet_plans
 from spindlecast.schema import SERIAL
 from spindlecast.sources.workspace import session_settings
@@ -121,3 +121,7 @@ def test_labels_and_spells_read_no_smart_column(spark, fleet, query):
 def test_the_worklist_is_cut_before_its_shuffle(spark, fleet):
     plan = physical_plan(forecasts.replacement_worklist(spark, fleet))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_the_audit_sorts_no_lines(spark, fleet):
+    assert "Sort" not in physical_plan(files.daily_file_audit(spark, fleet))

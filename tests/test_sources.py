@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spindlecast.operators.file_audit import audit
 from spindlecast.schema import LABEL_COLUMNS, SERIAL, STATE_COLUMNS
 from spindlecast.sources import daily_files, tables, workspace
-from spindlecast.sources.commit_table import CommitTable
+from spindlecast.sources.commit_table import MAX_SMALL_PARTS, Batch, CommitTable
 from spindlecast.sources.daily_files import DailyFiles
 from spindlecast.sources.filesystem import Location
 from spindlecast.sources.line_archive import unpacked
@@ -31,10 +31,13 @@ def test_every_line_is_either_read_or_set_aside(spark, tmp_path):
             "x/notes.txt": ["hello"],
         },
     )
-    files = DailyFiles(spark, folder)
-    assert [row.serial_number for row in files.rows().collect()] == ["a"]
+    with DailyFiles(spark, folder).read() as lines:
+        assert [row.serial_number for row in lines.rows.collect()] == ["a"]
+        # Both come from one scan, so the file is not needed again.
+        (tmp_path / "2023-01-01.csv").write_text("")
+        rejects = rows_of(lines.rejects)
     assert_same_rows(
-        rows_of(files.rejects()),
+        rejects,
         [
             *(("2023-01-01.csv", "wrong_field_count", line) for line in ("b", "", "c,0,0")),
             ("x/2023-01-02.csv", "missing_columns", None),
@@ -118,13 +121,13 @@ def test_other_peoples_files_are_never_overwritten(spark, tmp_path):
 def test_a_failed_or_repeated_commit_changes_nothing(spark, tmp_path):
     stored = CommitTable(spark, str(tmp_path), "id bigint")
     assert stored.read().isEmpty()
-    stored.append(spark.range(2), number=0)
-    stored.append(spark.range(5), number=0)
+    stored.append(spark.range(2), Batch("feed", 0))
+    stored.append(spark.range(5), Batch("feed", 0))
     with pytest.raises(PySparkException):
         stored.replace(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
     stored.append(spark.range(2, 3))
     assert sorted(rows_of(stored.read())) == [(0,), (1,), (2,)]
-    assert stored.read(through=0).count() == 2
+    assert stored.read(list(stored.history())[-1]).count() == 2
 
 
 def test_folding_keeps_the_total_and_removes_only_its_own_versions(spark, tmp_path):
@@ -136,8 +139,25 @@ def test_folding_keeps_the_total_and_removes_only_its_own_versions(spark, tmp_pa
     for _ in range(4):
         stored.fold(spark.range(1, 2), total, max_parts=2)
     assert rows_of(stored.read()) == [(104,)]
-    assert [commit.number for commit in stored.commits()] == [0, 4]
-    assert len(os.listdir(tmp_path)) == 3
+    assert [name[:10] for name in sorted(os.listdir(tmp_path))] == [f"{0:010}", f"{4:010}", "_commits"]
+    assert stored.unused_folders(1) == [str(min(tmp_path.iterdir()))]
+
+
+def test_batches_are_known_by_their_stream_whatever_is_written_between(spark, tmp_path):
+    stored = CommitTable(spark, str(tmp_path), "id bigint")
+    stored.replace(spark.range(1))
+    for number, batch in enumerate([("a", 0), ("b", 0), ("a", 0), ("a", 1), ("b", 0)], 1):
+        stored.append(spark.range(number, number + 1), Batch(*batch))
+        stored.replace(stored.read())
+    assert sorted(rows_of(stored.read())) == [(0,), (1,), (2,), (4,)]
+
+
+def test_twenty_runs_leave_few_live_parts(spark, tmp_path):
+    for number in range(20):
+        stored = CommitTable(spark, str(tmp_path))
+        stored.append(spark.range(number, number + 1, numPartitions=1))
+        assert stored.latest().number == number and len(stored.latest().parts) <= MAX_SMALL_PARTS
+    assert sorted(rows_of(stored.read())) == [(number,) for number in range(20)]
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):

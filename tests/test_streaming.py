@@ -4,13 +4,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from spindlecast.jobs.drive_state import DriveSummaries
+from spindlecast.jobs.statistics import repair_spells
 from spindlecast.ml.model import LifetimeModel
+from spindlecast.operators.labels import training_table
 from spindlecast.operators.spells import closed_spells, status_log
 from spindlecast.plans import drive_state, streams
 from spindlecast.schema import PREDICTION, SERIAL
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.tables import load
 from spindlecast.streaming.backfill import backfill
+from spindlecast.streaming.batches import parquet_stream
 from spindlecast.streaming.ingestion import INGESTED_COLUMNS, FileIngestion, ObservationCounts
 from spindlecast.streaming.predictions import ForecastStream, ScoringStream
 from spindlecast.streaming.telemetry import DailyCountStream, DriveStateStream, SpellStream
@@ -33,9 +37,9 @@ def restarting(monkeypatch):
     """Stop a job right after the first write of its second batch, and start it again."""
     original, pending_stop = CommitTable._commit, [InterruptedError()]
 
-    def stopping(self, kind, rows, number, note):
-        original(self, kind, rows, number, note)
-        if number == 1 and pending_stop:
+    def stopping(self, kept, rows, batch, note):
+        original(self, kept, rows, batch, note)
+        if batch.number == 1 and pending_stop:
             raise pending_stop.pop()
 
     def with_restart(start):
@@ -78,6 +82,31 @@ def test_days_delivered_again_issue_no_second_spell(spark, tmp_path):
     assert_same_rows(rows_of(job.spells()), rows_of(closed_spells(status_log(once))))
 
 
+def deliver_days(job, landing, telemetry, first, last):
+    due = telemetry.where(F.col("date").between(day(first), day(last)))
+    due.write.mode("append").parquet(str(landing))
+    job.start(parquet_stream(due.sparkSession, str(landing), due.columns)).awaitTermination()
+
+
+@pytest.mark.parametrize("repaired_through", [2, 3])
+def test_a_stream_goes_on_after_a_repair(spark, tmp_path, repaired_through):
+    telemetry = five_days(spark).withColumn("file_date", F.col("date"))
+    job = SpellStream(spark, str(tmp_path / "out"))
+    deliver_days(job, tmp_path / "in", telemetry, 1, 2)
+    repair_spells(telemetry.where(F.col("date") <= day(repaired_through)), f"{tmp_path}/out/spells")
+    deliver_days(job, tmp_path / "in", telemetry, 3, 5)
+    assert_same_rows(rows_of(job.spells()), rows_of(closed_spells(status_log(telemetry))))
+
+
+def test_a_stream_goes_on_from_a_seeded_state(spark, tmp_path):
+    telemetry, readings = five_days(spark), ["smart_9_raw"]
+    seed = telemetry.where(F.col("date") <= day(2))
+    DriveSummaries(spark, f"{tmp_path}/out/summaries", readings).add(seed)
+    job = DriveStateStream(spark, str(tmp_path / "out"), readings)
+    deliver_days(job, tmp_path / "in", telemetry, 3, 5)
+    assert_same_rows(rows_of(job.training_table()), rows_of(training_table(telemetry)))
+
+
 def test_daily_counts(spark, odd_fleet, tmp_path, restarting):
     job, telemetry = DailyCountStream(spark, str(tmp_path)), load(spark, odd_fleet, "drive_days")
     backfill(telemetry, "file_date", restarting(job.start), 6)
