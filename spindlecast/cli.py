@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spindlecast.functions.draws import SEED
 from spindlecast.functions.horizons import ENGLISH_LABELS, RUSSIAN_LABELS
 from spindlecast.jobs import forecasting, ingestion, preprocessing, statistics, training
 from spindlecast.ml.ensembles import Layout
@@ -15,8 +16,8 @@ from spindlecast.operators.lifetimes import KEPT_FRACTION
 from spindlecast.operators.profiling import NULL_THRESHOLD
 from spindlecast.schema import FORECAST_COLUMNS
 from spindlecast.sources.daily_files import read_lines
-from spindlecast.sources.tables import read_table
-from spindlecast.sources.workspace import shared_folder
+from spindlecast.sources.tables import claim_output, read_table, write_csv
+from spindlecast.sources.workspace import checkpointed, run_folder
 from spindlecast.streaming.batches import FILES_PER_BATCH
 from spindlecast.streaming.ingestion import FileIngestion
 
@@ -54,6 +55,11 @@ def _preprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     preprocessing.build_training_table(spark, args.folder, args.output)
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new daily files to a saved training table, without the telemetry behind it."""
+    preprocessing.resume_from_files(spark, args.folder, args.saved, args.output)
+
+
 def _statistics(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the failure spells of a tree of daily files, and show each model's trimmed mean."""
     means = statistics.failure_statistics(spark, args.folder, args.spell_table, args.fraction)
@@ -65,6 +71,24 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return training.fit(spark, args.training, args.model, args.time_limit, args.null_threshold)
 
 
+def _fit_ensemble(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save the best blend of bagged and stacked regressors, and show the leaderboard."""
+    return training.fit_ensemble(
+        spark, args.training, args.model, args.time_limit, args.null_threshold
+    ).leaderboard
+
+
+def _fit_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Save a model of history features and sampled negatives, and show its cross-validated error."""
+    settings = args.min_days, args.rate, args.folds, args.seed
+    return training.fit_on_histories(read_table(spark, args.telemetry), args.model, *settings).report
+
+
+def _risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write each working drive's daily chance of failing within a month, and show the test error."""
+    return training.fit_failure_risk(read_table(spark, args.telemetry), args.output).report
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search many settings, and save the best blend."""
     return training.search(spark, args.training, args.model, args.time_limit)
@@ -94,19 +118,16 @@ def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _fit_predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, score one day and forecast in one run."""
-    labels = _LABELS[args.labels]
-    return _ordered(
-        forecasting.fit_predict(
-            spark, args.training, args.day, args.output, args.time_limit, labels
-        )
-    )
+    settings = args.time_limit, _LABELS[args.labels], args.model, args.null_threshold, args.ensemble
+    return _ordered(forecasting.fit_predict(spark, args.training, args.day, args.output, *settings))
 
 
 def _ensemble(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fit a bagged and stacked ensemble, and fill in a submission template."""
     layout = Layout(args.folds, args.repeats, args.levels)
+    paths = args.training, args.day, args.template, args.output
     return forecasting.submit_ensemble(
-        spark, args.training, args.day, args.template, args.output, layout, args.time_limit
+        spark, *paths, layout, args.time_limit, settings_per_family=args.settings_per_family
     ).leaderboard
 
 
@@ -126,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=run.__doc__.replace("%", "%%"), description=run.__doc__
         )
         command.set_defaults(run=run)
+        command.add_argument("--report", help="CSV folder for the whole report [a shared one]")
         for path in paths:
             command.add_argument(path)
         for option, default in defaults.items():
@@ -139,22 +161,28 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--every", help="keep polling at this interval, such as '10 minutes'")
     add("validate", _validate, "telemetry", "output")
     add("preprocess", _preprocess, "folder", "output")
+    add("resume", _resume, "folder", "saved", "output")
     add("statistics", _statistics, "folder", "spell_table", fraction=KEPT_FRACTION)
-    add("fit", _fit, "training", "model", time_limit=30, null_threshold=NULL_THRESHOLD)
+    for name, run in (("fit", _fit), ("fit-ensemble", _fit_ensemble)):
+        add(name, run, "training", "model", time_limit=30, null_threshold=NULL_THRESHOLD)
+    add("fit-history", _fit_history, "telemetry", "model", min_days=730, rate=0.5, folds=5, seed=SEED)
+    add("risk", _risk, "telemetry", "output")
     add("search", _search, "training", "model", time_limit=training.LONG_TIME_LIMIT)
     add("evaluate", _evaluate, "training", "model")
     add("boost", _boost, "training", "model")
     add("retrain", _retrain, "training", "telemetry", "output")
-    for command in (
-        add("predict", _predict, "day", "model", "output"),
-        add("fit-predict", _fit_predict, "training", "day", "output", time_limit=600),
-    ):
+    paths = "training", "day", "output"
+    both = add("fit-predict", _fit_predict, *paths, time_limit=600, null_threshold=NULL_THRESHOLD)
+    both.add_argument("--model", help="where to save the model [below the output]")
+    both.add_argument("--ensemble", action="store_true", help="fit a blend of stacked bags")
+    for command in (add("predict", _predict, "day", "model", "output"), both):
         command.add_argument("--labels", choices=_LABELS, default="ru", help="horizon names")
     add(
         "ensemble",
         _ensemble,
         *("training", "day", "template", "output"),
         time_limit=training.LONG_TIME_LIMIT,
+        settings_per_family=1,
         **Layout()._asdict(),
     )
     return parser
@@ -165,7 +193,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("spindlecast").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("spindlecast").getOrCreate()
-    shared_folder(spark)
+    report_path = args.report or run_folder(spark, "report")
+    claim_output(spark, report_path)
     report = args.run(spark, args)
     if report is not None:
+        report = checkpointed(report)
+        write_csv(report, report_path)
         report.show(_SHOWN_ROWS, truncate=80)
+        print(f"The whole report is at {report_path}")

@@ -6,6 +6,8 @@ its successor has been fitted.
 
 import json
 import logging
+import math
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,11 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.concurrency import concurrently
+from spindlecast.functions.draws import SEED
 from spindlecast.jobs.drive_state import resume_training_table
-from spindlecast.ml import boosting, selection
+from spindlecast.ml import boosting, ensembles, selection
+from spindlecast.ml.encoding import examples_of
+from spindlecast.ml.failure_risk import learn_failure_risk
 from spindlecast.ml.model import LifetimeModel
+from spindlecast.ml.regressors import SEARCH_RANGES, portfolio
+from spindlecast.ml.sampled_history import learn_from_histories
 from spindlecast.operators import preparation
-from spindlecast.operators.accuracy import mean_absolute
+from spindlecast.operators.accuracy import mean_absolute, root_mean_square
 from spindlecast.operators.preparation import feature_columns, is_test, is_train, with_split
 from spindlecast.operators.profiling import NULL_THRESHOLD, drop_unreported
 from spindlecast.schema import LABEL, SERIAL, conform, require_columns
@@ -48,6 +55,14 @@ class Evaluation(NamedTuple):
     report: DataFrame
 
 
+class SavedEnsemble(NamedTuple):
+    """The blend that was saved, the stack it was chosen from, and a report on all members."""
+
+    model: LifetimeModel
+    stack: ensembles.Stack
+    leaderboard: DataFrame
+
+
 def read_training_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a training table without its unreported columns.
 
@@ -84,19 +99,41 @@ def fit(
     time_limit: float = 30,
     null_threshold: float = NULL_THRESHOLD,
 ) -> DataFrame:
-    """Save the regressor with the least mean absolute error, and return the leaderboard."""
+    """Save the regressor with the least mean absolute error, and return the leaderboard.
+
+    Settings are tried until the time is up, or sooner if they stop making progress. The longer the
+    budget, the more tries without progress are allowed: 4 at 30 s, 18 at 600 s.
+    """
     claim_output(spark, model_path)
-    contest = selection.choose_regressor(
-        read_training_table(spark, training_path),
-        time_limit=time_limit,
-        null_threshold=null_threshold,
-    )
+    table, patience = read_training_table(spark, training_path), math.sqrt(time_limit / 2)
+    contest = selection.choose_regressor(table, portfolio(), time_limit, null_threshold, patience)
     contest.winner.save(spark, model_path)
     for name in contest.ranking:
-        _log.info("%s: validation MAE %.2f", name, contest.errors[name].mae)
+        _log.info("%s: validation MAE %.2f", name, contest.race.errors[name].mae)
     return contest.leaderboard(spark)
 
 
+def fit_ensemble(
+    spark: SparkSession,
+    training_path: str,
+    model_path: str,
+    time_limit: float = 30,
+    null_threshold: float = NULL_THRESHOLD,
+    folds: int = 4,
+) -> SavedEnsemble:
+    """Spend the time on bagging and stacking a portfolio, and save its blend of least error."""
+    deadline = time.monotonic() + time_limit
+    claim_output(spark, model_path)
+    table = read_training_table(spark, training_path)
+    features = feature_columns(table, null_threshold)
+    with examples_of(table, features, [SERIAL, LABEL]) as (rows, encoding):
+        stack = ensembles.grow_stack(rows, SERIAL, folds, deadline)
+    model = stack.blend(encoding, "mae")
+    model.save(spark, model_path)
+    _log.info("blended %s out of %d members", model.notes["weights"], len(stack.members))
+    return SavedEnsemble(model, stack, stack.leaderboard(spark, model).orderBy("mae"))
+
+
 def fit_default(spark: SparkSession, training_path: str, model_path: str) -> LifetimeModel:
     """Fit and save the default regressor on all labelled rows, without a contest."""
     table = read_training_table(spark, training_path)
@@ -110,12 +147,16 @@ def search(
     training_path: str,
     model_path: str,
     time_limit: float = LONG_TIME_LIMIT,
-    families: Sequence[str] = tuple(selection.SEARCH_GRID),
+    families: Sequence[str] = tuple(SEARCH_RANGES),
+    patience: float = math.inf,
 ) -> DataFrame:
-    """Try the grid of settings for each family, save the best blend, and report on every fit."""
+    """Draw settings for each family until the time is up, save the best blend, and report on all.
+
+    With a ``patience``, the search also ends after so many settings without progress.
+    """
     claim_output(spark, model_path)
     model, report = selection.search_and_blend(
-        read_training_table(spark, training_path), selection.grid_candidates(families), time_limit
+        read_training_table(spark, training_path), portfolio(families), time_limit, patience
     )
     model.save(spark, model_path)
     return report
@@ -149,6 +190,35 @@ def boost(spark: SparkSession, training_path: str, model_path: str | None = None
     return Evaluation(predictions, literal_table(spark, curve, "round int, test_mae double"))
 
 
+def fit_on_histories(
+    telemetry: DataFrame,
+    model_path: str,
+    min_days: int = 730,
+    rate: float = 0.5,
+    folds: int = 5,
+    seed: int = SEED,
+) -> Evaluation:
+    """Cross-validate on history features with sampled negatives, and save the final model."""
+    claim_output(telemetry.sparkSession, model_path)
+    model, drives = learn_from_histories(telemetry, min_days, rate, folds, seed)
+    if model is not None:
+        model.save(telemetry.sparkSession, model_path)
+    error = F.col("prediction") - F.col(LABEL)
+    report = drives.agg(
+        F.count(error).alias("drives"),
+        mean_absolute(error).alias("mae"),
+        root_mean_square(error).alias("rmse"),
+    )
+    return Evaluation(drives, report)
+
+
+def fit_failure_risk(telemetry: DataFrame, output: str) -> Evaluation:
+    """Write each healthy day's chance of failing within a month, and report the test error."""
+    claim_output(telemetry.sparkSession, output)
+    _, days, report = learn_failure_risk(telemetry)
+    return Evaluation(write_parquet(days, output), report)
+
+
 def retrain(telemetry: DataFrame, state_path: str, output: str) -> DataFrame:
     """Bring a training table up to date, train again, and compare with a model of the old table.
 

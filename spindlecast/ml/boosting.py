@@ -1,24 +1,27 @@
-"""Boosted trees for absolute error, cut back to the round that did best on held-out drives."""
+"""Boosted trees for absolute error, grown one at a time until held-out drives gain nothing more."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.functions.draws import SEED
 from spindlecast.ml.encoding import TARGET, TREE_INPUT, examples_of
 from spindlecast.ml.model import LifetimeModel
-from spindlecast.ml.regressors import OUTPUT
+from spindlecast.ml.regressors import OUTPUT, Candidate
+from spindlecast.ml.selection import run_race
+from spindlecast.operators.accuracy import mean_absolute
 from spindlecast.operators.preparation import is_test, is_train
-from spindlecast.sources.workspace import shared_folder
+from spindlecast.schema import SERIAL
+from spindlecast.sources.workspace import checkpointed
 
-# A split must leave this many rows, and this share of all, on both sides, and gain this much.
-_MIN_LEAF_ROWS = 10
-_MIN_LEAF_SHARE = 0.005
-_MIN_GAIN = 0.01
+LEAF_SIZES = (2, 8, 32, 128)
+
+# Residuals are written out after this many trees. Until then, they are worked out from the trees.
+_TREES_PER_CHECKPOINT = 4
 
 
 class Boosted(NamedTuple):
@@ -37,63 +40,50 @@ def boost(
     max_depth: int = 12,
     patience: int = 50,
     seed: int = SEED,
+    leaf_sizes: Sequence[int] = LEAF_SIZES,
 ) -> Boosted:
     """Boost on the 'train' side of a split table until the 'test' side stops improving.
 
-    MLlib can neither wait for an improvement nor continue a fit. So the first fit runs twice the
-    patience, and is repeated with twice the rounds only while the patience has not run out.
+    The first tree learns the labels, and each later one the signs of the residuals. The least rows
+    in a leaf are chosen from ``leaf_sizes`` on validation drives of the train side. Nothing else
+    but ``max_depth`` limits a tree.
     """
-    # MLlib cuts the lineage of a long fit only if the context has a checkpoint folder.
-    shared_folder(table.sparkSession)
-    examples = examples_of(table, features, ["split"], learn_from=is_train(), inputs=[TREE_INPUT])
-    with examples as (rows, encoding):
-        # Under absolute loss a tree moves a prediction by at most the learning rate, which is
-        # nothing against labels in the thousands. So they are measured in standard deviations.
+    settings = {"maxDepth": max_depth, "seed": seed}
+    shapes = [Candidate("tree", settings | {"minInstancesPerNode": size}) for size in leaf_sizes]
+    with examples_of(
+        table, features, [SERIAL, "split"], learn_from=is_train(), inputs=[TREE_INPUT]
+    ) as (rows, encoding):
+        race = run_race(rows.where(is_train()), shapes)
+        shape = race.candidates[race.ranking[0]]
+        # A sign is nothing against labels in the thousands, so it counts as a standard deviation.
         unit = rows.where(is_train()).agg(F.stddev_pop(TARGET)).first()[0] or 1.0
-        scaled = rows.withColumn(TARGET, F.col(TARGET) / unit)
-        booster = GBTRegressor(
-            featuresCol=TREE_INPUT,
-            labelCol=TARGET,
-            lossType="absolute",
-            stepSize=learning_rate,
-            maxDepth=max_depth,
-            minInstancesPerNode=_MIN_LEAF_ROWS,
-            minWeightFractionPerNode=_MIN_LEAF_SHARE,
-            minInfoGain=_MIN_GAIN,
-            seed=seed,
-        )
-        rounds = patience
-        while True:
-            rounds = min(max_rounds, 2 * rounds)
-            fitted = booster.setMaxIter(rounds).fit(scaled.where(is_train()))
-            errors = fitted.evaluateEachIteration(scaled.where(is_test()), "absolute")
-            best_round = best_round_before_stopping(errors, patience)
-            if rounds == max_rounds or best_round + patience <= rounds:
-                break
-
-    regressor = _first_trees(table.sparkSession, fitted, best_round, unit)
-    model = LifetimeModel(encoding, PipelineModel([regressor]), {"best_round": best_round})
-    return Boosted(model, best_round, [unit * error for error in errors[: best_round + patience]])
-
+        rows = rows.drop(SERIAL).withColumn("residual", F.col(TARGET))
+        trees, weights, errors, best_round = [], [], [], 0
+        while len(trees) < min(max_rounds, best_round + patience):
+            weights.append(learning_rate * unit if trees else 1.0)
+            trees += shape.fit(rows.where(is_train())).stages
+            left = F.col("residual") - weights[-1] * F.col(OUTPUT)
+            rows = trees[-1].transform(rows).select("split", TREE_INPUT, left.alias("residual"))
+            if len(trees) % _TREES_PER_CHECKPOINT == 0:
+                rows = checkpointed(rows)
+            rows = rows.withColumn(TARGET, F.signum("residual"))
+            errors.append(rows.where(is_test()).agg(mean_absolute(F.col("residual"))).first()[0] or 0)
+            best_round = errors.index(min(errors)) + 1
 
-def best_round_before_stopping(errors: Sequence[float], patience: int) -> int:
-    """Find the round with the least error, giving up after ``patience`` rounds without a lower."""
-    best = 0
-    for index, error in enumerate(errors):
-        if index - best > patience:
-            break
-        if error < errors[best]:
-            best = index
-    return best + 1
+    regressor = _as_one_model(table.sparkSession, trees[:best_round], weights)
+    notes = {"best_round": best_round, "settings": dict(shape.settings)}
+    return Boosted(LifetimeModel(encoding, PipelineModel([regressor]), notes), best_round, errors)
 
 
-def _first_trees(
-    spark: SparkSession, fitted: GBTRegressionModel, count: int, unit: float
+def _as_one_model(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
 ) -> GBTRegressionModel:
-    """Keep the first trees, scaled back to days. Only the JVM class has such a constructor."""
-    trees, weights = fitted._java_obj.trees()[:count], fitted._java_obj.treeWeights()[:count]
-    for index, weight in enumerate(fitted.treeWeights[:count]):
-        weights[index] = weight * unit
-    model_class = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    shortened = GBTRegressionModel(model_class(fitted.uid, trees, weights, fitted.numFeatures))
-    return shortened.setFeaturesCol(TREE_INPUT).setPredictionCol(OUTPUT)
+    """Sum weighted trees in MLlib's own model. Only the JVM class has such a constructor."""
+    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
+    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    java_weights = gateway.new_array(spark._jvm.double, len(trees))
+    for index, tree in enumerate(trees):
+        java_trees[index], java_weights[index] = tree._java_obj, weights[index]
+    parts = trees[0].uid, java_trees, java_weights, trees[0].numFeatures
+    model = GBTRegressionModel(regression.GBTRegressionModel(*parts))
+    return model.setFeaturesCol(TREE_INPUT).setPredictionCol(OUTPUT)

@@ -20,7 +20,9 @@ def feature_importances(table: DataFrame) -> DataFrame:
     """
     model = LifetimeModel.fit(table, reported_columns(table), Candidate("random_forest"))
     (forest,) = model.regressor.stages
-    shares = dict(zip(model.encoding.features, forest.featureImportances.toArray().tolist()))
+    shares = dict.fromkeys(model.encoding.features, 0.0)
+    for name, share in zip(model.encoding.tree_features, forest.featureImportances.toArray()):
+        shares[name] += float(share)
     dense = set(feature_columns(table))
     rows = [
         {

@@ -1,30 +1,40 @@
-"""Turn categories and gappy readings into the complete numeric vectors that MLlib needs."""
+"""Turn categories and gappy readings into the complete numeric vectors that MLlib needs.
+
+Every category of the training rows gets its own code, by falling frequency. The codes are a table
+that is joined, never collected. No label enters an encoding, so it cannot leak one.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from spindlecast.concurrency import concurrently
 from spindlecast.functions.missing import finite_sql
 from spindlecast.operators.preparation import MISSING_CATEGORY, as_category
 from spindlecast.operators.profiling import SKETCH_ACCURACY
+from spindlecast.operators.skew import Lookup
 from spindlecast.schema import ATTRIBUTES, LABEL, quoted
-from spindlecast.sources.workspace import cached
+from spindlecast.sources.workspace import cached, checkpointed
 
 TARGET = "target"
 TREE_INPUT = "tree_input"
 LINEAR_INPUT = "linear_input"
 INPUTS = (TREE_INPUT, LINEAR_INPUT)
 
-# Trees try one split per category and bin. Rarer categories share code 0 with unseen ones.
-MAX_CATEGORIES = 31
-MIN_CATEGORY_ROWS = 10
+# A tree keeps a bin for each value of a nominal input, and needs more rows than bins. So codes
+# reach trees as digits in a base that is this large, if there are rows enough.
+CODE_BASE = 1024
+_ROWS_PER_BIN = 5
 
 _ROWS_PER_TASK = (5_000, 1_000_000)
 
@@ -39,83 +49,111 @@ class Spread(NamedTuple):
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """All that scoring must know of the training rows. Its size does not depend on their number."""
+    """All that scoring must know of the training rows. ``categories`` counts each one's codes."""
 
-    categories: dict[str, list[str]]
+    categories: dict[str, int]
+    codes: Lookup | None
     numbers: dict[str, Spread]
     row_count: int
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "FeatureEncoding":
-        """Learn the common categories and the spread of every number."""
+        """Learn all categories and the spread of every number."""
         measured = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
         numeric = [name for name in features if name in measured and name not in ATTRIBUTES]
         categorical = [name for name in features if name not in numeric]
-        sketches = (
-            f"percentile_approx({finite_sql(name)}, array(0.005D, 0.5D, 0.995D), {SKETCH_ACCURACY})"
-            for name in numeric
-        )
-        row_count, *spreads = rows.selectExpr("count(*)", *sketches).first()
-        numbers = {name: Spread(*(s or (0.0, 0.0, 0.0))) for name, s in zip(numeric, spreads)}
-        return cls(_common_categories(rows, categorical), numbers, row_count)
+        passes = partial(_learn_codes, rows, categorical), partial(_learn_spreads, rows, numeric)
+        coded, spread = concurrently(rows.sparkSession, call, passes)
+        return cls(*coded, *spread)
 
     @classmethod
-    def from_dict(cls, saved: dict) -> "FeatureEncoding":
-        """Rebuild an encoding from ``dataclasses.asdict`` after a trip through JSON."""
+    def load(cls, spark: SparkSession, path: str, saved: dict) -> "FeatureEncoding":
+        """Rebuild an encoding from its codes at ``path`` and what :meth:`save` returned."""
         numbers = {name: Spread(*spread) for name, spread in saved["numbers"].items()}
-        return cls(saved["categories"], numbers, saved["row_count"])
+        reader = spark.read.schema("_category bigint, _code int")
+        codes = Lookup(reader.parquet(path), "_category") if saved["categories"] else None
+        return cls(saved["categories"], codes, numbers, saved["row_count"])
+
+    def save(self, path: str) -> dict:
+        """Write the codes as a new table, and return the small rest, ready for JSON."""
+        if self.codes:
+            self.codes.answers.write.parquet(path)
+        return {"categories": self.categories, "numbers": self.numbers, "row_count": self.row_count}
 
     @property
     def features(self) -> list[str]:
         return [*self.categories, *self.numbers]
 
-    def transform(self, table: DataFrame) -> DataFrame:
-        """Add one input vector for trees and one for linear models. Absent features count as null.
+    @property
+    def tree_features(self) -> list[str]:
+        """Name the feature behind each place of the input for trees."""
+        return [*(name for name in self.categories for _ in self._digits(name)), *self.numbers]
+
+    def transform(self, table: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
+        """Add input vectors for trees and for linear models. Absent features count as null.
 
-        Linear models get one-hot categories and each number both clipped and on a log scale, since
+        To a tree, an unseen category is the most common one. Linear models get sparse one-hot
+        categories, all zero if unseen, and each number both clipped and on a log scale, since
         counters span many orders of magnitude.
         """
         present = set(table.columns)
-        codes = [
-            F.array_position(
-                F.lit(common).cast("array<string>"),
-                as_category(name) if name in present else F.lit(MISSING_CATEGORY),
-            ).cast("double")
-            for name, common in self.categories.items()
-        ]
+        codes = {name: f"_code_{index}" for index, name in enumerate(self.categories)}
+        for name, code in codes.items():
+            category = as_category(name) if name in present else F.lit(MISSING_CATEGORY)
+            table = self.codes.onto(table.withColumn("_category", _key(F.lit(name), category)))
+            table = table.withColumnRenamed("_code", code).drop("_category")
         filled = [
             f"coalesce({finite_sql(name) if name in present else 'NULL'}, {spread.median!r}D)"
             for name, spread in self.numbers.items()
         ]
-        flat = F.concat(F.array(*codes), F.expr(f"array({', '.join(filled)})"))
-
-        linear = [
-            f"double(flat_input[{index}] = {code})"
-            for index, common in enumerate(self.categories.values())
-            for code in range(len(common) + 1)
-        ]
-        for index, (low, _, high) in enumerate(self.numbers.values(), len(codes)):
-            clipped = f"least(greatest(flat_input[{index}], {low!r}D), {high!r}D) - ({low!r}D)"
-            linear += [clipped, f"log1p({clipped})"]
-
-        nominal = [
-            {"idx": index, "name": name, "num_vals": len(common) + 1}
-            for index, (name, common) in enumerate(self.categories.items())
-        ]
-        tree_layout = {"num_attrs": len(self.features)}
+        table = table.withColumn("_numbers", _doubles(filled))
+        if TREE_INPUT in inputs:
+            table = table.select("*", self._tree_input(codes))
+        if LINEAR_INPUT in inputs:
+            table = self._with_linear_input(table, codes)
+        return table.drop("_numbers", *codes.values())
+
+    def _digits(self, name: str) -> dict[int, int]:
+        """Give the place value of each digit of a feature's codes, and how many values it takes."""
+        base = min(CODE_BASE, max(2, self.row_count // _ROWS_PER_BIN))
+        digits, place = {}, 1
+        while not digits or place < self.categories[name]:
+            digits[place] = min(base, math.ceil(self.categories[name] / place))
+            place *= base
+        return digits
+
+    def _tree_input(self, codes: dict[str, str]) -> Column:
+        digits, nominal = [], []
+        for name, code in codes.items():
+            for place, values in self._digits(name).items():
+                nominal.append({"idx": len(digits), "name": f"{name}/{place}", "num_vals": values})
+                digits.append(f"zeroifnull({code}) DIV {place} % {values}")
+        layout = {"num_attrs": len(self.tree_features)}
         if nominal:
-            tree_layout["attrs"] = {"nominal": nominal}
-        return (
-            table.withColumn("flat_input", flat)
-            .select(
-                "*",
-                _vector(F.col("flat_input"), TREE_INPUT, tree_layout),
-                _vector(
-                    F.expr(f"array({', '.join(linear)})"), LINEAR_INPUT, {"num_attrs": len(linear)}
-                ),
+            layout["attrs"] = {"nominal": nominal}
+        return _vector(F.concat(_doubles(digits), "_numbers"), TREE_INPUT, layout)
+
+    def _with_linear_input(self, table: DataFrame, codes: dict[str, str]) -> DataFrame:
+        scaled = []
+        for index, (low, _, high) in enumerate(self.numbers.values()):
+            clipped = f"least(greatest(_numbers[{index}], {low!r}D), {high!r}D) - ({low!r}D)"
+            scaled += [clipped, f"log1p({clipped})"]
+        if not codes:
+            return table.select("*", _vector(_doubles(scaled), LINEAR_INPUT, {"num_attrs": len(scaled)}))
+        indices = [
+            F.coalesce(codes[name], F.lit(count)).alias(
+                f"{codes[name]}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": count}}
             )
-            .drop("flat_input")
-        )
+            for name, count in self.categories.items()
+        ]
+        names, vectors = ([f"{code}_{kind}" for code in codes.values()] for kind in ("index", "hot"))
+        numbers = _vector(_doubles(scaled), "_scaled", {"num_attrs": len(scaled)})
+        table = table.select("*", numbers, *indices)
+        # The sizes are in the metadata, so this fit reads no rows.
+        one_hot = OneHotEncoder(inputCols=names, outputCols=vectors, handleInvalid="keep").fit(table)
+        parts = [*vectors, "_scaled"] if scaled else vectors
+        assembler = VectorAssembler(inputCols=parts, outputCol=LINEAR_INPUT)
+        return assembler.transform(one_hot.transform(table)).drop("_scaled", *names, *vectors)
 
 
 class Examples(NamedTuple):
@@ -149,7 +187,7 @@ def examples_of(
     # Tree fits run many short jobs, so tasks should be neither tiny nor uneven.
     most, fewest = (math.ceil(encoding.row_count / size) for size in _ROWS_PER_TASK)
     tasks = max(fewest, min(most, table.sparkSession.sparkContext.defaultParallelism))
-    encoded = encoding.transform(rows.repartition(tasks))
+    encoded = encoding.transform(rows.repartition(tasks), inputs)
     with cached(encoded.select(*keep, TARGET, *inputs)) as held:
         yield Examples(held, encoding)
 
@@ -160,18 +198,33 @@ def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(F.inline(F.array(*pairs))).groupBy("feature", "category").count()
 
 
-def _common_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def _learn_codes(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int], Lookup | None]:
     if not columns:
-        return {}
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "category"))
-    common = (
-        category_counts(rows, columns)
-        .where(F.col("count") >= MIN_CATEGORY_ROWS)
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= MAX_CATEGORIES)
-        .collect()
+        return {}, None
+    # One row per category, of which a linear model has to hold as many coefficients anyway.
+    by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "_category")
+    counted = category_counts(rows, columns).withColumn("_category", _key("feature", "category"))
+    code = F.row_number().over(by_frequency) - 1
+    coded = checkpointed(counted.select("feature", "_category", code.alias("_code")))
+    sizes = dict(coded.groupBy("feature").count().collect())
+    return {name: sizes.get(name, 0) for name in columns}, Lookup(coded.drop("feature"), "_category")
+
+
+def _learn_spreads(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Spread], int]:
+    sketches = (
+        f"percentile_approx({finite_sql(name)}, array(0.005D, 0.5D, 0.995D), {SKETCH_ACCURACY})"
+        for name in columns
     )
-    return {name: sorted(row.category for row in common if row.feature == name) for name in columns}
+    row_count, *spreads = rows.selectExpr("count(*)", *sketches).first()
+    return {name: Spread(*(s or (0.0, 0.0, 0.0))) for name, s in zip(columns, spreads)}, row_count
+
+
+def _key(feature: Column | str, category: Column | str) -> Column:
+    return F.xxhash64(feature, category)
+
+
+def _doubles(values: Sequence[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
 
 
 def _vector(values: Column, name: str, layout: dict) -> Column:

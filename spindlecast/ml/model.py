@@ -1,12 +1,14 @@
 """A fitted lifetime model: an encoding and a regressor, saved and loaded together."""
 
 import json
+import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from spindlecast.ml.bags import Bag, load_bags, save_bags, with_averages
 from spindlecast.ml.encoding import INPUTS, FeatureEncoding, examples_of
 from spindlecast.ml.regressors import Candidate, with_predictions
 from spindlecast.schema import LABEL, PREDICTION
@@ -24,12 +26,14 @@ class LifetimeModel:
     """Predicts from raw table rows; it needs nothing from the training data.
 
     A model of ``hard_live_cost`` predicts total observed life, which forecasts read as days left.
-    ``notes`` holds whatever the training job wants remembered, such as its errors.
+    ``notes`` holds whatever the training job wants remembered, such as its errors. In an ensemble,
+    the regressor combines the predictions of ``bags``.
     """
 
     encoding: FeatureEncoding
     regressor: PipelineModel
     notes: dict = field(default_factory=dict)
+    bags: dict[str, Bag] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -45,29 +49,70 @@ class LifetimeModel:
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return (Location(spark, path) / _DESCRIPTION_FILE).exists()
+        return _complete_copy(Location(spark, path)) is not None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LifetimeModel":
-        """Load a completely saved model, or raise ``FileNotFoundError``."""
-        if not cls.is_saved(spark, path):
+        """Load the last completely saved model, or raise ``FileNotFoundError``."""
+        folder = _complete_copy(Location(spark, path))
+        if folder is None:
             raise FileNotFoundError(f"no model is saved at {path}")
-        saved = json.loads((Location(spark, path) / _DESCRIPTION_FILE).read_text())
-        encoding = FeatureEncoding.from_dict(saved["encoding"])
-        return cls(encoding, PipelineModel.load(path), saved["notes"])
+        saved = json.loads((folder / _DESCRIPTION_FILE).read_text())
+        return cls(
+            FeatureEncoding.load(spark, f"{folder.path}/_encoding/codes", saved["encoding"]),
+            PipelineModel.load(folder.path),
+            saved["notes"],
+            load_bags(spark, f"{folder.path}/_bags"),
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Save over whatever model the folder held, leaving nothing of it."""
+        """Save over whatever model the folder held, leaving nothing of it.
+
+        The old model is touched only once a whole spare copy of the new one lies beside it. So
+        wherever a save stops, :meth:`load` finds one of the two.
+        """
         claim_output(spark, path)
-        self.regressor.write().overwrite().save(path)
+        target = Location(spark, path)
+        if not self.is_saved(spark, path):
+            self._write(spark, target)
+            return
+        spare = target.sibling(f"{target.name}.spare-{len(_spares(target)):06d}-{uuid.uuid4().hex}")
+        self._write(spark, spare)
+        self._write(spark, target)
+        # While spares of stopped saves lie around, this newer one has to outrank them.
+        if len(_spares(target)) == 1:
+            (spare / _DESCRIPTION_FILE).remove()
+            spare.remove()
+
+    def predict(
+        self, table: DataFrame, output: str = PREDICTION, with_members: bool = False
+    ) -> DataFrame:
+        """Add an unclamped prediction to every row, and on request a column for each bag."""
+        stages = (stage for stage in self.regressor.stages if stage.hasParam("featuresCol"))
+        inputs = INPUTS if self.bags else {stage.getFeaturesCol() for stage in stages}
+        encoded = with_averages(self.encoding.transform(table, inputs), self.bags)
+        scored = with_predictions(encoded, {output: self.regressor})
+        return scored.drop(*INPUTS, *(() if with_members else self.bags))
+
+    def _write(self, spark: SparkSession, folder: Location) -> None:
+        self.regressor.write().overwrite().save(folder.path)
+        save_bags(spark, self.bags, f"{folder.path}/_bags")
         description = {
             "features": self.encoding.features,
-            "encoding": asdict(self.encoding),
+            "encoding": self.encoding.save(f"{folder.path}/_encoding/codes"),
             "notes": self.notes,
         }
-        (Location(spark, path) / _DESCRIPTION_FILE).write_text(json.dumps(description, indent=1))
+        (folder / "_draft").write_text(json.dumps(description, indent=1))
+        (folder / "_draft").move_to(folder / _DESCRIPTION_FILE)
+
+
+def _spares(target: Location) -> list[Location]:
+    """List the spare copies beside a model's folder, oldest first."""
+    names = target.sibling(".").names()
+    return [target.sibling(name) for name in names if name.startswith(f"{target.name}.spare-")]
+
 
-    def predict(self, table: DataFrame, output: str = PREDICTION) -> DataFrame:
-        """Add an unclamped prediction to every row of a table or stream, without a shuffle."""
-        scored = with_predictions(self.encoding.transform(table), {output: self.regressor})
-        return scored.drop(*INPUTS)
+def _complete_copy(target: Location) -> Location | None:
+    """Prefer the newest whole spare: while one exists, the folder may be half overwritten."""
+    copies = [*reversed(_spares(target)), target]
+    return next((copy for copy in copies if (copy / _DESCRIPTION_FILE).exists()), None)

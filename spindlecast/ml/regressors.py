@@ -4,9 +4,11 @@ Every fit is a distributed MLlib job. Several are submitted at once, because a t
 series of short jobs that leaves most of a cluster idle between them.
 """
 
+import itertools
 import math
+import random
 import time
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -33,6 +35,10 @@ OUTPUT = "regressor_output"
 
 _TREE = {"featuresCol": TREE_INPUT, "seed": SEED, "maxDepth": 7, "minInstancesPerNode": 5}
 _FOREST = {**_TREE, "numTrees": 16, "featureSubsetStrategy": "0.5"}
+_BOOSTER = {**_TREE, "maxDepth": 4, "stepSize": 0.3, "maxIter": 100, "validationTol": 0.005}
+
+# Boosting watches one row in so many, and stops when their error no longer falls.
+_WATCHED_EVERY = 8
 
 
 class Family(NamedTuple):
@@ -46,13 +52,30 @@ FAMILIES = {
     "linear": Family(LinearRegression, {"featuresCol": LINEAR_INPUT, "regParam": 1.0}),
     "tree": Family(DecisionTreeRegressor, _TREE),
     "median_tree": Family(DecisionTreeRegressor, _TREE | {"minInstancesPerNode": 10}),
-    "boosted_trees": Family(GBTRegressor, _TREE | {"maxDepth": 4, "maxIter": 8, "stepSize": 0.3}),
+    "boosted_trees": Family(GBTRegressor, _BOOSTER),
     "random_forest": Family(RandomForestRegressor, _FOREST),
     "extra_trees": Family(
         RandomForestRegressor, _FOREST | {"bootstrap": False, "featureSubsetStrategy": "onethird"}
     ),
 }
 ENSEMBLE_FAMILIES = ("linear", "boosted_trees", "random_forest", "extra_trees")
+METRICS = {"mae": mean_absolute, "rmse": root_mean_square}
+
+_FOREST_RANGES = {
+    "maxDepth": (5, 14),
+    "numTrees": (16, 96),
+    "minInstancesPerNode": (1, 32),
+    "featureSubsetStrategy": ("0.2", "1.0"),
+}
+
+# The bounds between which a search draws settings. The cheapest families come first.
+SEARCH_RANGES = {
+    "median_tree": {"maxDepth": (4, 18), "minInstancesPerNode": (2, 128)},
+    "linear": {"regParam": (0.001, 1000.0)},
+    "random_forest": _FOREST_RANGES,
+    "boosted_trees": {"maxDepth": (3, 8), "stepSize": (0.08, 0.5), "minInstancesPerNode": (2, 64)},
+    "extra_trees": _FOREST_RANGES,
+}
 
 
 @dataclass(frozen=True)
@@ -74,6 +97,12 @@ class Candidate:
     def name(self) -> str:
         return " ".join([self.family, *(f"{key}={value}" for key, value in self.settings.items())])
 
+    @property
+    def description(self) -> str:
+        """List all settings, the family's defaults included."""
+        settings = {**FAMILIES[self.family].defaults, **self.settings}
+        return " ".join(f"{key}={value}" for key, value in settings.items() if key != "featuresCol")
+
     @property
     def input(self) -> str:
         """Name the encoded vector that this regressor learns from."""
@@ -83,6 +112,16 @@ class Candidate:
         """Fit on encoded rows."""
         estimator, defaults = FAMILIES[self.family]
         settings = {**defaults, **self.settings}
+        if self.family == "boosted_trees":
+            rows = rows.withColumn("watched", F.hash(TREE_INPUT) % _WATCHED_EVERY == 0)
+            if rows.agg(F.min("watched") != F.max("watched")).first()[0]:
+                settings["validationIndicatorCol"] = "watched"
+            else:
+                # With so few different rows, the first tree learns all there is.
+                settings["maxIter"] = 1
+        if self.input == TREE_INPUT:
+            nominal = rows.schema[TREE_INPUT].metadata["ml_attr"].get("attrs", {}).get("nominal", [])
+            settings.setdefault("maxBins", max([32, *(digit["num_vals"] for digit in nominal)]))
         fitted = estimator(labelCol=TARGET, predictionCol=OUTPUT, **settings).fit(rows)
         if self.family == "median_tree":
             return _with_leaf_medians(fitted, rows)
@@ -96,6 +135,29 @@ class Errors(NamedTuple):
     rmse: float
 
 
+def portfolio(families: Sequence[str] = tuple(SEARCH_RANGES), seed: int = SEED) -> Iterator[Candidate]:
+    """Give each family's defaults, then new settings drawn on a log scale, family after family.
+
+    It ends only if a thousand draws in a row bring nothing new.
+    """
+    yield from map(Candidate, families)
+    draw, seen, repeats = random.Random(seed), set(), 0
+
+    def between(low, high):
+        value = float(low) * (float(high) / float(low)) ** draw.random()
+        return round(value) if isinstance(low, int) else type(low)(float(f"{value:.3g}"))
+
+    for family in itertools.cycle(families):
+        ranges = SEARCH_RANGES.get(family, {})
+        candidate = Candidate(family, {name: between(*ends) for name, ends in ranges.items()})
+        repeats = repeats + 1 if candidate.name in seen or not ranges else 0
+        if repeats == 1000:
+            return
+        if not repeats:
+            seen.add(candidate.name)
+            yield candidate
+
+
 def fit_candidates(
     rows: DataFrame, candidates: Sequence[Candidate], deadline: float = math.inf, at_least: int = 2
 ) -> dict[str, PipelineModel]:

@@ -1,18 +1,21 @@
-"""Choose among regressors by their error on drives they never trained on."""
+"""Choose among regressors by their error on drives they never trained on.
+
+Validation drives serve only the choice. What is chosen is fitted again, with them included.
+"""
 
 import itertools
 import math
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.functions.draws import TEST_SHARE, uniform_draw
-from spindlecast.ml.blending import best_weights, blended, select_greedily
-from spindlecast.ml.encoding import TARGET, Examples, FeatureEncoding, examples_of
+from spindlecast.ml.blending import FINALISTS, best_weights, blended, select_greedily
+from spindlecast.ml.encoding import TARGET, examples_of
 from spindlecast.ml.model import LifetimeModel
 from spindlecast.ml.regressors import (
     ENSEMBLE_FAMILIES,
@@ -20,6 +23,7 @@ from spindlecast.ml.regressors import (
     Errors,
     fit_candidates,
     measure,
+    portfolio,
     with_predictions,
 )
 from spindlecast.operators.preparation import (
@@ -34,19 +38,13 @@ from spindlecast.schema import LABEL, SERIAL, quoted
 from spindlecast.sources.tables import literal_table
 from spindlecast.sources.workspace import checkpointed
 
-# Cheapest first, so that a short budget still yields a choice.
-DEFAULT_CANDIDATES = tuple(
-    Candidate(family) for family in ("median_tree", "linear", "random_forest", "boosted_trees")
-)
+DEFAULT_CANDIDATES = tuple(itertools.islice(portfolio(), 4))
 
-# The settings that a long search tries for each family.
-SEARCH_GRID = {
-    "boosted_trees": {"maxDepth": (4, 6), "stepSize": (0.15, 0.3), "maxIter": (12,)},
-    "random_forest": {"maxDepth": (7, 10), "featureSubsetStrategy": ("0.5", "0.8")},
-    "extra_trees": {"maxDepth": (7, 10), "featureSubsetStrategy": ("0.3", "0.6")},
-    "median_tree": {"maxDepth": (6, 8, 10, 12), "minInstancesPerNode": (10, 40)},
-    "linear": {"regParam": (0.1, 1.0, 10.0, 100.0)},
-}
+# Candidates are fitted and measured in heats of this many, so no plan grows with their number.
+HEAT_SIZE = 4
+
+# A candidate counts as progress if it lowers the least error by this share.
+_PROGRESS = 0.01
 
 _SPLIT_COLUMNS = (SERIAL, LABEL, "split")
 _LEADERBOARD_SCHEMA = (
@@ -59,41 +57,43 @@ _SEARCH_SCHEMA = (
 )
 
 
+@dataclass
+class Race:
+    """All candidates tried and their validation errors. Only the finalists' fits are kept."""
+
+    candidates: dict[str, Candidate] = field(default_factory=dict)
+    errors: dict[str, Errors] = field(default_factory=dict)
+    test_errors: dict[str, Errors] = field(default_factory=dict)
+    finalists: dict[str, PipelineModel] = field(default_factory=dict)
+
+    @property
+    def ranking(self) -> list[str]:
+        return sorted(self.errors, key=lambda name: (self.errors[name].mae, name))
+
+
 @dataclass(frozen=True)
 class Contest:
-    """Regressors with their errors on validation drives, beside that of predicting the median."""
+    """A race beside the error of predicting the median, and its winner fitted on all rows."""
 
-    encoding: FeatureEncoding
-    regressors: dict[str, PipelineModel]
-    errors: dict[str, Errors]
+    race: Race
     baseline: Errors
-    row_count: int
+    winner: LifetimeModel
 
     @property
     def ranking(self) -> list[str]:
-        return sorted(self.regressors, key=lambda name: (self.errors[name].mae, name))
-
-    @property
-    def winner(self) -> LifetimeModel:
-        name = self.ranking[0]
-        notes = {
-            "name": name,
-            "validation_mae": self.errors[name].mae,
-            "baseline_mae": self.baseline.mae,
-        }
-        return LifetimeModel(self.encoding, self.regressors[name], notes)
+        return self.race.ranking
 
     def leaderboard(self, spark: SparkSession) -> DataFrame:
         """List the candidates by mean absolute error, with what they all learned from."""
         rows = [
             {
                 "candidate": name,
-                "validation_mae": self.errors[name].mae,
+                "validation_mae": self.race.errors[name].mae,
                 "baseline_mae": self.baseline.mae,
                 "position": position,
                 "is_best": position == 1,
-                "labelled_rows": self.row_count,
-                "feature_count": len(self.encoding.features),
+                "labelled_rows": self.winner.encoding.row_count,
+                "feature_count": len(self.winner.encoding.features),
             }
             for position, name in enumerate(self.ranking, 1)
         ]
@@ -105,42 +105,80 @@ def is_validation() -> Column:
     return uniform_draw(SERIAL, "validation") < TEST_SHARE
 
 
+def run_race(
+    rows: DataFrame,
+    candidates: Iterable[Candidate],
+    deadline: float = math.inf,
+    patience: float = math.inf,
+    test_rows: DataFrame | None = None,
+) -> Race:
+    """Try candidates on encoded rows, heat by heat, but at least two.
+
+    The race ends at the ``time.monotonic`` deadline, or once the heats since the last progress
+    have had ``patience`` candidates. Errors on ``test_rows`` are recorded and decide nothing.
+    """
+    race, least, stalled = Race(), math.inf, 0
+    learning, validating = rows.where(~is_validation()), rows.where(is_validation())
+    for heat in itertools.batched(candidates, HEAT_SIZE):
+        fitted = fit_candidates(learning, heat, deadline, at_least=2 - len(race.errors))
+        if not fitted:
+            break
+        race.candidates |= {candidate.name: candidate for candidate in heat}
+        race.errors |= measure(with_predictions(validating, fitted), fitted)
+        if test_rows is not None:
+            race.test_errors |= measure(with_predictions(test_rows, fitted), fitted)
+        fitted |= race.finalists
+        race.finalists = {name: fitted[name] for name in race.ranking[:FINALISTS]}
+        before, least = least, race.errors[race.ranking[0]].mae
+        stalled = 0 if least < before * (1 - _PROGRESS) else stalled + len(heat)
+        if stalled >= patience:
+            break
+    return race
+
+
 def choose_regressor(
     table: DataFrame,
-    candidates: Sequence[Candidate] = DEFAULT_CANDIDATES,
+    candidates: Iterable[Candidate] = DEFAULT_CANDIDATES,
     time_limit: float = math.inf,
     null_threshold: float = NULL_THRESHOLD,
+    patience: float = math.inf,
 ) -> Contest:
-    """Let candidates compete on a training table. After two, none starts past the time limit."""
+    """Let candidates race on a training table, and fit the winner on all its labelled rows."""
     deadline = time.monotonic() + time_limit
-    features = feature_columns(table, null_threshold)
-    with examples_of(table, features, [SERIAL], learn_from=~is_validation()) as examples:
-        return _compete(examples, candidates, deadline)
+    with examples_of(table, feature_columns(table, null_threshold), [SERIAL]) as (rows, encoding):
+        # Labels are day counts, so the exact median keeps only one counter per day.
+        median = rows.where(~is_validation()).select(F.median(TARGET)).scalar()
+        constant = rows.where(is_validation()).withColumn("baseline", median)
+        baseline = measure(constant, ["baseline"])["baseline"]
+        race = run_race(rows, candidates, deadline, patience)
+        best = race.ranking[0]
+        regressor = race.candidates[best].fit(rows)
+    notes = {"name": best, "validation_mae": race.errors[best].mae, "baseline_mae": baseline.mae}
+    return Contest(race, baseline, LifetimeModel(encoding, regressor, notes))
 
 
 def evaluate_on_holdout(
     table: DataFrame, candidates: Sequence[Candidate] = DEFAULT_CANDIDATES
 ) -> tuple[LifetimeModel, dict[str, Errors], DataFrame]:
-    """Choose a regressor within the train drives, then show it the test drives.
+    """Choose a regressor within the train drives, fit it on them all, and show it the test drives.
 
     Returns the chosen model, every candidate's test errors, and each labelled row's ``prediction``
     with the errors of its side of the split.
     """
-    learnable = is_train() & ~is_validation()
     with examples_of(
-        with_split(table), feature_columns(table), _SPLIT_COLUMNS, learn_from=learnable
+        with_split(table), feature_columns(table), _SPLIT_COLUMNS, learn_from=is_train()
     ) as (rows, encoding):
-        contest = _compete(Examples(rows.where(is_train()), encoding), candidates)
-        scored = _score(rows, contest.regressors)
-    best = contest.ranking[0]
-    on_test = measure(scored.where(is_test()), contest.regressors)
+        best = run_race(rows.where(is_train()), candidates).ranking[0]
+        regressors = fit_candidates(rows.where(is_train()), candidates)
+        scored = _score(rows, regressors)
+    on_test = measure(scored.where(is_test()), regressors)
     on_train = measure(scored.where(is_train()), [best])
     by_side = (
         F.when(is_test(), test).otherwise(train).alias(f"split_{metric}")
         for metric, test, train in zip(Errors._fields, on_test[best], on_train[best])
     )
     predictions = scored.select(*_SPLIT_COLUMNS, F.col(quoted(best)).alias("prediction"), *by_side)
-    return contest.winner, on_test, predictions
+    return LifetimeModel(encoding, regressors[best], {"name": best}), on_test, predictions
 
 
 def compare_families(table: DataFrame, families: Sequence[str] = ENSEMBLE_FAMILIES) -> DataFrame:
@@ -155,73 +193,49 @@ def compare_families(table: DataFrame, families: Sequence[str] = ENSEMBLE_FAMILI
     return scored.drop(TARGET).withColumn("best_family", F.lit(best))
 
 
-def grid_candidates(families: Sequence[str] = tuple(SEARCH_GRID)) -> list[Candidate]:
-    """Expand the search grid, alternating families so that any budget samples all of them."""
-    per_family = (
-        [
-            Candidate(family, dict(zip(SEARCH_GRID[family], values)))
-            for values in itertools.product(*SEARCH_GRID[family].values())
-        ]
-        for family in families
-    )
-    return [c for turn in itertools.zip_longest(*per_family) for c in turn if c is not None]
-
-
 def search_and_blend(
-    table: DataFrame, candidates: Sequence[Candidate], time_limit: float, blend_steps: int = 8
+    table: DataFrame,
+    candidates: Iterable[Candidate],
+    time_limit: float,
+    patience: float = math.inf,
+    blend_steps: int = 8,
 ) -> tuple[LifetimeModel, DataFrame]:
-    """Fit as many candidates as time allows, and blend them greedily on validation drives.
+    """Race candidates, blend the finalists on validation drives, and refit the blend's members.
 
     Returns the blend and a report with one row per candidate and one for the 'blend'. Test drives
-    take no part in any choice, so their errors are unbiased.
+    take no part in any choice or fit, so their errors are unbiased.
     """
     deadline = time.monotonic() + time_limit
-    learnable = is_train() & ~is_validation()
     with examples_of(
-        with_split(table), feature_columns(table), _SPLIT_COLUMNS, learn_from=learnable
+        with_split(table), feature_columns(table), _SPLIT_COLUMNS, learn_from=is_train()
     ) as (rows, encoding):
-        regressors = fit_candidates(rows.where(learnable), candidates, deadline)
-        scored = _score(rows, regressors)
+        train, test = rows.where(is_train()), rows.where(is_test())
+        race = run_race(train, candidates, deadline, patience, test)
+        scored = _score(train.where(is_validation()), race.finalists)
+        picks = select_greedily(scored, list(race.finalists), blend_steps)
+        if not picks:
+            raise ValueError("too few drives to set some aside for validation")
+        weights = best_weights(picks)
+        blend = blended(fit_candidates(train, [race.candidates[name] for name in weights]), weights)
+        on_test = measure(with_predictions(test, {"blend": blend}), ["blend"])["blend"]
 
-    choosing = is_train() & is_validation()
-    picks = select_greedily(scored.where(choosing), list(regressors), blend_steps)
-    if not picks:
-        raise ValueError("too few drives to set some aside for validation")
-    weights = best_weights(picks)
-    scored = scored.withColumn("blend", sum(w * F.col(quoted(m)) for m, w in weights.items()))
-    families = {c.name: c.family for c in candidates if c.name in regressors} | {"blend": "blend"}
-    on_validation = measure(scored.where(choosing), families)
-    on_test = measure(scored.where(is_test()), families)
     report = [
         {
             "candidate": name,
-            "family": families[name],
-            "validation_mae": on_validation[name].mae,
-            "test_mae": on_test[name].mae,
-            "weight": None if name == "blend" else weights.get(name, 0.0),
+            "family": race.candidates[name].family,
+            "validation_mae": race.errors[name].mae,
+            "test_mae": race.test_errors[name].mae,
+            "weight": weights.get(name, 0.0),
             "position": position,
         }
-        for position, name in enumerate(sorted(families, key=lambda n: (on_validation[n], n)), 1)
+        for position, name in enumerate(race.ranking, 2)
     ]
-    model = LifetimeModel(encoding, blended(regressors, weights), {"weights": weights})
+    errors = {"validation_mae": min(pick.error for pick in picks), "test_mae": on_test.mae}
+    report.insert(0, {"candidate": "blend", "family": "blend", **errors, "position": 1})
+    model = LifetimeModel(encoding, blend, {"weights": weights})
     return model, literal_table(table.sparkSession, report, _SEARCH_SCHEMA)
 
 
-def _compete(
-    examples: Examples, candidates: Sequence[Candidate], deadline: float = math.inf
-) -> Contest:
-    rows = examples.rows
-    # Labels are day counts, so the exact median keeps only one counter per day.
-    row_count, median = rows.agg(
-        F.count("*"), F.median(F.when(~is_validation(), F.col(TARGET)))
-    ).first()
-    regressors = fit_candidates(rows.where(~is_validation()), candidates, deadline)
-    scored = with_predictions(rows.where(is_validation()), regressors)
-    errors = measure(scored.withColumn("baseline", F.lit(median)), [*regressors, "baseline"])
-    baseline = errors.pop("baseline")
-    return Contest(examples.encoding, regressors, errors, baseline, row_count)
-
-
 def _score(rows: DataFrame, regressors: dict[str, PipelineModel]) -> DataFrame:
     scored = with_predictions(rows, regressors)
     return checkpointed(scored.select(*_SPLIT_COLUMNS, TARGET, *map(quoted, regressors)))

@@ -12,8 +12,8 @@ from spindlecast.schema import FORECAST_COLUMNS, PREDICTION_COLUMNS
 from spindlecast.sources.tables import load, table_path, write_csv
 from spindlecast.sources.workspace import run_folder
 
-# Seconds. This suits an interactive query; the job itself allows three hours by default.
-_ENSEMBLE_TIME_LIMIT = 20
+# A search has converged once this many settings in a row have made no progress.
+SEARCH_PATIENCE = 24
 
 
 def fit_lifetime_model(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -22,8 +22,34 @@ def fit_lifetime_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def time_budgeted_model_search(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Search every family's settings for up to three hours, and keep the best weighted blend."""
-    return training.search(spark, table_path(sf_dir, "drive_state"), run_folder(spark, "model"))
+    """Draw settings of every family for three hours or until they converge; keep the best blend."""
+    table, model = table_path(sf_dir, "drive_state"), run_folder(spark, "model")
+    return training.search(spark, table, model, patience=SEARCH_PATIENCE)
+
+
+def fit_saved_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bag, stack and blend regressors, save the blend, and score the day with the reloaded one."""
+    output = run_folder(spark, "ensemble")
+    table, day = table_path(sf_dir, "drive_state"), table_path(sf_dir, "scoring_day")
+    result = forecasting.fit_and_explain_ensemble(spark, table, day, f"{output}/model")
+    write_csv(result.report, f"{output}/leaderboard")
+    return result.predictions
+
+
+def train_on_sampled_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cross-validate lifetimes on history features, using half of the long-lived healthy drives."""
+    output = run_folder(spark, "history-model")
+    result = training.fit_on_histories(load(spark, sf_dir, "drive_days"), f"{output}/model")
+    write_csv(result.report, f"{output}/errors")
+    return result.predictions
+
+
+def failure_risk_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimate each working drive's chance of failing within a month, tested on later days."""
+    output = run_folder(spark, "failure-risk")
+    result = training.fit_failure_risk(load(spark, sf_dir, "drive_days"), f"{output}/risks")
+    write_csv(result.report, f"{output}/errors")
+    return result.predictions
 
 
 def holdout_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,7 +127,6 @@ def ensemble_submission(spark: SparkSession, sf_dir: str) -> DataFrame:
         table_path(sf_dir, "scoring_day"),
         table_path(sf_dir, "submission_template"),
         f"{output}/filled",
-        time_limit=_ENSEMBLE_TIME_LIMIT,
     )
     write_csv(submission.leaderboard, f"{output}/leaderboard")
     return submission.filled

@@ -52,6 +52,20 @@ def test_statistics(work, capsys):
     assert "|HD1|2.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_long_report_is_stored_whole(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"{number}.txt": ["x"] for number in range(230)})
+    main(["audit", folder, "--report", f"{tmp_path}/report"])
+    assert len(read_csv_parts(tmp_path / "report")) == 230
+
+
+def test_resume(work):
+    folder = write_files(work / "later", {"2023-01-04.csv": ["serial_number,failure", "0000,0"]})
+    main(["resume", folder, f"{work}/training", f"{work}/resumed"])
+    rows = {row["serial_number"]: row for row in read_csv_parts(work / "resumed")}
+    assert [rows[f"000{drive}"]["hard_live_cost"] for drive in range(3)] == ["2003", "2", "3"]
+    assert rows["0000"]["smart_197_raw"] == "0"
+
+
 def test_fit_predict_refuses_to_start_without_a_second_file(capsys):
     with pytest.raises(SystemExit):
         main(["fit-predict", "training.csv"])

@@ -1,5 +1,6 @@
 """Learned results have no fixed values, so they are held to accuracy and consistency."""
 
+import itertools
 import math
 import os
 import time
@@ -11,16 +12,16 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.horizons import RUSSIAN_LABELS
 from spindlecast.jobs import forecasting, training
-from spindlecast.ml import boosting, ensembles, selection
+from spindlecast.ml import boosting, encoding, ensembles, selection
 from spindlecast.ml.encoding import examples_of
 from spindlecast.ml.ensembles import Layout
 from spindlecast.ml.model import LifetimeModel
-from spindlecast.ml.regressors import ENSEMBLE_FAMILIES, Candidate
+from spindlecast.ml.regressors import ENSEMBLE_FAMILIES, SEARCH_RANGES, Candidate, portfolio
 from spindlecast.operators.preparation import is_test, with_split
 from spindlecast.plans import drive_state, models, streams
 from spindlecast.schema import LABEL, PREDICTION, SERIAL
 from spindlecast.sources.tables import load, table_path
-from tests.support import assert_same_rows, rows_of, sql, table
+from tests.support import assert_same_rows, mapping, rows_of, sql, table
 
 PRODUCT = ["capacity_bytes", "model"]
 
@@ -54,6 +55,15 @@ def assert_pending_sectors_shorten_life(folder, rows, prediction):
     assert scored[scored.ailing][prediction].mean() < scored[~scored.ailing][prediction].mean()
 
 
+def assert_ailing_drives_score_lower(folder, source, rows, keys):
+    ailing = f"SELECT {', '.join(keys)}, bool_or(smart_197_raw > 0) IS TRUE AS ailing"
+    drives = pd.DataFrame(
+        sql(folder, f"{ailing} FROM {source} GROUP BY ALL").fetchall(), columns=[*keys, "ailing"]
+    )
+    means = rows.merge(drives, on=keys).groupby("ailing")[PREDICTION].mean()
+    assert means[True] < means[False]
+
+
 def intervals(days):
     return pd.cut(days, [-np.inf, 90, 180, 270, 360, np.inf], labels=RUSSIAN_LABELS).astype(str)
 
@@ -73,7 +83,7 @@ def planted(spark):
 def test_leaderboard(spark, fleet):
     board = models.fit_lifetime_model(spark, fleet).toPandas().sort_values("position")
     saved = sql(fleet, "FROM drive_state").df()
-    assert list(board.is_best) == [True, False, False, False]
+    assert list(board.is_best) == [True] + [False] * (len(board) - 1) and len(board) >= 4
     assert board.validation_mae.is_monotonic_increasing
     assert board.validation_mae.min() <= 0.7 * board.baseline_mae.min()
     assert set(board.labelled_rows) == {saved[LABEL].count()}
@@ -87,6 +97,44 @@ def test_a_spent_budget_still_compares_two_candidates(planted):
     ]
 
 
+def test_a_longer_budget_tries_more_settings(planted):
+    with examples_of(planted, ["smart_9_raw", "smart_197_raw"], [SERIAL]) as (rows, _):
+        short, long = (
+            selection.run_race(rows, portfolio(["linear"]), time.monotonic() + seconds)
+            for seconds in (0, 5)
+        )
+    assert len(long.errors) > len(short.errors) == 2
+    drawn = [candidate.name for candidate in itertools.islice(portfolio(), 20_000)]
+    assert len(set(drawn)) == 20_000
+
+
+def test_the_winner_learns_from_every_labelled_row(planted):
+    predicts_the_mean = Candidate("tree", {"maxDepth": 0})
+    winner = selection.choose_regressor(planted, [predicts_the_mean]).winner
+    rows = winner.predict(planted).toPandas()
+    assert np.allclose(rows[PREDICTION], rows[LABEL].mean())
+    _, _, scored = selection.evaluate_on_holdout(planted, [predicts_the_mean])
+    train, _ = sides(scored.toPandas())
+    assert np.allclose(train.prediction, train[LABEL].mean())
+
+
+@pytest.mark.parametrize(
+    ("candidate", "base"),
+    [
+        (Candidate("linear"), 1024),
+        (Candidate("median_tree"), 1024),
+        (Candidate("tree", {"maxDepth": 16}), 16),
+    ],
+)
+def test_hundreds_of_drive_models_are_learned_apart(spark, monkeypatch, candidate, base):
+    monkeypatch.setattr(encoding, "CODE_BASE", base)
+    drives = spark.range(3000).selectExpr(
+        "'HD' || id % 250 AS model", f"pmod(hash(id % 250), 2000) AS {LABEL}"
+    )
+    rows = LifetimeModel.fit(drives, ["model"], candidate).predict(drives).toPandas()
+    assert mae(rows, rows[PREDICTION]) < 0.01 * mae(rows, rows[LABEL].median())
+
+
 def test_holdout(spark, fleet):
     train, test = sides(per_labelled_row(models.holdout_evaluation(spark, fleet), fleet))
     assert mae(test, test.prediction) <= 0.7 * mae(test, train[LABEL].median())
@@ -166,17 +214,22 @@ def test_the_budget_decides_the_size_of_a_stack(budget, expected):
 
 def test_ample_time_fits_the_wanted_stack(planted):
     wanted = Layout(folds=3, repeats=2, levels=2)
-    with examples_of(planted, ["smart_9_raw", "smart_197_raw"], [SERIAL]) as (rows, encoding):
+    with examples_of(planted, ["smart_9_raw", "smart_197_raw"], [SERIAL]) as (rows, coding):
         stack = ensembles.fit_stack_in_time(
             rows, SERIAL, [Candidate("linear")], wanted, time.monotonic() + 3600
         )
     assert stack.layout == wanted and len(stack.levels) == 3
-    scored = stack.predict(encoding.transform(planted), PREDICTION).toPandas()
+    scored = stack.blend(coding, "rmse").predict(planted).toPandas()
     assert rmse(scored, scored[PREDICTION]) < 0.1 * scored[LABEL].std()
 
 
-def test_submission(spark, fleet):
-    result = models.ensemble_submission(spark, fleet)
+def test_submission(spark, fleet, tmp_path):
+    names = ("drive_state", "scoring_day", "submission_template")
+    paths = [*(table_path(fleet, name) for name in names), str(tmp_path)]
+    result, leaderboard = forecasting.submit_ensemble(spark, *paths, time_limit=0)
+    board = leaderboard.toPandas().set_index("member")
+    assert set(board.folds) == {2} and set(board.level.dropna()) == {0, 1}
+    assert board.rmse["blend"] == pytest.approx(board.rmse.min())
     template = "SELECT row_id, serial_number, row_id IN (SELECT row_id FROM scoring_day)"
     assert_same_rows(
         rows_of(result.withColumn(LABEL, F.col(LABEL).isNotNull())),
@@ -186,9 +239,10 @@ def test_submission(spark, fleet):
 
 
 def test_the_saved_blend_is_the_one_that_the_search_reports(spark, fleet, tmp_path):
-    report = training.search(spark, table_path(fleet, "drive_state"), str(tmp_path)).toPandas()
+    saved = table_path(fleet, "drive_state")
+    report = training.search(spark, saved, str(tmp_path), patience=4).toPandas()
     blend = report.set_index("candidate").loc["blend"]
-    assert len(report) == len(selection.grid_candidates()) + 1
+    assert report.candidate.is_unique and set(report.family) == {*SEARCH_RANGES, "blend"}
     assert report.weight.sum() == pytest.approx(1)
     assert blend.validation_mae == pytest.approx(report.validation_mae.min())
     held_out = with_split(load(spark, fleet, "drive_state")).where(is_test())
@@ -209,6 +263,7 @@ def test_a_reloaded_model_predicts_the_same(spark, fleet):
     assert len(rows) == load(spark, fleet, "drive_days").count()
     assert rows[PREDICTION].nunique() > 10
     assert (rows[PREDICTION] == rows.prediction_before_save).all()
+    assert_ailing_drives_score_lower(fleet, "drive_days", rows, [SERIAL, "date"])
 
 
 @pytest.mark.parametrize("family", ["linear", "median_tree"])
@@ -232,6 +287,90 @@ def test_a_model_is_replaced_whole_and_only_by_a_successful_fit(spark, planted,
     assert LifetimeModel.load(spark, path).encoding.features == ["smart_9_raw"]
 
 
+@pytest.mark.parametrize(("stop_at", "survivor"), [(1, "smart_197_raw"), (2, "smart_9_raw")])
+def test_a_stop_inside_a_save_leaves_a_whole_model(
+    spark, planted, tmp_path, monkeypatch, stop_at, survivor
+):
+    path, writes, original = str(tmp_path / "model"), itertools.count(1), encoding.FeatureEncoding.save
+    old, new = (
+        LifetimeModel.fit(planted, [name], Candidate("linear"))
+        for name in ("smart_197_raw", "smart_9_raw")
+    )
+    old.save(spark, path)
+
+    def stopping(*arguments):
+        if next(writes) == stop_at:
+            raise InterruptedError
+        return original(*arguments)
+
+    monkeypatch.setattr(encoding.FeatureEncoding, "save", stopping)
+    with pytest.raises(InterruptedError):
+        new.save(spark, path)
+    assert LifetimeModel.load(spark, path).encoding.features == [survivor]
+    old.save(spark, path)
+    assert LifetimeModel.load(spark, path).encoding.features == ["smart_197_raw"]
+
+
+def test_a_saved_ensemble_scores_like_the_original(spark, fleet, tmp_path):
+    saved, day = table_path(fleet, "drive_state"), table_path(fleet, "scoring_day")
+    result, board = forecasting.fit_and_explain_ensemble(spark, saved, day, f"{tmp_path}/m", 0)
+    assert {row.level for row in board.collect()} == {0, 1, None}
+    rows = result.toPandas()
+    assert min(rows.weights[0]) > 0 and sum(rows.weights[0]) == pytest.approx(1)
+    assert np.allclose(np.stack(rows.member_predictions) @ rows.weights[0], rows.prediction)
+    learned, scored = rows[rows.source == "drive_state"], rows[rows.source == "scoring_day"]
+    assert len(learned) == load(spark, fleet, "drive_state").dropna(subset=LABEL).count()
+    limit = min(rows.best_single_mae[0] + 1e-9, 0.7 * mae(learned, learned[LABEL].median()))
+    assert mae(learned, learned.prediction) <= limit
+    assert (scored.prediction == scored.prediction_before_save).all()
+    assert_pending_sectors_shorten_life(fleet, scored, "prediction")
+    forecast = forecasting.predict(spark, day, f"{tmp_path}/m", str(tmp_path))
+    assert mapping(forecast.predictions, "row_id", PREDICTION) == dict(zip(scored.row_id, scored.prediction))
+
+
+def test_sampled_history(spark, large_fleet, tmp_path):
+    result, report = training.fit_on_histories(load(spark, large_fleet, "drive_days"), str(tmp_path))
+    labels = sql(large_fleet, f"SELECT {SERIAL}, {LABEL} FROM ({drive_state.LIFETIME_LABEL_SQL})")
+    assert_same_rows(rows_of(result.select(SERIAL, LABEL)), labels.fetchall())
+    rows = result.toPandas()
+    eligible = rows[rows.long_lived]
+    assert abs(eligible.used.sum() - len(eligible) / 2) <= 2 * math.sqrt(len(eligible))
+    assert rows[~rows.long_lived].used.all()
+    assert (rows.training_drives == rows.used.sum() - rows.groupby("fold").used.transform("sum")).all()
+    assert report.first().mae == pytest.approx(mae(rows, rows.prediction))
+    assert report.first().mae <= 0.7 * mae(rows, rows[LABEL].median())
+    final = LifetimeModel.load(spark, str(tmp_path)).encoding
+    assert final.row_count == rows.used.sum() and len(final.features) == 9
+
+
+def test_failure_risk(spark, large_fleet):
+    result = models.failure_risk_model(spark, large_fleet)
+    expected = sql(
+        large_fleet,
+        """WITH days AS (
+            SELECT serial_number, date, bool_or(failure = 1) IS TRUE AS failed,
+                max(date) OVER () - date AS age
+            FROM drive_days WHERE serial_number IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2
+        ), ahead AS (
+            SELECT *, bool_or(failed) OVER (PARTITION BY serial_number ORDER BY age
+                RANGE BETWEEN 30 PRECEDING AND CURRENT ROW) AS fails_soon FROM days)
+        SELECT CASE WHEN age >= 90 THEN 'train' WHEN age >= 60 THEN 'gap' WHEN age >= 30 THEN 'test'
+            ELSE 'open' END, if(age >= 30, fails_soon, NULL), count(*)
+        FROM ahead WHERE NOT failed GROUP BY 1, 2""",
+    )
+    assert_same_rows(rows_of(result.groupBy("split", "fails_soon").count()), expected.fetchall())
+    rows = result.selectExpr("split", "double(fails_soon) AS outcome", "risk").toPandas()
+    train, test = rows[rows.split == "train"], rows[rows.split == "test"]
+    assert rows.risk.between(0, 1).all()
+    error, constant = (((test.outcome - r) ** 2).mean() for r in (test.risk, train.outcome.mean()))
+    assert error <= 0.85 * constant
+
+
+@pytest.mark.parametrize("query", [models.failure_risk_model, models.train_on_sampled_history])
+def test_learning_from_telemetry_copes_with_an_empty_table(spark, empty_fleet, query):
+    assert query(spark, empty_fleet).collect() == []
+
+
 def test_each_drive_carries_the_demand_of_its_quarter(spark, fleet):
     result = models.predict_and_forecast(spark, fleet)
     day = sql(fleet, "SELECT row_id, serial_number, model, capacity_bytes FROM scoring_day")
@@ -247,6 +386,7 @@ def test_the_global_level_counts_the_local_one(spark, fleet):
     rows = models.fit_predict(spark, fleet).toPandas()
     local, counted = rows[rows.level == "local"], rows[rows.level == "global"]
     assert len(local) == load(spark, fleet, "scoring_day").count()
+    assert_ailing_drives_score_lower(fleet, "scoring_day", local, [SERIAL])
     due = local[local[PREDICTION] <= 360]
     expected = due.groupby([*PRODUCT, intervals(due[PREDICTION])]).size().to_dict()
     assert expected
