@@ -1,7 +1,5 @@
 """The fleet over time: its size, its arrivals and departures, and how often it fails."""
 
-from statistics import NormalDist
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,40 +33,6 @@ def failure_rates(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def spare_stock(
-    telemetry: DataFrame, day: DataFrame, lead_days: int = 90, service_level: float = 0.95
-) -> DataFrame:
-    """Size each model's stock of spares from its observed failure rate, with no trained regressor.
-
-    The ``spares`` cover the failures among a day's drives during ``lead_days`` with chance
-    ``service_level``, by the normal approximation to a Poisson count. A model without telemetry
-    gets the rate of the whole fleet.
-    """
-    history = (
-        daily_status(status_log(telemetry))
-        .groupBy("model")
-        .agg(F.count("*").alias("drive_day_count"), F.count_if("failed").alias("failures"))
-    )
-    fleet_rate = history.select(F.sum("failures") / F.sum("drive_day_count")).scalar()
-    daily_rate = F.coalesce(F.col("failures") / F.col("drive_day_count"), fleet_rate)
-    expected = F.col("drives") * lead_days * daily_rate
-    margin = NormalDist().inv_cdf(service_level) * F.sqrt(expected)
-    in_service = day.groupBy("model").agg(F.count("*").alias("drives"))
-    # A null-safe join keeps the filter off the history, whose shuffle the subquery then shares.
-    return (
-        in_service.where(F.col("model").isNotNull())
-        .join(history.withColumnRenamed("model", "seen"), F.expr("model <=> seen"), "left")
-        .select(
-            "model",
-            "drives",
-            F.coalesce("drive_day_count", F.lit(0)).alias("drive_day_count"),
-            (DAYS_PER_YEAR * daily_rate).alias("annual_rate"),
-            expected.alias("expected_failures"),
-            F.ceil(expected + margin).alias("spares"),
-        )
-    )
-
-
 def approx_sizes(telemetry: DataFrame) -> DataFrame:
     """Estimate the distinct drives per model and month, with totals where either is null.
 

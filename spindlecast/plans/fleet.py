@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindlecast.operators import features, fleet
+from spindlecast.operators import features, fleet, spares
 from spindlecast.plans.sql_parts import IDENTIFIED
 from spindlecast.sources.tables import load
 
@@ -99,20 +99,35 @@ FROM calendar LEFT JOIN days USING (serial_number, date) GROUP BY 1, 2
 
 def spare_stock_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size each model's spares for the next 90 days, at a 95% chance of not running out."""
-    return fleet.spare_stock(load(spark, sf_dir, "drive_days"), load(spark, sf_dir, "scoring_day"))
+    telemetry = load(spark, sf_dir, "drive_days")
+    return spares.spare_stock(telemetry, load(spark, sf_dir, "scoring_day"))
 
 
 SPARE_STOCK_PLAN_SQL = f"""
-WITH {_DAYS}
-SELECT *, drives * 90 * annual_rate / 365 AS expected_failures,
-    ceil(expected_failures + 1.6448536269514722 * sqrt(expected_failures))::BIGINT AS spares
-FROM (
+WITH {_DAYS}, history AS (
+    SELECT model, count(*) AS observed, count(*) FILTER (failed) AS failures FROM days GROUP BY 1
+), expected AS (
+    SELECT *, (sum(failures) OVER () + 0.5) / sum(observed) OVER () AS rate, rate * observed AS due
+    FROM history
+), prior AS (
+    SELECT max(rate) AS rate,
+        sum(((failures - due) ** 2 - failures) / (2 + due) ** 2) / sum((due / (2 + due)) ** 2) AS v,
+        greatest(0.5, least(1 / greatest(v, 0.1), sum(failures) + 0.5)) AS worth
+    FROM expected
+), beliefs AS (
     SELECT model, drives, coalesce(observed, 0) AS drive_day_count,
-        365 * coalesce(rate, (SELECT avg(failed::INT) FROM days)) AS annual_rate
+        (SELECT worth FROM prior) + coalesce(failures, 0) AS a,
+        (SELECT worth / rate FROM prior) + drive_day_count AS b, 90 * drives AS ahead
     FROM (SELECT model, count(*) AS drives FROM scoring_day WHERE model IS NOT NULL GROUP BY 1)
-    LEFT JOIN (SELECT model, count(*) AS observed, avg(failed::INT) AS rate FROM days GROUP BY 1)
-        USING (model)
+    LEFT JOIN history USING (model)
+), chances AS (
+    SELECT *, sum(exp(lgamma(a + k) - lgamma(a) - lgamma(k + 1) + a * ln(b / (b + ahead))
+        + k * ln(ahead / (b + ahead)))) OVER (PARTITION BY model ORDER BY k) AS covered
+    FROM (SELECT *, unnest(range((20 + 10 * a / b * ahead)::INT)) AS k FROM beliefs)
 )
+SELECT model, drives, drive_day_count, 365 * a / b AS annual_rate,
+    a / b * ahead AS expected_failures, min(k) AS spares
+FROM chances WHERE covered >= 0.95 GROUP BY ALL
 """
 
 
