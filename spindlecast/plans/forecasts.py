@@ -6,6 +6,7 @@ from spindlecast.jobs.forecasting import write_forecast
 from spindlecast.jobs.monitoring import record_accuracy
 from spindlecast.ml.blending import weigh_predictors
 from spindlecast.operators import accuracy, forecast
+from spindlecast.operators.concordance import concordance_by_run
 from spindlecast.plans.sql_parts import interval_of, quarter_of
 from spindlecast.schema import RUN
 from spindlecast.sources.tables import load
@@ -164,3 +165,28 @@ FROM quarters WHERE quarter_ahead IN (foreseen, happened) GROUP BY 1, 2, 3, 4
 def greedy_ensemble_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weigh the predictors by adding, twenty times, the one that most lowers the blend's error."""
     return weigh_predictors(*_log_and_failures(spark, sf_dir))
+
+
+def predictor_concordance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure how well each run orders drives by time of failure, survivors included."""
+    return concordance_by_run(*_log_and_failures(spark, sf_dir))
+
+
+PREDICTOR_CONCORDANCE_SQL = f"""
+WITH {_OUTCOMES}, drives AS (
+    SELECT predictor, scored_on, min(days) AS days, min(actual) AS actual
+    FROM outcomes WHERE serial_number IS NOT NULL AND isfinite(days)
+    GROUP BY predictor, scored_on, serial_number
+), sizes AS (
+    SELECT predictor, scored_on, count(days) AS drives, count(actual) AS failed_drives
+    FROM (SELECT DISTINCT predictor, scored_on FROM log)
+    LEFT JOIN drives USING (predictor, scored_on) GROUP BY ALL
+), ordered AS (
+    SELECT predictor, scored_on, sign(b.days - a.days) AS agreement
+    FROM drives a JOIN drives b USING (predictor, scored_on)
+    WHERE a.actual < coalesce(b.actual, a.actual + 1)
+)
+SELECT sizes.*, count(agreement) AS pairs, count(*) FILTER (agreement > 0) AS concordant_pairs,
+    count(*) FILTER (agreement = 0) AS tied_pairs, (avg(agreement) + 1) / 2 AS concordance
+FROM sizes LEFT JOIN ordered USING (predictor, scored_on) GROUP BY ALL
+"""
