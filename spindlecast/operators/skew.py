@@ -47,7 +47,7 @@ def is_hot(table: DataFrame, key: str) -> Column:
 
 
 class Lookup:
-    """A flat table with one row per combination of ``keys``, ready to be joined many times.
+    """A table with one row per combination of ``keys``, ready to be joined many times.
 
     The answers are measured, since Spark's estimate for a few columns of a wide table can be a
     hundred times too low. If they are small they are broadcast. Otherwise rows whose first key is
@@ -110,7 +110,11 @@ def numbered(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _bytes_of(table: DataFrame) -> int:
-    """Measure a flat table as a hash table would hold it."""
-    texts = (quoted(name) for name, sql_type in table.dtypes if sql_type == "string")
-    text_bytes = "".join(f" + coalesce(octet_length({name}), 0)" for name in texts)
+    """Measure a table as a hash table would hold it. Nested values count four times their text."""
+    scales = {quoted(c): 4 if "<" in kind else int(kind == "string") for c, kind in table.dtypes}
+    text_bytes = "".join(
+        f" + {scale}L * zeroifnull(octet_length(string({name})))"
+        for name, scale in scales.items()
+        if scale
+    )
     return table.selectExpr(f"sum({64 + 8 * len(table.columns)}{text_bytes})").first()[0] or 0
