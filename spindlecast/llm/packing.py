@@ -5,6 +5,7 @@ counts of patterns. Each piece then gets a rank among those of its length, and t
 sequence and offset by arithmetic. The packing is thus global, though no task sees all pieces.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,10 +19,9 @@ from spindlecast.llm.staging import stored
 from spindlecast.llm.tokenizing import StretchMemo, encode_each, read_tokenizer
 from spindlecast.llm.workers import Batches, map_batches, texts_of
 from spindlecast.operators.skew import look_up
-from spindlecast.sources.tables import literal_table
+from spindlecast.sources.tables import constant, literal_table
 
 CAPACITY = 1024
-RANKED_TOGETHER = 2000
 
 
 def token_pieces(
@@ -30,7 +30,7 @@ def token_pieces(
     """Tokenize each text, append ``end_id``, and cut it into pieces of at most ``capacity``.
 
     Only a document's first piece may be short. A row has ``doc_id``, ``piece`` from 0, the
-    ``start`` in the document's ids, the ``length``, and the ``ids`` as little-endian unsigned 32-bit
+    ``start`` in the document's ids, the ``length``, and ``ids`` as little-endian unsigned 32-bit
     integers. A null or empty text is one piece that holds ``end_id``.
     """
     if capacity < 1:
@@ -54,7 +54,7 @@ def token_pieces(
                     "piece": piece.astype(np.int32),
                     "start": end - length,
                     "length": length,
-                    "ids": spans.cut_binary(ids.astype("<u4", copy=False), spans.offsets_of(length)),
+                    "ids": spans.cut_binary(ids.astype("<u4"), spans.offsets_of(length)),
                 }
             )
 
@@ -62,18 +62,16 @@ def token_pieces(
     return map_batches(texts, work, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(
-    pieces: DataFrame, capacity: int = CAPACITY, ranked_together: int = RANKED_TOGETHER
-) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to any table with a ``length`` from 1 to ``capacity``.
 
     Columns of those names are replaced, and any other length raises a ``ValueError``. Sequences are
     numbered from 0 and filled from offset 0 without gaps. Repeated rows each get their own place.
-    A common length is ranked in hashed lots of about ``ranked_together`` pieces.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
     demand = _histogram(pieces, capacity)
-    lots = F.lit(np.maximum(-(-demand // ranked_together), 1))
+    # The n pieces of a length are ranked in about sqrt(n) hashed lots, so no window grows large.
+    lots = constant([math.isqrt(count) + 1 for count in demand.tolist()], "array<long>")
     rows = pieces.select(F.col("length").cast("int"), F.struct("*").alias("row"))
     rows = rows.withColumn("draw", F.xxhash64("row"))
     rows = rows.withColumn("lot", F.pmod("draw", lots[F.col("length")]))
@@ -103,14 +101,14 @@ def pack(
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per sequence: its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Join packed pieces into a row per sequence, with ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

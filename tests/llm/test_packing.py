@@ -44,12 +44,14 @@ def test_the_linear_program_finds_the_optimum_that_best_fit_misses():
 
 def test_odd_texts_come_back_whole_from_their_sequences(spark):
     path, texts = tokenizer_file("byte_bpe_50k.json"), odd_texts()
-    pieces = packing.token_pieces(with_clashes(documents(spark, texts)), path, end_id=2, capacity=64)
+    docs = with_clashes(documents(spark, texts))
+    pieces = packing.token_pieces(docs, path, end_id=2, capacity=64)
     packed = packing.pack(pieces, capacity=64)
     rows = sorted(packed.collect())
     check_layout(rows, 64)
     assert all(row.length == 64 for row in rows if row.piece)
-    content = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in packing.sequences(packed).collect()}
+    sequences = packing.sequences(packed).collect()
+    content = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
     restored = defaultdict(list)
     for row in rows:
         assert row.start == len(restored[row.doc_id])
@@ -62,7 +64,7 @@ def test_a_common_length_and_repeated_rows_each_get_a_place(spark):
     pieces = spark.range(3000).selectExpr(
         "nullif(id % 700, 5) AS doc_id", "if(id % 3 = 0, id % 20 + 1, 7) AS length", "'x' AS rank"
     )
-    rows = packing.pack(pieces.selectExpr("*", "-1 AS offset"), 20, ranked_together=50).collect()
+    rows = packing.pack(pieces.selectExpr("*", "-1 AS offset"), 20).collect()
     assert Counter(row[:3] for row in rows) == Counter(map(tuple, pieces.collect()))
     check_layout(rows, 20)
 
