@@ -85,7 +85,7 @@ class LatticeHash:
         count = len(points)
         home = nearest_points(points.reshape(-1, 8))
         closeness = np.rint((points.reshape(-1, 8) - home) * 2**16).astype(np.float32)
-        closeness = (closeness @ STEPS.T.astype(np.float32)).reshape(count, self.blocks * len(STEPS))
+        closeness = (closeness @ STEPS.T.astype(np.float32)).reshape(count, -1)
         # A cell is named by a linear hash, so a step to a neighbour adds a constant to the name.
         factors = spans.scramble(np.arange(1, 8 * self.blocks + 1, dtype=np.uint64)).view(np.int64)
         step_names = (factors.reshape(-1, 8) @ (2 * STEPS.T).astype(np.int64)).ravel()
@@ -98,7 +98,9 @@ class LatticeHash:
 
 
 @lru_cache(maxsize=1024)
-def _projection(seed: int, table: int, dimensions: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+def _projection(
+    seed: int, table: int, dimensions: int, blocks: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Draw a Gaussian matrix, scaled by 2^12 and rounded, and a shift that is uniform on a cell."""
     random = np.random.default_rng([seed, table, dimensions])
     matrix = np.rint(random.normal(0, 2**12, (dimensions, 8 * blocks)))

@@ -4,9 +4,14 @@ Equal vectors collapse into one node. Each node goes to its home cell and its pr
 table, and a cell's residents are compared there with all who came. A pair may meet in many cells,
 but counts only in the first. Tasks can tell that alone, so they return counts and spanning stars,
 and pairs are never shuffled. Crowded cells are compared tile by tile.
+
+A huge group of near copies would still cost its size squared. But vectors within half the
+threshold's angle of one pivot all link with each other, so such a *clique* only has to be counted.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
 
@@ -15,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spindlecast.llm.components import unite, with_component_ids
 from spindlecast.llm.e8 import LatticeHash
@@ -26,6 +32,7 @@ from spindlecast.sources.workspace import scratch_folder
 
 CELL_ROWS = 500
 TILE_ROWS = 4096
+MAX_PIVOTS = 256
 
 _PAIRS_AT_ONCE = 2**20
 _HASHED_AT_ONCE = 2048
@@ -83,15 +90,59 @@ def near_duplicates(
 def _compare(
     nodes: DataFrame, lattice: LatticeHash, threshold: float, tile_rows: int, folder: str
 ) -> DataFrame:
-    """Give, per tile and linked ``node``, its number of ``partners`` there and its star's ``hub``."""
+    """Give each linked ``node``, per tile or clique, its ``partners`` there and its ``hub``."""
     vectors = nodes.select("node", "copies", "embedding")
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    hashed = stored(map_batches(vectors, partial(_with_cells, lattice), schema), folder)
-    entries = hashed.select(*vectors.columns, F.posexplode("cells").alias("place", "bucket"))
+    pivots = _pivots(vectors, lattice, tile_rows)
+    hashed = stored(_hashed(vectors, lattice, pivots, threshold), folder)
+    entries = hashed.select("*", F.posexplode("cells").alias("place", "bucket"))
     entries = entries.withColumn("at_home", F.col("place") % (1 + lattice.probes) == 0)
-    tiles = tiled(entries.drop("place"), tile_rows)
+    tiles = tiled(entries.drop("cells", "place"), tile_rows)
     work = partial(_tile_findings, lattice, threshold)
-    return map_batches(tiles, work, "node long, hub long, partners long")
+    findings = map_batches(tiles, work, "node long, hub long, partners long")
+    if not pivots:
+        return findings
+    members = hashed.select("node", "copies", "clique").dropna()
+    cliques = members.groupBy("clique").agg(
+        F.min("node").alias("hub"), F.sum("copies").alias("size")
+    )
+    within = look_up(members, cliques, "clique").selectExpr("node", "hub", "size - copies")
+    return findings.union(within)
+
+
+def _pivots(vectors: DataFrame, lattice: LatticeHash, tile_rows: int) -> list[list[float]]:
+    """Draw one resident from each of the first table's most crowded cells. This only saves work."""
+    homes = _hashed(vectors, replace(lattice, tables=1, probes=0)).groupBy(F.col("cells")[0])
+    crowded = (
+        homes.agg(F.count("*").alias("rows"), F.min_by("node", F.hash("embedding")).alias("node"))
+        .where(F.col("rows") > tile_rows)
+        .orderBy(F.desc("rows"))
+        .head(MAX_PIVOTS)
+    )
+    order = [row.node for row in crowded]
+    found = dict(vectors.where(F.col("node").isin(order)).select("node", "embedding").collect())
+    return [found[node] for node in order]
+
+
+def _hashed(
+    vectors: DataFrame, lattice: LatticeHash, pivots: Sequence[list] = (), threshold: float = 1
+) -> DataFrame:
+    """Add each vector's ``cells``, and as its ``clique`` the first pivot within half the angle."""
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def work(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in _of_equal_length(batches):
+            units = _units(rows["embedding"])
+            cells = np.hstack([lattice.cells(units, table) for table in range(lattice.tables)])
+            offsets = np.arange(len(rows) + 1) * cells.shape[1]
+            rows = rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+            clique = pa.nulls(len(rows), pa.int64())
+            if alike := [n for n, pivot in enumerate(pivots) if len(pivot) == units.shape[1]]:
+                near = units @ _units(pa.array([pivots[n] for n in alike])).T >= half_angle
+                clique = pa.array(np.take(alike, near.argmax(axis=1)), mask=~near.any(axis=1))
+            yield rows.append_column("clique", clique)
+
+    added = StructType.fromDDL("cells array<long>, clique long")
+    return map_batches(vectors, work, StructType([*vectors.schema, *added]))
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:
@@ -101,17 +152,13 @@ def _units(embeddings: pa.Array) -> np.ndarray:
     return values / np.sqrt((values * values).sum(axis=1, keepdims=True))
 
 
-def _with_cells(lattice: LatticeHash, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _of_equal_length(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"]).to_numpy()
         for length in np.unique(lengths):
             alike = batch.filter(lengths == length)
             for start in range(0, len(alike), _HASHED_AT_ONCE):
-                rows = alike.slice(start, _HASHED_AT_ONCE)
-                units = _units(rows["embedding"])
-                cells = np.hstack([lattice.cells(units, table) for table in range(lattice.tables)])
-                offsets = np.arange(len(rows) + 1) * cells.shape[1]
-                yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+                yield alike.slice(start, _HASHED_AT_ONCE)
 
 
 def _tile_findings(
@@ -143,8 +190,9 @@ def _link_tile(tile: pa.RecordBatch, lattice: LatticeHash, threshold: float) ->
 def _close_pairs(
     tile: pa.RecordBatch, units: np.ndarray, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Find, once each and in bounded lots, the tile's close pairs that include a resident."""
+    """Find, once each and in bounded lots, the close pairs with a resident that no clique has."""
     side, at_home = tile["side"].to_numpy(), tile["at_home"].to_numpy(zero_copy_only=False)
+    clique = tile["clique"].fill_null(-1).to_numpy()
     for own_side in np.unique(side):
         residents = np.flatnonzero(at_home & (side == own_side))
         others = np.flatnonzero(side == -own_side)
@@ -153,7 +201,8 @@ def _close_pairs(
             some = residents[start : start + step]
             row, column = np.divmod(np.flatnonzero(units[some] @ facing >= threshold), len(others))
             left, right = some[row], others[column]
-            once = ~at_home[right] | (left < right)
+            unknown = (clique[left] < 0) | (clique[left] != clique[right])
+            once = unknown & (~at_home[right] | (left < right))
             yield left[once], right[once]
 
 
@@ -166,7 +215,7 @@ class _Meetings:
         self._known = np.zeros(len(units), bool)
 
     def first_cell(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Name, for each pair, the lowest cell in which it meets in the first table where it does."""
+        """Name the lowest cell in which each pair meets, in the first table where it does."""
         self._learn(left, right)
         first, waiting = np.zeros(len(left), np.int64), np.arange(len(left))
         for cells in self._cells:

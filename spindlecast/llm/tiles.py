@@ -20,20 +20,29 @@ def tiled(entries: DataFrame, tile_rows: int) -> DataFrame:
 
     In a tile of one slice, ``side`` is 0 and all rows are to be compared with each other. In a
     tile of two, the rows of side -1 are to be compared with those of side 1.
+
+    Rows with the same optional ``clique`` need not meet. A bucket's largest clique gets slices of
+    its own that form no tiles among themselves, so its cost is linear in its size.
     """
-    crowded = (
-        entries.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
-        .where(F.col("slices") > 1)
+    clique = F.col("clique") if "clique" in entries.columns else F.lit(None).cast("long")
+    sizes = entries.groupBy("bucket", clique.alias("core")).count()
+    members, rows = F.nvl2("core", "count", F.lit(0)), F.sum("count")
+    crowded = sizes.groupBy("bucket").agg(
+        F.max_by("core", members).alias("core"),
+        F.ceil(F.max(members) / tile_rows).alias("core_slices"),
+        F.ceil((rows - F.max(members)) / tile_rows).alias("rest_slices"),
+        (rows > tile_rows).alias("is_crowded"),
     )
-    slices = F.coalesce("slices", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), slices), F.col("other")
+    core, rest = F.zeroifnull("core_slices"), F.coalesce("rest_slices", F.lit(1))
+    in_core, draw, other = clique == F.col("core"), F.xxhash64("node"), F.col("other")
+    own = F.when(in_core, F.pmod(draw, core)).otherwise(core + F.pmod(draw, rest))
+    first, last = F.when(in_core, core).otherwise(0), core + rest - 1
     return (
-        look_up(entries, crowded, "bucket")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        look_up(entries, crowded.where("is_crowded"), "bucket")
+        .withColumn("other", F.explode(F.when(first <= last, F.sequence(first, last))))
         .select(
             *entries.columns,
-            (F.least(own, other) * slices + F.greatest(own, other)).alias("tile"),
+            (F.least(own, other) * (last + 1) + F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("byte").alias("side"),
         )
         .repartition("bucket", "tile")

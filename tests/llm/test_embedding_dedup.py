@@ -5,6 +5,7 @@ import pytest
 
 from spindlecast.llm import e8, queries
 from spindlecast.llm.embedding_dedup import near_duplicates
+from spindlecast.llm.tiles import tiled
 from spindlecast.sources.tables import load
 from tests.llm.samples import smallest_reachable, with_clashes
 
@@ -53,7 +54,8 @@ def test_pairs_at_the_threshold_meet_at_every_size(cells):
 def test_recall_at_the_threshold_and_nothing_below_it(spark):
     draw = np.random.default_rng(2)
     first = unit(draw.normal(size=(1000, 64)))
-    vectors = np.vstack([first, turned(draw, first[:500], 0.900001), turned(draw, first[500:], 0.899999)])
+    above, below = turned(draw, first[:500], 0.900001), turned(draw, first[500:], 0.899999)
+    vectors = np.vstack([first, above, below])
     rows = sorted(near_duplicates(table_of(spark, vectors.tolist()), cell_rows=20).collect())
     exact = [links for _, links, _, _ in brute_force(vectors)]
     assert all(row.n_links <= links for row, links in zip(rows, exact))
@@ -62,14 +64,23 @@ def test_recall_at_the_threshold_and_nothing_below_it(spark):
 
 def test_a_crowd_of_copies_and_near_copies_is_counted_exactly(spark):
     draw = np.random.default_rng(3)
-    chain = [unit(draw.normal(size=(1, 32)))]
-    crowd = turned(draw, np.repeat(chain[0], 300, axis=0), 0.985)
-    vectors = np.vstack([crowd, crowd[:1].repeat(200, axis=0), 7 * crowd[:20], draw.normal(size=(300, 32))])
+    centre = unit(draw.normal(size=(1, 32))).repeat(300, axis=0)
+    loose, tight = turned(draw, centre, 0.985), turned(draw, centre, 0.999)
+    copies = [loose[:1].repeat(200, axis=0), tight[:5], 7 * loose[:20]]
+    vectors = np.vstack([loose, tight, *copies, draw.normal(size=(300, 32))])
     draw.shuffle(vectors)
     rows = near_duplicates(table_of(spark, vectors.tolist()), tile_rows=64).collect()
     assert sorted(map(tuple, rows)) == brute_force(vectors)
 
 
+def test_a_clique_is_tiled_only_against_the_rest(spark):
+    entries = spark.range(1010).selectExpr("id node", "7L bucket", "if(id < 1000, 3L, NULL) clique")
+    rows = tiled(entries, tile_rows=20).collect()
+    assert len(rows) == 1000 + 10 * (50 + 1)
+    company = {row.tile for row in rows if row.node == 1005}
+    assert {row.node for row in rows if row.tile in company} == set(range(1010))
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     sound = [[1.0, 2.0], [1e300, 2e300], [1e-300, 2e-300], [1.0, 2.0, 0.0], [-1.0, -2.0]]
@@ -81,10 +92,11 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     rows = near_duplicates(table_of(spark, [[1.0]] * 3, [4, 4, None])).collect()
-    assert sorted(map(tuple, rows), key=str) == [(4, 2, 4, True), (4, 2, 4, True), (None, 2, 4, False)]
+    assert sorted(map(tuple, rows), key=str) == [(4, 2, 4, True)] * 2 + [(None, 2, 4, False)]
     assert near_duplicates(table_of(spark, [])).collect() == []
 
 
 def test_the_query_equals_brute_force(spark, fleet):
-    vectors = np.array([row.embedding for row in sorted(load(spark, fleet, "embeddings").collect())])
-    assert sorted(map(tuple, queries.embedding_duplicates(spark, fleet).collect())) == brute_force(vectors)
+    rows = sorted(load(spark, fleet, "embeddings").collect())
+    expected = brute_force(np.array([row.embedding for row in rows]))
+    assert sorted(map(tuple, queries.embedding_duplicates(spark, fleet).collect())) == expected
