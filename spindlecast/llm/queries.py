@@ -68,7 +68,7 @@ def held_out(folds: int) -> Column:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL, by its longest rule or else by its path template."""
-    return url_filter.judge_urls(load(spark, folder, "pages"), URL_RULES, url_filter.weak_label())
+    return url_filter.judge_urls(load(spark, folder, "pages"), URL_RULES, url_filter.spam_label())
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a trigram model learned from six sevenths of them."""
     scores = language_model.score_texts(load(spark, folder, "documents"), ~held_out(7))
-    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    scores = scores.withColumn("training", ~F.col("training"))
+    return scores.withColumnRenamed("training", "held_out")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 
 from spindlecast.llm.staging import stored
 from spindlecast.operators.skew import look_up
-from spindlecast.sources.tables import constant
+from spindlecast.sources.tables import literal_table
 from spindlecast.sources.workspace import scratch_folder
 
-MAX_RULES = 100_000
-
 # Words that give away spam, gambling, adult and advertising sites in an address.
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "xxx")
 
@@ -66,37 +64,43 @@ def path_of(url: Column | str) -> Column:
     return _url_part(url, 2)
 
 
-def weak_label(words: Sequence[str] = SPAM_WORDS) -> Column:
-    """Label pages when nobody has: as their rule says, else bad if the address has a spam word."""
+def spam_label(words: Sequence[str] = SPAM_WORDS) -> Column:
+    """Give a weak label for pages that nobody has judged: bad with a spam word, else unknown."""
     in_address = F.split(F.lower(F.concat("host", "path")), "[^a-z]+")
-    spam = F.when(F.arrays_overlap(in_address, F.lit(list(words))), True)
-    return F.coalesce(F.col("rule_verdict") == "block", spam)
+    return F.when(F.arrays_overlap(in_address, F.lit(list(words))), True)
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], is_bad: Column, settings: TreeSettings = TreeSettings()
+    pages: DataFrame,
+    rules: Sequence[Rule] | DataFrame,
+    is_bad: Column,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Give ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
-    ``is_bad`` labels a page, or is null. It may use the columns of ``pages``, and ``host``, ``path``
-    and ``rule_verdict``, which replace columns of those names.
+    A page's label is its rule's verdict, or else ``is_bad``, which may be null. That may use the
+    columns of ``pages``, and ``host`` and ``path``, which replace columns of those names. A long
+    list of rules can be a table with the fields of :class:`Rule`.
 
     The longest fitting rule decides; between equally long ones the longer host does, then block.
     A null URL, or one without ``://``, has an empty host and path and is judged like any other.
     Without any labels, no template is rejected. Repeated rows count and are answered each time.
     """
     located = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
-    fitted = located.withColumn("_fit", _best_rule(rules))
+    if not isinstance(rules, DataFrame):
+        schema = "verdict string, host string, path string"
+        rules = literal_table(pages.sparkSession, [rule._asdict() for rule in rules], schema)
+    located = located.select("page_id", "host", "path", is_bad.cast("boolean").alias("is_bad"))
+    by_host = _rules_by_host(located.select("host").distinct(), rules)
+    fit = F.get(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])), 0)
+    urls = look_up(located, by_host, "host").withColumn("fit", fit).drop("rules")
+    urls = urls.withColumns(
+        {
+            "is_bad": F.coalesce(F.col("fit.verdict") == "block", "is_bad"),
+            "shape": F.concat("host", _shape_of(F.col("path"))),
+        }
+    )
     with scratch_folder(pages.sparkSession, "urls") as folder:
-        urls = fitted.withColumn("rule_verdict", F.col("_fit.verdict")).select(
-            "page_id",
-            "host",
-            "path",
-            "_fit.rule",
-            "rule_verdict",
-            is_bad.cast("boolean").alias("is_bad"),
-            F.concat("host", _shape_of(F.col("path"))).alias("shape"),
-        )
         leaves = urls.groupBy("shape").agg(
             F.count("*").alias("pages"),
             F.count("is_bad").alias("labelled"),
@@ -104,29 +108,28 @@ def judge_urls(
         )
         judged = look_up(urls, _grow_templates(stored(leaves, folder), settings, folder), "shape")
     by_template = F.when(F.col("purity") >= settings.reject_purity, "block").otherwise("allow")
-    verdict = F.coalesce("rule_verdict", by_template).alias("verdict")
-    return judged.select("page_id", "host", "path", "rule", verdict, "template", "purity")
+    verdict = F.coalesce("fit.verdict", by_template).alias("verdict")
+    return judged.select("page_id", "host", "path", "fit.rule", verdict, "template", "purity")
 
 
 def _url_part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)", group)
 
 
-def _best_rule(rules: Sequence[Rule]) -> Column:
-    """Pick the first fitting rule from a constant array that is ordered by precedence."""
-    if len(rules) > MAX_RULES or any(rule.verdict not in ("allow", "block") for rule in rules):
-        raise ValueError(f"give at most {MAX_RULES} rules, each to allow or to block")
-    ordered = sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict))[::-1]
-    listed = constant(
-        [{**rule._asdict(), "host": rule.host.lower(), "rule": rule.host + rule.path} for rule in ordered],
-        "array<struct<verdict string, host string, path string, rule string>>",
-    )
-
-    def fits(rule: Column) -> Column:
-        dotted = F.concat(F.lit("."), "host").endswith(F.concat(F.lit("."), rule["host"]))
-        return F.col("path").startswith(rule["path"]) & dotted
-
-    return F.get(F.filter(listed, fits), 0)
+def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """List as ``rules`` those for each host and its parent domains, in order of precedence."""
+    name = F.concat("host", "path").alias("rule")
+    entry = F.struct(F.length(name), F.length("host"), "verdict", "path", name)
+    domains = rules.groupBy(F.lower("host").alias("domain")).agg(F.collect_set(entry).alias("own"))
+    labels, invalid = rules.selectExpr(
+        "max(size(split(host, '[.]')))", "count_if(verdict IN ('allow', 'block')) < count(*)"
+    ).first()
+    if invalid:
+        raise ValueError("a rule must either allow or block")
+    parents = F.array(*(F.substring_index("host", ".", -n - 1) for n in range(labels or 1)))
+    asked = hosts.withColumn("domain", F.explode(F.array_distinct(parents)))
+    fitting = look_up(asked, domains, "domain").dropna(subset="own").groupBy("host")
+    return fitting.agg(F.sort_array(F.flatten(F.collect_list("own")), asc=False).alias("rules"))
 
 
 def _shape_of(path: Column) -> Column:
@@ -135,7 +138,7 @@ def _shape_of(path: Column) -> Column:
 
 
 def _grow_templates(leaves: DataFrame, settings: TreeSettings, folder: str) -> DataFrame:
-    """Give each distinct ``shape`` its ``template`` and ``purity``, one level of the trees a time."""
+    """Give each distinct ``shape`` its ``template`` and ``purity``, descending level by level."""
     leaves = leaves.withColumn("segments", F.split("shape", "/", settings.levels + 1))
     prior = (F.sum("bad") + 1) / (F.sum("labelled") + 2)
     depth, prior = leaves.agg(F.max(F.size("segments")), prior).first()
@@ -170,7 +173,8 @@ def _descend(leaves: DataFrame, level: int, settings: TreeSettings) -> DataFrame
     merged = look_up(branches, families, "template").where(rare | similar)
     wildcards = merged.select("branch", F.concat("template", F.lit("/*")).alias("wildcard"))
     extended = look_up(leaves, wildcards, "branch")
-    return extended.withColumn("template", F.coalesce("wildcard", "branch")).drop("wildcard", "branch")
+    extended = extended.withColumn("template", F.coalesce("wildcard", "branch"))
+    return extended.drop("wildcard", "branch")
 
 
 def _smoothed(leaves: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindlecast.llm import queries
-from spindlecast.llm.url_filter import Rule, TreeSettings, judge_urls, weak_label
+from spindlecast.llm.url_filter import Rule, TreeSettings, judge_urls, spam_label
 from spindlecast.sources.tables import table_path
 from tests.llm.samples import runs_python, with_clashes
 
@@ -31,7 +31,8 @@ def test_hosts_paths_and_rules_of_odd_addresses(spark):
     }
     pages = with_clashes(pages_of(spark, [(url, None) for url in cases]))
     judged = judge_urls(pages.union(pages), queries.URL_RULES, F.col("bad"), TreeSettings(levels=2))
-    assert [row[1:5] for row in sorted(judged.collect())] == [c for c in cases.values() for _ in "12"]
+    found = [row[1:5] for row in sorted(judged.collect())]
+    assert found[::2] == found[1::2] == list(cases.values())
 
 
 def test_similar_branches_merge_and_impure_templates_are_rejected(spark):
@@ -54,12 +55,13 @@ def test_similar_branches_merge_and_impure_templates_are_rejected(spark):
         ("b.net/tag/{n}", "allow"),
         ("a.net/tag/*/page-{n}", "allow"),
     ]
-    host = (29 + 2 * 31 / 123) / (90 + 2)
-    assert rows[-4].purity == pytest.approx((29 + 2 * host) / (30 + 2))
+    # The ruled page is one more good label.
+    host = (29 + 2 * 31 / 124) / (91 + 2)
+    assert rows[-4].purity == pytest.approx((29 + 2 * host) / (31 + 2))
 
 
 def test_an_empty_table_has_no_verdicts(spark):
-    assert judge_urls(pages_of(spark, []), [], weak_label()).collect() == []
+    assert judge_urls(pages_of(spark, []), [], spam_label()).collect() == []
 
 
 def test_the_query_follows_the_rules_stated_in_sql(spark, large_fleet):
