@@ -120,4 +120,4 @@ def _chunk_sets(texts: pa.Array, sizes: ChunkSizes) -> pa.Array:
 
 def _bytes_in(fingerprint: Column | str) -> Column:
     zero = F.lit(0).cast("long")
-    return F.aggregate(fingerprint, zero, lambda total, chunk: total + chunk.bitwiseAND(_LENGTH_MASK))
+    return F.aggregate(fingerprint, zero, lambda size, chunk: size + chunk.bitwiseAND(_LENGTH_MASK))

@@ -51,7 +51,8 @@ class ScanSettings:
 
     def bands_for(self, template_shingles: int) -> int:
         """Count the bands that raise that chance to the recall."""
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-self.band_collision(template_shingles)))
+        log_miss = math.log1p(-self.band_collision(template_shingles))
+        return math.ceil(math.log1p(-self.recall) / log_miss)
 
 
 def find_notices(
@@ -80,7 +81,8 @@ def find_notices(
     passages = (
         _window_bands(docs, bands, settings)
         .join(sent(_template_bands(library, bands, settings)), "key")
-        .select("doc_id", "template", begin.alias("begin"), F.slice("words", begin + 1, size).alias("words"))
+        .withColumns({"begin": begin, "words": F.slice("words", begin + 1, size)})
+        .select("doc_id", "template", "begin", "words")
         .distinct()
         .withColumn("present", _shingles(F.col("words"), settings.shingle_words))
         .join(sent(library), "template")
@@ -145,7 +147,8 @@ def _library(docs: DataFrame, templates: Sequence[Template], settings: ScanSetti
     schema = "template int, license string, family string, text string"
     table = literal_table(docs.sparkSession, rows, schema).withColumn("words", lower_words("text"))
     wanted = F.array_distinct(_shingles(F.col("words"), settings.shingle_words)).alias("wanted")
-    return stored(table.select("template", "license", "family", wanted, F.size("words").alias("reach")))
+    reach = F.size("words").alias("reach")
+    return stored(table.select("template", "license", "family", wanted, reach))
 
 
 def _shingles(words: Column, width: int) -> Column:
@@ -167,7 +170,8 @@ def _window_bands(docs: DataFrame, bands: int, settings: ScanSettings) -> DataFr
     # Exploding one element keeps later filters from being rewritten to split the text again.
     words = docs.select("doc_id", F.explode(F.array(lower_words("text"))).alias("words"))
     last = F.greatest(F.size("words") - width, F.lit(0))
-    windows = words.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(settings.stride))))
+    starts = F.sequence(F.lit(0), last, F.lit(settings.stride))
+    windows = words.withColumn("start", F.explode(starts))
 
     def shingle_hash(number: int) -> Column:
         at = F.least(F.col("start") + number, last)

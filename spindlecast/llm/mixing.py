@@ -125,7 +125,7 @@ def _rake_in_memory(cells: DataFrame, axes: range, budget: float, start: float)
             for (name, _), row, weight in zip(margin, rows, weights):
                 reached[name] += row["tokens"] * min(weight, 1)
             weights = [
-                min(weight * stretch * goal / reached[name], _MAX_WEIGHT) if reached[name] else weight
+                min(weight * (stretch * goal / reached[name] if reached[name] else 1), _MAX_WEIGHT)
                 for (name, goal), weight in zip(margin, weights)
             ]
         if all(abs(min(old, 1) - min(new, 1)) < _TOLERANCE for old, new in zip(before, weights)):

@@ -24,6 +24,7 @@ from spindlecast.llm.staging import stored
 from spindlecast.llm.tiles import tiled, whole_tiles
 from spindlecast.llm.workers import Batches, map_batches, text_slices, texts_of
 from spindlecast.operators.skew import Lookup, look_up
+from spindlecast.sources.workspace import scratch_folder
 
 HASH_SEED = 42
 TILE_ROWS = 4096
@@ -61,14 +62,16 @@ def link_fingerprints(prints: DataFrame, radius: int = 4, tile_rows: int = TILE_
     if not 0 <= radius < _BITS:
         raise ValueError(f"the radius must be from 0 to {_BITS - 1} bits")
     prints = stored(prints.select("doc_id", F.col("fingerprint").alias("node")))
-    nodes = stored(prints.dropna(subset="node").groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    masks = key_masks(nodes.count(), radius, tile_rows // 4)
-    entries = nodes.select("node", F.explode(F.lit(masks)).alias("mask")).select(
-        "node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket")
-    )
-    links = map_batches(tiled(entries, tile_rows), partial(_tile_stars, radius), LINK_SCHEMA)
-    components = with_component_ids(nodes, links).drop("first_id")
-    return look_up(prints, components, "node").withColumnRenamed("node", "fingerprint")
+    with scratch_folder(prints.sparkSession, "simhash") as folder:
+        distinct = prints.dropna(subset="node").groupBy("node")
+        nodes = stored(distinct.agg(F.min("doc_id").alias("first_id")), folder)
+        masks = key_masks(nodes.count(), radius, tile_rows // 4)
+        entries = nodes.select("node", F.explode(F.lit(masks)).alias("mask")).select(
+            "node", F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket")
+        )
+        links = map_batches(tiled(entries, tile_rows), partial(_tile_stars, radius), LINK_SCHEMA)
+        components = with_component_ids(nodes, links).drop("first_id")
+        return look_up(prints, components, "node").withColumnRenamed("node", "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -166,7 +169,7 @@ def _tile_stars(radius: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 def close_pairs(
     values: np.ndarray, start: np.ndarray, end: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Find, in bounded lots, the positions ``i`` and ``start[i] <= j < end[i]`` within the radius."""
+    """Find, in bounded lots, positions ``i`` and ``start[i] <= j < end[i]`` within the radius."""
     planes = _bit_planes(values)
     blocks = np.where(start < end, (end - 1) // _BITS - start // _BITS + 1, 0)
     for low, high in pairwise(spans.batch_bounds(blocks, _BLOCKS_AT_ONCE)):
@@ -208,7 +211,7 @@ def _within_radius(
 
 
 def _bit_planes(values: np.ndarray) -> np.ndarray:
-    """Transpose blocks of 64 values: bit ``j`` of ``planes[b][k]`` is bit ``b`` of value 64k + j."""
+    """Transpose blocks of 64: bit ``j`` of ``planes[b][k]`` is bit ``b`` of value ``64k + j``."""
     bits = _bits_of(np.pad(values, (0, -len(values) % _BITS)))
     return np.packbits(np.ascontiguousarray(bits.T), axis=1, bitorder="little").view("<u8")
 

@@ -2,7 +2,7 @@
 
 Before any text is read, every vocabulary string is run through the merges, which proves whether it
 encodes alone as one token. Being in the vocabulary is not enough, since the merges may lead
-elsewhere. On the executors a pre-token in the proven set counts as one, and only the rest is merged.
+elsewhere. On the executors a proven pre-token counts as one, and only the others are merged.
 """
 
 from collections.abc import Iterator

@@ -153,7 +153,7 @@ def offending_sentences(
 ) -> DataFrame:
     """Locate the sentences that reach the threshold on their own.
 
-    Each row has ``doc_id``, the ``start`` in code points from 0, the ``sentence`` and its ``score``.
+    A row has ``doc_id``, the ``start`` in code points from 0, the ``sentence`` and its ``score``.
     """
 
     def work(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -178,7 +178,7 @@ def offending_sentences(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the documents that score below the threshold, with all their columns, without a shuffle."""
+    """Keep the documents that score below the threshold, with all columns and without a shuffle."""
 
     def work(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -250,9 +250,10 @@ def _gather_bags(
     hits = pc.list_flatten(kept["hits"]).to_numpy()
     document, _ = spans.expand(pc.list_value_length(kept["hits"]).to_numpy())
     is_new = np.diff(document << 32 | hits >> 32, prepend=-1) != 0
+    with_hits = np.bincount(document[is_new], minlength=len(kept))
     return noisy_or.Bags(
         toxic=kept["toxic"].to_numpy(),
-        plain_sentences=kept["sentences"].to_numpy() - np.bincount(document[is_new], None, len(kept)),
+        plain_sentences=kept["sentences"].to_numpy() - with_hits,
         document_of_sentence=document[is_new],
         sentence_of_hit=np.cumsum(is_new) - 1,
         feature_of_hit=hits & (2**32 - 1),

@@ -18,11 +18,11 @@ DOCUMENT_SCHEMA = pa.schema(
 )
 
 # Names that the operators use for results or for columns of their own.
-CLASHING_NAMES = (
-    "a", "band", "block", "bucket", "cell", "class_0", "component_id", "count", "doc", "fingerprint",
-    "host", "kept", "key", "length", "node", "offset", "original", "path", "rows", "rule", "sampled",
-    "score", "start", "template", "tokens", "topic", "toxic", "training", "with.dot", "words",
-)
+CLASHING_NAMES = """
+    a band block bucket cell class_0 clique component_id count doc fingerprint host kept key length
+    node offset original path rows rule rules sampled score start template tokens topic toxic
+    training with.dot words
+""".split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
@@ -91,4 +91,5 @@ def smallest_reachable(nodes, pairs) -> dict:
 
 
 def runs_python(table) -> bool:
-    return bool(re.search("Python|Pandas|InArrow", table._jdf.queryExecution().executedPlan().toString()))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Pandas|InArrow", plan))

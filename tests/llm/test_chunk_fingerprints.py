@@ -26,7 +26,8 @@ def plain_chunks(text):
 
 
 def likeness(spark, pairs):
-    table = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, "n int, a string, b string")
     prints = fingerprints(table, {"left": "a", "right": "b"}, keep=["n"])
     return [row[1] for row in sorted(prints.select("n", containment("left", "right")).collect())]
 
@@ -34,7 +35,8 @@ def likeness(spark, pairs):
 def test_cuts_equal_those_of_a_byte_by_byte_gear_hash():
     texts = odd_texts()[:-1] + [prose(seed, 30 * seed) for seed in range(30)]
     data, offsets = spans.flat_bytes(pa.array(texts))
-    chunks = [data[a:b].tobytes() for a, b in pairwise(chunk_fingerprints.cut_points(data, offsets, SIZES))]
+    cuts = chunk_fingerprints.cut_points(data, offsets, SIZES)
+    chunks = [data[start:end].tobytes() for start, end in pairwise(cuts)]
     assert chunks == [chunk for text in texts for chunk in plain_chunks(text)]
     sizes = np.array([len(chunk) for chunk in plain_chunks(prose(0, 20_000))])
     assert sizes.std() < sizes.mean() / 3
@@ -42,7 +44,8 @@ def test_cuts_equal_those_of_a_byte_by_byte_gear_hash():
 
 def test_containment_is_the_shared_share_of_chunk_bytes(spark):
     text, other = prose(1, 2000), prose(2, 2000)
-    edits = [text, "shifted " + text, text[:4000] + "!" + text[4000:], other + text, text[:6000], other]
+    inserted = text[:4000] + "!" + text[4000:]
+    edits = [text, "shifted " + text, inserted, other + text, text[:6000], other]
     own = set(plain_chunks(text))
     expected = [sum(map(len, own & set(plain_chunks(e)))) / sum(map(len, own)) for e in edits]
     found = likeness(spark, [(text, edit) for edit in edits])
@@ -60,6 +63,7 @@ def test_equal_texts_have_equal_fingerprints_wherever_they_stand(spark):
     docs = with_clashes(documents(spark, texts + texts[::-1], [*range(12), *reversed(range(12))]))
     rows = fingerprints(docs).select("doc_id", as_text("fingerprint")).collect()
     assert len(rows) == 24 and len(set(rows)) == 12
-    assert [len(value) for _, value in sorted(set(rows))] == [16 * len(set(plain_chunks(t))) for t in texts]
+    for (_, value), text in zip(sorted(set(rows)), texts):
+        assert len(value) == 16 * len(set(plain_chunks(text)))
     assert fingerprints(documents(spark, [])).collect() == []
     assert fingerprints(documents(spark, [None], [None])).collect() == [(None, [])]

@@ -16,10 +16,14 @@ def shingles(text):
 
 
 def test_every_standard_notice_is_found_at_any_offset(spark):
-    planted = [(template, offset) for template in standard_templates() for offset in (0, 5, 6, 7, 20)]
-    texts = [f"{prose(n, at)}\n{t.text.upper()} {prose(n, n % 3 * 9)}" for n, (t, at) in enumerate(planted)]
+    planted = [(template, at) for template in standard_templates() for at in (0, 5, 6, 7, 20)]
+    texts = [
+        f"{prose(n, at)}\n{template.text.upper()} {prose(n, n % 3 * 9)}"
+        for n, (template, at) in enumerate(planted)
+    ]
     rows = sorted(scan(documents(spark, texts)).collect())
-    assert [(r.licenses, r.containment, r.word) for r in rows] == [(t.license, 1, at) for t, at in planted]
+    found = [(row.licenses, row.containment, row.word) for row in rows]
+    assert found == [(template.license, 1, at) for template, at in planted]
 
 
 @pytest.mark.parametrize("settings", [ScanSettings(), ScanSettings(band_rows=2, recall=0.9999)])
@@ -52,7 +56,7 @@ def test_scattered_phrases_and_relatives_are_not_reported(spark):
         "Or the GNU General Public License, version 3",
     ]
     rows = sorted(scan(documents(spark, texts)).collect())
-    assert [row.licenses for row in rows] == [None, "GPL-2.0,all-rights-reserved", "GPL-2.0,GPL-3.0"]
+    assert [r.licenses for r in rows] == [None, "GPL-2.0,all-rights-reserved", "GPL-2.0,GPL-3.0"]
 
 
 def test_odd_rows_each_get_a_report(spark):
@@ -60,7 +64,8 @@ def test_odd_rows_each_get_a_report(spark):
     texts[11] += " all rights reserved"
     report = scan(with_clashes(documents(spark, texts, [*range(12), 12, 12, None])))
     found = sorted(((row.doc_id, row.n_licenses) for row in report.collect()), key=str)
-    assert found == sorted([*((n, 0) for n in range(11)), (11, 1), (12, 1), (12, 1), (None, 1)], key=str)
+    expected = [*((n, 0) for n in range(11)), (11, 1), (12, 1), (12, 1), (None, 1)]
+    assert found == sorted(expected, key=str)
     assert scan(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least 3 words"):
         scan(documents(spark, []), [Template("X", "X", "too short")])
@@ -77,5 +82,6 @@ def test_the_query_finds_what_searching_for_the_phrases_finds(spark, fleet):
     report = queries.license_report(spark, fleet)
     rows = report.join(load(spark, fleet, "documents"), "doc_id").collect()
     for row in rows:
-        assert (row.licenses or "") == ",".join(sorted(n for p, n in phrases.items() if p in row.text))
+        names = sorted(name for phrase, name in phrases.items() if phrase in row.text)
+        assert (row.licenses or "") == ",".join(names)
     assert any(row.licenses for row in rows) and not runs_python(report)

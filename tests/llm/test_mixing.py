@@ -40,11 +40,14 @@ def test_all_three_marginals_are_met(corpus):
         "topic": shares(rows, "topic", lambda row: row.size),
     }
     for column, target in wanted.items():
-        assert shares(rows, column, lambda r: r.size * r.keep_probability) == pytest.approx(target, abs=1e-5)
-        assert shares(rows, column, lambda r: r.size * r.sampled) == pytest.approx(target, abs=0.025)
+        expected = shares(rows, column, lambda row: row.size * row.keep_probability)
+        drawn = shares(rows, column, lambda row: row.size * row.sampled)
+        assert expected == pytest.approx(target, abs=1e-5)
+        assert drawn == pytest.approx(target, abs=0.025)
     assert shares(rows, "sampled", lambda row: row.size)[True] == pytest.approx(0.15, abs=0.01)
     assert not runs_python(mixed)
-    assert sorted(mix(corpus.repartition(7), TARGETS, 0.15, tokens=F.col("size")).collect()) == sorted(rows)
+    again = mix(corpus.repartition(7), TARGETS, 0.15, tokens=F.col("size"))
+    assert sorted(again.collect()) == sorted(rows)
 
 
 def test_a_class_too_small_is_kept_whole_and_the_others_make_up_for_it(corpus):
@@ -58,7 +61,8 @@ def test_raking_as_a_table_gives_the_same_probabilities(corpus):
 
     def chances(local_cells):
         mixed = mix(corpus, targets, 0.2, tokens=F.col("size"), local_cells=local_cells)
-        return [row[2] for row in sorted(mixed.select(*targets, "keep_probability").distinct().collect())]
+        cells = mixed.select(*targets, "keep_probability").distinct()
+        return [row.keep_probability for row in sorted(cells.collect())]
 
     assert chances(0) == pytest.approx(chances(1000))
 
@@ -68,7 +72,7 @@ def test_odd_rows_are_all_answered(spark):
     docs = with_clashes(documents(spark, texts, [*range(len(texts) - 2), 3, None]))
     rows = queries.mix_documents(docs).withColumn("n", word_tokens()).collect()
     assert Counter(row.text for row in rows) == Counter(texts)
-    assert all(0 < row.keep_probability <= 1 and row.n == len(words_of(row.text)) + 1 for row in rows)
+    assert all(0 < r.keep_probability <= 1 and r.n == len(words_of(r.text)) + 1 for r in rows)
     assert {(row.cell, row.topic) for row in rows} == {("extra", "general")}
     assert len({row.sampled for row in rows if row.doc_id == 3}) == 1
     assert queries.mix_documents(documents(spark, [])).collect() == []

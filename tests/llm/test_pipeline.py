@@ -19,7 +19,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, fleet):
     assert raw.dtypes == clean.dtypes == distinct.dtypes == mixed.dtypes
     assert ids_of(raw) > ids_of(clean) > ids_of(distinct) > ids_of(mixed) == ids_of(packed)
     assert ids_of(clean) == ids_of(queries.toxicity_scores(spark, fleet).where("predicted = 0"))
-    assert ids_of(distinct) == {row.component_id for row in simhash.near_duplicates(clean).collect()}
+    assert ids_of(distinct) == {r.component_id for r in simhash.near_duplicates(clean).collect()}
     assert mixed.exceptAll(raw).isEmpty()
     assert sorted(corpus_pipeline.run(spark, fleet).collect()) == sorted(packed.collect())
 

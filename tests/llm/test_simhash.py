@@ -9,7 +9,14 @@ from spindlecast.llm import queries, simhash
 from spindlecast.llm.components import with_component_ids
 from spindlecast.operators import skew
 from spindlecast.sources.tables import load
-from tests.llm.samples import documents, odd_texts, prose, smallest_reachable, with_clashes, words_of
+from tests.llm.samples import (
+    documents,
+    odd_texts,
+    prose,
+    smallest_reachable,
+    with_clashes,
+    words_of,
+)
 
 
 def plain_fingerprint(text):
@@ -20,7 +27,9 @@ def plain_fingerprint(text):
 
 
 def plain_components(prints, radius=4):
-    pairs = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
+    pairs = [
+        (a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius
+    ]
     return smallest_reachable(prints, pairs)
 
 
@@ -38,7 +47,8 @@ def test_odd_texts_have_the_defined_fingerprints_and_groups(spark):
 
 
 def test_the_query_equals_comparing_all_pairs(spark, fleet):
-    prints = {r.doc_id: plain_fingerprint(r.text) for r in load(spark, fleet, "documents").collect()}
+    docs = load(spark, fleet, "documents").collect()
+    prints = {row.doc_id: plain_fingerprint(row.text) for row in docs}
     groups = plain_components(prints)
     expected = {(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()}
     assert set(map(tuple, queries.simhash_duplicates(spark, fleet).collect())) == expected
@@ -78,7 +88,7 @@ def test_crowded_buckets_and_chains_lose_no_link(spark, monkeypatch):
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     table = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fingerprint long")
     rows = simhash.link_fingerprints(table, tile_rows=32).collect()
-    assert {row.doc_id: row.component_id for row in rows} == plain_components(dict(enumerate(values)))
+    assert {r.doc_id: r.component_id for r in rows} == plain_components(dict(enumerate(values)))
 
 
 def test_long_chains_are_joined_across_partitions(spark):

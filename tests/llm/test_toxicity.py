@@ -47,7 +47,8 @@ def test_document_labels_are_enough_to_locate_the_sentence(spark, model):
 def test_sentences_combine_by_noisy_or(spark, model):
     weak = toxicity.ToxicityModel(model.features, model.weights / 2, model.bias, model.leak)
     docs = documents(spark, ["", "grobnik.", "zwarf.", "grobnik. zwarf."])
-    none, first, second, both = (1 - row.score for row in sorted(toxicity.score(docs, weak).collect()))
+    rows = sorted(toxicity.score(docs, weak).collect())
+    none, first, second, both = (1 - row.score for row in rows)
     assert both == pytest.approx(first * second / none) and both < min(first, second)
 
 
@@ -60,7 +61,8 @@ def test_odd_texts_are_clean_and_keep_their_columns(spark, model):
     assert [row.doc_id for row in scores if row.score >= toxicity.THRESHOLD] == [50, 50]
     kept = toxicity.drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
-    assert sorted(kept.collect(), key=str) == sorted(docs.where("NOT doc_id <=> 50").collect(), key=str)
+    others = docs.where("NOT doc_id <=> 50")
+    assert sorted(kept.collect(), key=str) == sorted(others.collect(), key=str)
 
 
 def test_a_fit_stays_within_its_bounds(corpus, monkeypatch):
@@ -87,7 +89,8 @@ def test_held_out_labels_do_not_reach_the_model(corpus):
 
 
 def test_held_out_documents_are_judged_well(spark, large_fleet):
-    rows = queries.toxicity_scores(spark, large_fleet).join(load(spark, large_fleet, "labels"), "doc_id")
+    labels = load(spark, large_fleet, "labels")
+    rows = queries.toxicity_scores(spark, large_fleet).join(labels, "doc_id")
     unseen = rows.where("held_out").collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 4 == 2 for row in unseen)
     caught = sum(row.predicted * row.toxic for row in unseen)
