@@ -12,14 +12,10 @@ from spindlecast.functions.draws import SEED
 from spindlecast.ml.encoding import TARGET, TREE_INPUT, examples_of
 from spindlecast.ml.model import LifetimeModel
 from spindlecast.ml.regressors import OUTPUT, Candidate
-from spindlecast.ml.selection import run_race
-from spindlecast.operators.accuracy import mean_absolute
+from spindlecast.operators.accuracy import mean_absolute, root_mean_square
 from spindlecast.operators.preparation import is_test, is_train
-from spindlecast.schema import SERIAL
 from spindlecast.sources.workspace import checkpointed
 
-LEAF_SIZES = (2, 8, 32, 128)
-
 # Residuals are written out after this many trees. Until then, they are worked out from the trees.
 _TREES_PER_CHECKPOINT = 4
 
@@ -40,39 +36,43 @@ def boost(
     max_depth: int = 12,
     patience: int = 50,
     seed: int = SEED,
-    leaf_sizes: Sequence[int] = LEAF_SIZES,
+    min_leaf_rows: int = 5,
 ) -> Boosted:
     """Boost on the 'train' side of a split table until the 'test' side stops improving.
 
-    The first tree learns the labels, and each later one the signs of the residuals. The least rows
-    in a leaf are chosen from ``leaf_sizes`` on validation drives of the train side. Nothing else
-    but ``max_depth`` limits a tree.
+    Predictions start at the median. Each tree learns the signs of the residuals, which are the
+    gradient of absolute error, and is scaled by the learning rate and their typical size. Only
+    ``max_depth`` and ``min_leaf_rows`` limit a tree.
     """
-    settings = {"maxDepth": max_depth, "seed": seed}
-    shapes = [Candidate("tree", settings | {"minInstancesPerNode": size}) for size in leaf_sizes]
-    with examples_of(
-        table, features, [SERIAL, "split"], learn_from=is_train(), inputs=[TREE_INPUT]
-    ) as (rows, encoding):
-        race = run_race(rows.where(is_train()), shapes)
-        shape = race.candidates[race.ranking[0]]
-        # A sign is nothing against labels in the thousands, so it counts as a standard deviation.
-        unit = rows.where(is_train()).agg(F.stddev_pop(TARGET)).first()[0] or 1.0
-        rows = rows.drop(SERIAL).withColumn("residual", F.col(TARGET))
-        trees, weights, errors, best_round = [], [], [], 0
-        while len(trees) < min(max_rounds, best_round + patience):
-            weights.append(learning_rate * unit if trees else 1.0)
-            trees += shape.fit(rows.where(is_train())).stages
+    settings = {"maxDepth": max_depth, "minInstancesPerNode": min_leaf_rows, "seed": seed}
+    shape = Candidate("tree", settings)
+    examples = examples_of(table, features, ["split"], learn_from=is_train(), inputs=[TREE_INPUT])
+    with examples as (rows, encoding):
+        median = rows.where(is_train()).agg(F.median(TARGET)).first()[0]
+        one_leaf = Candidate("tree", {"maxDepth": 0}).fit(rows.withColumn(TARGET, F.lit(1.0)))
+        trees, weights, errors, best_round = [*one_leaf.stages], [median], [], 0
+        rows = rows.withColumn("residual", F.col(TARGET) - median)
+        size, _ = _size_and_test_error(rows)
+        while len(errors) < min(max_rounds, best_round + patience):
+            signs = rows.where(is_train()).withColumn(TARGET, F.signum("residual"))
+            trees += shape.fit(signs).stages
+            weights.append(learning_rate * size)
             left = F.col("residual") - weights[-1] * F.col(OUTPUT)
             rows = trees[-1].transform(rows).select("split", TREE_INPUT, left.alias("residual"))
             if len(trees) % _TREES_PER_CHECKPOINT == 0:
                 rows = checkpointed(rows)
-            rows = rows.withColumn(TARGET, F.signum("residual"))
-            errors.append(rows.where(is_test()).agg(mean_absolute(F.col("residual"))).first()[0] or 0)
+            size, error = _size_and_test_error(rows)
+            errors.append(error)
             best_round = errors.index(min(errors)) + 1
 
-    regressor = _as_one_model(table.sparkSession, trees[:best_round], weights)
-    notes = {"best_round": best_round, "settings": dict(shape.settings)}
-    return Boosted(LifetimeModel(encoding, PipelineModel([regressor]), notes), best_round, errors)
+    regressor = _as_one_model(table.sparkSession, trees[: best_round + 1], weights)
+    model = LifetimeModel(encoding, PipelineModel([regressor]), {"best_round": best_round})
+    return Boosted(model, best_round, errors)
+
+
+def _size_and_test_error(rows: DataFrame) -> tuple[float, float]:
+    train, test = (F.when(side, F.col("residual")) for side in (is_train(), is_test()))
+    return rows.agg(root_mean_square(train), F.zeroifnull(mean_absolute(test))).first()
 
 
 def _as_one_model(

@@ -162,7 +162,7 @@ def test_boosting(spark, fleet):
 def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_trees(spark, planted, tmp_path):
     rows = with_split(planted)
     model, best_round, errors = boosting.boost(
-        rows, ["smart_9_raw", "smart_197_raw"], learning_rate=0.01, max_depth=2, patience=2
+        rows, ["smart_9_raw", "smart_197_raw"], learning_rate=1.0, max_depth=2, patience=2
     )
     assert len(errors) == best_round + 2 < 100
     assert errors[best_round - 1] == min(errors) < errors[0]
@@ -291,7 +291,8 @@ def test_a_model_is_replaced_whole_and_only_by_a_successful_fit(spark, planted,
 def test_a_stop_inside_a_save_leaves_a_whole_model(
     spark, planted, tmp_path, monkeypatch, stop_at, survivor
 ):
-    path, writes, original = str(tmp_path / "model"), itertools.count(1), encoding.FeatureEncoding.save
+    path, writes = str(tmp_path / "model"), itertools.count(1)
+    original = encoding.FeatureEncoding.save
     old, new = (
         LifetimeModel.fit(planted, [name], Candidate("linear"))
         for name in ("smart_197_raw", "smart_9_raw")
@@ -325,18 +326,21 @@ def test_a_saved_ensemble_scores_like_the_original(spark, fleet, tmp_path):
     assert (scored.prediction == scored.prediction_before_save).all()
     assert_pending_sectors_shorten_life(fleet, scored, "prediction")
     forecast = forecasting.predict(spark, day, f"{tmp_path}/m", str(tmp_path))
-    assert mapping(forecast.predictions, "row_id", PREDICTION) == dict(zip(scored.row_id, scored.prediction))
+    predicted = mapping(forecast.predictions, "row_id", PREDICTION)
+    assert predicted == dict(zip(scored.row_id, scored.prediction))
 
 
 def test_sampled_history(spark, large_fleet, tmp_path):
-    result, report = training.fit_on_histories(load(spark, large_fleet, "drive_days"), str(tmp_path))
+    telemetry = load(spark, large_fleet, "drive_days")
+    result, report = training.fit_on_histories(telemetry, str(tmp_path))
     labels = sql(large_fleet, f"SELECT {SERIAL}, {LABEL} FROM ({drive_state.LIFETIME_LABEL_SQL})")
     assert_same_rows(rows_of(result.select(SERIAL, LABEL)), labels.fetchall())
     rows = result.toPandas()
     eligible = rows[rows.long_lived]
     assert abs(eligible.used.sum() - len(eligible) / 2) <= 2 * math.sqrt(len(eligible))
     assert rows[~rows.long_lived].used.all()
-    assert (rows.training_drives == rows.used.sum() - rows.groupby("fold").used.transform("sum")).all()
+    in_own_fold = rows.groupby("fold").used.transform("sum")
+    assert (rows.training_drives == rows.used.sum() - in_own_fold).all()
     assert report.first().mae == pytest.approx(mae(rows, rows.prediction))
     assert report.first().mae <= 0.7 * mae(rows, rows[LABEL].median())
     final = LifetimeModel.load(spark, str(tmp_path)).encoding
