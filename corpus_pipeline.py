@@ -4,12 +4,14 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of co
 works on everything the stage before it kept. All but the last return the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlecast.llm import queries, simhash, toxicity
 from spindlecast.llm.staging import stored
-from spindlecast.sources.tables import load
+from spindlecast.sources.tables import claim_output, load, write_parquet
 from spindlecast.sources.workspace import scratch_folder
 
 
@@ -56,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = stored(stage(spark, docs, sf_dir), folder)
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="Parquet folder for the layout of the sequences")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    claim_output(spark, args.output)
+    write_parquet(run(spark, args.tables), args.output)
+
+
+if __name__ == "__main__":
+    main()
