@@ -79,13 +79,14 @@ def _fit_ensemble(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _fit_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Save a model of history features and sampled negatives, and show its cross-validated error."""
+    """Save a model of history features and sampled negatives; show its cross-validated error."""
     settings = args.min_days, args.rate, args.folds, args.seed
-    return training.fit_on_histories(read_table(spark, args.telemetry), args.model, *settings).report
+    telemetry = read_table(spark, args.telemetry)
+    return training.fit_on_histories(telemetry, args.model, *settings).report
 
 
 def _risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write each working drive's daily chance of failing within a month, and show the test error."""
+    """Write each working drive's daily chance of failing within a month; show the test error."""
     return training.fit_failure_risk(read_table(spark, args.telemetry), args.output).report
 
 
@@ -165,7 +166,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("statistics", _statistics, "folder", "spell_table", fraction=KEPT_FRACTION)
     for name, run in (("fit", _fit), ("fit-ensemble", _fit_ensemble)):
         add(name, run, "training", "model", time_limit=30, null_threshold=NULL_THRESHOLD)
-    add("fit-history", _fit_history, "telemetry", "model", min_days=730, rate=0.5, folds=5, seed=SEED)
+    sampling = {"min_days": 730, "rate": 0.5, "folds": 5, "seed": SEED}
+    add("fit-history", _fit_history, "telemetry", "model", **sampling)
     add("risk", _risk, "telemetry", "output")
     add("search", _search, "training", "model", time_limit=training.LONG_TIME_LIMIT)
     add("evaluate", _evaluate, "training", "model")

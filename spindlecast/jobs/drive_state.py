@@ -82,7 +82,8 @@ def resume_training_table(
     if changed:
         late = identified(telemetry).where(F.col("date").cast("string").isin(*changed))
         delivery = Batch(hashlib.sha256(repr(sorted(changed.items())).encode()).hexdigest(), 0)
-        late_rows(spark, store).append(late.withColumn("reason", F.lit("day_already_held")), delivery)
+        late = late.withColumn("reason", F.lit("day_already_held"))
+        late_rows(spark, store).append(late, delivery)
     if new or not versions.exists():
         if held:
             telemetry = telemetry.where(F.col("date") > datetime.date.fromisoformat(max(held)))

@@ -58,7 +58,7 @@ def quarantine_telemetry(telemetry: DataFrame, output: str) -> DataFrame:
 
 
 def _has_lost_a_day(files: DailyFiles, held: dict[str, int], pending: list[FileDay]) -> bool:
-    """Tell whether a stored day has no files or no rows now, so that writing it replaces nothing."""
+    """Tell whether a stored day has no files or no rows now, so that no write would replace it."""
     if not held.keys() <= {str(day.day) for day in files.days}:
         return True
     changed = [day for day in pending if str(day.day) in held]

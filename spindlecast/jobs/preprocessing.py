@@ -98,13 +98,14 @@ def resume_from_files(
     stretch, saved = files.of_days(new), load_reported_state(spark, saved_path)
     with stretch.read([*_KEY_COLUMNS, *stretch.readings], with_presence=True) as lines:
         rejects.append(lines.rejects)
-        table = checkpointed(state.resume_from_rows(saved, lines.rows, stretch.reading_groups, bonus))
+        table = state.resume_from_rows(saved, lines.rows, stretch.reading_groups, bonus)
+        table = checkpointed(table)
     _save_with_days(table, output, held, new)
     return table
 
 
 def resume_by_quarter(spark: SparkSession, folder: str, saved_path: str, output: str) -> DataFrame:
-    """Resume once per calendar quarter of the files, writing ``through-<last day>`` below output."""
+    """Resume once per calendar quarter of the files, into ``<output>/through-<last day>``."""
     quarter_ends = {
         (day.year, (day.month - 1) // 3): day for day, *_ in DailyFiles(spark, folder).days
     }
@@ -132,7 +133,9 @@ def _held_days(spark: SparkSession, table_path: str | None) -> dict[str, int]:
     return {}
 
 
-def _save_with_days(table: DataFrame, output: str, held: dict[str, int], new: list[FileDay]) -> None:
+def _save_with_days(
+    table: DataFrame, output: str, held: dict[str, int], new: list[FileDay]
+) -> None:
     save_state(table, output)
     days = held | {str(day.day): day.fingerprint for day in new}
     (Location(table.sparkSession, output) / HELD_DAYS_FILE).write_text(json.dumps(days))

@@ -93,7 +93,7 @@ def load_bags(spark: SparkSession, path: str) -> dict[str, Bag]:
     count = sum(sum(folds.values()) for _, folds, _, _ in index)
     loaded = iter(concurrently(spark, PipelineModel.load, (f"{path}/{at}" for at in range(count))))
     return {
-        name: Bag({c: list(itertools.islice(loaded, n)) for c, n in folds.items()}, level, (*below,))
+        name: Bag({c: [*itertools.islice(loaded, n)] for c, n in folds.items()}, level, (*below,))
         for name, folds, level, below in index
     }
 

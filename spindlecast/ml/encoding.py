@@ -139,18 +139,20 @@ class FeatureEncoding:
             clipped = f"least(greatest(_numbers[{index}], {low!r}D), {high!r}D) - ({low!r}D)"
             scaled += [clipped, f"log1p({clipped})"]
         if not codes:
-            return table.select("*", _vector(_doubles(scaled), LINEAR_INPUT, {"num_attrs": len(scaled)}))
+            layout = {"num_attrs": len(scaled)}
+            return table.select("*", _vector(_doubles(scaled), LINEAR_INPUT, layout))
         indices = [
             F.coalesce(codes[name], F.lit(count)).alias(
                 f"{codes[name]}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": count}}
             )
             for name, count in self.categories.items()
         ]
-        names, vectors = ([f"{code}_{kind}" for code in codes.values()] for kind in ("index", "hot"))
+        names, vectors = ([f"{code}_{end}" for code in codes.values()] for end in ("index", "hot"))
         numbers = _vector(_doubles(scaled), "_scaled", {"num_attrs": len(scaled)})
         table = table.select("*", numbers, *indices)
         # The sizes are in the metadata, so this fit reads no rows.
-        one_hot = OneHotEncoder(inputCols=names, outputCols=vectors, handleInvalid="keep").fit(table)
+        encoder = OneHotEncoder(inputCols=names, outputCols=vectors, handleInvalid="keep")
+        one_hot = encoder.fit(table)
         parts = [*vectors, "_scaled"] if scaled else vectors
         assembler = VectorAssembler(inputCols=parts, outputCol=LINEAR_INPUT)
         return assembler.transform(one_hot.transform(table)).drop("_scaled", *names, *vectors)
@@ -207,7 +209,8 @@ def _learn_codes(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, int
     code = F.row_number().over(by_frequency) - 1
     coded = checkpointed(counted.select("feature", "_category", code.alias("_code")))
     sizes = dict(coded.groupBy("feature").count().collect())
-    return {name: sizes.get(name, 0) for name in columns}, Lookup(coded.drop("feature"), "_category")
+    codes = Lookup(coded.drop("feature"), "_category")
+    return {name: sizes.get(name, 0) for name in columns}, codes
 
 
 def _learn_spreads(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, Spread], int]:

@@ -120,7 +120,8 @@ class Candidate:
                 # With so few different rows, the first tree learns all there is.
                 settings["maxIter"] = 1
         if self.input == TREE_INPUT:
-            nominal = rows.schema[TREE_INPUT].metadata["ml_attr"].get("attrs", {}).get("nominal", [])
+            layout = rows.schema[TREE_INPUT].metadata["ml_attr"]
+            nominal = layout.get("attrs", {}).get("nominal", [])
             settings.setdefault("maxBins", max([32, *(digit["num_vals"] for digit in nominal)]))
         fitted = estimator(labelCol=TARGET, predictionCol=OUTPUT, **settings).fit(rows)
         if self.family == "median_tree":
@@ -135,7 +136,9 @@ class Errors(NamedTuple):
     rmse: float
 
 
-def portfolio(families: Sequence[str] = tuple(SEARCH_RANGES), seed: int = SEED) -> Iterator[Candidate]:
+def portfolio(
+    families: Sequence[str] = tuple(SEARCH_RANGES), seed: int = SEED
+) -> Iterator[Candidate]:
     """Give each family's defaults, then new settings drawn on a log scale, family after family.
 
     It ends only if a thousand draws in a row bring nothing new.

@@ -41,7 +41,7 @@ def concordance_by_run(log: DataFrame, spells: DataFrame) -> DataFrame:
     inside = _pairs(halves, [*_GROUP, "range"], PREDICTION)
     inside = inside.withColumn("pairs", F.col("pairs") + F.col("tied_pairs"))
     between = _pairs(halves, list(_GROUP), "range").drop("tied_pairs")
-    sizes = alike.selectExpr(*RUN, "count AS drives", "nvl2(actual_days, count, 0) AS failed_drives")
+    sizes = alike.selectExpr(*RUN, "count drives", "nvl2(actual_days, count, 0) failed_drives")
 
     counts = log.select(*RUN).distinct()
     for part in (sizes, inside, between):
@@ -65,7 +65,7 @@ def _halves(alike: DataFrame) -> DataFrame:
 
 
 def _pairs(halves: DataFrame, within: list[str], order: str) -> DataFrame:
-    """Count the early-late ``pairs`` that ``order`` tells apart, those it has right, and the ties."""
+    """Count the early-late ``pairs`` that ``order`` tells apart, those it has right, and ties."""
     steps = halves.groupBy(*within, order).agg(*(F.sum(c).alias(c) for c in ("early", "late")))
     so_far = Window.partitionBy(*within).orderBy(order)
     early, late = F.col("early"), F.col("late")

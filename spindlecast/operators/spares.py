@@ -1,7 +1,7 @@
 """Size stocks of spare drives from failure rates that are themselves uncertain.
 
 A model's daily failure rate has a gamma prior around the fleet's, and its own history updates that.
-Its failures in the lead time are then negative binomial. A model seen for a few days is thus planned
+Its failures in the lead time are then negative binomial. A model seen for a few days is planned
 like the fleet, with a wide margin, and a well-known one by its own rate, with a narrow one.
 """
 
@@ -55,7 +55,7 @@ def plan_spares(
 
 
 def _prior(history: DataFrame) -> tuple[float, float | None]:
-    """Express the prior as imagined failures and days, by how much more than chance models differ."""
+    """Give the prior as imagined failures and days, by how much more than chance models differ."""
     failures, days = history.selectExpr("sum(failures) + 0.5D", "sum(drive_day_count)").first()
     weakest, strongest = _PRIOR_FAILURES
     if not days:

@@ -238,7 +238,8 @@ def resume_from_daily_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 # The table ``saved`` after one run over the files of the quarter that starts on ``$quarter``.
 RESUMED_QUARTER_SQL = f"""
 WITH {_KEPT}, days AS (
-    SELECT *, max(date) OVER () AS last_day, min(date) OVER (PARTITION BY serial_number) AS first_day
+    SELECT *, max(date) OVER () AS last_day,
+        min(date) OVER (PARTITION BY serial_number) AS first_day
     FROM kept WHERE date_trunc('quarter', date) = $quarter
 ), drives AS (
     SELECT serial_number, bool_or(first_day < last_day) AS in_time,

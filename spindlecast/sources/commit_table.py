@@ -107,7 +107,9 @@ class CommitTable:
             parts = {folder: size for folder, size in parts.items() if folder not in small}
         self._commit(parts, rows, batch, {})
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, note: dict | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, batch: Batch | None = None, note: dict | None = None
+    ) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         self._commit({}, rows, batch, note or {})
 
@@ -133,7 +135,9 @@ class CommitTable:
         folders = {name for name in self._root.names() if name[0].isdigit()}
         return self._paths(sorted(folders - self._needed_by(versions)))
 
-    def _commit(self, kept: dict[str, int], rows: DataFrame, batch: Batch | None, note: dict) -> None:
+    def _commit(
+        self, kept: dict[str, int], rows: DataFrame, batch: Batch | None, note: dict
+    ) -> None:
         latest = self.latest()
         if batch and latest.holds(batch):
             return

@@ -75,7 +75,8 @@ class DailyFiles:
     def __init__(self, spark: SparkSession, folder: str, paths: Sequence[str] | None = None):
         self._spark = spark
         self._root = Location(spark, folder)
-        self._patterns = [whole_tree(spark, folder)] if paths is None else [*map(literal_path, paths)]
+        whole = paths is None
+        self._patterns = [whole_tree(spark, folder)] if whole else list(map(literal_path, paths))
         self._only_days: list[datetime.date] | None = None
 
     def of_days(self, days: Sequence[FileDay]) -> "DailyFiles":
@@ -93,7 +94,7 @@ class DailyFiles:
     def days(self) -> list[FileDay]:
         """List the days that have files, oldest first, from the folder listing alone."""
         files = self._listing.where(F.col("file_day").isNotNull()).groupBy("file_day")
-        return sorted(FileDay(*row) for row in files.agg(F.count("*"), F.bit_xor("stamp")).collect())
+        return sorted(map(FileDay._make, files.agg(F.count("*"), F.bit_xor("stamp")).collect()))
 
     @property
     def readings(self) -> list[str]:

@@ -100,7 +100,7 @@ def literal_path(path: str) -> str:
 def whole_tree(spark: SparkSession, folder: str) -> str:
     """Give a pattern under which a recursive reader sees the files of every folder below this one.
 
-    Spark's listing passes over folders named ``_*`` or ``.*``, but reads them if they are asked for.
+    Spark's listing passes over folders named ``_*`` or ``.*``, unless they are asked for.
     """
     root, levels, hidden = literal_path(folder.rstrip("/")), "", [""]
     while Location(spark, f"{root}{levels}/*").matches_anything():

@@ -178,7 +178,7 @@ def load_reported_state(spark: SparkSession, path: str | None) -> DataFrame:
     text = _csv_text(spark, path)
     readings = readings_in(text)
     cells = f"array({', '.join(readings)})"
-    places = F.expr(f"array_compact(transform({cells}, (cell, place) -> if(cell != '', place, NULL)))")
+    places = F.expr(f"array_compact(transform({cells}, (cell, i) -> if(cell != '', i, NULL)))")
     filled = sorted(row[0] for row in text.select(F.explode(places)).distinct().collect())
     kept = [*LABEL_COLUMNS, *(readings[place] for place in filled)]
     return conform(_typed(text.selectExpr(*(name for name in kept if name in text.columns))), kept)

@@ -139,7 +139,7 @@ def test_folding_keeps_the_total_and_removes_only_its_own_versions(spark, tmp_pa
     for _ in range(4):
         stored.fold(spark.range(1, 2), total, max_parts=2)
     assert rows_of(stored.read()) == [(104,)]
-    assert [name[:10] for name in sorted(os.listdir(tmp_path))] == [f"{0:010}", f"{4:010}", "_commits"]
+    assert [int(name[:10]) for name in sorted(os.listdir(tmp_path)) if name != "_commits"] == [0, 4]
     assert stored.unused_folders(1) == [str(min(tmp_path.iterdir()))]
 
 

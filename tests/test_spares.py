@@ -24,7 +24,8 @@ def test_spares_suffice_in_about_95_percent_of_simulated_fleets(spark, most_days
 
 def test_a_few_days_of_history_barely_move_a_plan(spark):
     rows = [("known", 35, 10**6, 1000), ("unlucky", 35, 9, 1), ("lucky", 35, 10, 0)]
-    spares = mapping(planned(spark, [*rows, ("other", 1, 10**6, 1000), ("new", 35, None, None)]), "model", "spares")
+    rows += [("other", 1, 10**6, 1000), ("new", 35, None, None)]
+    spares = mapping(planned(spark, rows), "model", "spares")
     # At the known rate 3.15 drives fail, and 6 is the 95th percentile of that Poisson count.
     assert spares["known"] == 6
     assert 6 <= spares["lucky"] <= spares["new"] <= spares["unlucky"] <= 8

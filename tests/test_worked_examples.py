@@ -83,7 +83,7 @@ TABLES = {
     "submission_template": ("row_id serial_number", (0, "A"), (1, "A"), (2, _), (3, "a"), (4, "D")),
     "csv_lines": (
         "file_path line_no line_text",
-        *((path, n, line) for path, lines in FILES.items() for n, line in enumerate(lines, len(path))),
+        *((path, *line) for path, lines in FILES.items() for line in enumerate(lines, len(path))),
     ),
 }
 
