@@ -25,7 +25,8 @@ def salt_for(table: DataFrame) -> Column:
 
     Unlike a random salt, it is the same when a lost task runs again.
     """
-    return F.pmod(F.expr("hash(spark_partition_id(), *)"), F.lit(spread_of(table)))
+    hashable = "".join(f", {quoted(name)}" for name, kind in table.dtypes if "map<" not in kind)
+    return F.pmod(F.expr(f"hash(spark_partition_id(){hashable})"), F.lit(spread_of(table)))
 
 
 def is_hot(table: DataFrame, key: str) -> Column:
