@@ -97,7 +97,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     kept = judged.where(F.col("kept").isNull()).select("doc.*")
     if exceptions.answers.where("kept").isEmpty():
         return kept
-    return kept.union(judged.where("kept").select("doc").distinct().select("doc.*"))
+    # As JSON, even rows with map columns can be compared.
+    repeated = judged.where("kept").withColumn("content", F.to_json("doc"))
+    return kept.union(repeated.dropDuplicates(["content"]).select("doc.*"))
 
 
 def key_masks(nodes: int, radius: int, bucket_rows: int) -> list[int]:

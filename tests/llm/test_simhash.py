@@ -98,10 +98,13 @@ def test_long_chains_are_joined_across_partitions(spark):
     assert dict(sizes.collect()) == {20_001: 10_000, 1: 20_000}
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     long, other = prose(1, 3000), prose(2, 50)
     texts = [long + " end", long, long, other, other, None, "", prose(3, 50)]
     docs = with_clashes(documents(spark, texts, ids=[4, 7, 9, 2, 2, 6, 5, None]))
+    docs = docs.selectExpr("*", "map('id', doc_id) AS meta")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [2, 4, 5, None]
