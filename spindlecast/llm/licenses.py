@@ -11,10 +11,14 @@ Texts are never shuffled. Only the few passages around retrieved windows are.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlecast.llm import spans
 from spindlecast.llm.license_templates import Template, standard_templates
 from spindlecast.llm.staging import stored
 from spindlecast.llm.topics import lower_words
@@ -67,36 +71,8 @@ def find_notices(
     share an id are reported together. A template shorter than a shingle raises a ``ValueError``.
     """
     templates = standard_templates() if templates is None else templates
-    library = _library(docs, templates, settings)
-    sizes = [row[0] for row in library.select(F.size("wanted")).distinct().collect()]
-    if 0 in sizes:
-        raise ValueError(f"every template needs at least {settings.shingle_words} words")
-    bands = max(map(settings.bands_for, sizes), default=1)
-    library_bytes = sum(64 * bands + 16 * len(template.text) for template in templates)
-    sent = F.broadcast if library_bytes <= MAX_BROADCAST_BYTES else lambda table: table
-
-    # A notice that touches the window lies within its own length of it, or twice that with gaps.
-    begin = F.greatest(F.col("start") - 2 * F.col("reach"), F.lit(0))
-    size = F.col("start") - begin + settings.window_shingles + 2 * F.col("reach")
-    passages = (
-        _window_bands(docs, bands, settings)
-        .join(sent(_template_bands(library, bands, settings)), "key")
-        .withColumns({"begin": begin, "words": F.slice("words", begin + 1, size)})
-        .select("doc_id", "template", "begin", "words")
-        .distinct()
-        .withColumn("present", _shingles(F.col("words"), settings.shingle_words))
-        .join(sent(library), "template")
-        .withColumn("shared", F.array_intersect("present", "wanted"))
-    )
-    verified = passages.select(
-        "doc_id",
-        "license",
-        "family",
-        "reach",
-        (F.size("shared") / F.size("wanted")).alias("containment"),
-        (F.col("begin") + F.array_position("present", F.get("shared", 0)) - 1).alias("word"),
-    ).where(F.col("containment") >= settings.min_containment)
-
+    lots = _lots(templates, settings)
+    verified = reduce(DataFrame.union, (_verified_matches(docs, lot, settings) for lot in lots))
     nearby = Window.partitionBy("doc_id", "family").orderBy("word")
     nearby = nearby.rangeBetween(-settings.window_shingles, settings.window_shingles)
     return (
@@ -141,6 +117,48 @@ def scan(
     )
 
 
+def _lots(templates: Sequence[Template], settings: ScanSettings) -> list[Sequence[Template]]:
+    """Divide templates into lots that are small enough to broadcast. Each lot costs a scan."""
+    # A text has fewer shingles than characters, and the extreme sizes need the most bands.
+    longest = max((len(template.text) for template in templates), default=0) + 1
+    bands = max(map(settings.bands_for, (1, longest)))
+    sizes = np.array([64 * bands + 32 * len(template.text) for template in templates], np.int64)
+    bounds = spans.batch_bounds(sizes, MAX_BROADCAST_BYTES)
+    return [templates[start:end] for start, end in pairwise(bounds)] or [[]]
+
+
+def _verified_matches(
+    docs: DataFrame, templates: Sequence[Template], settings: ScanSettings
+) -> DataFrame:
+    """Retrieve templates by their bands, and keep the passages that contain enough of one."""
+    library = _library(docs, templates, settings)
+    sizes = [row[0] for row in library.select(F.size("wanted")).distinct().collect()]
+    if 0 in sizes:
+        raise ValueError(f"every template needs at least {settings.shingle_words} words")
+    bands = max(map(settings.bands_for, sizes), default=1)
+
+    # A notice that touches the window lies within its own length of it, or twice that with gaps.
+    begin = F.greatest(F.col("start") - 2 * F.col("reach"), F.lit(0))
+    size = F.col("start") - begin + settings.window_shingles + 2 * F.col("reach")
+    passages = (
+        _window_bands(docs, bands, settings)
+        .join(F.broadcast(_template_bands(library, bands, settings)), "key")
+        .withColumns({"begin": begin, "words": F.slice("words", begin + 1, size)})
+        .select("doc_id", "template", "begin", "words")
+        .distinct()
+        .withColumn("present", _shingles(F.col("words"), settings.shingle_words))
+        .join(F.broadcast(library), "template")
+        .withColumn("shared", F.array_intersect("present", "wanted"))
+    )
+    return passages.select(
+        "doc_id",
+        "license",
+        "family",
+        (F.size("shared") / F.size("wanted")).alias("containment"),
+        (F.col("begin") + F.array_position("present", F.get("shared", 0)) - 1).alias("word"),
+    ).where(F.col("containment") >= settings.min_containment)
+
+
 def _library(docs: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
     """Number the templates, and list each one's distinct shingles and its length in words."""
     rows = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from spindlecast.llm import queries
+from spindlecast.llm import licenses, queries
 from spindlecast.llm.license_templates import Template, standard_templates
 from spindlecast.llm.licenses import ScanSettings, find_notices, scan
 from spindlecast.sources.tables import load
@@ -48,7 +48,9 @@ def test_bands_reach_the_recall_for_every_template_size():
         assert (1 - settings.band_collision(size)) ** settings.bands_for(size) <= 0.001
 
 
-def test_scattered_phrases_and_relatives_are_not_reported(spark):
+@pytest.mark.parametrize("lot_bytes", [10**8, 10**5])
+def test_scattered_phrases_and_relatives_are_not_reported(spark, monkeypatch, lot_bytes):
+    monkeypatch.setattr(licenses, "MAX_BROADCAST_BYTES", lot_bytes)
     texts = [
         f"under the MIT {prose(0, 200)} the MIT License",
         "Under the GNU General Public License, version 2. All rights reserved.",
