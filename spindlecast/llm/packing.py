@@ -7,7 +7,6 @@ sequence and offset by arithmetic. The packing is thus global, though no task se
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.llm import cutting_plan, spans
 from spindlecast.llm.staging import stored
-from spindlecast.llm.tokenizing import StretchMemo, encode_each, read_tokenizer
+from spindlecast.llm.tokenizing import StretchMemo, read_tokenizer, stretch_encoder
 from spindlecast.llm.workers import Batches, map_batches, texts_of
 from spindlecast.operators.skew import look_up
 from spindlecast.sources.tables import constant, literal_table
@@ -39,7 +38,7 @@ def token_pieces(
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def work(batches: Batches) -> Iterator[pa.RecordBatch]:
-        memo = StretchMemo(partial(encode_each, tokenizer.value))
+        memo = StretchMemo(stretch_encoder(tokenizer.value))
         for batch in batches:
             encoded, first_stretches = memo.look_up(batch["text"])
             first_ids = encoded.offsets.to_numpy().astype(np.int64)[first_stretches]

@@ -4,15 +4,18 @@ Texts are cut before blanks into *stretches*, at places where no token can span
 then works out each distinct stretch once and remembers the result.
 """
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from spindlecast.llm import spans
 
@@ -24,6 +27,17 @@ _FRESH_BYTES = 2**13
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _PROBE = "It's one of  the \t tests,\n\nwith 12 'wide'   spaces: É ́x.\nEnd \n"
 
+# Stretches whose byte-level pre-tokens are evident: a line break, a word, closing punctuation.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ɏА-я", ".,;:!?"
+_PLAIN_WORD = re.compile(f"(\n?)( ?[{_LETTERS}]+)([{_MARKS}]*)")
+
+# Byte-level vocabularies spell the invisible bytes, in order, with the characters from U+0100.
+_INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Locate a vocabulary file in a folder, by default the one named by ``TOKENIZER_DIR``."""
@@ -60,6 +74,39 @@ def encode_each(tokenizer: Tokenizer, strings: list[str]) -> pa.Array:
     return pa.ListArray.from_arrays(spans.offsets_of(sizes), pa.array(encoding.ids, pa.uint32()))
 
 
+def stretch_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.Array]:
+    """Give the quickest function that equals :func:`encode_each` for this tokenizer.
+
+    The library spends most of its time on tracking offsets. Under a plain byte-level tokenizer,
+    ordinary words can skip that and go straight to its merges.
+    """
+    splitter = tokenizer.pre_tokenizer
+    is_plain = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(
+            re.fullmatch(f"[{_LETTERS}{_MARKS}]+", token.content)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
+    return partial(_merge_each if is_plain else encode_each, tokenizer)
+
+
+def _merge_each(tokenizer: Tokenizer, strings: list[str]) -> pa.Array:
+    merge, ids, offsets = tokenizer.model.tokenize, [], [0]
+    for text in strings:
+        if word := _PLAIN_WORD.fullmatch(text):
+            for part in filter(None, word.groups()):
+                spelled, _ = codecs.charmap_decode(part.encode(), None, _BYTE_SPELLING)
+                ids += [token.id for token in merge(spelled)]
+        else:
+            ids += tokenizer.encode(text, add_special_tokens=False).ids
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.uint32()))
+
+
 def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts into stretches without copying them, and give the offsets between texts.
 
