@@ -12,13 +12,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlecast.llm import spans
 from spindlecast.llm.license_templates import Template, standard_templates
 from spindlecast.llm.staging import stored
 from spindlecast.llm.topics import lower_words
@@ -117,14 +114,18 @@ def scan(
     )
 
 
-def _lots(templates: Sequence[Template], settings: ScanSettings) -> list[Sequence[Template]]:
+def _lots(templates: Sequence[Template], settings: ScanSettings) -> list[list[Template]]:
     """Divide templates into lots that are small enough to broadcast. Each lot costs a scan."""
     # A text has fewer shingles than characters, and the extreme sizes need the most bands.
     longest = max((len(template.text) for template in templates), default=0) + 1
     bands = max(map(settings.bands_for, (1, longest)))
-    sizes = np.array([64 * bands + 32 * len(template.text) for template in templates], np.int64)
-    bounds = spans.batch_bounds(sizes, MAX_BROADCAST_BYTES)
-    return [templates[start:end] for start, end in pairwise(bounds)] or [[]]
+    lots, size = [[]], 0
+    for template in templates:
+        if size >= MAX_BROADCAST_BYTES:
+            lots, size = [*lots, []], 0
+        lots[-1].append(template)
+        size += 64 * bands + 32 * len(template.text)
+    return lots
 
 
 def _verified_matches(
