@@ -45,16 +45,18 @@ def build_training_table(
     days = files.days
     states, rejects = CommitTable(spark, f"{work_folder}/states"), rejects_log(spark, work_folder)
     done, drives = _furthest_valid_save(states, days)
-    rejects.append(files.misnamed_files())
+    unread = files.of_days(days[done:])
+    if done == len(days):
+        rejects.append(files.misnamed_files())
 
     for end in [*range(1, len(days), interval), len(days)]:
         if end <= done:
             continue
-        stretch = files.of_days(days[done:end])
-        with stretch.read([*_KEY_COLUMNS, *stretch.readings], with_presence=True) as lines:
-            rejects.append(lines.rejects)
+        columns = [*_KEY_COLUMNS, *unread.readings]
+        with unread.of_days(days[done:end]).read(columns, with_presence=True) as (rows, skipped):
+            rejects.append(skipped.union(files.misnamed_files()) if end == len(days) else skipped)
             states.replace(
-                file_histories.extend_histories(drives, lines.rows, stretch.reading_groups),
+                file_histories.extend_histories(drives, rows, unread.reading_groups),
                 note={"days": end, "fingerprint": fingerprint_of(days[:end])},
             )
         done, drives = end, states.read()

@@ -80,12 +80,14 @@ class DailyFiles:
         self._only_days: list[datetime.date] | None = None
 
     def of_days(self, days: Sequence[FileDay]) -> "DailyFiles":
-        """Narrow this reader to some of its :attr:`days`. Headers found so far are passed on."""
+        """Narrow this reader to some of its :attr:`days`.
+
+        If it has read its headers, they are passed on, and :attr:`readings` stays as it is.
+        """
         narrow = copy.copy(self)
         narrow._only_days = [day.day for day in days]
         known = vars(narrow)
-        for summary in ("days", "_totals"):
-            known.pop(summary, None)
+        known.pop("days", None)
         for table in known.keys() & {"_listing", "_text", "_headers"}:
             known[table] = narrow._narrowed(known[table])
         return narrow
