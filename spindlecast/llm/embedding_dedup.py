@@ -12,7 +12,7 @@ threshold's angle of one pivot all link with each other, so such a *clique* only
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -70,7 +70,7 @@ def near_duplicates(
         )
         nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), folder)
         lattice = LatticeHash.tuned(nodes.count() / cell_rows, threshold, recall)
-        findings = stored(_compare(nodes, lattice, threshold, tile_rows, folder), folder)
+        findings = _compare(nodes, lattice, threshold, tile_rows, folder)
         partners = findings.groupBy("node").agg(F.sum("partners").alias("partners"))
         answers = with_component_ids(nodes.drop("embedding"), findings.select("hub", "node"))
         answers = answers.join(partners, "node", "left").selectExpr(
@@ -94,11 +94,17 @@ def _compare(
     vectors = nodes.select("node", "copies", "embedding")
     pivots = _pivots(vectors, lattice, tile_rows)
     hashed = stored(_hashed(vectors, lattice, pivots, threshold), folder)
-    entries = hashed.select("*", F.posexplode("cells").alias("place", "bucket"))
-    entries = entries.withColumn("at_home", F.col("place") % (1 + lattice.probes) == 0)
-    tiles = tiled(entries.drop("cells", "place"), tile_rows)
-    work = partial(_tile_findings, lattice, threshold)
-    findings = map_batches(tiles, work, "node long, hub long, partners long")
+    work, width = partial(_tile_findings, lattice, threshold), 1 + lattice.probes
+
+    def compare_in(table: int) -> DataFrame:
+        cells = F.slice("cells", table * width + 1, width)
+        entries = hashed.select("*", F.posexplode(cells).alias("place", "bucket"))
+        entries = entries.withColumn("at_home", F.col("place") == 0).drop("cells", "place")
+        found = map_batches(tiled(entries, tile_rows), work, "node long, hub long, partners long")
+        return stored(found, folder)
+
+    # One table at a time, so that the disk never holds more than that table's copies of a vector.
+    findings = reduce(DataFrame.union, map(compare_in, range(lattice.tables)))
     if not pivots:
         return findings
     members = hashed.select("node", "copies", "clique").dropna()
