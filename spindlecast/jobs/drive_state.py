@@ -113,7 +113,12 @@ def write_snapshots(
 
 
 def _daily_checksums(telemetry: DataFrame) -> dict[str, str]:
-    """Sum up which drives reported what flag on each day. The calendar bounds the result."""
-    checksum = F.concat_ws(":", F.count("*"), F.sum(F.hash(SERIAL, "failure")))
+    """Sum up all that the drives reported on each day. The calendar bounds the result.
+
+    Spark's hash passes over nulls, so neither the order of the columns nor empty ones matter.
+    """
+    reported = sorted({*BASE_COLUMNS, *readings_in(telemetry)}.intersection(telemetry.columns))
+    cells = ", ".join(f"nvl2({name}, hash('{name}'), NULL), {name}" for name in reported)
+    checksum = F.expr(f"concat_ws(':', count(*), sum(hash({cells})))")
     days = identified(telemetry).groupBy("date").agg(checksum)
     return {day.isoformat(): value for day, value in days.collect()}

@@ -189,6 +189,20 @@ def test_late_rows_for_a_held_day_are_set_aside_once(spark, tmp_path):
     assert rows_of(late.select(SERIAL, "date", "reason")) == [("C", day(1), "day_already_held")]
 
 
+def test_a_corrected_day_is_set_aside_but_one_in_another_layout_is_not(spark, tmp_path):
+    telemetry, store = five_days(spark).withColumn("smart_7_raw", F.lit(1)), str(tmp_path)
+    drive_state.resume_training_table(telemetry, store)
+    drive_state.resume_training_table(
+        telemetry.selectExpr("bigint(NULL) AS smart_8_raw", *reversed(telemetry.columns)), store
+    )
+    assert not drive_state.late_rows(spark, store).exists()
+
+    corrected = F.when(F.col("date") == day(2), 9).otherwise(1)
+    drive_state.resume_training_table(telemetry.withColumn("smart_7_raw", corrected), store)
+    late = drive_state.late_rows(spark, store).read()
+    assert set(rows_of(late.select("date", "smart_7_raw"))) == {(day(2), 9)}
+
+
 def test_statistics_do_not_store_a_spell_twice(spark, tmp_path):
     folder, path = write_files(tmp_path / "in", five_daily_files()), str(tmp_path / "spells")
     for _ in range(2):
