@@ -1,21 +1,19 @@
 """Restore a folder tree from an archive that holds one row per line of text."""
 
-import itertools
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.sources.filesystem import Location
+from spindlecast.sources.renaming import name_parts
 from spindlecast.sources.workspace import checkpointed, scratch_folder
 
 LINES_PER_PART = 250_000
 
 _MAX_BROADCAST_FILES = 500_000
 _MAX_TASKS = 100_000
-_MOVE_THREADS = 16
 
 
 @contextmanager
@@ -34,9 +32,16 @@ def unpacked(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Iterator
             F.min("line_no").alias("first_line"),
         )
     )
-    total_lines, large_files = files.agg(F.sum("lines"), F.count_if(F.col("parts") > 1)).first()
+    total_lines, total_parts, large_files, stray_path = files.agg(
+        F.zeroifnull(F.sum("lines")),
+        F.zeroifnull(F.sum("parts")),
+        F.count_if(F.col("parts") > 1),
+        F.min(F.when(F.array_contains(F.split("file_path", "/"), ".."), F.col("file_path"))),
+    ).first()
+    if stray_path:
+        raise ValueError(f"archived path leaves the folder tree: {stray_path}")
     # With spare tasks, few large parts are hashed to the same one.
-    tasks = max(spark.sparkContext.defaultParallelism, 8 * (total_lines or 0) // lines_per_part)
+    tasks = max(spark.sparkContext.defaultParallelism, 8 * total_lines // lines_per_part)
     parted = _with_parts(lines, files.where(F.col("parts") > 1), large_files)
 
     piece = F.md5(F.concat_ws("#", "file_path", "part")).alias("piece")
@@ -45,23 +50,16 @@ def unpacked(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> Iterator
         .repartition(min(tasks, _MAX_TASKS), "piece")
         .sortWithinPartitions("piece", "line_no")
     )
-    targets = files.withColumn("part", F.explode(_every_part())).select(
-        piece, "file_path", "part", "parts"
+    part_name = F.when(F.col("parts") > 1, F.format_string("part-%05d", "part"))
+    moves = files.withColumn("part", F.explode(_every_part())).select(
+        F.concat(F.lit("written/piece="), piece).alias("folder"),
+        F.concat_ws("/", F.lit("tree"), "file_path", part_name).alias("target"),
     )
     with scratch_folder(spark, "unpacked") as scratch:
-        written, tree = Location(spark, f"{scratch}/written"), Location(spark, f"{scratch}/tree")
-        tree.make_folder()
-        ordered.drop("line_no").write.partitionBy("piece").text(written.path)
-
-        def restore(target: Row) -> None:
-            source = written / f"piece={target.piece}"
-            (name,) = source.names()
-            (source / name).move_to(tree / _relative_target(target))
-
-        with ThreadPoolExecutor(_MOVE_THREADS) as pool:
-            for batch in itertools.batched(targets.toLocalIterator(), 1000):
-                list(pool.map(restore, batch))
-        yield tree.path
+        Location(spark, f"{scratch}/tree").make_folder()
+        ordered.drop("line_no").write.partitionBy("piece").text(f"{scratch}/written")
+        name_parts(Location(spark, scratch), moves, total_parts)
+        yield f"{scratch}/tree"
 
 
 def _with_parts(lines: DataFrame, large: DataFrame, large_files: int) -> DataFrame:
@@ -78,11 +76,3 @@ def _with_parts(lines: DataFrame, large: DataFrame, large_files: int) -> DataFra
 
 def _every_part() -> Column:
     return F.sequence(F.lit(0), F.col("parts") - 1)
-
-
-def _relative_target(target: Row) -> str:
-    if ".." in target.file_path.split("/"):
-        raise ValueError(f"archived path leaves the folder tree: {target.file_path}")
-    if target.parts == 1:
-        return target.file_path
-    return f"{target.file_path}/part-{target.part:05d}"

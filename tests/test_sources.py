@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.operators.file_audit import audit
 from spindlecast.schema import LABEL_COLUMNS, SERIAL, STATE_COLUMNS
-from spindlecast.sources import daily_files, tables, workspace
+from spindlecast.sources import daily_files, renaming, tables, workspace
 from spindlecast.sources.commit_table import MAX_SMALL_PARTS, Batch, CommitTable
 from spindlecast.sources.daily_files import DailyFiles
 from spindlecast.sources.filesystem import Location
@@ -80,6 +80,22 @@ def test_a_folder_and_its_archive_audit_alike(spark, odd_fleet):
     assert not Location(spark, folder).exists()
 
 
+def test_executors_lay_out_the_same_tree_even_if_their_tasks_repeat(spark, odd_fleet, monkeypatch):
+    archive = tables.load(spark, odd_fleet, "csv_lines")
+
+    def tree():
+        with unpacked(archive, lines_per_part=12) as folder:
+            root = Path(Location(spark, folder).absolute_path())
+            files = (path for path in root.rglob("*") if path.is_file() and path.suffix != ".crc")
+            return {path.relative_to(root): path.read_bytes() for path in files}
+
+    expected, move = tree(), renaming._move_on_executors
+    monkeypatch.setattr(renaming, "FILES_PER_TASK", 10)
+    monkeypatch.setattr(renaming, "_move_in_session", None)
+    monkeypatch.setattr(renaming, "_move_on_executors", lambda *given: move(*given) or move(*given))
+    assert tree() == expected
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark):
     with pytest.raises(ValueError, match="leaves the folder"):
         with unpacked(table(spark, ARCHIVE, [("../../2023-01-01.csv", 1, "x")])):
