@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlecast.functions.day_sets import day_block, days_except, days_where
+from spindlecast.functions.day_sets import day_block, days_except, days_seen, days_where
 from spindlecast.operators.drive_days import (
     greatest_row,
     identified,
@@ -38,18 +38,19 @@ def summarise(telemetry: DataFrame, readings: Sequence[str], by: Sequence[str] =
     day is healthy if some row has flag 0 and none has a greater flag.
     """
     rows = identified(telemetry)
-    latest = (*_DAY_ORDER, *readings) if readings else ("date", "failure")
+    if not readings:
+        return _summarise_flags(rows, by)
     return rows.groupBy(SERIAL, *by, day_block().alias("block")).agg(
         days_where(F.col("failure") == 0).alias("healthy"),
         days_where(F.col("failure") > 0).alias("flagged"),
         F.max(first_day_struct()).alias("first"),
-        F.max(row_struct(rows, latest)).alias("latest"),
+        F.max(row_struct(rows, (*_DAY_ORDER, *readings))).alias("latest"),
     )
 
 
-def first_day_struct() -> Column:
+def first_day_struct(date: str = "date") -> Column:
     """Pack a row so that the greatest one is the winning row of the earliest date."""
-    return F.struct((-F.unix_date("date")).alias("earliness"), "failure", *ATTRIBUTES)
+    return F.struct((-F.unix_date(date)).alias("earliness"), "failure", *ATTRIBUTES)
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
@@ -153,6 +154,19 @@ def snapshots(
     return _training_columns(label_histories(carried, F.lit(calendar[-1]), bonus), "as_of")
 
 
+def _summarise_flags(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Summarise without readings. Flag and attributes start as keys, so no raw row is sorted."""
+    alike = rows.groupBy(SERIAL, *by, day_block().alias("block"), "failure", *ATTRIBUTES).agg(
+        days_seen().alias("days"), F.min("date").alias("first_date"), F.max("date").alias("date")
+    )
+    return alike.groupBy(SERIAL, *by, "block").agg(
+        F.expr("bit_or(if(failure = 0, days, 0)) AS healthy"),
+        F.expr("bit_or(if(failure > 0, days, 0)) AS flagged"),
+        F.max(first_day_struct("first_date")).alias("first"),
+        F.max(F.struct("date", "failure")).alias("latest"),
+    )
+
+
 def _training_columns(drives: DataFrame, *leading: str) -> DataFrame:
     readings = readings_in(drives.select("latest.*"))
     return drives.selectExpr(*leading, *LABEL_COLUMNS, *(f"latest.{name}" for name in readings))

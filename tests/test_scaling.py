@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spindlecast.operators import accuracy, skew, validation
+from spindlecast.operators import accuracy, labels, skew, validation
 from spindlecast.plans import drive_state, files, forecasts, lifetimes, telemetry, training_data
 from spindlecast.plans import fleet as fleet_plans
 from spindlecast.schema import SERIAL
+from spindlecast.sources.tables import load
 from spindlecast.sources.workspace import session_settings
 from tests.support import assert_same_rows, mapping, rows_of, sql
 
@@ -125,3 +126,9 @@ def test_the_worklist_is_cut_before_its_shuffle(spark, fleet):
 
 def test_the_audit_sorts_no_lines(spark, fleet):
     assert "Sort" not in physical_plan(files.daily_file_audit(spark, fleet))
+
+
+def test_labels_sort_no_raw_telemetry(spark, fleet):
+    plan = physical_plan(labels.summarise(load(spark, fleet, "drive_days"), ()))
+    before_first_shuffle = plan.rpartition("Exchange")[2]
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
