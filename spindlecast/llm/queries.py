@@ -19,6 +19,7 @@ from spindlecast.llm import (
     toxicity,
     url_filter,
 )
+from spindlecast.llm.staging import stored
 from spindlecast.llm.token_counts import count_tokens
 from spindlecast.llm.tokenizing import tokenizer_file
 from spindlecast.llm.topics import keyword_topic
@@ -97,9 +98,11 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its calibrated probability, and say whether the mix takes it."""
-    mixed = mix_documents(load(spark, folder, "documents"))
-    tokens = mixing.word_tokens().cast("long").alias("n_tokens")
-    return mixed.select("doc_id", *MIX_TARGETS, tokens, "keep_probability", "sampled")
+    measures = {"topic": keyword_topic(), "n_tokens": mixing.word_tokens().cast("long")}
+    measured = load(spark, folder, "documents").withColumns(measures)
+    # Mixing reads its input twice. The report needs no texts, so they are read and split once.
+    profiles = stored(measured.select("doc_id", *MIX_TARGETS, "n_tokens"))
+    return mixing.mix(profiles, MIX_TARGETS, MIX_KEEP_SHARE, tokens=F.col("n_tokens"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spindlecast.llm import queries
 from spindlecast.llm.mixing import Tempered, mix, word_tokens
 from spindlecast.llm.topics import keyword_topic
+from spindlecast.sources.tables import load
 from tests.llm.samples import documents, odd_texts, runs_python, with_clashes, words_of
 
 TARGETS = {"source": {"web": 2, "books": 1, "news": 1}, "lang": Tempered(0), "topic": Tempered(1)}
@@ -89,3 +90,10 @@ def test_the_query_evens_out_the_sources(spark, large_fleet):
     expected = shares(rows, "source", lambda row: row.n_tokens * row.keep_probability)
     assert expected == pytest.approx(dict.fromkeys(expected, 1 / len(expected)), rel=1e-3)
     assert shares(rows, "sampled", lambda row: row.n_tokens)[True] == pytest.approx(0.5, abs=0.03)
+
+
+def test_the_report_draws_what_mixing_whole_documents_draws(spark, fleet):
+    report = queries.mixed_sample(spark, fleet)
+    whole = queries.mix_documents(load(spark, fleet, "documents"))
+    expected = whole.withColumn("n_tokens", word_tokens()).select(report.columns)
+    assert sorted(report.collect()) == sorted(expected.collect())
