@@ -5,6 +5,7 @@ a word share what is learned. Spark counts every feature of the training sample
 the candidates. The sample, reduced to them, is then fitted as a noisy-or of sentences.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -12,13 +13,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlecast.functions.draws import uniform_draw
 from spindlecast.llm import noisy_or, spans
 from spindlecast.llm.staging import stored
 from spindlecast.llm.workers import Batches, map_batches, text_slices, texts_of
+from spindlecast.sources.filesystem import Location
 from spindlecast.sources.workspace import scratch_folder
 
 THRESHOLD = 0.3
@@ -87,6 +89,18 @@ class ToxicityModel:
     bias: float
     leak: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a saved model, which scores exactly as it did before."""
+        saved = json.loads(Location(spark, path).read_text())
+        features, weights = np.array(saved["features"], np.uint64), np.array(saved["weights"])
+        return cls(features, weights, saved["bias"], saved["leak"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file on any file system of the session."""
+        arrays = {"features": self.features.tolist(), "weights": self.weights.tolist()}
+        Location(spark, path).write_text(json.dumps(vars(self) | arrays))
+
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the chance that each text is toxic, and that each of their sentences is."""
         sentences = Sentences.of(texts)
@@ -130,7 +144,9 @@ def train(
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give ``doc_id``, ``score`` and ``worst_sentence_score``, both from 0 to 1.
 
-    An empty text has no sentence, and scores the model's leak.
+    A null or empty text has no sentence, and scores the model's leak. Texts of any length are read
+    whole. Every row is answered, also repeated ones and those without an id, so an empty table
+    gives no rows. Other columns are ignored.
     """
 
     def work(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -178,7 +194,10 @@ def offending_sentences(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Keep the documents that score below the threshold, with all columns and without a shuffle."""
+    """Keep the documents that score below the threshold, with all columns and without a shuffle.
+
+    Each row is judged by its text alone, as in :func:`score`, so copies stay or go together.
+    """
 
     def work(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

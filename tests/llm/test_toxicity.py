@@ -52,6 +52,13 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert both == pytest.approx(first * second / none) and both < min(first, second)
 
 
+def test_a_saved_model_scores_exactly_the_same(spark, corpus, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model.json")
+    loaded = toxicity.ToxicityModel.load(spark, f"{tmp_path}/model.json")
+    before, after = (toxicity.score(corpus[0], each).collect() for each in (model, loaded))
+    assert sorted(before) == sorted(after)
+
+
 def test_odd_texts_are_clean_and_keep_their_columns(spark, model):
     texts = [*odd_texts(), "x", "x", insulting(2000), insulting(2000)]
     clean = len(texts) - 2
