@@ -22,6 +22,8 @@ from spindlecast.llm.topics import lower_words
 from spindlecast.operators.skew import MAX_BROADCAST_BYTES
 from spindlecast.sources.tables import literal_table
 
+_DOCUMENT = ("doc_id", "text_hash")
+
 
 @dataclass(frozen=True)
 class ScanSettings:
@@ -61,23 +63,24 @@ def find_notices(
     templates: Sequence[Template] | None = None,
     settings: ScanSettings = ScanSettings(),
 ) -> DataFrame:
-    """Give one row per ``doc_id`` and ``license`` found, with its ``containment`` and ``word``.
+    """Give one row per document and ``license`` found, with its ``containment`` and ``word``.
 
     Words are lower-cased runs of letters and digits, and ``word`` counts those before the notice.
-    Where notices of one family overlap, only the best contained stay, ties included. Rows that
-    share an id are reported together. A template shorter than a shingle raises a ``ValueError``.
+    Where notices of one family overlap, only the best contained stay, ties included. A document is
+    named by ``doc_id`` and ``text_hash``, so different texts stay apart even if they share or lack
+    an id, and repeated rows count once. A template shorter than a shingle raises a ``ValueError``.
     """
     templates = standard_templates() if templates is None else templates
     lots = _lots(templates, settings)
     verified = reduce(DataFrame.union, (_verified_matches(docs, lot, settings) for lot in lots))
-    nearby = Window.partitionBy("doc_id", "family").orderBy("word")
+    nearby = Window.partitionBy(*_DOCUMENT, "family").orderBy("word")
     nearby = nearby.rangeBetween(-settings.window_shingles, settings.window_shingles)
     return (
         verified.withColumn("best", F.max("containment").over(nearby))
         .where("containment = best")
-        .groupBy("doc_id", "license")
+        .groupBy(*_DOCUMENT, "license")
         .agg(F.max(F.struct("containment", (-F.col("word")).alias("earliness"))).alias("best"))
-        .selectExpr("doc_id", "license", "best.containment", "-best.earliness AS word")
+        .selectExpr(*_DOCUMENT, "license", "best.containment", "-best.earliness AS word")
     )
 
 
@@ -89,11 +92,12 @@ def scan(
     """Report on every document: its first ``license``, with ``containment`` and ``word``, and all.
 
     ``licenses`` joins all names in alphabetical order with commas. A document without a notice,
-    such as an empty one, has ``n_licenses`` 0 and nulls otherwise.
+    such as a null or empty one, has ``n_licenses`` 0 and nulls otherwise. Each row is answered by
+    its own whole text, repeated rows included, and other columns are ignored.
     """
     found = (
         find_notices(docs, templates, settings)
-        .groupBy(F.col("doc_id").alias("found_in"))
+        .groupBy(F.col("doc_id").alias("found_in"), F.col("text_hash").alias("found_hash"))
         .agg(
             F.min(F.struct("word", "license", "containment")).alias("first"),
             F.count("*").alias("n_licenses"),
@@ -101,8 +105,8 @@ def scan(
         )
     )
     return (
-        docs.select("doc_id")
-        .join(found, F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
+        docs.select("doc_id", _text_hash())
+        .join(found, F.expr("doc_id <=> found_in AND text_hash = found_hash"), "left")
         .select(
             "doc_id",
             "first.license",
@@ -114,6 +118,10 @@ def scan(
     )
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _lots(templates: Sequence[Template], settings: ScanSettings) -> list[list[Template]]:
     """Divide templates into lots that are small enough to broadcast. Each lot costs a scan."""
     # A text has fewer shingles than characters, and the extreme sizes need the most bands.
@@ -145,14 +153,14 @@ def _verified_matches(
         _window_bands(docs, bands, settings)
         .join(F.broadcast(_template_bands(library, bands, settings)), "key")
         .withColumns({"begin": begin, "words": F.slice("words", begin + 1, size)})
-        .select("doc_id", "template", "begin", "words")
+        .select(*_DOCUMENT, "template", "begin", "words")
         .distinct()
         .withColumn("present", _shingles(F.col("words"), settings.shingle_words))
         .join(F.broadcast(library), "template")
         .withColumn("shared", F.array_intersect("present", "wanted"))
     )
     return passages.select(
-        "doc_id",
+        *_DOCUMENT,
         "license",
         "family",
         (F.size("shared") / F.size("wanted")).alias("containment"),
@@ -186,8 +194,9 @@ def _template_bands(library: DataFrame, bands: int, settings: ScanSettings) -> D
 def _window_bands(docs: DataFrame, bands: int, settings: ScanSettings) -> DataFrame:
     """Give a row per window and band. A window's shingles are plain columns, for generated code."""
     width, shingles = settings.shingle_words, range(settings.window_shingles)
-    # Exploding one element keeps later filters from being rewritten to split the text again.
-    words = docs.select("doc_id", F.explode(F.array(lower_words("text"))).alias("words"))
+    # Inlining one element keeps later steps from being rewritten to split or hash the text again.
+    parsed = F.struct(_text_hash(), lower_words("text").alias("words"))
+    words = docs.select("doc_id", F.inline(F.array(parsed)))
     last = F.greatest(F.size("words") - width, F.lit(0))
     starts = F.sequence(F.lit(0), last, F.lit(settings.stride))
     windows = words.withColumn("start", F.explode(starts))
@@ -201,7 +210,7 @@ def _window_bands(docs: DataFrame, bands: int, settings: ScanSettings) -> DataFr
         F.least(*(_permuted(F.col(f"shingle_{number}"), row) for number in shingles))
         for row in range(settings.band_rows)
     ]
-    return _per_band(hashed, bands).select("doc_id", "words", "start", _band_key(minima))
+    return _per_band(hashed, bands).select(*_DOCUMENT, "words", "start", _band_key(minima))
 
 
 def _per_band(table: DataFrame, bands: int) -> DataFrame:

@@ -73,6 +73,14 @@ def test_odd_rows_each_get_a_report(spark):
         scan(documents(spark, []), [Template("X", "X", "too short")])
 
 
+@pytest.mark.parametrize("shared_id", [7, None])
+def test_texts_that_share_an_id_do_not_share_their_licenses(spark, shared_id):
+    texts = ["All rights reserved", "CC BY 4.0", "CC BY 4.0", prose(0, 30), None]
+    report = scan(documents(spark, texts, [shared_id] * len(texts)))
+    found = sorted(row.licenses or "" for row in report.collect())
+    assert found == ["", "", "CC-BY-4.0", "CC-BY-4.0", "all-rights-reserved"]
+
+
 def test_the_query_finds_what_searching_for_the_phrases_finds(spark, fleet):
     phrases = {
         "under the MIT License": "MIT",
