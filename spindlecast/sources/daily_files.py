@@ -31,7 +31,8 @@ from spindlecast.schema import (
     SMART_PATTERN,
     USUAL_READINGS,
 )
-from spindlecast.sources.filesystem import Location, literal_path, whole_tree
+from spindlecast.sources.filesystem import Location, hidden_files, literal_path, whole_tree
+from spindlecast.sources.tables import literal_table
 from spindlecast.sources.workspace import cached, checkpointed
 
 REJECT_SCHEMA = "file_path string, reason string, line_text string"
@@ -75,7 +76,7 @@ class DailyFiles:
     def __init__(self, spark: SparkSession, folder: str, paths: Sequence[str] | None = None):
         self._spark = spark
         self._root = Location(spark, folder)
-        whole = paths is None
+        self._is_whole = whole = paths is None
         self._patterns = [whole_tree(spark, folder)] if whole else list(map(literal_path, paths))
         self._only_days: list[datetime.date] | None = None
 
@@ -134,9 +135,16 @@ class DailyFiles:
             yield Lines(parsed.where("malformed IS NULL").drop("malformed"), rejects)
 
     def misnamed_files(self) -> DataFrame:
-        """List the files that are not named for a day, as 'not_csv' or 'bad_name'."""
+        """List the files that are not named for a day, as 'not_csv' or 'bad_name'.
+
+        Files named ``_*`` or ``.*`` are listed if they end in ``.csv``; the rest is bookkeeping.
+        """
+        misnamed = self._listing.where(F.col("file_day").isNull()).select("file_path")
+        if self._is_whole and (hidden := hidden_files(self._spark, self._root.path, ".csv")):
+            rows = [{"file_path": path} for path in hidden]
+            misnamed = misnamed.union(literal_table(self._spark, rows, "file_path string"))
         reason = F.expr("if(endswith(file_path, '.csv'), 'bad_name', 'not_csv')")
-        return _as_rejects(self._listing.where(F.col("file_day").isNull()), reason)
+        return _as_rejects(misnamed, reason)
 
     def skipped_files(self) -> DataFrame:
         """List this reader's unread files: misnamed ones, and those with 'missing_columns'."""

@@ -3,6 +3,7 @@
 They go through Hadoop's file system layer, so they work on every path that Spark can read.
 """
 
+import posixpath
 import re
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,11 @@ class Location:
         """Read this path as a pattern with wildcards, and tell whether any entry fits it."""
         return len(self._files.globStatus(self._path) or ()) > 0
 
+    def matching_files(self) -> list[str]:
+        """Read this path as a pattern, and give the absolute paths of the files that fit it."""
+        entries = self._files.globStatus(self._path) or ()
+        return [entry.getPath().toUri().getPath() for entry in entries if entry.isFile()]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -102,8 +108,24 @@ def whole_tree(spark: SparkSession, folder: str) -> str:
 
     Spark's listing passes over folders named ``_*`` or ``.*``, unless they are asked for.
     """
-    root, levels, hidden = literal_path(folder.rstrip("/")), "", [""]
+    root, hidden = literal_path(folder.rstrip("/")), _hidden_levels(spark, folder)
+    return f"{root}{{,{hidden}}}" if hidden else root
+
+
+def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """List the paths below a folder of files named ``_*`` or ``.*``, which Spark never reads."""
+    hidden = _hidden_levels(spark, folder)
+    if not hidden:
+        return []
+    pattern = Location(spark, f"{literal_path(folder.rstrip('/'))}{{{hidden}}}{suffix}")
+    root = Location(spark, folder).absolute_path()
+    return [posixpath.relpath(path, root) for path in pattern.matching_files()]
+
+
+def _hidden_levels(spark: SparkSession, folder: str) -> str:
+    """Join with commas a pattern for the hidden entries at each depth that a folder has."""
+    root, levels, hidden = literal_path(folder.rstrip("/")), "", []
     while Location(spark, f"{root}{levels}/*").matches_anything():
         hidden.append(f"{levels}/[_.]*")
         levels += "/*"
-    return f"{root}{{{','.join(hidden)}}}" if levels else root
+    return ",".join(hidden)

@@ -80,6 +80,14 @@ def test_a_folder_and_its_archive_audit_alike(spark, odd_fleet):
     assert not Location(spark, folder).exists()
 
 
+def test_hidden_csv_files_are_listed_among_the_skipped(spark, tmp_path):
+    hidden = ["_2023-01-02.csv", "a b/.old/.2023-01-03.csv"]
+    names = [*hidden, "a b/2023-01-01.csv", "a b/_SUCCESS"]
+    folder = write_files(tmp_path, dict.fromkeys(names, ["serial_number,failure", "A,0"]))
+    skipped = DailyFiles(spark, folder).skipped_files()
+    assert_same_rows(rows_of(skipped), [(name, "bad_name", None) for name in hidden])
+
+
 def test_executors_lay_out_the_same_tree_even_if_their_tasks_repeat(spark, odd_fleet, monkeypatch):
     archive = tables.load(spark, odd_fleet, "csv_lines")
 
