@@ -60,7 +60,8 @@ def mix(
 
     Null is a class like any other. A class too small for its target is kept whole, and the others
     make up for it in proportion. The draw is a hash of ``doc_id``, so it is repeatable, and rows
-    that share an id, or lack one, draw alike. Columns named like the added ones are replaced.
+    that share an id draw alike. A row without an id draws by its content. A null or empty text
+    weighs one token, and an empty table stays empty. Columns named like added ones are replaced.
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("give at least one target and a share to keep above 0, up to 1")
@@ -85,11 +86,12 @@ def mix(
         rows = look_up(rows, chances, "cell")
 
     chance = F.col("keep_probability")
+    by_id, by_content = (uniform_draw(k, "mixing", seed) for k in ("doc.doc_id", F.to_json("doc")))
     kept = docs.drop("keep_probability", "sampled").columns
     return rows.select(
         *(F.col("doc")[name].alias(name) for name in kept),
         chance,
-        (uniform_draw("doc.doc_id", "mixing", seed) < chance).alias("sampled"),
+        (F.nvl2("doc.doc_id", by_id, by_content) < chance).alias("sampled"),
     )
 
 

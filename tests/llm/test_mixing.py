@@ -68,6 +68,12 @@ def test_raking_as_a_table_gives_the_same_probabilities(corpus):
     assert chances(0) == pytest.approx(chances(1000))
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(corpus):
+    nameless = corpus.selectExpr("bigint(NULL) AS doc_id", "string(doc_id) AS text", "source")
+    mixed = mix(nameless, {"source": Tempered(1)}, 0.3)
+    assert mixed.where("sampled").count() == pytest.approx(0.3 * corpus.count(), rel=0.03)
+
+
 def test_odd_rows_are_all_answered(spark):
     texts = [*odd_texts(), "x", "x"]
     docs = with_clashes(documents(spark, texts, [*range(len(texts) - 2), 3, None]))
