@@ -10,12 +10,10 @@ from spindlecast.functions.draws import SEED
 from spindlecast.functions.horizons import ENGLISH_LABELS, RUSSIAN_LABELS
 from spindlecast.jobs import forecasting, ingestion, preprocessing, statistics, training
 from spindlecast.ml.ensembles import Layout
-from spindlecast.operators import file_audit
 from spindlecast.operators.forecast import FORECAST_ORDER
 from spindlecast.operators.lifetimes import KEPT_FRACTION
 from spindlecast.operators.profiling import NULL_THRESHOLD
 from spindlecast.schema import FORECAST_COLUMNS
-from spindlecast.sources.daily_files import read_lines
 from spindlecast.sources.tables import claim_output, read_table, write_csv
 from spindlecast.sources.workspace import checkpointed, run_folder
 from spindlecast.streaming.batches import FILES_PER_BATCH
@@ -29,7 +27,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the files of a folder tree that are unusable or have malformed lines."""
-    files = file_audit.audit(read_lines(spark, args.folder))
+    files = ingestion.audit_folder(spark, args.folder)
     return files.where("status != 'ok' OR malformed_lines > 0").orderBy("file_path")
 
 

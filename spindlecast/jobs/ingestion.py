@@ -7,13 +7,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlecast.functions.csv_text import day_in_file_name
+from spindlecast.operators.file_audit import audit
 from spindlecast.operators.validation import VALID, with_verdicts
 from spindlecast.schema import BASE_COLUMNS, schema_of
-from spindlecast.sources.daily_files import DailyFiles, FileDay
+from spindlecast.sources.daily_files import DailyFiles, FileDay, read_lines, without_part
 from spindlecast.sources.filesystem import Location
 from spindlecast.sources.tables import write_parquet
 
 
+def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every file of a folder tree by the rules that the readers follow.
+
+    Each part of a large day is judged on its own, under the day's name. Hidden CSV files and files
+    of zero bytes have a ``status`` but no counts.
+    """
+    invisible = DailyFiles(spark, folder).invisible_files()
+    invisible = invisible.select(
+        "file_path", day_in_file_name("file_path").alias("file_day"), F.expr("reason AS status")
+    )
+    opened = audit(read_lines(spark, folder), without_part("file_path"))
+    return opened.unionByName(invisible, allowMissingColumns=True)
+
+
 def compact_daily_files(
     spark: SparkSession, folder: str, output: str, days_per_batch: int = 10
 ) -> DataFrame:

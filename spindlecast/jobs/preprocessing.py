@@ -47,14 +47,14 @@ def build_training_table(
     done, drives = _furthest_valid_save(states, days)
     unread = files.of_days(days[done:])
     if done == len(days):
-        rejects.append(files.misnamed_files())
+        rejects.append(files.unopened_files())
 
     for end in [*range(1, len(days), interval), len(days)]:
         if end <= done:
             continue
         columns = [*_KEY_COLUMNS, *unread.readings]
         with unread.of_days(days[done:end]).read(columns, with_presence=True) as (rows, skipped):
-            rejects.append(skipped.union(files.misnamed_files()) if end == len(days) else skipped)
+            rejects.append(skipped.union(files.unopened_files()) if end == len(days) else skipped)
             states.replace(
                 file_histories.extend_histories(drives, rows, unread.reading_groups),
                 note={"days": end, "fingerprint": fingerprint_of(days[:end])},
@@ -95,7 +95,7 @@ def resume_from_files(
     unseen = [d for d in files.days if d.day <= through and held.get(str(d.day)) != d.fingerprint]
     new = [day for day in unseen if day.day > closed_through]
     late = files.of_days([day for day in unseen if day.day <= closed_through])
-    rejects.append(files.misnamed_files().union(late.refused("day_already_closed")))
+    rejects.append(files.unopened_files().union(late.refused("day_already_closed")))
 
     stretch, saved = files.of_days(new), load_reported_state(spark, saved_path)
     with stretch.read([*_KEY_COLUMNS, *stretch.readings], with_presence=True) as lines:

@@ -4,7 +4,7 @@ The input has one row per line: ``file_path``, ``line_no`` and ``line_text``. It
 archive table or from ``daily_files.read_lines``. A file's header is its lowest-numbered line.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.csv_text import (
@@ -17,8 +17,11 @@ from spindlecast.schema import BASE_COLUMNS, SERIAL, SMART_PATTERN
 from spindlecast.sources.workspace import checkpointed
 
 
-def audit(lines: DataFrame) -> DataFrame:
-    """Give each file's day, size and malformed lines, and the first ``status`` that applies."""
+def audit(lines: DataFrame, name: Column | str = "file_path") -> DataFrame:
+    """Give each file's day, size and malformed lines, and the first ``status`` that applies.
+
+    ``name``, an expression of ``file_path``, is what has to be named for a day.
+    """
     could_be_header = F.col("line_text").contains(SERIAL)
     names_required = F.when(could_be_header, has_required_columns(split_fields("line_text")))
     # No text enters the aggregates, so they are hash tables and nothing is sorted.
@@ -33,9 +36,9 @@ def audit(lines: DataFrame) -> DataFrame:
         (F.sum("lines") - 1).alias("data_lines"),
         (F.sum("lines") - F.min_by("lines", "line_no")).alias("malformed_lines"),
     )
-    file_day = day_in_file_name("file_path")
+    file_day = day_in_file_name(name)
     status = (
-        F.when(~F.col("file_path").endswith(".csv"), "not_csv")
+        F.when(~F.endswith(name, F.lit(".csv")), "not_csv")
         .when(file_day.isNull(), "bad_name")
         .when(~F.col("usable"), "missing_columns")
         .when(F.col("data_lines") == 0, "empty")

@@ -31,7 +31,13 @@ from spindlecast.schema import (
     SMART_PATTERN,
     USUAL_READINGS,
 )
-from spindlecast.sources.filesystem import Location, hidden_files, literal_path, whole_tree
+from spindlecast.sources.filesystem import (
+    Location,
+    hidden_files,
+    listed_uris,
+    literal_path,
+    whole_tree,
+)
 from spindlecast.sources.tables import literal_table
 from spindlecast.sources.workspace import cached, checkpointed
 
@@ -134,22 +140,31 @@ class DailyFiles:
             rejects = self.skipped_files().unionByName(malformed).hint("rebalance")
             yield Lines(parsed.where("malformed IS NULL").drop("malformed"), rejects)
 
-    def misnamed_files(self) -> DataFrame:
-        """List the files that are not named for a day, as 'not_csv' or 'bad_name'.
+    def unopened_files(self) -> DataFrame:
+        """List the files that the listing alone rules out: misnamed and :meth:`invisible_files`."""
+        misnamed = self._listing.where(F.col("file_day").isNull())
+        misnamed = _as_rejects(misnamed, _listing_fault())
+        return misnamed.union(self.invisible_files()) if self._is_whole else misnamed
+
+    def invisible_files(self) -> DataFrame:
+        """List the files of the whole tree that Spark's readers pass over without a word.
 
-        Files named ``_*`` or ``.*`` are listed if they end in ``.csv``; the rest is bookkeeping.
+        A daily file of zero bytes, as a failed upload leaves it, has 'no_content'. Files named
+        ``_*`` or ``.*`` are listed if they end in ``.csv``; the rest of them is bookkeeping.
         """
-        misnamed = self._listing.where(F.col("file_day").isNull()).select("file_path")
-        if self._is_whole and (hidden := hidden_files(self._spark, self._root.path, ".csv")):
+        files = _tree_reader(self._spark).load(self._patterns, "binaryFile")
+        filled = files.select(self._logical_path("_metadata.file_path"))
+        found = listed_uris(files).select(self._logical_path("uri").alias("file_path"))
+        found = found.subtract(filled)
+        if hidden := hidden_files(self._spark, self._root.path, ".csv"):
             rows = [{"file_path": path} for path in hidden]
-            misnamed = misnamed.union(literal_table(self._spark, rows, "file_path string"))
-        reason = F.expr("if(endswith(file_path, '.csv'), 'bad_name', 'not_csv')")
-        return _as_rejects(misnamed, reason)
+            found = found.union(literal_table(self._spark, rows, "file_path string"))
+        return _as_rejects(found, _listing_fault())
 
     def skipped_files(self) -> DataFrame:
-        """List this reader's unread files: misnamed ones, and those with 'missing_columns'."""
+        """List this reader's unread files: unopened ones, and those with 'missing_columns'."""
         unusable = _as_rejects(self._headers.where(~F.col("usable")), F.lit("missing_columns"))
-        return unusable.union(self.misnamed_files()) if self._only_days is None else unusable
+        return unusable.union(self.unopened_files()) if self._only_days is None else unusable
 
     def refused(self, reason: str) -> DataFrame:
         """List all files of this reader as set aside for one reason, without opening them."""
@@ -285,7 +300,7 @@ class DailyFiles:
 
     def _logical_path(self, uri: str) -> Column:
         """Give a file's path below the root, or for a part that of the day it belongs to."""
-        return _relative_path(self._root, F.regexp_replace(uri, _PART_OF_DAY, ""))
+        return _relative_path(self._root, without_part(uri))
 
 
 def read_status_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,6 +345,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def without_part(path: Column | str) -> Column:
+    """Turn the path of a day's part into that of the day. Other paths stay as they are."""
+    return F.regexp_replace(path, _PART_OF_DAY, "")
+
+
 def _taken_for_headers(text: DataFrame) -> Iterator[DataFrame]:
     """Give the lines, if any, that the CSV reader drops in place of a blank first line."""
     openings = text.where("file_block_start = 0").withColumns(
@@ -342,6 +362,15 @@ def _taken_for_headers(text: DataFrame) -> Iterator[DataFrame]:
         yield lines.agg(F.min_by("line_text", "place")).drop("uri")
 
 
+def _listing_fault() -> Column:
+    """Say why a file that was never opened is of no use."""
+    return (
+        F.when(~F.col("file_path").endswith(".csv"), "not_csv")
+        .when(day_in_file_name("file_path").isNull(), "bad_name")
+        .otherwise("no_content")
+    )
+
+
 def _as_rejects(files: DataFrame, reason: Column) -> DataFrame:
     no_line = F.lit(None).cast("string")
     return files.select("file_path", reason.alias("reason"), no_line.alias("line_text"))

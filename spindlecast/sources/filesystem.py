@@ -6,7 +6,7 @@ They go through Hadoop's file system layer, so they work on every path that Spar
 import posixpath
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -122,6 +122,18 @@ def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return [posixpath.relpath(path, root) for path in pattern.matching_files()]
 
 
+def listed_uris(files: DataFrame) -> DataFrame:
+    """Give the ``uri`` of every file behind a scan, even those of zero bytes, which have no rows.
+
+    The names go from Spark's own listing into the table without passing through Python.
+    """
+    spark = files.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    names = sequences.unsafeWrapArray(files._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark).toDF("uri")
+
+
 def _hidden_levels(spark: SparkSession, folder: str) -> str:
     """Join with commas a pattern for the hidden entries at each depth that a folder has."""
     root, levels, hidden = literal_path(folder.rstrip("/")), "", []

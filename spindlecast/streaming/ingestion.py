@@ -25,6 +25,7 @@ class FileIngestion:
         self, folder: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
     ) -> StreamingQuery:
         """Take the folder's unseen files. Without an interval ``every``, stop once caught up."""
+        _log_invisible_files(DailyFiles(self._spark, folder), self._rejects)
         return for_each_file_batch(
             self._spark, folder, self._output, self._store, files_per_batch, every
         )
@@ -59,6 +60,7 @@ class ObservationCounts:
         self, folder: str, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
     ) -> StreamingQuery:
         """Take the folder's unseen files. Without an interval ``every``, stop once caught up."""
+        _log_invisible_files(DailyFiles(self._spark, folder), self._skipped)
         return for_each_file_batch(
             self._spark, folder, self._output, self._count, files_per_batch, every
         )
@@ -77,5 +79,12 @@ class ObservationCounts:
         self._skipped.append(files.skipped_files().hint("rebalance"), batch)
 
 
+def _log_invisible_files(files: DailyFiles, log: CommitTable) -> None:
+    """Set aside, once each, the hidden and empty files that no batch will ever be given."""
+    unlogged = files.invisible_files().subtract(log.read().where("line_text IS NULL"))
+    if not unlogged.isEmpty():
+        log.append(unlogged)
+
+
 def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy(SERIAL).agg(F.sum("observations").alias("observations"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spindlecast.jobs.ingestion import audit_folder
 from spindlecast.operators.file_audit import audit
 from spindlecast.schema import LABEL_COLUMNS, SERIAL, STATE_COLUMNS
 from spindlecast.sources import daily_files, renaming, tables, workspace
@@ -88,6 +89,25 @@ def test_hidden_csv_files_are_listed_among_the_skipped(spark, tmp_path):
     assert_same_rows(rows_of(skipped), [(name, "bad_name", None) for name in hidden])
 
 
+def test_the_audit_and_the_reader_agree_on_empty_hidden_and_parted_files(spark, tmp_path):
+    sound = ["serial_number,failure", "A,0"]
+    unusable = {
+        "a b+%/2023-01-02.csv": "no_content",
+        "_resent/2023-01-02.csv": "no_content",
+        "copy.csv": "bad_name",
+        "READY": "not_csv",
+    }
+    files = dict.fromkeys([*unusable, "2023-01-01.csv/part-1", "2023-01-01.csv/_SUCCESS"], [])
+    folder = write_files(tmp_path, files | {"2023-01-01.csv/part-0": sound, ".day.csv": sound})
+    expected = [*unusable.items(), (".day.csv", "bad_name")]
+
+    with DailyFiles(spark, folder).read() as lines:
+        assert rows_of(lines.rows.select("file_path", SERIAL)) == [("2023-01-01.csv", "A")]
+        assert_same_rows(rows_of(lines.rejects.select("file_path", "reason")), expected)
+    statuses = rows_of(audit_folder(spark, folder).select("file_path", "status"))
+    assert_same_rows(statuses, [*expected, ("2023-01-01.csv/part-0", "ok")])
+
+
 def test_executors_lay_out_the_same_tree_even_if_their_tasks_repeat(spark, odd_fleet, monkeypatch):
     archive = tables.load(spark, odd_fleet, "csv_lines")
 

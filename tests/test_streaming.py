@@ -171,3 +171,19 @@ def test_observation_counts(spark, tmp_path, restarting):
     expected = {serial: 5 - history.count("-") for serial, (_, history) in HISTORIES.items()}
     assert mapping(job.counts(), SERIAL, "observations") == expected
     assert rows_of(job.skipped_files()) == [("x/2023-01-01.csv", "missing_columns")]
+
+
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [(FileIngestion, FileIngestion.rejects), (ObservationCounts, ObservationCounts.skipped_files)],
+)
+def test_empty_and_hidden_files_are_set_aside_once(spark, tmp_path, job, log):
+    sound = ["serial_number,failure", "A,0"]
+    deliveries = [{"2023-01-01.csv": sound, "2023-01-02.csv": []}, {"_2023-01-03.csv": sound}, {}]
+    for files in deliveries:
+        run = job(spark, f"{tmp_path}/out")
+        run.start(write_files(tmp_path / "in", files)).awaitTermination()
+    assert_same_rows(
+        rows_of(log(run).select("file_path", "reason")),
+        [("2023-01-02.csv", "no_content"), ("_2023-01-03.csv", "bad_name")],
+    )
