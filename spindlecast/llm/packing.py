@@ -30,7 +30,11 @@ def token_pieces(
 
     Only a document's first piece may be short. A row has ``doc_id``, ``piece`` from 0, the
     ``start`` in the document's ids, the ``length``, and ``ids`` as little-endian unsigned 32-bit
-    integers. A null or empty text is one piece that holds ``end_id``.
+    integers.
+
+    A null or empty text is one piece that holds ``end_id``, and a long one is cut without losing an
+    id. Every row gets its own pieces, also a repeated one or one without an id, so an empty table
+    gives none. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -65,14 +69,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to any table with a ``length`` from 1 to ``capacity``.
 
     Columns of those names are replaced, and any other length raises a ``ValueError``. Sequences are
-    numbered from 0 and filled from offset 0 without gaps. Repeated rows each get their own place.
+    numbered from 0 and filled from offset 0 without gaps. Repeated rows each get their own place,
+    pieces of equal length take theirs in the order of a hash, and no pieces need no sequence.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
     demand = _histogram(pieces, capacity)
     # The n pieces of a length are ranked in about sqrt(n) hashed lots, so no window grows large.
     lots = constant([math.isqrt(count) + 1 for count in demand.tolist()], "array<long>")
     rows = pieces.select(F.col("length").cast("int"), F.struct("*").alias("row"))
-    rows = rows.withColumn("draw", F.xxhash64("row"))
+    # Spark hashes maps only as text. Equal draws then mean equal rows, whose order cannot matter.
+    has_maps = "map<" in pieces.schema.simpleString()
+    rows = rows.withColumn("draw", F.xxhash64(F.to_json("row") if has_maps else "row"))
     rows = rows.withColumn("lot", F.pmod("draw", lots[F.col("length")]))
 
     lot_sizes = rows.groupBy("length", "lot").count()

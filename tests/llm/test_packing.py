@@ -69,6 +69,13 @@ def test_a_common_length_and_repeated_rows_each_get_a_place(spark):
     check_layout(rows, 20)
 
 
+def test_pieces_keep_their_map_columns(spark):
+    pieces = spark.range(40).selectExpr("id % 4 + 1 AS length", "map('number', id) AS notes")
+    rows = packing.pack(pieces, 5).collect()
+    assert sorted(row.notes["number"] for row in rows) == list(range(40))
+    assert check_layout(rows, 5) == 20
+
+
 @pytest.mark.parametrize("length", ["0", "21", "CAST(NULL AS int)"])
 def test_pieces_that_cannot_be_placed_are_refused(spark, length):
     with pytest.raises(ValueError, match="no length"):
