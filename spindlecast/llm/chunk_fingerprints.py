@@ -52,6 +52,8 @@ def fingerprints(
 
     ``texts`` maps each result column to its text column, by default ``fingerprint`` to ``text``.
     A null or empty text has the empty fingerprint. A chunk that a text repeats is listed once.
+    Texts of any length are read whole, and equal ones get equal fingerprints. Each row gives one
+    row, whatever nulls or repeats ``keep`` holds; other columns are ignored.
     """
     texts = texts or {"fingerprint": "text"}
     fields = [StructField(name, ArrayType(LongType())) for name in texts]

@@ -46,8 +46,10 @@ def score_texts(
     - ``base_score``, the log10 probability under an add-one unigram model;
     - ``score``, the log10 probability under the interpolated model, and its ``perplexity``.
 
-    An empty text is its end token alone. A null ``training`` is false. Without training rows
-    every token is the unknown one, and both scores are zero. Repeated rows count each time.
+    A null or empty text is its end token alone, and long texts are read whole. A null ``training``
+    is false. Without training rows every token is the unknown one, and both scores are zero.
+    Repeated rows and rows without an id count and are scored each time. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")

@@ -93,7 +93,8 @@ def scan(
 
     ``licenses`` joins all names in alphabetical order with commas. A document without a notice,
     such as a null or empty one, has ``n_licenses`` 0 and nulls otherwise. Each row is answered by
-    its own whole text, repeated rows included, and other columns are ignored.
+    its own whole text, repeated rows included, and other columns are ignored. Of two notices at
+    the same word, the first is the one whose name sorts first. An empty table gives no rows.
     """
     found = (
         find_notices(docs, templates, settings)

@@ -75,7 +75,12 @@ def link_fingerprints(prints: DataFrame, radius: int = 4, tile_rows: int = TILE_
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Give each document's ``fingerprint`` and ``component_id``. Empty texts form one group."""
+    """Give each document's ``fingerprint`` and ``component_id``.
+
+    Null and empty texts have fingerprint zero and form one group. Long texts are read whole, and a
+    bit that exactly half of the shingles set is 0. Repeated rows are answered each time, other
+    columns are ignored, and an empty table gives no rows.
+    """
     return link_fingerprints(fingerprints(docs, shingle_words), radius)
 
 

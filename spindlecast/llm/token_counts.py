@@ -23,6 +23,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     No special token is added, but the string of one inside a text counts as that token. Null and
     empty texts have no tokens. Bytes that are not UTF-8 are read as replacement characters.
+
+    Long texts are never truncated. Each row gives one row, also a repeated one or one without an
+    id, so an empty table gives none. Other columns are ignored.
     """
     counter = ShortcutCounter(read_tokenizer(tokenizer_path))
     # The size of the vocabulary file bounds this broadcast.

@@ -84,7 +84,8 @@ def judge_urls(
 
     The longest fitting rule decides; between equally long ones the longer host does, then block.
     A null URL, or one without ``://``, has an empty host and path and is judged like any other.
-    Without any labels, no template is rejected. Repeated rows count and are answered each time.
+    Without any labels, no template is rejected. Repeated rows count and are answered each time,
+    as are rows without an id. URLs of any length are read whole, and no pages give no rows.
     """
     located = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
     if not isinstance(rules, DataFrame):
