@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: detoxify, deduplicate, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables, and
-works on everything the stage before it kept. All but the last return the columns they were given.
+works on everything the stage before it kept. All but the last return the columns they were given,
+extra ones included, whatever their names. Texts of any length are read whole, and an empty table
+stays empty.
 """
 
 import argparse
@@ -19,23 +21,35 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Learn toxicity from the folder's labels, and drop the documents that score 0.3 or more.
 
     Null and empty texts have no sentence that could offend, and are judged like any clean text.
+    Only the text counts, so repeated rows stay or go together and nulls elsewhere do not matter.
     """
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, load(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group, once. Null and empty texts are one group."""
+    """Keep the smallest id of each SimHash group, once.
+
+    Null and empty texts are one group. Rows that share an id stay or go together, and rows without
+    one stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, radius=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of source, language and topic. Null is a class of its own."""
+    """Sample to the target shares of source, language and topic.
+
+    Null is a class of its own, and a null or empty text weighs one token. Repeated rows stay or go
+    together.
+    """
     wrapped = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("original"))
     return queries.mix_documents(wrapped).where("sampled").select("original.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its sequence and offset. An empty text is one end token."""
+    """Give each piece of each row its sequence and offset.
+
+    A null or empty text is one end token. Repeated rows and rows without an id are each packed.
+    """
     return queries.pack_documents(docs)
 
 
