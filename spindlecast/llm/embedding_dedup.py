@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spindlecast.llm.components import unite, with_component_ids
 from spindlecast.llm.e8 import LatticeHash
@@ -52,7 +51,8 @@ def near_duplicates(
     ``component_id`` is the smallest id reachable by links, and that vector is kept.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, nor
-    do vectors of different lengths. Repeated rows link with each other. A null id is never kept.
+    do vectors of different lengths. Repeated rows link with each other, and a cosine equal to the
+    threshold links. A null id is never kept. Other columns are ignored, and no rows give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be above 0 up to 1, and the recall between 0 and 1")
@@ -92,22 +92,25 @@ def _compare(
 ) -> DataFrame:
     """Give each linked ``node``, per tile or clique, its ``partners`` there and its ``hub``."""
     vectors = nodes.select("node", "copies", "embedding")
-    pivots = _pivots(vectors, lattice, tile_rows)
-    hashed = stored(_hashed(vectors, lattice, pivots, threshold), folder)
-    work, width = partial(_tile_findings, lattice, threshold), 1 + lattice.probes
+    if pivots := _pivots(vectors, lattice, tile_rows):
+        vectors = stored(_with_cliques(vectors, pivots, threshold), folder)
+    else:
+        vectors = vectors.withColumn("clique", F.lit(None).cast("long"))
 
     def compare_in(table: int) -> DataFrame:
-        cells = F.slice("cells", table * width + 1, width)
-        entries = hashed.select("*", F.posexplode(cells).alias("place", "bucket"))
+        hashed = _with_cells(vectors, lattice, table)
+        entries = hashed.select("*", F.posexplode("cells").alias("place", "bucket"))
         entries = entries.withColumn("at_home", F.col("place") == 0).drop("cells", "place")
+        work = partial(_tile_findings, lattice, threshold)
         found = map_batches(tiled(entries, tile_rows), work, "node long, hub long, partners long")
         return stored(found, folder)
 
-    # One table at a time, so that the disk never holds more than that table's copies of a vector.
+    # Tables grow in number with the vectors. Each is hashed and compared on its own, so that the
+    # disk never holds more than one table's cells and copies of a vector.
     findings = reduce(DataFrame.union, map(compare_in, range(lattice.tables)))
     if not pivots:
         return findings
-    members = hashed.select("node", "copies", "clique").dropna()
+    members = vectors.select("node", "copies", "clique").dropna()
     cliques = members.groupBy("clique").agg(
         F.min("node").alias("hub"), F.sum("copies").alias("size")
     )
@@ -117,7 +120,7 @@ def _compare(
 
 def _pivots(vectors: DataFrame, lattice: LatticeHash, tile_rows: int) -> list[list[float]]:
     """Draw one resident from each of the first table's most crowded cells. This only saves work."""
-    homes = _hashed(vectors, replace(lattice, tables=1, probes=0)).groupBy(F.col("cells")[0])
+    homes = _with_cells(vectors, replace(lattice, probes=0), table=0).groupBy(F.col("cells")[0])
     crowded = (
         homes.agg(F.count("*").alias("rows"), F.min_by("node", F.hash("embedding")).alias("node"))
         .where(F.col("rows") > tile_rows)
@@ -129,26 +132,31 @@ def _pivots(vectors: DataFrame, lattice: LatticeHash, tile_rows: int) -> list[li
     return [found[node] for node in order]
 
 
-def _hashed(
-    vectors: DataFrame, lattice: LatticeHash, pivots: Sequence[list] = (), threshold: float = 1
-) -> DataFrame:
-    """Add each vector's ``cells``, and as its ``clique`` the first pivot within half the angle."""
-    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+def _with_cells(vectors: DataFrame, lattice: LatticeHash, table: int) -> DataFrame:
+    """Add each vector's ``cells`` in one table: its home, and then those it probes."""
 
     def work(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in _of_equal_length(batches):
-            units = _units(rows["embedding"])
-            cells = np.hstack([lattice.cells(units, table) for table in range(lattice.tables)])
+            cells = lattice.cells(_units(rows["embedding"]), table)
             offsets = np.arange(len(rows) + 1) * cells.shape[1]
-            rows = rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
-            clique = pa.nulls(len(rows), pa.int64())
+            yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+
+    return map_batches(vectors, work, f"{vectors.schema.toDDL()}, cells array<long>")
+
+
+def _with_cliques(vectors: DataFrame, pivots: Sequence[list], threshold: float) -> DataFrame:
+    """Add as each vector's ``clique`` the first pivot within half the angle, if there is one."""
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def work(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for rows in _of_equal_length(batches):
+            units, clique = _units(rows["embedding"]), pa.nulls(len(rows), pa.int64())
             if alike := [n for n, pivot in enumerate(pivots) if len(pivot) == units.shape[1]]:
                 near = units @ _units(pa.array([pivots[n] for n in alike])).T >= half_angle
                 clique = pa.array(np.take(alike, near.argmax(axis=1)), mask=~near.any(axis=1))
             yield rows.append_column("clique", clique)
 
-    added = StructType.fromDDL("cells array<long>, clique long")
-    return map_batches(vectors, work, StructType([*vectors.schema, *added]))
+    return map_batches(vectors, work, f"{vectors.schema.toDDL()}, clique long")
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:
@@ -179,10 +187,9 @@ def _tile_findings(
 
 def _link_tile(tile: pa.RecordBatch, lattice: LatticeHash, threshold: float) -> pa.RecordBatch:
     units, copies = _units(tile["embedding"]), tile["copies"].to_numpy()
-    meetings = _Meetings(lattice, units)
     roots, partners = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for left, right in _close_pairs(tile, units, threshold):
-        here = meetings.first_cell(left, right) == tile["bucket"][0].as_py()
+        here = _first_meetings(lattice, units, left, right) == tile["bucket"][0].as_py()
         left, right = left[here], right[here]
         np.add.at(partners, left, copies[right])
         np.add.at(partners, right, copies[left])
@@ -212,31 +219,25 @@ def _close_pairs(
             yield left[once], right[once]
 
 
-class _Meetings:
-    """The cells of a tile's vectors, worked out only for those that turn out to have links."""
-
-    def __init__(self, lattice: LatticeHash, units: np.ndarray):
-        self._lattice, self._units = lattice, units
-        self._cells = np.zeros((lattice.tables, 1 + lattice.probes, len(units)), np.int64)
-        self._known = np.zeros(len(units), bool)
-
-    def first_cell(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Name the lowest cell in which each pair meets, in the first table where it does."""
-        self._learn(left, right)
-        first, waiting = np.zeros(len(left), np.int64), np.arange(len(left))
-        for cells in self._cells:
-            ours, theirs = cells[:, left[waiting]], cells[:, right[waiting]]
-            at_ours, at_theirs = (theirs == ours[0]).any(axis=0), (ours == theirs[0]).any(axis=0)
-            ours_wins = at_ours & ~(at_theirs & (theirs[0] < ours[0]))
-            first[waiting] = np.where(ours_wins, ours[0], theirs[0])
-            waiting = waiting[~(at_ours | at_theirs)]
-        return first
-
-    def _learn(self, left: np.ndarray, right: np.ndarray) -> None:
-        needed = np.zeros_like(self._known)
+def _first_meetings(
+    lattice: LatticeHash, units: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """Name the lowest cell in which each pair meets, in the first table where it does.
+
+    A table is worked out only for the pairs that have not met yet, and close ones meet early.
+    """
+    first, waiting = np.zeros(len(left), np.int64), np.arange(len(left))
+    cells = np.zeros((1 + lattice.probes, len(units)), np.int64)
+    for table in range(lattice.tables):
+        if not len(waiting):
+            break
+        needed = np.zeros(len(units), bool)
         needed[left] = needed[right] = True
-        fresh = np.flatnonzero(needed & ~self._known)
-        if len(fresh):
-            for table, cells in enumerate(self._cells):
-                cells[:, fresh] = self._lattice.cells(self._units[fresh], table).T
-            self._known[fresh] = True
+        cells[:, needed] = lattice.cells(units[needed], table).T
+        ours, theirs = cells[:, left], cells[:, right]
+        at_ours, at_theirs = (theirs == ours[0]).any(axis=0), (ours == theirs[0]).any(axis=0)
+        ours_wins = at_ours & ~(at_theirs & (theirs[0] < ours[0]))
+        first[waiting] = np.where(ours_wins, ours[0], theirs[0])
+        apart = ~(at_ours | at_theirs)
+        waiting, left, right = waiting[apart], left[apart], right[apart]
+    return first
