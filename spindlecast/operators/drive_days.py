@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindlecast.functions.missing import value_sql
+from spindlecast.operators.skew import with_possible_match
 from spindlecast.schema import BASE_COLUMNS, SERIAL, quoted, smart_columns
 
 DRIVE_DAY = (SERIAL, "date")
@@ -51,6 +52,16 @@ def greatest_row(table: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return table.groupBy(*keys).agg(best).select(*keys, "best.*")
 
 
+def possibly_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all rows of each key's last date, and few others.
+
+    Spark sorts all that a task reads to find a greatest row. The last dates need no sort and only
+    the key columns, so finding them first spares it most of a history.
+    """
+    last_dates = rows.groupBy(*keys).agg(F.max("date").alias("date"))
+    return with_possible_match(rows, last_dates, "_is_last").where("_is_last").drop("_is_last")
+
+
 def precedence(telemetry: DataFrame) -> list[str]:
     """List the columns that decide among a drive-day's rows: the flag, then the rest in order."""
     return ["failure", *(c for c in telemetry.columns if c not in (*DRIVE_DAY, "failure"))]

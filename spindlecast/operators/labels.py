@@ -21,6 +21,7 @@ from spindlecast.operators.drive_days import (
     identified,
     latest_date,
     observed_dates,
+    possibly_latest,
     row_struct,
 )
 from spindlecast.schema import ATTRIBUTES, LABEL, LABEL_COLUMNS, SERIAL, readings_in
@@ -108,7 +109,8 @@ def lifetime_labels(telemetry: DataFrame, bonus: int = SURVIVOR_BONUS) -> DataFr
 def latest_readings(telemetry: DataFrame) -> DataFrame:
     """Give each drive's ``last_date`` and that day's readings, nulls included."""
     readings = readings_in(telemetry)
-    latest = greatest_row(identified(telemetry), [SERIAL], [*_DAY_ORDER, *readings])
+    rows = possibly_latest(identified(telemetry), [SERIAL])
+    latest = greatest_row(rows, [SERIAL], [*_DAY_ORDER, *readings])
     return latest.selectExpr(SERIAL, "date AS last_date", *readings)
 
 

@@ -1,6 +1,7 @@
 """Joins and numbering that stay spread over the cluster when one key holds most of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ _MAX_SPREAD = 1000
 _MIN_HOT_ROWS = 5000
 _SAMPLE_SHARE = 0.01
 
+# A Bloom filter of this many longs tells a few million keys apart, and can still be broadcast.
+_FILTER_WORDS = 2**19
+
 
 def spread_of(table: DataFrame) -> int:
     """Choose how many tasks may share one hot key."""
@@ -79,6 +83,25 @@ def look_up(rows: DataFrame, answers: DataFrame, *keys: str) -> DataFrame:
     return Lookup(answers, *keys).onto(rows)
 
 
+def with_possible_match(rows: DataFrame, wanted: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` that is true for all rows with the values of a row of ``wanted``.
+
+    No row moves, as ``wanted`` is broadcast as a Bloom filter of bounded size. So the flag is also
+    true for some other rows, the more the larger ``wanted`` is. Equal values get equal flags.
+    """
+    code = F.xxhash64(*map(quoted, wanted.columns))
+    word = F.pmod(F.shiftright(code, 24), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return (
+        rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        .withColumn(flag, F.bitwise_not("_bits").bitwiseAND(bits).eqNullSafe(0))
+        .drop("_word", "_bits")
+    )
+
+
 def numbered(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``row_num``, from 1 over the whole table in the given order, and ``total_rows``.
 

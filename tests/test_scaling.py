@@ -26,6 +26,41 @@ def largest_share(frame):
     return max(sizes) / ROWS
 
 
+def most_rows_sorted(frame):
+    """Run a table's plan, and count the rows that enter its largest sort."""
+
+    def children(node):
+        return [node.children().apply(index) for index in range(node.children().size())]
+
+    def rows_from(node):
+        counter = node.metrics().get("numOutputRows")
+        return counter.get().value() if counter.isDefined() else sum(map(rows_from, children(node)))
+
+    def largest(node):
+        own = rows_from(node) if node.nodeName() == "Sort" else 0
+        return max([own, *map(largest, children(node))])
+
+    fixed_plan = {"spark.sql.adaptive.enabled": False, "spark.sql.exchange.reuse": False}
+    with session_settings(frame.sparkSession, fixed_plan):
+        frame = frame.select("*")
+        frame.collect()
+    return largest(frame._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def long_histories(spark):
+    """Telemetry of 120 drives over 200 days, in which every 500th drive-day comes twice."""
+    numbers = spark.range(ROWS).union(spark.range(0, ROWS, 500))
+    return numbers.selectExpr(
+        "date_add(DATE'2023-01-01', int(id DIV 120)) AS date",
+        f"string(id % 120) AS {SERIAL}",
+        "'HD1' AS model",
+        "4L AS capacity_bytes",
+        "0 AS failure",
+        *(f"id DIV 120 AS smart_{number}_raw" for number in (5, 9, 187, 194, 197, 241)),
+    )
+
+
 @pytest.fixture
 def skewed(spark, monkeypatch):
     """Rows of which half are copies of one, in a session that neither broadcasts nor coalesces."""
@@ -132,3 +167,15 @@ def test_labels_sort_no_raw_telemetry(spark, fleet):
     plan = physical_plan(labels.summarise(load(spark, fleet, "drive_days"), ()))
     before_first_shuffle = plan.rpartition("Exchange")[2]
     assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
+def test_latest_readings_sort_little_more_than_the_last_days(long_histories):
+    latest = labels.latest_readings(long_histories)
+    assert most_rows_sorted(latest) < ROWS / 100
+    assert mapping(latest, SERIAL, "smart_9_raw") == {str(drive): 199 for drive in range(120)}
+
+
+def test_an_overfull_filter_changes_no_latest_reading(long_histories, monkeypatch):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", 1)
+    latest = labels.latest_readings(long_histories)
+    assert mapping(latest, SERIAL, "smart_9_raw") == {str(drive): 199 for drive in range(120)}
