@@ -204,6 +204,27 @@ def test_stacking(spark, fleet):
     assert set(rows.best_level) == {np.argmin(errors)}
 
 
+def test_wide_examples_are_spread_over_more_tasks(spark, planted, monkeypatch):
+    monkeypatch.setattr(encoding, "_BYTES_PER_TASK", 10_000)
+    with examples_of(planted, ["smart_9_raw", "smart_197_raw"]) as (rows, coding):
+        tasks, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+        assert rows.count() == 600
+    assert 600 * coding.row_bytes() / tasks <= 10_000
+    assert tasks <= cores or tasks % cores == 0
+
+
+def test_a_stacked_level_holds_only_the_vectors_it_learns_from(planted, monkeypatch):
+    held, fit_bags = [], ensembles.fit_bags
+
+    def watched(rows, *arguments):
+        held.append([name for name, kind in rows.dtypes if kind == "vector"])
+        return fit_bags(rows, *arguments)
+
+    monkeypatch.setattr(ensembles, "fit_bags", watched)
+    ensembles.compare_levels(planted, [Candidate("linear")], folds=2, levels=1)
+    assert held == [[encoding.LINEAR_INPUT]] * 2
+
+
 @pytest.mark.parametrize(
     ("budget", "expected"),
     [(-1, (2, 1, 1)), (9, (5, 1, 1)), (30, (10, 1, 2)), (71, (10, 1, 3)), (999, (10, 2, 3))],
