@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlecast.functions.day_sets import day_block, days_except, days_seen, days_where
+from spindlecast.functions.day_sets import day_block, days_except, days_seen
 from spindlecast.operators.drive_days import (
     greatest_row,
     identified,
@@ -39,14 +39,14 @@ def summarise(telemetry: DataFrame, readings: Sequence[str], by: Sequence[str] =
     day is healthy if some row has flag 0 and none has a greater flag.
     """
     rows = identified(telemetry)
+    flags = _summarise_flags(rows, by)
     if not readings:
-        return _summarise_flags(rows, by)
-    return rows.groupBy(SERIAL, *by, day_block().alias("block")).agg(
-        days_where(F.col("failure") == 0).alias("healthy"),
-        days_where(F.col("failure") > 0).alias("flagged"),
-        F.max(first_day_struct()).alias("first"),
-        F.max(row_struct(rows, (*_DAY_ORDER, *readings))).alias("latest"),
+        return flags
+    keys = [SERIAL, *by, "block"]
+    latest = possibly_latest(rows.withColumn("block", day_block()), keys).select(
+        *keys, row_struct(rows, (*_DAY_ORDER, *readings)).alias("latest")
     )
+    return merge_summaries(flags.drop("latest").unionByName(latest, allowMissingColumns=True), by)
 
 
 def first_day_struct(date: str = "date") -> Column:
@@ -54,9 +54,9 @@ def first_day_struct(date: str = "date") -> Column:
     return F.struct((-F.unix_date(date)).alias("earliness"), "failure", *ATTRIBUTES)
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
+def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Merge summaries. The result is the same if some of them overlap or come twice."""
-    return summaries.groupBy(SERIAL, "block").agg(
+    return summaries.groupBy(SERIAL, *by, "block").agg(
         F.bit_or("healthy").alias("healthy"),
         F.bit_or("flagged").alias("flagged"),
         F.max("first").alias("first"),

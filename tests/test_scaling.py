@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spindlecast.operators import accuracy, labels, skew, validation
+from spindlecast.operators import accuracy, labels, skew, state, validation
 from spindlecast.plans import drive_state, files, forecasts, lifetimes, telemetry, training_data
 from spindlecast.plans import fleet as fleet_plans
-from spindlecast.schema import SERIAL
+from spindlecast.schema import LABEL, LABEL_COLUMNS, SERIAL
 from spindlecast.sources.tables import load
 from spindlecast.sources.workspace import session_settings
-from tests.support import assert_same_rows, mapping, rows_of, sql
+from tests.support import assert_same_rows, mapping, rows_of, sql, table
 
 ROWS = 24_000
 
@@ -179,3 +179,11 @@ def test_an_overfull_filter_changes_no_latest_reading(long_histories, monkeypatc
     monkeypatch.setattr(skew, "_FILTER_WORDS", 1)
     latest = labels.latest_readings(long_histories)
     assert mapping(latest, SERIAL, "smart_9_raw") == {str(drive): 199 for drive in range(120)}
+
+
+def test_resuming_sorts_few_of_the_new_rows(spark, long_histories):
+    saved = table(spark, LABEL_COLUMNS, [("0", "HD0", 8, 2010)])
+    resumed = state.resume(saved, long_histories)
+    assert most_rows_sorted(resumed) < ROWS / 10
+    expected = {str(drive): 2199 for drive in range(120)} | {"0": 2210}
+    assert mapping(resumed, SERIAL, LABEL) == expected
