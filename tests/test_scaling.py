@@ -187,3 +187,9 @@ def test_resuming_sorts_few_of_the_new_rows(spark, long_histories):
     assert most_rows_sorted(resumed) < ROWS / 10
     expected = {str(drive): 2199 for drive in range(120)} | {"0": 2210}
     assert mapping(resumed, SERIAL, LABEL) == expected
+
+
+def test_snapshots_sort_few_rows_of_each_period(long_histories):
+    snapshots = labels.snapshots(long_histories)
+    assert most_rows_sorted(snapshots) < ROWS / 10
+    assert set(rows_of(snapshots.select(LABEL, "smart_9_raw"))) == {(1, 0), (91, 90), (181, 180)}
