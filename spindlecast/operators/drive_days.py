@@ -12,7 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlecast.functions.missing import value_sql
+from spindlecast.functions.day_sets import (
+    day_bit,
+    day_block,
+    day_numbers,
+    days_except,
+    days_seen,
+    has_day,
+)
+from spindlecast.functions.missing import nan_as_null, value_sql
 from spindlecast.operators.skew import with_possible_match
 from spindlecast.schema import BASE_COLUMNS, SERIAL, quoted, smart_columns
 
@@ -68,11 +76,18 @@ def precedence(telemetry: DataFrame) -> list[str]:
 
 
 def one_row_per_drive_day(telemetry: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give ``columns`` of each drive-day's greatest row by :func:`precedence`."""
+    """Give ``columns`` of each drive-day's greatest row by :func:`precedence`.
+
+    Only drive-days that may have several rows are sorted and shuffled. The others pass through.
+    """
     deciding = precedence(telemetry)
     # Columns after the last wanted one cannot change the answer, so they are not even read.
     deciding = deciding[: max(map(deciding.index, columns)) + 1]
-    return greatest_row(identified(telemetry), DRIVE_DAY, deciding).select(*DRIVE_DAY, *columns)
+    rows = identified(telemetry)
+    rows = with_possible_match(rows, _possibly_repeated(rows), "_contested")
+    winners = greatest_row(rows.where("_contested"), DRIVE_DAY, deciding)
+    alone = nan_as_null(rows.where("NOT _contested").select(*map(quoted, winners.columns)))
+    return alone.unionByName(winners).select(*DRIVE_DAY, *columns)
 
 
 def in_date_order(telemetry: DataFrame) -> DataFrame:
@@ -156,3 +171,24 @@ def stack_telemetry(tables: Mapping[str, DataFrame]) -> DataFrame:
     present = set(stacked.columns)
     readings = [name for name in smart_columns(range(1, 256)) if name in present]
     return stacked.selectExpr("source", *BASE_COLUMNS, *readings)
+
+
+def _possibly_repeated(rows: DataFrame) -> DataFrame:
+    """List all drive-days with several rows, and few others, shuffling only sets of days.
+
+    Exclusive or reveals the days with an even number of rows. If one extra row for each of them
+    does not explain a block's row count, all its days are listed.
+    """
+    blocks = rows.groupBy(SERIAL, day_block().alias("block")).agg(
+        days_seen().alias("seen"), F.bit_xor(day_bit()).alias("odd"), F.count("*").alias("rows")
+    )
+    even, extra_rows = days_except("seen", "odd"), F.col("rows") - F.bit_count("seen")
+    repeated = F.when(F.bit_count(even) == extra_rows, even).otherwise(F.col("seen"))
+    return (
+        blocks.where(extra_rows > 0)
+        .withColumn("repeated", repeated)
+        .withColumn("day", F.explode(day_numbers("block")))
+        .withColumn("date", F.date_from_unix_date("day"))
+        .where(has_day("repeated"))
+        .select(*DRIVE_DAY)
+    )

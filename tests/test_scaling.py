@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from spindlecast.operators import accuracy, labels, skew, state, validation
+from spindlecast.operators import accuracy, drive_days, features, labels, skew, state, validation
 from spindlecast.plans import drive_state, files, forecasts, lifetimes, telemetry, training_data
 from spindlecast.plans import fleet as fleet_plans
 from spindlecast.schema import LABEL, LABEL_COLUMNS, SERIAL
 from spindlecast.sources.tables import load
 from spindlecast.sources.workspace import session_settings
-from tests.support import assert_same_rows, mapping, rows_of, sql, table
+from tests.support import assert_same_rows, day, mapping, rows_of, sql, table
 
 ROWS = 24_000
 
@@ -193,3 +193,22 @@ def test_snapshots_sort_few_rows_of_each_period(long_histories):
     snapshots = labels.snapshots(long_histories)
     assert most_rows_sorted(snapshots) < ROWS / 10
     assert set(rows_of(snapshots.select(LABEL, "smart_9_raw"))) == {(1, 0), (91, 90), (181, 180)}
+
+
+def test_history_features_sort_only_repeated_days(long_histories):
+    drives = features.history_features(long_histories)
+    assert most_rows_sorted(drives) < ROWS / 100
+    assert rows_of(drives.select("observed_days", "mean_temperature")) == [(200, 99.5)] * 120
+
+
+@pytest.mark.parametrize("filter_words", [1, 2**19])
+def test_any_number_of_rows_for_a_day_leaves_the_greatest(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", filter_words)
+    rows_per_day = ["111", "121", "131", "141", "232", "322", "502"]
+    counts = {(s, day(n)): int(c) for s in rows_per_day for n, c in enumerate(s) if c != "0"}
+    rows = [
+        (*key, 0, float(copy or "nan")) for key, count in counts.items() for copy in range(count)
+    ]
+    reported = table(spark, [SERIAL, "date", "failure", "smart_1_normalized"], rows)
+    kept = drive_days.one_row_per_drive_day(reported, ["smart_1_normalized"])
+    assert_same_rows(rows_of(kept), [(*key, count - 1.0 or None) for key, count in counts.items()])
