@@ -117,6 +117,9 @@ def run_race(
     The race ends at the ``time.monotonic`` deadline, or once the heats since the last progress
     have had ``patience`` candidates. Errors on ``test_rows`` are recorded and decide nothing.
     """
+    if deadline < math.inf:
+        # Held rows are computed first, or cancelling one fit could stop work that all fits share.
+        rows.count()
     race, least, stalled = Race(), math.inf, 0
     learning, validating = rows.where(~is_validation()), rows.where(is_validation())
     for heat in itertools.batched(candidates, HEAT_SIZE):

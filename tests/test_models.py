@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.horizons import RUSSIAN_LABELS
 from spindlecast.jobs import forecasting, training
-from spindlecast.ml import boosting, encoding, ensembles, selection
+from spindlecast.ml import boosting, encoding, ensembles, regressors, selection
 from spindlecast.ml.encoding import examples_of
 from spindlecast.ml.ensembles import Layout
 from spindlecast.ml.model import LifetimeModel
@@ -108,6 +108,28 @@ def test_a_longer_budget_tries_more_settings(planted):
     assert len(set(drawn)) == 20_000
 
 
+class Endless(Candidate):
+    """Keeps a core busy with Spark jobs for two minutes before it fits."""
+
+    def fit(self, rows):
+        until = time.monotonic() + 120
+        while time.monotonic() < until:
+            rows.sparkSession.range(10**9, numPartitions=1).agg(F.max(F.hash("id"))).first()
+        return super().fit(rows)
+
+
+def test_a_fit_that_outlasts_the_budget_is_cancelled(planted, monkeypatch):
+    monkeypatch.setattr(regressors, "GRACE_SECONDS", 0)
+    candidates = [Candidate("linear"), Endless("tree")]
+    with examples_of(planted, ["smart_9_raw"]) as (rows, _):
+        assert rows.count() == 600
+        fitted = regressors.fit_candidates(rows, candidates, time.monotonic() + 2, at_least=1)
+        assert list(fitted) == ["linear"]
+        with pytest.raises(Exception, match="maxDepth"):
+            broken = Candidate("tree", {"maxDepth": -1})
+            regressors.fit_candidates(rows, [broken], time.monotonic() + 60, at_least=0)
+
+
 def test_the_winner_learns_from_every_labelled_row(planted):
     predicts_the_mean = Candidate("tree", {"maxDepth": 0})
     winner = selection.choose_regressor(planted, [predicts_the_mean]).winner
