@@ -11,7 +11,7 @@ from spindlecast.plans import fleet as fleet_plans
 from spindlecast.schema import LABEL, LABEL_COLUMNS, SERIAL
 from spindlecast.sources.tables import load
 from spindlecast.sources.workspace import session_settings
-from tests.support import assert_same_rows, day, mapping, rows_of, sql, table
+from tests.support import assert_same_rows, day, five_days, mapping, rows_of, sql, table
 
 ROWS = 24_000
 
@@ -212,3 +212,10 @@ def test_any_number_of_rows_for_a_day_leaves_the_greatest(spark, monkeypatch, fi
     reported = table(spark, [SERIAL, "date", "failure", "smart_1_normalized"], rows)
     kept = drive_days.one_row_per_drive_day(reported, ["smart_1_normalized"])
     assert_same_rows(rows_of(kept), [(*key, count - 1.0 or None) for key, count in counts.items()])
+
+
+def test_repeated_days_do_not_move_the_rows_to_learn_from(spark):
+    once = five_days(spark)
+    repeated = once.union(once.where(F.col("date") == day(1)))
+    plain, with_repeats = (rows_of(features.remaining_life_table(t)) for t in (once, repeated))
+    assert plain and plain == with_repeats
