@@ -219,3 +219,10 @@ def test_repeated_days_do_not_move_the_rows_to_learn_from(spark):
     repeated = once.union(once.where(F.col("date") == day(1)))
     plain, with_repeats = (rows_of(features.remaining_life_table(t)) for t in (once, repeated))
     assert plain and plain == with_repeats
+
+
+def test_updated_training_rows_need_no_sort_of_one_busy_serial(spark, long_histories):
+    saved = table(spark, [*LABEL_COLUMNS, "smart_9_raw"], [("hot", "HD0", 8, 10, 7)])
+    updated = state.resume(saved, long_histories.withColumn(SERIAL, F.lit("hot")))
+    assert most_rows_sorted(updated) < ROWS / 10
+    assert rows_of(updated.select(LABEL, "smart_9_raw")) == [(2209, 199)]
