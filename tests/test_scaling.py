@@ -226,3 +226,9 @@ def test_updated_training_rows_need_no_sort_of_one_busy_serial(spark, long_histo
     updated = state.resume(saved, long_histories.withColumn(SERIAL, F.lit("hot")))
     assert most_rows_sorted(updated) < ROWS / 10
     assert rows_of(updated.select(LABEL, "smart_9_raw")) == [(2209, 199)]
+
+
+def test_the_training_table_sorts_few_rows_of_each_drive(long_histories):
+    drives = labels.training_table(long_histories)
+    assert most_rows_sorted(drives) < ROWS / 10
+    assert rows_of(drives.select(LABEL, "smart_9_raw")) == [(2199, 199)] * 120
