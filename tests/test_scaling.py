@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from spindlecast.ml import sampled_history
 from spindlecast.operators import accuracy, drive_days, features, labels, skew, state, validation
 from spindlecast.plans import drive_state, files, forecasts, lifetimes, telemetry, training_data
 from spindlecast.plans import fleet as fleet_plans
@@ -232,3 +233,15 @@ def test_the_training_table_sorts_few_rows_of_each_drive(long_histories):
     drives = labels.training_table(long_histories)
     assert most_rows_sorted(drives) < ROWS / 10
     assert rows_of(drives.select(LABEL, "smart_9_raw")) == [(2199, 199)] * 120
+
+
+def test_learning_from_histories_sorts_few_rows(long_histories, monkeypatch):
+    largest_sorts = []
+
+    def measured(frame):
+        largest_sorts.append(most_rows_sorted(frame))
+        return frame.checkpoint()
+
+    monkeypatch.setattr(sampled_history, "checkpointed", measured)
+    assert sampled_history.learn_from_histories(long_histories, folds=2).drives.count() == 120
+    assert max(largest_sorts) < ROWS / 10
