@@ -130,6 +130,13 @@ def test_a_fit_that_outlasts_the_budget_is_cancelled(planted, monkeypatch):
             regressors.fit_candidates(rows, [broken], time.monotonic() + 60, at_least=0)
 
 
+def test_a_search_blends_the_fits_that_finished_in_time(planted, monkeypatch):
+    monkeypatch.setattr(regressors, "GRACE_SECONDS", 0)
+    candidates = [Candidate("linear"), Candidate("median_tree"), Endless("tree")]
+    _, report = selection.search_and_blend(planted, candidates, time_limit=8)
+    assert {row.candidate for row in report.collect()} == {"blend", "linear", "median_tree"}
+
+
 def test_the_winner_learns_from_every_labelled_row(planted):
     predicts_the_mean = Candidate("tree", {"maxDepth": 0})
     winner = selection.choose_regressor(planted, [predicts_the_mean]).winner
