@@ -1,23 +1,29 @@
 """Boosted trees for absolute error, grown one at a time until held-out drives gain nothing more."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from functools import partial
+from itertools import count
 from typing import NamedTuple
 
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlecast.functions.draws import SEED
+from spindlecast.ml.blocks import corrected, error_sums, packed
 from spindlecast.ml.encoding import TARGET, TREE_INPUT, examples_of
 from spindlecast.ml.model import LifetimeModel
-from spindlecast.ml.regressors import OUTPUT, Candidate
-from spindlecast.operators.accuracy import mean_absolute, root_mean_square
+from spindlecast.ml.sign_trees import Bins, SignTree, as_one_model
 from spindlecast.operators.preparation import is_test, is_train
-from spindlecast.sources.workspace import checkpointed
+from spindlecast.sources.workspace import shared_folder
 
-# Residuals are written out after this many trees. Until then, they are worked out from the trees.
-_TREES_PER_CHECKPOINT = 4
+# Residuals are written out after this many trees. Until then, lost ones are worked out again.
+_TREES_PER_CHECKPOINT = 8
 
 
 class Boosted(NamedTuple):
@@ -44,46 +50,52 @@ def boost(
     gradient of absolute error, and is scaled by the learning rate and their typical size. Only
     ``max_depth`` and ``min_leaf_rows`` limit a tree.
     """
-    settings = {"maxDepth": max_depth, "minInstancesPerNode": min_leaf_rows, "seed": seed}
-    shape = Candidate("tree", settings)
+    spark = table.sparkSession
+    shared_folder(spark)
     examples = examples_of(table, features, ["split"], learn_from=is_train(), inputs=[TREE_INPUT])
     with examples as (rows, encoding):
         median = rows.where(is_train()).agg(F.median(TARGET)).first()[0]
-        one_leaf = Candidate("tree", {"maxDepth": 0}).fit(rows.withColumn(TARGET, F.lit(1.0)))
-        trees, weights, errors, best_round = [*one_leaf.stages], [median], [], 0
-        rows = rows.withColumn("residual", F.col(TARGET) - median)
-        size, _ = _size_and_test_error(rows)
-        while len(errors) < min(max_rounds, best_round + patience):
-            signs = rows.where(is_train()).withColumn(TARGET, F.signum("residual"))
-            trees += shape.fit(signs).stages
-            weights.append(learning_rate * size)
-            left = F.col("residual") - weights[-1] * F.col(OUTPUT)
-            rows = trees[-1].transform(rows).select("split", TREE_INPUT, left.alias("residual"))
-            if len(trees) % _TREES_PER_CHECKPOINT == 0:
-                rows = checkpointed(rows)
-            size, error = _size_and_test_error(rows)
-            errors.append(error)
-            best_round = errors.index(min(errors)) + 1
+        bins = Bins.fit(rows.where(is_train()), encoding.row_count, seed)
+        residuals = rows.where(is_train() | is_test()).select(
+            vector_to_array(TREE_INPUT), F.col(TARGET) - median, is_train()
+        )
+        blocks = residuals.rdd.mapPartitions(partial(packed, cuts=bins.cuts))
+        trees, weights, errors, best_round = [], [median], [], 0
+        with closing(_rounds(blocks, bins, learning_rate, max_depth, min_leaf_rows)) as rounds:
+            while len(errors) < min(max_rounds, best_round + patience):
+                tree, weight, error = next(rounds)
+                trees.append(tree)
+                weights.append(weight)
+                errors.append(error)
+                best_round = errors.index(min(errors)) + 1
 
-    regressor = _as_one_model(table.sparkSession, trees[: best_round + 1], weights)
+    regressor = as_one_model(spark, trees[:best_round], weights, len(bins.cuts))
     model = LifetimeModel(encoding, PipelineModel([regressor]), {"best_round": best_round})
     return Boosted(model, best_round, errors)
 
 
-def _size_and_test_error(rows: DataFrame) -> tuple[float, float]:
-    train, test = (F.when(side, F.col("residual")) for side in (is_train(), is_test()))
-    return rows.agg(root_mean_square(train), F.zeroifnull(mean_absolute(test))).first()
+def _rounds(
+    blocks: RDD, bins: Bins, learning_rate: float, max_depth: int, min_leaf_rows: int
+) -> Iterator[tuple[SignTree, float, float]]:
+    """Give tree after tree with its weight and test error, holding the blocks on the executors."""
+    before = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        size, _ = _size_and_test_error(blocks)
+        for number in count(1):
+            tree, weight = SignTree(blocks, bins, max_depth, min_leaf_rows), learning_rate * size
+            steps = weight * tree.predictions
+            step = partial(corrected, routes=tree.routes(max_depth), steps=steps)
+            before, blocks = blocks, blocks.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+            if number % _TREES_PER_CHECKPOINT == 0:
+                blocks.checkpoint()
+            size, error = _size_and_test_error(blocks)
+            before.unpersist()
+            yield tree, weight, error
+    finally:
+        before.unpersist()
+        blocks.unpersist()
 
 
-def _as_one_model(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
-) -> GBTRegressionModel:
-    """Sum weighted trees in MLlib's own model. Only the JVM class has such a constructor."""
-    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
-    java_trees = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
-    java_weights = gateway.new_array(spark._jvm.double, len(trees))
-    for index, tree in enumerate(trees):
-        java_trees[index], java_weights[index] = tree._java_obj, weights[index]
-    parts = trees[0].uid, java_trees, java_weights, trees[0].numFeatures
-    model = GBTRegressionModel(regression.GBTRegressionModel(*parts))
-    return model.setFeaturesCol(TREE_INPUT).setPredictionCol(OUTPUT)
+def _size_and_test_error(blocks: RDD) -> tuple[float, float]:
+    squared, train_rows, absolute, test_rows = blocks.map(error_sums).reduce(np.add).tolist()
+    return math.sqrt(squared / train_rows), absolute / max(test_rows, 1)

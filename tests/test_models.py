@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import time
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from spindlecast.functions.horizons import RUSSIAN_LABELS
 from spindlecast.jobs import forecasting, training
-from spindlecast.ml import boosting, encoding, ensembles, regressors, selection
+from spindlecast.ml import boosting, encoding, ensembles, regressors, selection, sign_trees
 from spindlecast.ml.encoding import examples_of
 from spindlecast.ml.ensembles import Layout
 from spindlecast.ml.model import LifetimeModel
 from spindlecast.ml.regressors import ENSEMBLE_FAMILIES, SEARCH_RANGES, Candidate, portfolio
-from spindlecast.operators.preparation import is_test, with_split
+from spindlecast.operators.preparation import is_test, is_train, with_split
 from spindlecast.plans import drive_state, models, streams
 from spindlecast.schema import LABEL, PREDICTION, SERIAL
 from spindlecast.sources.tables import load, table_path
@@ -200,6 +201,57 @@ def test_boosting_stops_when_patience_runs_out_and_keeps_the_best_trees(spark, p
     assert mae(test, test[PREDICTION]) == pytest.approx(min(errors))
 
 
+@pytest.mark.parametrize(("drives", "counts_per_job"), [(400, 1), (15_000, 2**21)])
+def test_boosting_grows_the_trees_that_mllib_fits(spark, monkeypatch, drives, counts_per_job):
+    monkeypatch.setattr(sign_trees, "_COUNTS_PER_JOB", counts_per_job)
+    features = {
+        "model": "nullif('HD' || id % 9, 'HD0')",
+        "capacity_bytes": "4L",
+        "smart_1_normalized": "if(id % 11 = 0, double('NaN'), id % 5 - 2D)",
+        "smart_5_raw": "0L",
+        "smart_9_raw": "id % 997",
+    }
+    saved = with_split(
+        spark.range(drives).selectExpr(
+            f"string(id) AS {SERIAL}",
+            *(f"{value} AS {name}" for name, value in features.items()),
+            f"id % 997 + pmod(hash(id % 9), 700) + 90 * (id % 5) + hash(id) % 200 AS {LABEL}",
+        )
+    )
+    model, best_round, errors = boosting.boost(saved, [*features], max_rounds=2, max_depth=4)
+    with examples_of(saved, [*features], ["split"], learn_from=is_train()) as (rows, _):
+        median = rows.where(is_train()).agg(F.median("target")).first()[0]
+        rows, residual = rows.withColumn("sum", F.lit(median)), F.col("target") - F.col("sum")
+        for _ in range(2):
+            train = rows.where(is_train())
+            step = 0.1 * train.agg(F.sqrt(F.avg(residual**2))).first()[0] * F.col(regressors.OUTPUT)
+            signs = train.withColumn("target", F.signum(residual))
+            rows = Candidate("tree", {"maxDepth": 4}).fit(signs).transform(rows)
+            rows = rows.withColumn("sum", F.col("sum") + step).drop(regressors.OUTPUT)
+        both = model.regressor.transform(rows).drop(*encoding.INPUTS).toPandas()
+    assert best_round == 2 and np.allclose(both[regressors.OUTPUT], both["sum"], rtol=1e-12)
+    test = both[both.split == "test"]
+    assert errors[-1] == pytest.approx(mae(test, test["sum"], "target"), rel=1e-12)
+
+
+def test_further_boosting_rounds_read_no_vector_again(spark, planted, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @contextmanager
+    def watched(*arguments, **options):
+        counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+        with examples_of(*arguments, **options) as (rows, coding):
+            yield rows.where(counted()), coding
+
+    def rows_read(rounds):
+        before = reads.value
+        boosting.boost(with_split(planted), ["smart_9_raw"], max_rounds=rounds, max_depth=2)
+        return reads.value - before
+
+    monkeypatch.setattr(boosting, "examples_of", watched)
+    assert rows_read(3) == rows_read(1) >= 600
+
+
 def test_families(spark, fleet):
     train, test = sides(per_labelled_row(models.model_family_portfolio(spark, fleet), fleet))
     errors = {family: rmse(test, test[family]) for family in ENSEMBLE_FAMILIES}
