@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindlecast.ml import sampled_history
+from spindlecast.ml.encoding import TREE_INPUT, FeatureEncoding
 from spindlecast.operators import accuracy, drive_days, features, labels, skew, state, validation
 from spindlecast.plans import drive_state, files, forecasts, lifetimes, telemetry, training_data
 from spindlecast.plans import fleet as fleet_plans
-from spindlecast.schema import LABEL, LABEL_COLUMNS, SERIAL
+from spindlecast.schema import ATTRIBUTES, LABEL, LABEL_COLUMNS, SERIAL, USUAL_READINGS, conform
 from spindlecast.sources.tables import load
 from spindlecast.sources.workspace import session_settings
 from tests.support import assert_same_rows, day, five_days, mapping, rows_of, sql, table
@@ -245,3 +246,27 @@ def test_learning_from_histories_sorts_few_rows(long_histories, monkeypatch):
     monkeypatch.setattr(sampled_history, "checkpointed", measured)
     assert sampled_history.learn_from_histories(long_histories, folds=2).drives.count() == 120
     assert max(largest_sorts) < ROWS / 10
+
+
+def test_the_jvm_can_compile_the_encoding_of_all_usual_readings(spark, long_histories):
+    longest_compiled_method = 8000
+    columns = [SERIAL, "date", "failure", *ATTRIBUTES, *USUAL_READINGS]
+    wide = conform(long_histories.limit(240), columns)
+    days = features.healthy_day_table(wide).drop(SERIAL, "date", "days_left").checkpoint()
+    coding = FeatureEncoding.fit(days, days.columns)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        encoded = coding.transform(days, [TREE_INPUT]).select(TREE_INPUT)
+        stages = encoded._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(at)._3().maxMethodCodeSize() for at in range(stages.size())]
+    assert 0 < max(sizes) <= longest_compiled_method
+
+
+@pytest.mark.parametrize("sql_type", ["double", "float", "bigint", "decimal(9, 1)", "string"])
+def test_unusable_readings_of_any_type_are_filled_with_the_median(spark, sql_type):
+    cells = [(cell,) for cell in ("-3", "5", "7", None, "NaN", "Infinity", "-Infinity")]
+    texts = table(spark, "load string", cells)
+    coding = FeatureEncoding.fit(texts.selectExpr("double(load) AS load"), ["load"])
+    assert coding.numbers == {"load": (-3, 5, 7)}
+    typed = texts.selectExpr(f"try_cast(load AS {sql_type}) AS load")
+    encoded = coding.transform(typed, [TREE_INPUT]).collect()
+    assert sorted(row[TREE_INPUT][0] for row in encoded) == [-3, 5, 5, 5, 5, 5, 7]
