@@ -26,6 +26,7 @@ from spindlecast.ml.regressors import (
     portfolio,
     with_predictions,
 )
+from spindlecast.ml.shared_fits import SharedFits
 from spindlecast.operators.preparation import (
     feature_columns,
     is_test,
@@ -122,20 +123,21 @@ def run_race(
         rows.count()
     race, least, stalled = Race(), math.inf, 0
     learning, validating = rows.where(~is_validation()), rows.where(is_validation())
-    for heat in itertools.batched(candidates, HEAT_SIZE):
-        fitted = fit_candidates(learning, heat, deadline, at_least=2 - len(race.errors))
-        if not fitted:
-            break
-        race.candidates |= {candidate.name: candidate for candidate in heat}
-        race.errors |= measure(with_predictions(validating, fitted), fitted)
-        if test_rows is not None:
-            race.test_errors |= measure(with_predictions(test_rows, fitted), fitted)
-        fitted |= race.finalists
-        race.finalists = {name: fitted[name] for name in race.ranking[:FINALISTS]}
-        before, least = least, race.errors[race.ranking[0]].mae
-        stalled = 0 if least < before * (1 - _PROGRESS) else stalled + len(heat)
-        if stalled >= patience:
-            break
+    with SharedFits(learning) as shared:
+        for heat in itertools.batched(candidates, HEAT_SIZE):
+            fitted = fit_candidates(learning, heat, deadline, 2 - len(race.errors), shared.fit)
+            if not fitted:
+                break
+            race.candidates |= {candidate.name: candidate for candidate in heat}
+            race.errors |= measure(with_predictions(validating, fitted), fitted)
+            if test_rows is not None:
+                race.test_errors |= measure(with_predictions(test_rows, fitted), fitted)
+            fitted |= race.finalists
+            race.finalists = {name: fitted[name] for name in race.ranking[:FINALISTS]}
+            before, least = least, race.errors[race.ranking[0]].mae
+            stalled = 0 if least < before * (1 - _PROGRESS) else stalled + len(heat)
+            if stalled >= patience:
+                break
     return race
 
 
@@ -219,7 +221,9 @@ def search_and_blend(
         if not picks:
             raise ValueError("too few drives to set some aside for validation")
         weights = best_weights(picks)
-        blend = blended(fit_candidates(train, [race.candidates[name] for name in weights]), weights)
+        members = [race.candidates[name] for name in weights]
+        with SharedFits(train) as shared:
+            blend = blended(fit_candidates(train, members, fitter=shared.fit), weights)
         on_test = measure(with_predictions(test, {"blend": blend}), ["blend"])["blend"]
 
     report = [
