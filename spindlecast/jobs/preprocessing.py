Reuse each quarter's table in resume_from_daily_files

Symptom: Every quarter parsed the 514-column CSV that the quarter before it had just written, and listed the folder's days again.
Evidence: On the large input the second quarter scanned its 222,429 saved rows twice, for 17 of the tasks' 84 CPU seconds, and the days were listed three times.
Fix: Quarters share one listing, and each goes on from the checkpoint that the previous CSV was written from. Every quarter still writes its full CSV.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1259 -> 1224 s, shuffle 1.66 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 5.89 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 147 -> 180 MB; at 6 GB of input CPU 4787 -> 3582 s, shuffle 10.03 -> 10.05 GB, spill 0.00 -> 0.00 GB, read 58.57 -> 35.29 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1299 -> 987 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 5.89 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 147 -> 180 MB.

@@ -12,7 +12,13 @@ from spindlecast.schema import ATTRIBUTES, SERIAL
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles, FileDay, fingerprint_of
 from spindlecast.sources.filesystem import Location
-from spindlecast.sources.tables import claim_output, load_reported_state, load_state, save_state
+from spindlecast.sources.tables import (
+    claim_output,
+    load_reported_state,
+    load_state,
+    save_state,
+    without_blanks,
+)
 from spindlecast.sources.workspace import checkpointed
 
 HELD_DAYS_FILE = "_days.json"
@@ -77,6 +83,9 @@ def resume_from_files(
     output: str,
     through: datetime.date = datetime.date.max,
     bonus: int = SURVIVOR_BONUS,
+    *,
+    files: DailyFiles | None = None,
+    saved: DataFrame | None = None,
 ) -> DataFrame:
     """Add new daily files, up to the day ``through``, to a saved training table.
 
@@ -85,19 +94,24 @@ def resume_from_files(
     by :func:`build_training_table` lists its days, and their files are not opened again. A finished
     label cannot take anything from its past, so other files up to its last day are set aside as
     'day_already_closed', in the :func:`rejects_log` of ``<output>.work``.
+
+    A caller that already holds the ``files`` of ``folder``, or the rows ``saved`` at
+    ``saved_path``, can pass them, so that they are not listed or parsed again.
     """
     if saved_path and Location(spark, saved_path).uri() == Location(spark, output).uri():
         raise ValueError("write the new table to another path, so that the saved one stays usable")
     claim_output(spark, output)
     held = _held_days(spark, saved_path)
     closed_through = datetime.date.fromisoformat(max(held, default="0001-01-01"))
-    files, rejects = DailyFiles(spark, folder), rejects_log(spark, _work_folder_of(output))
+    files, rejects = files or DailyFiles(spark, folder), rejects_log(spark, _work_folder_of(output))
     unseen = [d for d in files.days if d.day <= through and held.get(str(d.day)) != d.fingerprint]
     new = [day for day in unseen if day.day > closed_through]
     late = files.of_days([day for day in unseen if day.day <= closed_through])
     rejects.append(files.unopened_files().union(late.refused("day_already_closed")))
 
-    stretch, saved = files.of_days(new), load_reported_state(spark, saved_path)
+    if saved is None:
+        saved = load_reported_state(spark, saved_path)
+    stretch = files.of_days(new)
     with stretch.read([*_KEY_COLUMNS, *stretch.readings], with_presence=True) as lines:
         rejects.append(lines.rejects)
         table = state.resume_from_rows(saved, lines.rows, stretch.reading_groups, bonus)
@@ -107,15 +121,20 @@ def resume_from_files(
 
 
 def resume_by_quarter(spark: SparkSession, folder: str, saved_path: str, output: str) -> DataFrame:
-    """Resume once per calendar quarter of the files, into ``<output>/through-<last day>``."""
-    quarter_ends = {
-        (day.year, (day.month - 1) // 3): day for day, *_ in DailyFiles(spark, folder).days
-    }
-    table = None
+    """Resume once per calendar quarter of the files, into ``<output>/through-<last day>``.
+
+    Each run goes on from the checkpoint that the one before it wrote its CSV from. That holds the
+    saved rows without hundreds of empty columns, and does not depend on older files.
+    """
+    files = DailyFiles(spark, folder)
+    quarter_ends = {(day.year, (day.month - 1) // 3): day for day, *_ in files.days}
+    table = saved = None
     for last_day in quarter_ends.values():
         updated_path = f"{output}/through-{last_day}"
-        table = resume_from_files(spark, folder, saved_path, updated_path, last_day)
-        saved_path = updated_path
+        table = resume_from_files(
+            spark, folder, saved_path, updated_path, last_day, files=files, saved=saved
+        )
+        saved_path, saved = updated_path, without_blanks(table)
     return load_state(spark, saved_path) if table is None else table
 
 

@@ -1,6 +1,7 @@
 """Batch jobs: what they store, and how they behave when stopped or run again."""
 
 import json
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from spindlecast.schema import (
     SPELL_COLUMNS,
     STATE_COLUMNS,
 )
+from spindlecast.sources import tables
 from spindlecast.sources.daily_files import DailyFiles
 from spindlecast.sources.tables import load
 from tests.support import (
@@ -180,6 +182,43 @@ def test_a_saved_table_is_resumed_from_files_by_quarter(spark, tmp_path):
         preprocessing.resume_from_files(spark, folder, last, f"{last}/")
 
 
+@pytest.fixture
+def odd_quarters(tmp_path):
+    """A made-up saved table and three quarters of files, with blank, null and repeated serials."""
+    saved = ["serial_number,model,capacity_bytes,hard_live_cost,smart_5_normalized,smart_7_raw"]
+    saved += ['"",HD1,4,9,1,', ",HD1,4,9,1,", 'a,"",4,2010,NaN,7', "b,HD1,,3,,", "b,HD2,4,,2,"]
+    write_files(tmp_path, {"saved.csv": saved})
+    files = {
+        "2023-03-30.csv": ["serial_number,failure,smart_7_raw", "a,0,", "a,0,", ",0,1", "c,1,n/a"],
+        "2023-03-31.csv": ["serial_number,failure,smart_8_raw", "a,0,8", "d,0,9", "b"],
+        "2023-04-01.csv": ["serial_number,failure", ",0"],
+        "2023-07-01.csv": ["serial_number,failure,model", 'e,0,"x,""y"""', "b,,"],
+        "2023-07-02.csv": ["serial_number,failure", "a,0", "serial_number,failure", ""],
+    }
+    return write_files(tmp_path / "in", files), f"{tmp_path}/saved.csv"
+
+
+def test_later_quarters_do_not_parse_the_saved_table_again(spark, tmp_path, odd_quarters):
+    folder, saved_path = odd_quarters
+    with mock.patch.object(tables, "_csv_text", wraps=tables._csv_text) as parse:
+        preprocessing.resume_by_quarter(spark, folder, saved_path, str(tmp_path))
+    assert [call.args[1] for call in parse.call_args_list] == [saved_path]
+
+
+def test_resuming_by_quarter_saves_what_separate_runs_save(spark, tmp_path, odd_quarters):
+    def written(path):
+        return sorted(tuple(row.values()) for row in read_csv_parts(path))
+
+    folder, saved_path = odd_quarters
+    last = preprocessing.resume_by_quarter(spark, folder, saved_path, str(tmp_path))
+    assert mapping(last, SERIAL, LABEL) == {"a": 2013, "b": 3, "c": 1, "e": 1}
+    for through in (day(90), day(91), day(183)):
+        output = f"{tmp_path}/separate-{through}"
+        preprocessing.resume_from_files(spark, folder, saved_path, output, through)
+        assert written(tmp_path / f"through-{through}") == written(output)
+        saved_path = output
+
+
 def test_late_rows_for_a_held_day_are_set_aside_once(spark, tmp_path):
     telemetry, store = five_days(spark), str(tmp_path)
     drive_state.resume_training_table(telemetry.where("serial_number != 'C'"), store)
