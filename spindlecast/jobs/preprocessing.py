@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindlecast.operators import file_histories, state
 from spindlecast.operators.labels import SNAPSHOT_INTERVAL, SURVIVOR_BONUS
-from spindlecast.schema import ATTRIBUTES, SERIAL
 from spindlecast.sources.commit_table import CommitTable
 from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles, FileDay, fingerprint_of
 from spindlecast.sources.filesystem import Location
@@ -19,12 +18,9 @@ from spindlecast.sources.tables import (
     save_state,
     without_blanks,
 )
-from spindlecast.sources.workspace import checkpointed
 
 HELD_DAYS_FILE = "_days.json"
 
-_KEY_COLUMNS = (SERIAL, "failure", *ATTRIBUTES)
-
 _log = logging.getLogger(__name__)
 
 
@@ -51,18 +47,17 @@ def build_training_table(
     days = files.days
     states, rejects = CommitTable(spark, f"{work_folder}/states"), rejects_log(spark, work_folder)
     done, drives = _furthest_valid_save(states, days)
-    unread = files.of_days(days[done:])
     if done == len(days):
         rejects.append(files.unopened_files())
 
     for end in [*range(1, len(days), interval), len(days)]:
         if end <= done:
             continue
-        columns = [*_KEY_COLUMNS, *unread.readings]
-        with unread.of_days(days[done:end]).read(columns, with_presence=True) as (rows, skipped):
+        stretch = files.of_days(days[done:end])
+        with stretch.read(with_presence=True) as (rows, skipped):
             rejects.append(skipped.union(files.unopened_files()) if end == len(days) else skipped)
             states.replace(
-                file_histories.extend_histories(drives, rows, unread.reading_groups),
+                file_histories.extend_histories(drives, rows, stretch.reading_groups),
                 note={"days": end, "fingerprint": fingerprint_of(days[:end])},
             )
         done, drives = end, states.read()
@@ -112,10 +107,9 @@ def resume_from_files(
     if saved is None:
         saved = load_reported_state(spark, saved_path)
     stretch = files.of_days(new)
-    with stretch.read([*_KEY_COLUMNS, *stretch.readings], with_presence=True) as lines:
+    with stretch.read(with_presence=True) as lines:
         rejects.append(lines.rejects)
         table = state.resume_from_rows(saved, lines.rows, stretch.reading_groups, bonus)
-        table = checkpointed(table)
     _save_with_days(table, output, held, new)
     return table
 

@@ -51,7 +51,8 @@ def newest_readings(earlier: Sequence[str], groups: Sequence[Sequence[str]]) ->
 
 def training_table(drives: DataFrame, bonus: int = SURVIVOR_BONUS) -> DataFrame:
     """Give the label and the latest readings of each history."""
-    last_day = drives.select(F.max("latest.date")).scalar()
+    # As a subquery, the last day would be looked for again at every use of the table.
+    last_day = F.lit(drives.agg(F.max("latest.date")).first()[0])
     return label_histories(drives, last_day, bonus).selectExpr(*LABEL_COLUMNS, *readings_in(drives))
 
 

@@ -15,6 +15,7 @@ from spindlecast.operators.labels import SURVIVOR_BONUS
 from spindlecast.operators.profiling import drop_unreported
 from spindlecast.operators.skew import look_up
 from spindlecast.schema import ATTRIBUTES, LABEL, LABEL_COLUMNS, SERIAL, readings_in
+from spindlecast.sources.workspace import checkpointed
 
 
 def one_row_per_drive(state: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def resume(state: DataFrame, telemetry: DataFrame, bonus: int = SURVIVOR_BONUS)
     saved = one_row_per_drive(drop_unreported(state))
     readings = readings_in(telemetry)
     recent = labels.histories(labels.summarise(telemetry, readings))
-    drives = _continued(saved, recent, latest_date(telemetry), bonus)
+    drives = _continued(_outer_join(saved, recent), latest_date(telemetry), bonus)
     return drives.selectExpr(*LABEL_COLUMNS, *_overwritten(readings_in(saved), readings))
 
 
@@ -43,14 +44,21 @@ def resume_from_rows(
 
     An empty cell clears a saved reading, and an absent column leaves it. ``rows`` and ``groups``
     are as ``file_histories.summarise`` takes them. Without any usable row, no label changes.
+
+    The rows are computed once, during the call. The result rests on a checkpoint of the drives.
     """
     saved = one_row_per_drive(drop_unreported(state))
-    last_day = rows.where(F.col(SERIAL).isNotNull()).agg(F.max("file_day")).first()[0]
-    if last_day is None:
-        return saved.selectExpr(*LABEL_COLUMNS, *readings_in(saved))
-    drives = _continued(saved, file_histories.summarise(rows, groups), F.lit(last_day), bonus)
     readings = file_histories.newest_readings(readings_in(saved), groups)
-    return drives.selectExpr(*LABEL_COLUMNS, *readings)
+    drives = checkpointed(
+        _outer_join(saved, file_histories.summarise(rows, groups)).selectExpr(
+            *LABEL_COLUMNS, "is_saved", "healthy_days", "first", "latest", *readings
+        )
+    )
+    last_day = drives.agg(F.max("latest.date")).first()[0]
+    if last_day is None:
+        return drives.selectExpr(*LABEL_COLUMNS, *readings_in(saved))
+    drives = _continued(drives, F.lit(last_day), bonus)
+    return drives.selectExpr(*LABEL_COLUMNS, *readings_in(drives))
 
 
 def add_healthy_days(state: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -129,20 +137,16 @@ def reconcile(state: DataFrame, day: DataFrame) -> DataFrame:
     )
 
 
-def _continued(saved: DataFrame, recent: DataFrame, last_day: Column, bonus: int) -> DataFrame:
-    """Join saved drives to recent histories, and settle their attributes and labels."""
+def _continued(drives: DataFrame, last_day: Column, bonus: int) -> DataFrame:
+    """Settle the attributes and labels of saved drives that are joined to recent histories."""
     known = F.col("is_saved").isNotNull()
     earlier_days = F.col(LABEL) - F.when(F.col(LABEL) > bonus, bonus - 1).otherwise(0)
     continued = earlier_days + F.coalesce(labels.days_earned(last_day, bonus), F.lit(0))
-    return (
-        _outer_join(saved, recent)
-        .where(known | (labels.first_date() < last_day))
-        .withColumns(
-            {
-                **_saved_attributes_or("first"),
-                LABEL: F.when(known, continued).otherwise(labels.lifetime(last_day, bonus)),
-            }
-        )
+    return drives.where(known | (labels.first_date() < last_day)).withColumns(
+        {
+            **_saved_attributes_or("first"),
+            LABEL: F.when(known, continued).otherwise(labels.lifetime(last_day, bonus)),
+        }
     )
 
 

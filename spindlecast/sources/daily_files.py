@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spindlecast.functions.csv_text import (
     DAY_PATTERN,
     cell_sql,
+    count_fields,
     day_in_file_name,
     has_required_columns,
     split_fields,
@@ -89,13 +90,15 @@ class DailyFiles:
     def of_days(self, days: Sequence[FileDay]) -> "DailyFiles":
         """Narrow this reader to some of its :attr:`days`.
 
-        If it has read its headers, they are passed on, and :attr:`readings` stays as it is.
+        The folder is not listed again for each narrowed reader. If this one has read its headers,
+        they are passed on, and :attr:`readings` stays as it is.
         """
         narrow = copy.copy(self)
         narrow._only_days = [day.day for day in days]
+        narrow._text = narrow._narrowed(self._text)
         known = vars(narrow)
         known.pop("days", None)
-        for table in known.keys() & {"_listing", "_text", "_headers"}:
+        for table in known.keys() & {"_listing", "_headers"}:
             known[table] = narrow._narrowed(known[table])
         return narrow
 
@@ -126,19 +129,21 @@ class DailyFiles:
         By default the columns are the base ones and all of :attr:`readings`; one that a file lacks
         is null. ``with_presence`` adds a ``has_<column>`` flag for each, true if the file has it.
         """
-        return self._parsed(columns, with_presence).where("malformed IS NULL").drop("malformed")
+        columns = [*BASE_COLUMNS, *self.readings] if columns is None else columns
+        return self._parsed(columns, with_presence)
 
     @contextmanager
     def read(
         self, columns: Sequence[str] | None = None, with_presence: bool = False
     ) -> Iterator[Lines]:
-        """Give :meth:`rows` and all that they leave out. During the block they share one scan."""
-        with cached(self._parsed(columns, with_presence)) as parsed:
-            malformed = parsed.where("malformed IS NOT NULL").selectExpr(
-                "file_path", "'wrong_field_count' AS reason", "malformed AS line_text"
-            )
-            rejects = self.skipped_files().unionByName(malformed).hint("rebalance")
-            yield Lines(parsed.where("malformed IS NULL").drop("malformed"), rejects)
+        """Give :meth:`rows` and all that they leave out, from one scan of the files.
+
+        The text is kept during the block. That serves the headers too, unless :attr:`readings` was
+        asked for before it. Cells are parsed whenever the rows are computed, so do that once.
+        """
+        with cached(self._text):
+            rejects = self.skipped_files().unionByName(self._malformed_lines()).hint("rebalance")
+            yield Lines(self.rows(columns, with_presence), rejects)
 
     def unopened_files(self) -> DataFrame:
         """List the files that the listing alone rules out: misnamed and :meth:`invisible_files`."""
@@ -192,9 +197,8 @@ class DailyFiles:
         days = self._only_days
         return files if days is None else files.where(F.col("file_day").isin(days))
 
-    def _parsed(self, columns: Sequence[str] | None, with_presence: bool) -> DataFrame:
-        """Type every line. One with a wrong number of fields has its text in ``malformed``."""
-        columns = [*BASE_COLUMNS, *self.readings] if columns is None else list(columns)
+    def _parsed(self, columns: Sequence[str], with_presence: bool) -> DataFrame:
+        """Type every line that has as many fields as its header."""
         # Cells are parsed in one array per type, which keeps generated code small at any width.
         by_type = defaultdict(list)
         slots = {}
@@ -223,10 +227,16 @@ class DailyFiles:
         return (
             self._lines(positions, len(columns))
             .withColumn("fields", F.explode(F.array(split_fields("line_text"))))
-            .selectExpr("*", *cells, "if(size(fields) = width, NULL, line_text) AS malformed")
-            .selectExpr("file_path", "file_day", *output, "malformed")
+            .where("size(fields) = width")
+            .selectExpr("*", *cells)
+            .selectExpr("file_path", "file_day", *output)
         )
 
+    def _malformed_lines(self) -> DataFrame:
+        """List the lines that have more or fewer fields than their header, parsing no cell."""
+        lines = self._lines([], 0).where(count_fields("line_text") != F.col("width"))
+        return lines.selectExpr("file_path", "'wrong_field_count' AS reason", "line_text")
+
     @cached_property
     def _headers(self) -> DataFrame:
         """Find the header of every daily file, and how often the file repeats it."""

@@ -105,6 +105,43 @@ def test_preprocessing_goes_on_after_a_stop_and_notices_late_files(spark, tmp_pa
     assert parsed_days[4:] == [[2, 3], [4, 5]]
 
 
+@pytest.mark.parametrize("resumed", [False, True])
+def test_preprocessing_opens_each_file_once(spark, tmp_path, monkeypatch, resumed):
+    folder, output = write_files(tmp_path / "in", five_daily_files()), str(tmp_path / "out")
+    original = DailyFiles._parsed
+
+    def after_the_headers(self, *arguments):
+        for file_day in self.days:
+            make_unreadable(tmp_path / "in" / f"{file_day.day}.csv")
+        return original(self, *arguments)
+
+    monkeypatch.setattr(DailyFiles, "_parsed", after_the_headers)
+    if resumed:
+        built = preprocessing.resume_from_files(spark, folder, None, output)
+    else:
+        built = preprocessing.build_training_table(spark, folder, output)
+    expected = labels.training_table(five_days(spark))
+    assert_same_rows(rows_of(built.select(expected.columns)), rows_of(expected))
+    assert "subquery" not in built._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("interval", [1, 90])
+def test_columns_may_come_and_go_between_saves(spark, tmp_path, interval):
+    # Made-up files with repeated and missing serials. The last day has no usable row.
+    files = {
+        "2023-01-01.csv": ["serial_number,failure,smart_5_raw", "a,0,1", "a,0,2", "b,0,3", ",0,4"],
+        "2023-01-02.csv": ["serial_number,failure,smart_7_raw", "a,0,5", "b,0,6"],
+        "x/2023-01-02.csv": ["serial_number,failure,smart_5_raw", "a,0,"],
+        "2023-01-03.csv": ["serial_number,failure,smart_9_raw", ",0,7"],
+    }
+    folder, output = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    built = preprocessing.build_training_table(spark, folder, output, interval=interval)
+    assert_same_rows(
+        rows_of(built.select(SERIAL, LABEL, "smart_5_raw", "smart_7_raw", "smart_9_raw")),
+        [("a", 2001, None, None, None), ("b", 2001, 3, 6, None)],
+    )
+
+
 def test_compaction_stores_each_line_once_and_replaces_old_output(spark, tmp_path, parsed_days):
     output = str(tmp_path / "out")
     older = write_files(tmp_path / "older", {"2020-01-09.csv": [HEADER, "2020-01-09,Z,HD0,4,0"]})

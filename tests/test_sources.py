@@ -48,6 +48,21 @@ def test_every_line_is_either_read_or_set_aside(spark, tmp_path):
     )
 
 
+def test_headers_rows_and_rejects_come_from_one_scan(spark, tmp_path):
+    # A made-up damaged file, with repeated, nameless and badly quoted lines.
+    header, malformed = "serial_number,failure", ["", ",,", '"b,0', '"b,c"', '"b",0,0']
+    sound = ["a,0", "a,0", ",1", ",", '"b,c",0', header]
+    folder = write_files(tmp_path, {"2023-01-01.csv": [header, *sound, *malformed]})
+    with DailyFiles(spark, folder).read([SERIAL, "failure"]) as lines:
+        # The header has been found by now, so the file is not needed again.
+        (tmp_path / "2023-01-01.csv").write_text("")
+        assert_same_rows(
+            rows_of(lines.rows.select(SERIAL, "failure")),
+            [("a", 0), ("a", 0), (None, 1), (None, None), ("b,c", 0), (SERIAL, None)],
+        )
+        assert sorted(row.line_text for row in lines.rejects.collect()) == sorted(malformed)
+
+
 def test_byte_order_marks_and_windows_line_endings(spark, tmp_path):
     (tmp_path / "2023-01-01.csv").write_bytes("\ufeffserial_number,failure\r\na,1\r\n".encode())
     rows = DailyFiles(spark, str(tmp_path)).rows([SERIAL, "failure"])
