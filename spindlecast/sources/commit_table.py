@@ -97,6 +97,11 @@ class CommitTable:
             raise FileNotFoundError(f"nothing is stored at {self._root.path}")
         return empty_table(self._spark, self._schema)
 
+    def read_as_written(self) -> DataFrame:
+        """Read the latest version with only the columns that some part was written with."""
+        paths = self._paths(self.latest().parts)
+        return self._spark.read.parquet(*paths, mergeSchema=True) if paths else self.read()
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Small parts are merged now and then, so that only size adds to their number."""
         parts = self.latest().parts

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spindlecast.schema import ALL_READINGS, BASE_COLUMNS, SERIAL, schema_of
+from spindlecast.schema import ALL_READINGS, BASE_COLUMNS, SERIAL, conform, schema_of
 from spindlecast.sources.commit_table import KEPT_VERSIONS, Batch, CommitTable
 from spindlecast.sources.daily_files import REJECT_SCHEMA, DailyFiles
 from spindlecast.streaming.batches import FILES_PER_BATCH, for_each_file_batch
@@ -31,8 +31,11 @@ class FileIngestion:
         )
 
     def rows(self) -> DataFrame:
-        """Read the stored lines under the declared schema, which has all 510 SMART columns."""
-        return self._rows.read()
+        """Read the stored lines under the declared schema, which has all 510 SMART columns.
+
+        Those that no batch wrote are null constants, so a query about them scans no rows.
+        """
+        return conform(self._rows.read_as_written(), INGESTED_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """Read the skipped files and lines, each with its reason."""

@@ -165,6 +165,37 @@ def test_file_ingestion(spark, tmp_path, restarting):
     assert rows_of(job.rejects()) == [("x/2023-01-01.csv", "missing_columns", None)]
 
 
+def test_readings_that_no_batch_stored_need_no_scan(spark, tmp_path):
+    job = FileIngestion(spark, str(tmp_path / "out"))
+    job.start(write_files(tmp_path / "in", five_daily_files())).awaitTermination()
+    reporting = job.rows().where("smart_7_raw IS NOT NULL OR smart_8_normalized IS NOT NULL")
+    assert "FileScan" not in reporting._jdf.queryExecution().executedPlan().toString()
+
+
+def test_batches_with_other_columns_or_no_rows_share_the_declared_schema(spark, tmp_path):
+    # Made-up deliveries: an unusable file, then repeated and missing serials under two headers.
+    deliveries = [
+        ({"2023-01-01.csv": ["serial_number", "a"]}, []),
+        (
+            {"2023-01-02.csv": ["serial_number,failure,smart_7_raw", "a,0,7", "a,0,7", ",1,"]},
+            [("a", 7, None), ("a", 7, None), (None, None, None)],
+        ),
+        (
+            {"2023-01-03.csv": ["smart_8_normalized,failure,serial_number", "8,0,a"]},
+            [("a", None, 8.0)],
+        ),
+    ]
+    job, expected = FileIngestion(spark, str(tmp_path / "out")), []
+    declared = table(spark, INGESTED_COLUMNS, []).dtypes
+    assert job.rows().dtypes == declared and job.rows().isEmpty()
+    for files, rows in deliveries:
+        job.start(write_files(tmp_path / "in", files)).awaitTermination()
+        stored, expected = job.rows(), expected + rows
+        assert stored.dtypes == declared
+        shown = stored.select(SERIAL, "smart_7_raw", "smart_8_normalized")
+        assert_same_rows(rows_of(shown), expected)
+
+
 def test_observation_counts(spark, tmp_path, restarting):
     job = ObservationCounts(spark, str(tmp_path / "out"))
     deliver_files(tmp_path / "in", restarting(job.start))
